@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import all_present, amount, is_type, share, sum_or_zero
+from tillhouse.functions.measures import all_present, amount, is_type, share, sum_or_zero, sums
 from tillhouse.functions.times import seconds_between
 from tillhouse.operators.ordered import Ordered, exact_median, match_as_of
 from tillhouse.sources.scratch import materialize
@@ -20,12 +20,13 @@ def strict_funnel(events: DataFrame) -> DataFrame:
     """
     at = F.col("event_at")
     stage = F.when(is_type(PAGE_VIEW), 1).when(is_type(ADD_TO_CART), 2).when(is_type(PURCHASE), 3)
-    steps = events.where(all_present("session_id", "event_at")).withColumn("stage", stage)
+    timed = events.where(all_present("session_id", "event_at"))
+    steps = timed.withColumns({"stage": stage, "scatter": F.hash("event_id")})
     view_time = F.when(is_type(PAGE_VIEW), at)
     cart_time = F.when(is_type(ADD_TO_CART) & all_present("earlier_view"), at)
     purchase_time = F.when(is_type(PURCHASE) & all_present("earlier_cart"), at)
     sessions = (
-        Ordered(steps, ["session_id"], ["event_at", "stage"])
+        Ordered(steps, ["session_id"], ["event_at", "stage", "scatter"])
         .min_before("earlier_view", view_time)
         .min_before("earlier_cart", cart_time)
         .rows()
@@ -46,17 +47,17 @@ def strict_funnel(events: DataFrame) -> DataFrame:
         ),
         "strict-funnel",
     )
-    sums = [F.sum(name).alias(name) for name in ("sessions", "viewed", "carted", "purchased")]
+    medians = exact_median(by_duration, ["session_date"], "seconds", "purchased")
     return (
         by_duration.groupBy("session_date")
-        .agg(*sums)
-        .join(exact_median(by_duration, ["session_date"], "seconds", "purchased"), "session_date", "left")
+        .agg(*sums("sessions", "viewed", "carted", "purchased"))
+        .join(medians, "session_date", "left")
         .withColumnRenamed("median", "median_seconds_to_purchase")
     )
 
 
 def abandoned_carts(events: DataFrame) -> DataFrame:
-    """Per product, how often it was carted and then not bought in that session, and the value lost."""
+    """Per product, how often a session carted it and did not go on to buy it, and the loss."""
     at, is_cart = F.col("event_at"), is_type(ADD_TO_CART)
     carts = (
         events.where(all_present("session_id", "product_id", "event_at"))

@@ -43,8 +43,9 @@ def list_price_gap(events: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id", "price")
         .agg(F.count("*").alias("count"), F.sum("quantity").alias("units"))
     )
+    list_prices = one_row_per_product(products).where(all_present("list_price"))
     return (
-        price_points.join(one_row_per_product(products).where(all_present("list_price")), "product_id")
+        price_points.join(list_prices, "product_id")
         .groupBy("product_id", "list_price")
         .agg(
             F.sum(count).alias("purchases"),

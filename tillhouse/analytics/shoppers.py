@@ -21,12 +21,12 @@ from tillhouse.operators.ranking import top_per_group, top_rows
 from tillhouse.operators.skew import salted_join
 from tillhouse.vocabulary import PURCHASE
 
-# Result column: (window length in days, whether only purchases count).
+# Result column: (window length in days, the gap between the days that count for it).
 _ROLLING_COUNTS = {
-    "users_1_day": (1, False),
-    "users_14_days": (14, False),
-    "users_30_days": (30, False),
-    "purchasers_14_days": (14, True),
+    "users_1_day": (1, "gap"),
+    "users_14_days": (14, "gap"),
+    "users_30_days": (30, "gap"),
+    "purchasers_14_days": (14, "purchase_gap"),
 }
 
 
@@ -75,28 +75,31 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 def rolling_active_users(events: DataFrame) -> DataFrame:
     """Exact distinct users in the trailing windows that end on each active date.
 
-    Each active day extends the stretch of dates on which its user counts. It adds 1 where the
-    extension begins and takes 1 away where it ends, and a running sum over dates gives the counts.
-    The cost does not depend on the window lengths.
+    A window counts a user on their first active day inside it, that is, on a day whose gap to
+    their previous one reaches back out of the window. So it is enough to know how many users have
+    each gap on each day, which takes a few hundred rows per day however many users there are.
     """
-    day = F.col("period")
-    earlier = Window.partitionBy("user_id").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    steps = []
-    for name, (length, buyers_only) in _ROLLING_COUNTS.items():
-        counts = F.col("bought") if buyers_only else F.lit(True)
-        begins = F.greatest(day, F.max(F.when(counts, day)).over(earlier) + length)
-        for date, sign in ((begins, 1), (day + length, -1)):
-            step = F.when(counts, sign).alias("step")
-            steps.append(F.struct(F.lit(name).alias("name"), date.alias("event_date"), step))
-    per_date = (
+    longest = max(length for length, _ in _ROLLING_COUNTS.values())
+    earlier = "PARTITION BY user_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def gap(counts: str) -> str:
+        previous = f"max(if({counts}, period, NULL)) OVER ({earlier})"
+        return f"if({counts}, least(datediff(period, {previous}), {longest}), NULL)"
+
+    users = [
+        F.expr(f"sum(if(ahead < {days} AND ahead + {column} >= {days}, count, 0)) AS {name}")
+        for name, (days, column) in _ROLLING_COUNTS.items()
+    ]
+    return (
         _activity(events, date_of("event_at"))
-        .select(F.array(*steps).alias("steps"))
-        .select(F.inline("steps"))
-        .groupBy("event_date")
-        .agg(*[sum_or_zero(F.when(F.col("name") == n, F.col("step"))).alias(n) for n in _ROLLING_COUNTS])
+        .selectExpr("period", f"{gap('true')} AS gap", f"{gap('bought')} AS purchase_gap")
+        .groupBy("period", "gap", "purchase_gap")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, {longest - 1})) AS ahead")
+        .groupBy(F.date_add("period", "ahead").alias("event_date"))
+        .agg(*users)
+        .where("users_1_day > 0")
     )
-    running = {name: F.sum(name).over(Window.orderBy("event_date")) for name in _ROLLING_COUNTS}
-    return per_date.withColumns(running).where(F.col("users_1_day") > 0)
 
 
 def linked_users(events: DataFrame, max_users: int = 5) -> DataFrame:

@@ -4,12 +4,13 @@ A trailing window ends with the newest date in its own mart, not with today: dat
 short still fills the chart. It holds at most ``days`` dates, and never the null date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import by_falling_revenue, share, sum_or_zero
+from tillhouse.functions.measures import by_falling_revenue, share, sums
+from tillhouse.models.marts import SALES_MEASURES
 from tillhouse.operators.ranking import top_rows
 from tillhouse.sources.tables import COUNTERS
 from tillhouse.vocabulary import ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
@@ -17,6 +18,19 @@ from tillhouse.vocabulary import ADD_TO_CART, EVENT_TYPES, PAGE_VIEW, PURCHASE
 DEFAULT_DAYS = 14
 
 
+def all_panels(models: Mapping[str, DataFrame], days: int = DEFAULT_DAYS) -> dict[str, DataFrame]:
+    """Every panel by its title, for the built ``models`` of a warehouse."""
+    revenue, funnel = models["daily_revenue"], models["funnel_conversion"]
+    return {
+        "Headline": headline(revenue, funnel, [days]),
+        "Revenue by day": revenue_window(revenue, days),
+        "Funnel totals": funnel_totals(funnel, [days]),
+        "Funnel by day": funnel_window(funnel, days),
+        "Best sellers": top_products_window(models["top_products"], days),
+        "Recent ingests": recent_runs(models["stg_ingest_runs"]),
+    }
+
+
 def revenue_window(revenue: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """The revenue mart's rows in the window, in date order."""
     return _window(revenue, "event_date", days).orderBy("event_date")
@@ -55,8 +69,7 @@ def headline(
 def top_products_window(sales: DataFrame, days: int = DEFAULT_DAYS, limit: int = 10) -> DataFrame:
     """The products with most revenue in the window, rolled up from the product mart."""
     keys = ("product_id", "product_category")
-    sums = [F.sum(name).alias(name) for name in ("num_purchases", "units_sold", "gross_revenue")]
-    totals = _window(sales, "event_date", days).groupBy(*keys).agg(*sums)
+    totals = _window(sales, "event_date", days).groupBy(*keys).agg(*sums(*SALES_MEASURES))
     order = [by_falling_revenue(), *map(F.asc_nulls_last, keys)]
     return top_rows(totals, order, limit, "revenue_rank")
 
@@ -86,10 +99,9 @@ def _window_sums(
     """One row of sums per window length, all from one pass over the mart."""
     aged = mart.withColumn("age", F.datediff(_newest(mart, date_column), date_column))
 
-    def sums(days: int) -> Column:
-        inside = F.col("age") < days
-        totals = [sum_or_zero(F.when(inside, F.col(c))).alias(n) for n, c in measures.items()]
-        return F.struct(F.lit(days).alias("window_days"), *totals)
+    def totals(days: int) -> str:
+        inside = [f"zeroifnull(sum({c}) FILTER (WHERE age < {days:d}))" for c in measures.values()]
+        return f"struct({days:d}, {', '.join(inside)})"
 
-    per_window = F.array(*map(sums, dict.fromkeys(windows)))
-    return aged.agg(per_window.alias("windows")).select(F.inline("windows"))
+    per_window = aged.selectExpr(f"array({', '.join(map(totals, dict.fromkeys(windows)))}) AS rows")
+    return per_window.select(F.inline("rows").alias("window_days", *measures))

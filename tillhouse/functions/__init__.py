@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All of them run inside the JVM."""
+"""Column expressions shared by the jobs. All of them run inside the JVM.
+
+Large expressions are written as SQL text, here and elsewhere. Built call by call from Python they
+would take thousands of trips to the JVM, which a stream pays again on every trigger.
+"""

@@ -2,96 +2,96 @@
 
 ``from_json`` stops at the end of the first value and ignores what follows, so ``{...} junk`` and
 two objects run together would both pass. Here a line is parsed as the first item of a two-item
-array whose second item holds the line's own hash. That item comes through intact only if the line
-is exactly one JSON value, and no line can forge it.
+array whose second item, the *seal*, holds the line's own hash. The seal comes through intact only
+if the line is exactly one JSON value.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
-_SEAL = "__seal__"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_damaged')"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _TEXT_MAP = "map<string,string>"
 
 
-def is_blank(line: Column) -> Column:
-    """Whether a line is empty or only white space."""
-    return ~line.rlike(r"(?U)\S")
+def is_blank(line: str) -> Column:
+    """Whether a line is empty or only white space. The first test spares most lines the second."""
+    return F.expr(rf"NOT (startswith({line}, '{{') OR {line} RLIKE r'(?U)\S')")
 
 
-def with_object(rows: DataFrame, name: str, line: Column, fields: str) -> DataFrame:
-    """Add a struct of ``fields``, null unless ``line`` is exactly one JSON object.
-
-    The struct comes out of a generator so that each line is parsed once. From a plain projection
-    the parse would be copied into every later filter that looks at it.
-    """
-    parsed = _parse_sealed(line, f"struct<{fields}, {_SEAL} string>")
-    return rows.withColumn(name, F.explode(parsed))
+def with_object(rows: DataFrame, name: str, line: str, fields: str) -> DataFrame:
+    """Add a struct of ``fields``, null unless ``line`` is exactly one JSON object."""
+    return _with_sealed(rows, name, line, f"struct<{fields}, _seal string>")
 
 
-def is_one_value(line: Column) -> Column:
-    """Whether a line is exactly one JSON value of any kind."""
-    seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]"))
-    rest = F.slice(F.from_json(wrapped, "array<string>", _OPTIONS), 2, 2)
-    return rest.eqNullSafe(F.array(seal))
+def is_one_value(line: str) -> str:
+    """SQL for whether a line is exactly one JSON value of any kind."""
+    items = f"from_json(concat('[', {line}, ',', {_seal(line)}, ']'), 'array<string>', {_OPTIONS})"
+    return f"slice({items}, 2, 2) <=> array({_seal(line)})"
 
 
-def object_keys(line: Column) -> Column:
-    """The top-level keys of a JSON object, including those whose value is null."""
-    return F.map_keys(F.from_json(line, _TEXT_MAP, _OPTIONS))
+def object_keys(line: str) -> str:
+    """SQL for the top-level keys of a JSON object, including those whose value is null."""
+    return f"map_keys(from_json({line}, '{_TEXT_MAP}', {_OPTIONS}))"
 
 
-def finite_number(value: Column) -> Column:
+def finite_number(variant: str) -> Column:
     """A variant as a double; null for text, booleans, JSON null, NaN and infinities."""
-    number = F.try_variant_get(value, "$", "double")
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number & (F.abs(number) < float("inf")), number)
+    number = f"try_variant_get({variant}, '$', 'double')"
+    is_number = f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN')"
+    return F.expr(f"if({is_number} AND abs({number}) < double('inf'), {number}, NULL)")
 
 
-def with_members(rows: DataFrame, name: str, line: Column) -> DataFrame:
-    """Add an array of (json_key, json_type), null unless ``line`` is exactly one JSON object.
+def objects_with_members(rows: DataFrame, line: str) -> DataFrame:
+    """The rows whose ``line`` is exactly one JSON object, with its ``members`` in an array.
 
     Of a repeated key the last counts. Read as text, ``"1"`` and ``1`` look alike, so every string
-    in the line gets an ``s`` in front first; a value's first character then tells its type.
+    in the line gets an ``s`` in front first. :func:`member_key` and :func:`member_type` undo that.
+    """
+    tagged = rows.withColumn("_tagged", F.regexp_replace(line, _STRING_TOKEN, '"s$1"'))
+    members = """
+        CASE WHEN size(array_distinct(map_keys(_object))) = size(_object) THEN map_entries(_object)
+        ELSE filter(
+            reverse(map_entries(_object)),
+            (member, place) -> array_position(reverse(map_keys(_object)), member.key) = place + 1
+        ) END AS members
+    """
+    objects = _with_sealed(tagged, "_object", "_tagged", _TEXT_MAP).where("_object IS NOT NULL")
+    return objects.selectExpr(*rows.columns, members)
+
+
+def member_key(member: str) -> Column:
+    """The key of one of :func:`objects_with_members`' members."""
+    return F.expr(f"substr({member}.key, 2)")
+
+
+def member_type(member: str) -> Column:
+    """The JSON type of one of :func:`objects_with_members`' members."""
+    return F.expr(f"""
+        CASE coalesce(left({member}.value, 1), 'n')
+            WHEN 's' THEN 'string'
+            WHEN 'n' THEN 'null'
+            WHEN 't' THEN 'boolean'
+            WHEN 'f' THEN 'boolean'
+            WHEN '{{' THEN 'object'
+            WHEN '[' THEN 'array'
+            ELSE 'number'
+        END
+    """)
+
+
+def _seal(line: str) -> str:
+    return f"string(xxhash64({line}))"
+
+
+def _with_sealed(rows: DataFrame, name: str, line: str, object_type: str) -> DataFrame:
+    """Add the line's object, or null if the line is anything else.
+
+    The parse sits in a generator so that it happens once. From a plain projection it would be
+    copied into every later filter that looks at its result.
     """
-    tagged = F.regexp_replace(line, _STRING_TOKEN, '"s$1"')
-    parsed = rows.withColumn(name, F.explode(F.array(tagged))).withColumn(
-        name, F.explode(_parse_sealed(F.col(name), _TEXT_MAP))
-    )
-    keys, entries = F.map_keys(name), F.map_entries(name)
-    last_of_each_key = F.filter(
-        F.reverse(entries), lambda entry, i: F.array_position(F.reverse(keys), entry.key) == i + 1
-    )
-    members = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
-        last_of_each_key
-    )
-    return parsed.withColumn(name, F.transform(members, _describe_member))
-
-
-def _describe_member(entry: Column) -> Column:
-    first = F.substring(entry.value, 1, 1)
-    json_type = (
-        F.when(entry.value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-    return F.struct(F.substr(entry.key, F.lit(2)).alias("json_key"), json_type.alias("json_type"))
-
-
-def _parse_sealed(line: Column, object_type: str) -> Column:
-    """An array of one item: the line's object, or null if the line is anything else."""
-    seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"items array<{object_type}>, damaged string", _OPTIONS)
-
-    def unwrap(result: Column) -> Column:
-        items = result["items"]
-        intact = result.damaged.isNull() & (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == seal)
-        return F.when(intact, F.get(items, 0))
-
-    return F.transform(F.array(parsed), unwrap)
+    wrapped = f"""concat('{{"_items":[', {line}, ',{{"_seal":"', {_seal(line)}, '"}}]}}')"""
+    parsed = f"from_json({wrapped}, '_items array<{object_type}>, _damaged string', {_OPTIONS})"
+    intact = f"_damaged IS NULL AND size(_items) = 2 AND get(_items, 1)['_seal'] = {_seal(line)}"
+    unwrapped = f"if({intact}, get(_items, 0), NULL) AS {name}"
+    return rows.selectExpr("*", f"inline(array({parsed}))").selectExpr(*rows.columns, unwrapped)

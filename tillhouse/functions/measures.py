@@ -10,12 +10,17 @@ OTHER_CATEGORY = "other"
 
 def is_type(event_type: str) -> Column:
     """Whether an event has exactly this type; null for an event without one."""
-    return F.col("event_type") == event_type
+    return F.expr(f"event_type = '{event_type}'")
 
 
 def amount() -> Column:
     """What an event is worth: unit price times quantity, null if either is."""
-    return F.col("price") * F.col("quantity")
+    return F.expr("price * quantity")
+
+
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in columns]
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -33,6 +38,11 @@ def rate(part: Column | str, whole: Column | str) -> Column:
     return F.round(share(part, whole), 4)
 
 
+def fingerprint(text: Column | str) -> Column:
+    """An aggregate that changes with any of the texts, but not with their order."""
+    return F.sum(F.xxhash64(text).cast("decimal(38,0)"))
+
+
 def by_falling_revenue(column: str = "gross_revenue") -> Column:
     """Sort order for rankings. It compares cents, so summation noise never breaks a tie."""
     return F.round(column, 2).desc_nulls_last()

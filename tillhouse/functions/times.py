@@ -4,17 +4,16 @@ Every time in the warehouse is a ``timestamp_ntz`` that holds UTC. Nothing here
 zoned timestamp, so results do not depend on the session's time zone.
 """
 
-import operator
 from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
-_ISO_IN_UTC = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|\+00:00)?\z"
+_ISO_IN_UTC = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(?=(Z|\+00:00)?\z)"
+# Groups: year, month, day; hour, minute, second, fraction; the offset's sign, hours and minutes.
 _ISO = (
     r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
     r"[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
@@ -23,19 +22,26 @@ _ISO = (
 _MAX_PUSHED_RANGES = 16
 
 
-def parse_iso(text: Column) -> Column:
-    """An ISO-8601 date and time as UTC, null if it is not a real one. No offset means UTC."""
+def parse_iso(column: str) -> Column:
+    """An ISO-8601 date and time as UTC, null if it is not a real one. No offset means UTC.
 
-    def digits(group: int) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO, group), F.lit("")), F.lit("0"))
+    The usual spelling costs one match. Only the others are taken apart.
+    """
 
-    to_the_minute = F.regexp_replace(text, _ISO, "$1-$2-$3 $4:$5:")
-    local = F.concat(to_the_minute, digits(6), F.lit("."), digits(7)).try_cast("timestamp_ntz")
-    sign = F.when(F.regexp_extract(text, _ISO, 8) == "-", -1).otherwise(1)
-    offset_minutes = sign * (digits(9).cast("int") * 60 + digits(10).cast("int"))
-    return F.when(text.rlike(_ISO_IN_UTC), text.try_cast("timestamp_ntz")).when(
-        text.rlike(_ISO), local - F.make_dt_interval(mins=offset_minutes)
-    )
+    def group(number: int) -> str:
+        return f"regexp_extract({column}, r'{_ISO}', {number})"
+
+    to_the_minute = f"regexp_replace({column}, r'{_ISO}', '$1-$2-$3 $4:$5:')"
+    local = f"concat({to_the_minute}, lpad({group(6)}, 2, '0'), '.', {group(7)}, '0')"
+    hours, minutes = (f"int(concat({group(8)}, '0', {group(number)}))" for number in (9, 10))
+    return F.expr(f"""
+        coalesce(
+            try_cast(regexp_substr({column}, r'{_ISO_IN_UTC}') AS timestamp_ntz),
+            CASE WHEN {column} RLIKE r'{_ISO}'
+                THEN try_cast({local} AS timestamp_ntz) - make_dt_interval(0, {hours}, {minutes})
+            END
+        )
+    """)
 
 
 def utc_now() -> datetime:
@@ -43,19 +49,19 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def time_literal(moment: date | datetime) -> Column:
-    """``moment`` as a constant; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+def time_literal(moment: datetime) -> Column:
+    """``moment`` as a constant."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def date_of(column: str) -> Column:
     """The UTC date of a time column."""
-    return F.col(column).cast("date")
+    return F.expr(f"date({column})")
 
 
-def since_epoch(moment: Column) -> Column:
-    """``moment`` as an exact interval, which can be negated to sort from newest to oldest."""
-    return moment - time_literal(date(1970, 1, 1))
+def since_epoch(column: str) -> Column:
+    """A time as an exact interval, which can be negated to sort from newest to oldest."""
+    return F.expr(f"{column} - TIMESTAMP_NTZ '1970-01-01'")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -70,17 +76,16 @@ def on_dates(column: str, dates: Collection[date | None]) -> Column:
     because only that form lets Parquet skip row groups and pages.
     """
     days = sorted(day for day in dates if day is not None)
-    undated = F.col(column).isNull() if None in dates else F.lit(False)
+    undated = f"{column} IS NULL" if None in dates else "false"
     if not days:
-        return undated
+        return F.expr(undated)
     gaps = [(a, b) for a, b in zip(days, days[1:]) if b - a > timedelta(days=1)]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1])
     firsts = [days[0], *(after for _, after in widest)]
     lasts = [*(before for before, _ in widest), days[-1]]
-    ranges = [
-        F.col(column).between(
-            time_literal(first), time_literal(datetime.combine(last, datetime.max.time()))
-        )
+    ranges = " OR ".join(
+        f"{column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
         for first, last in zip(firsts, lasts)
-    ]
-    return (reduce(operator.or_, ranges) | undated) & (date_of(column).isin(days) | undated)
+    )
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"({ranges} OR {undated}) AND (date({column}) IN ({listed}) OR {undated})")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import ISO_UTC_FORMAT, date_of, parse_iso, utc_now
+from tillhouse.functions.measures import fingerprint
+from tillhouse.functions.times import ISO_UTC_FORMAT, parse_iso, utc_now
 from tillhouse.sources import landing
 from tillhouse.sources.feed import ARRIVAL_ORDER
 from tillhouse.sources.landing import BATCH_FILE_FORMAT, Batch
@@ -23,23 +24,18 @@ def current_batch_id() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S}"
 
 
-def land(feed: DataFrame, folder: str, batch_id: str | None = None) -> list[Batch]:
+def land_feed(feed: DataFrame, folder: str, batch_id: str | None = None) -> list[Batch]:
     """Land ``feed`` in arrival order, one batch per day received or all under ``batch_id``.
 
     A landed batch is never written again. If it already holds these lines it counts as done, so
     the step can be retried. If it holds others, ``FileExistsError`` is raised and nothing lands.
     """
-    spark = feed.sparkSession
-    day = F.replace(date_of("received_at").cast("string"), F.lit("-"), F.lit(""))
-    lines = feed.select(
-        (F.lit(batch_id) if batch_id else day).alias("batch_id"),
-        *ARRIVAL_ORDER,
-        as_json_line().alias("line_text"),
-    )
-    done = _already_landed(lines, landing.list_batches(spark, folder))
-    due = lines.where(~F.col("batch_id").isin([batch.batch_id for batch in done]))
+    day = F.expr("replace(string(date(received_at)), '-', '')")
+    deliveries = feed.withColumn("batch_id", F.lit(batch_id) if batch_id else day)
+    done = _already_landed(deliveries, landing.list_batches(feed.sparkSession, folder))
+    due = deliveries.where(~F.col("batch_id").isin([batch.batch_id for batch in done]))
     named = due.withColumn("file_name", F.format_string(BATCH_FILE_FORMAT, "batch_id"))
-    names = landing.publish_files(named, ARRIVAL_ORDER, folder)
+    names = landing.publish_files(named, ARRIVAL_ORDER, folder, as_json_line())
     landed = [*done, *(Batch(landing.file_in(folder, name)) for name in names)]
     return sorted(landed, key=lambda batch: batch.batch_id)
 
@@ -50,7 +46,7 @@ def describe_batches(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame
     return (
         landing.read_lines(spark, batches)
         .select("batch_id", sent.alias("event_id", "price", "timestamp"))
-        .withColumn("event_at", parse_iso(F.col("timestamp")))
+        .withColumn("event_at", parse_iso("timestamp"))
         .groupBy("batch_id")
         .agg(
             F.format_string(BATCH_FILE_FORMAT, "batch_id").alias("file_name"),
@@ -63,19 +59,23 @@ def describe_batches(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame
     )
 
 
-def _already_landed(lines: DataFrame, present: Sequence[Batch]) -> list[Batch]:
+def _already_landed(deliveries: DataFrame, present: Sequence[Batch]) -> list[Batch]:
+    """Those ``present`` batches that the deliveries would land as. Only they are read."""
     if not present:
         return []
-    offered = _fingerprints(lines.where(F.col("batch_id").isin([b.batch_id for b in present])))
-    again = [batch for batch in present if batch.batch_id in offered]
-    stored = _fingerprints(landing.read_lines(lines.sparkSession, again))
+    wanted = {batch_id for (batch_id,) in deliveries.select("batch_id").distinct().collect()}
+    again = [batch for batch in present if batch.batch_id in wanted]
+    if not again:
+        return []
+    repeated = deliveries.where(F.col("batch_id").isin([batch.batch_id for batch in again]))
+    offered = _fingerprints(repeated, as_json_line())
+    stored = _fingerprints(landing.read_lines(deliveries.sparkSession, again), "line_text")
     for batch in again:
         if stored.get(batch.batch_id) != offered[batch.batch_id]:
             raise FileExistsError(f"{batch.path} has already landed with other lines")
     return again
 
 
-def _fingerprints(lines: DataFrame) -> dict:
-    """One number per batch that changes with any of its lines."""
-    fingerprint = F.sum(F.xxhash64("line_text").cast("decimal(38,0)"))
-    return dict(lines.groupBy("batch_id").agg(fingerprint).collect())
+def _fingerprints(rows: DataFrame, line: Column | str) -> dict:
+    """One number per batch."""
+    return dict(rows.groupBy("batch_id").agg(fingerprint(line)).collect())

@@ -5,10 +5,11 @@ first, because the first valid line of an event wins by batch id and then by pos
 """
 
 import hashlib
+import logging
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_or_zero
@@ -16,6 +17,7 @@ from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.ingestion.land import as_json_line
 from tillhouse.ingestion.validate import is_valid, judge_feed, judge_lines
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.session import partition_count
 from tillhouse.sources import landing
 from tillhouse.sources.feed import ARRIVAL_ORDER
 from tillhouse.sources.landing import Batch
@@ -23,7 +25,10 @@ from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
 from tillhouse.sources.warehouse import Warehouse, new_load_id
 
-_MAX_BROADCAST_HASHES = 1_000_000
+# The most incoming ids that are broadcast, or held in one task's hash table.
+_MAX_HASHED_IDS = 1_000_000
+
+_log = logging.getLogger(__name__)
 
 
 def ingest(warehouse: Warehouse, sources: Sequence[str]) -> DataFrame:
@@ -32,7 +37,8 @@ def ingest(warehouse: Warehouse, sources: Sequence[str]) -> DataFrame:
     Ingesting a file again stores no event twice. It does quarantine the rejects again and adds an
     all-duplicate audit row, which is how a harmless retry shows.
     """
-    return ingest_batches(warehouse, [Batch(str(source)) for source in sources])
+    batches = [landing.batch_at(warehouse.spark, str(source)) for source in sources]
+    return ingest_batches(warehouse, batches)
 
 
 def replay(warehouse: Warehouse, folder: str, since: str | None = None) -> DataFrame:
@@ -82,7 +88,10 @@ def ingest_batches(
     if repeated:
         raise ValueError(f"several sources have the batch id {repeated[0]!r}")
     lines = landing.read_lines(warehouse.spark, batches)
-    return load_lines(warehouse, lines, batches, load_id or new_load_id())
+    runs = load_lines(warehouse, lines, batches, load_id or new_load_id())
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("%d files: read %d, loaded %d, duplicates %d, rejected %d", *totals(runs).first())
+    return runs
 
 
 def load_lines(
@@ -102,22 +111,12 @@ def load_lines(
 
 
 def store_new_events(
-    warehouse: Warehouse, valid: DataFrame, order: Sequence[Column | str], load_id: str
+    warehouse: Warehouse, valid: DataFrame, order: Sequence[str], load_id: str
 ) -> DataFrame:
-    """Append the first row, by ``order``, of each event that is not stored yet; return them.
-
-    Ids are unique across all dates, so every stored id has to be consulted. The event table is
-    bucketed by id and is therefore never shuffled for this. A small load spares it the sort as
-    well: the 8-byte hashes of the incoming ids filter the stored ones while they are scanned.
-    """
-    stored_ids = warehouse.read_keys(RAW_EVENTS)
-    if stored_ids and valid.count() <= _MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(valid.select(F.xxhash64("event_id").alias("id_hash")))
-        is_incoming = F.xxhash64("event_id") == F.col("id_hash")
-        stored_ids = [ids.join(hashes, is_incoming, "left_semi") for ids in stored_ids]
+    """Append the first row, by ``order``, of each event that is not stored yet; return them."""
     events = first_per_key(valid, "event_id", order, RAW_EVENTS.columns)
-    for ids in stored_ids:
-        events = events.join(ids, "event_id", "left_anti")
+    for stored_ids in _stored_ids(warehouse, valid):
+        events = events.join(stored_ids, "event_id", "left_anti")
     return warehouse.append(RAW_EVENTS, events, load_id)
 
 
@@ -146,6 +145,28 @@ def without_audit_row(warehouse: Warehouse, batches: Sequence[Batch]) -> list[Ba
     return [batch for batch in batches if batch.batch_id in due_ids]
 
 
+def _stored_ids(warehouse: Warehouse, incoming: DataFrame) -> list[DataFrame]:
+    """Frames of stored ids that between them hold every ``incoming`` id which is stored.
+
+    Ids are unique across all dates, so the whole history has to be consulted. It is bucketed by
+    id and therefore never shuffled. Unless the load is huge it is not sorted either: the incoming
+    ids filter it while it is scanned, as a broadcast of 8-byte hashes if they are few enough and
+    else as one hash table per bucket.
+    """
+    history = warehouse.read_keys(RAW_EVENTS)
+    if not history:
+        return []
+    size = incoming.count()
+    if size <= _MAX_HASHED_IDS:
+        hashes = F.broadcast(incoming.selectExpr("xxhash64(event_id) AS id_hash"))
+        return [ids.join(hashes, F.expr("xxhash64(event_id) = id_hash"), "semi") for ids in history]
+    tasks = min(warehouse.buckets(RAW_EVENTS), partition_count(warehouse.spark))
+    if size <= _MAX_HASHED_IDS * tasks:
+        wanted = incoming.select("event_id").distinct().hint("shuffle_hash")
+        return [ids.join(wanted, "event_id", "semi") for ids in history]
+    return history
+
+
 def _listing(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
     rows = [(batch.batch_id, batch.path.rstrip("/")) for batch in batches]
     return literal_rows(warehouse.spark, rows, "batch_id string, source_file string")
@@ -153,18 +174,16 @@ def _listing(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
 
 def _audit_rows(listing: DataFrame, judged: DataFrame, loaded: DataFrame) -> DataFrame:
     """Counters per listed batch, so that a batch without lines is audited too."""
-    lines = judged.select("batch_id", is_valid().alias("passed"))
-    events = loaded.select("batch_id", F.lit(True).alias("stored"))
-    return (
-        listing.unionByName(lines, allowMissingColumns=True)
-        .unionByName(events, allowMissingColumns=True)
-        .groupBy("batch_id")
-        .agg(
-            F.count("passed").alias("events_read"),
-            F.count("stored").alias("events_loaded"),
-            (F.count_if("passed") - F.count("stored")).alias("duplicates"),
-            F.count_if(~F.col("passed")).alias("rejected"),
-        )
-        .join(listing, "batch_id")
-        .withColumn("ingested_at", time_literal(utc_now()))
+    tallies = (
+        listing.selectExpr("batch_id", "NULL AS verdict", "false AS is_loaded")
+        .union(judged.selectExpr("batch_id", "verdict", "false"))
+        .union(loaded.selectExpr("batch_id", "NULL", "true"))
+    )
+    read, passed, stored = F.count("verdict"), F.count_if(is_valid()), F.count_if("is_loaded")
+    counters = tallies.groupBy("batch_id").agg(
+        read.alias("events_read"),
+        stored.alias("events_loaded"),
+        (passed - stored).alias("duplicates"),
+        (read - passed).alias("rejected"),
     )
+    return counters.join(listing, "batch_id").withColumn("ingested_at", time_literal(utc_now()))

@@ -23,7 +23,7 @@ from tillhouse.sources.tables import (
 
 def land_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed as daily JSON-lines batches and describe what was written."""
-    batches = land.land(Snapshot(spark, data_dir).feed, scratch_folder(spark, "landing"))
+    batches = land.land_feed(Snapshot(spark, data_dir).feed, scratch_folder(spark, "landing"))
     return land.describe_batches(spark, batches)
 
 

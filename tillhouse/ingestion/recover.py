@@ -23,7 +23,7 @@ def replay_quarantine(warehouse: Warehouse, products: DataFrame) -> DataFrame:
         .agg(F.min("quarantined_at").alias("quarantined_at"), F.lit(None).alias("batch_id"))
     )
     valid = judge(_mend(parse_lines(lines), products)).where(is_valid())
-    order = [F.col("quarantined_at").isNull(), "quarantined_at", "line_text"]
+    order = ["quarantined_at IS NULL", "quarantined_at", "line_text"]
     return store_new_events(warehouse, valid, order, new_load_id())
 
 

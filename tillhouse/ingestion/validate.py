@@ -17,19 +17,63 @@ from tillhouse.operators.ranking import first_per_key
 from tillhouse.sources.feed import ARRIVAL_ORDER
 from tillhouse.vocabulary import CART_EVENT_TYPES, EVENT_TYPES, REQUIRED_KEYS, TEXT_KEYS
 
+
+class Rule(NamedTuple):
+    """A verdict, the SQL condition that earns it, and its message in the quarantine."""
+
+    verdict: str
+    is_broken: str
+    message: str
+
+
 VALID = "valid"
+_IS_CART = f"event_type IN {CART_EVENT_TYPES}"
+
+# The first broken rule decides. The messages are the quarantine's stored format; in them %1$s is
+# the event's id, %2$s its missing keys, %3$s its type and %4$s its type in quotes.
+RULES = (
+    Rule("malformed_json", "NOT is_json", "malformed json"),
+    Rule("not_an_object", "NOT is_object", "not an object"),
+    Rule("missing_fields", "missing_keys != ''", "event %1$s missing fields: [%2$s]"),
+    Rule(
+        "unknown_event_type",
+        f"event_type IS NULL OR event_type NOT IN {EVENT_TYPES}",
+        "unknown event_type: %4$s",
+    ),
+    Rule(
+        "missing_price_quantity",
+        f"{_IS_CART} AND NOT has_amounts",
+        "event %1$s is %3$s but missing price/quantity",
+    ),
+    Rule(
+        "invalid_price",
+        f"{_IS_CART} AND (price IS NULL OR isnan(price) OR abs(price) = double('inf'))",
+        "invalid price",
+    ),
+    Rule("negative_price", f"{_IS_CART} AND price < 0", "event %1$s has negative price"),
+    Rule("invalid_quantity", f"{_IS_CART} AND sent_quantity IS NULL", "invalid quantity"),
+    Rule(
+        "non_positive_quantity",
+        f"{_IS_CART} AND sent_quantity <= 0",
+        "event %1$s has non-positive quantity",
+    ),
+    Rule("invalid_timestamp", "has_time AND event_ts IS NULL", "invalid timestamp"),
+    Rule("null_event_id", "event_id IS NULL", "null event_id"),
+)
+_MESSAGE_ARGUMENTS = r"""
+    coalesce(event_id, if(contains(missing_keys, 'event_id'), '<unknown>', 'None')),
+    missing_keys,
+    event_type,
+    coalesce(concat('\'', event_type, '\''), 'None')
+"""
+
+# What the rules need to know beyond an event's own columns.
+_FINDINGS = ("is_json", "is_object", "missing_keys", "has_amounts", "has_time", "sent_quantity")
 
 # Amounts are read as variants, which keep 9.99 apart from "9.99" and null apart from absent.
 _LINE_FIELDS = ", ".join(
     [*(f"{key} string" for key in REQUIRED_KEYS), "price variant", "quantity variant"]
 )
-_FINDINGS = ("shape", "missing_keys", "has_amounts", "sent_quantity", "bad_timestamp")
-
-
-class _Rule(NamedTuple):
-    verdict: str
-    is_broken: Column
-    message: Column | str
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -39,20 +83,21 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def judge_feed(feed: DataFrame) -> DataFrame:
     """Every delivery with its ``verdict`` and ``error_message``. Works on streams too."""
-    unsent = [F.col(name).isNull() for name in (*TEXT_KEYS, "event_ts")]
-    findings = {
-        "shape": F.lit("object"),
-        "missing_keys": _list_keys(unsent),
-        "has_amounts": F.col("price").isNotNull() & F.col("quantity").isNotNull(),
-        "sent_quantity": F.col("quantity"),
-        "bad_timestamp": F.lit(False),
-    }
-    return judge(feed.withColumns(findings))
+    described = feed.selectExpr(
+        "*",
+        "true AS is_json",
+        "true AS is_object",
+        _missing_keys(f"{name} IS NULL" for name in (*TEXT_KEYS, "event_ts")),
+        "price IS NOT NULL AND quantity IS NOT NULL AS has_amounts",
+        "event_ts IS NOT NULL AS has_time",
+        "quantity AS sent_quantity",
+    )
+    return judge(described)
 
 
 def is_valid() -> Column:
     """Whether a judged row broke no rule."""
-    return F.col("verdict") == VALID
+    return F.expr(f"verdict = '{VALID}'")
 
 
 def first_valid_deliveries(feed: DataFrame, keep: Iterable[str]) -> DataFrame:
@@ -65,92 +110,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A sound line is parsed once. Only one that is no object, or has a null field, is read again.
     """
-    line, sent = F.col("line_text"), F.col("_sent")
-    parsed = json_text.with_object(
-        lines.where(~json_text.is_blank(line)), "_sent", line, _LINE_FIELDS
-    )
-    has_null = F.expr(" OR ".join(f"_sent.{key} IS NULL" for key in REQUIRED_KEYS))
-    typed = parsed.withColumns(
+    filled = lines.where(~json_text.is_blank("line_text"))
+    has_null = " OR ".join(f"_sent.{key} IS NULL" for key in REQUIRED_KEYS)
+    keys = f"if(_sent IS NOT NULL AND ({has_null}), {json_text.object_keys('line_text')}, NULL)"
+    typed = json_text.with_object(filled, "_sent", "line_text", _LINE_FIELDS).withColumns(
         {
-            "_keys": F.when(sent.isNotNull() & has_null, json_text.object_keys(line)),
-            "_quantity": json_text.finite_number(sent["quantity"]),
-            "_time": parse_iso(sent["timestamp"]),
+            "_keys": F.expr(keys),
+            "price": json_text.finite_number("_sent.price"),
+            "sent_quantity": json_text.finite_number("_sent.quantity"),
+            "event_ts": parse_iso("_sent.timestamp"),
+            "is_json": F.expr(f"_sent IS NOT NULL OR {json_text.is_one_value('line_text')}"),
         }
     )
-    shape = F.when(sent.isNotNull(), "object").when(json_text.is_one_value(line), "value")
-    described = F.struct(
-        *[sent[key].alias(key) for key in TEXT_KEYS],
-        json_text.finite_number(sent["price"]).alias("price"),
-        F.rint("_quantity").try_cast("int").alias("quantity"),
-        F.col("_time").alias("event_ts"),
-        shape.alias("shape"),
-        _list_keys([~F.array_contains("_keys", k) for k in REQUIRED_KEYS]).alias("missing_keys"),
-        (sent["price"].isNotNull() & sent["quantity"].isNotNull()).alias("has_amounts"),
-        F.col("_quantity").alias("sent_quantity"),
-        (sent["timestamp"].isNotNull() & F.col("_time").isNull()).alias("bad_timestamp"),
-    )
-    return typed.select(*lines.columns, F.inline(F.array(described)))
+    described = [
+        *(f"_sent.{key}" for key in TEXT_KEYS),
+        "price",
+        "try_cast(rint(sent_quantity) AS int) AS quantity",
+        "event_ts",
+        "is_json",
+        "_sent IS NOT NULL AS is_object",
+        _missing_keys(f"NOT array_contains(_keys, '{key}')" for key in REQUIRED_KEYS),
+        "_sent.price IS NOT NULL AND _sent.quantity IS NOT NULL AS has_amounts",
+        "_sent.timestamp IS NOT NULL AS has_time",
+        "sent_quantity",
+    ]
+    # The generator keeps a filter on the verdict from repeating all of the above.
+    return typed.selectExpr(*lines.columns, f"inline(array(struct({', '.join(described)})))")
 
 
 def judge(parsed: DataFrame) -> DataFrame:
     """Turn findings into the ``verdict`` and ``error_message`` of the first broken rule."""
-    first, *others = _rules()
-    verdict = F.when(first.is_broken, first.verdict)
-    message = F.when(first.is_broken, first.message)
-    for rule in others:
-        verdict = verdict.when(rule.is_broken, rule.verdict)
-        message = message.when(rule.is_broken, rule.message)
-    judged = parsed.withColumns({"verdict": verdict.otherwise(VALID), "error_message": message})
-    return judged.drop(*_FINDINGS)
-
-
-def _rules() -> list[_Rule]:
-    event_type, price, quantity = F.col("event_type"), F.col("price"), F.col("sent_quantity")
-    missing = F.col("missing_keys")
-    is_cart = event_type.isin(*CART_EVENT_TYPES)
-    no_id = F.when(missing.contains("'event_id'"), "<unknown>").otherwise("None")
-    event_id = F.coalesce("event_id", no_id)
-    shown_type = F.coalesce(F.concat(F.lit("'"), event_type, F.lit("'")), F.lit("None"))
-    # The messages are the quarantine's stored format, by which old rows are classified too.
-    return [
-        _Rule("malformed_json", F.col("shape").isNull(), "malformed json"),
-        _Rule("not_an_object", F.col("shape") != "object", "not an object"),
-        _Rule(
-            "missing_fields",
-            missing != "",
-            F.format_string("event %s missing fields: [%s]", event_id, missing),
-        ),
-        _Rule(
-            "unknown_event_type",
-            event_type.isNull() | ~event_type.isin(*EVENT_TYPES),
-            F.format_string("unknown event_type: %s", shown_type),
-        ),
-        _Rule(
-            "missing_price_quantity",
-            is_cart & ~F.col("has_amounts"),
-            F.format_string("event %s is %s but missing price/quantity", event_id, event_type),
-        ),
-        _Rule(
-            "invalid_price",
-            is_cart & (price.isNull() | price.isNaN() | (F.abs(price) == float("inf"))),
-            "invalid price",
-        ),
-        _Rule(
-            "negative_price",
-            is_cart & (price < 0),
-            F.format_string("event %s has negative price", event_id),
-        ),
-        _Rule("invalid_quantity", is_cart & quantity.isNull(), "invalid quantity"),
-        _Rule(
-            "non_positive_quantity",
-            is_cart & (quantity <= 0),
-            F.format_string("event %s has non-positive quantity", event_id),
-        ),
-        _Rule("invalid_timestamp", F.col("bad_timestamp"), "invalid timestamp"),
-        _Rule("null_event_id", F.col("event_id").isNull(), "null event_id"),
-    ]
-
-
-def _list_keys(is_missing: list[Column]) -> Column:
-    quoted = [F.when(absent, f"'{key}'") for key, absent in zip(REQUIRED_KEYS, is_missing)]
-    return F.concat_ws(", ", *quoted)
+    verdicts = " ".join(f"WHEN {rule.is_broken} THEN '{rule.verdict}'" for rule in RULES)
+    messages = " ".join(f"WHEN '{rule.verdict}' THEN '{rule.message}'" for rule in RULES)
+    message = f"format_string(CASE verdict {messages} END, {_MESSAGE_ARGUMENTS})"
+    judged = parsed.selectExpr("*", f"CASE {verdicts} ELSE '{VALID}' END AS verdict")
+    kept = [name for name in judged.columns if name not in _FINDINGS]
+    return judged.selectExpr(*kept, f"if(verdict = '{VALID}', NULL, {message}) AS error_message")
+
+
+def _missing_keys(conditions: Iterable[str]) -> str:
+    """The required keys whose condition holds, quoted and listed as in the message."""
+    quoted = [rf"if({absent}, '\'{key}\'', NULL)" for key, absent in zip(REQUIRED_KEYS, conditions)]
+    return f"concat_ws(', ', {', '.join(quoted)}) AS missing_keys"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import all_present
 from tillhouse.functions.times import seconds_between
-from tillhouse.quality.checks import has_bad_cart_values
+from tillhouse.quality.checks import HAS_BAD_CART_VALUES
 from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import EVENT_TYPES
 
@@ -48,7 +48,7 @@ def _describe(events: DataFrame) -> DataFrame:
     is_broken = (
         ~all_present("event_type", "user_id", "product_id", "event_at")
         | ~F.col("event_type").isin(*EVENT_TYPES)
-        | has_bad_cart_values()
+        | F.expr(HAS_BAD_CART_VALUES)
     )
     return (
         events.where(all_present("session_id"))

@@ -5,90 +5,89 @@
 Trend and weekday factors are fitted to the number of purchases over all categories, which is far
 steadier than one category's revenue. Days far off the fit, such as a sale or an outage, are set
 aside and the fit is repeated. After one aggregation of the events, everything runs on a frame of
-one row per date.
+one row per date, so the windows here are bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import all_present, sum_or_zero
 from tillhouse.learning.holdout import HELD_OUT_DAYS
 from tillhouse.models.marts import purchases
 from tillhouse.operators.calendar import fill_dates
 from tillhouse.vocabulary import CATEGORIES
 
 _REFITS = 2
-_MAX_DEVIATIONS = 3.0
+_MAX_DEVIATIONS = 3
 # History starts once this share of purchases has happened, which skips stray, reset clocks.
 _OPENING_SHARE = 0.005
 
 
 def forecast_revenue(events: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
     """Forecast the last ``days`` dates from the ones before them, beside what happened."""
-    everything = Window.partitionBy()
     fitted = _fit(_history(events, days))
     for _ in range(_REFITS):
         fitted = _fit(_set_aside_outliers(fitted))
 
-    def over_usual_days(column: str):
-        return F.sum(F.when(F.col("usual"), F.col(column))).over(everything)
-
-    rows = []
-    for category in CATEGORIES:
-        per_purchase = F.try_divide(over_usual_days(category), over_usual_days("purchases"))
-        forecast = F.col("expected") * per_purchase
-        is_usable = (forecast > 0) & (forecast < float("inf"))
-        rows.append(
-            F.struct(
-                F.lit(category).alias("product_category"),
-                "event_date",
-                F.col(category).alias("actual_revenue"),
-                F.when(is_usable, forecast).otherwise(0.0).alias("forecast_revenue"),
-            )
+    def beside_actual(category: str) -> str:
+        per_purchase = f"try_divide({_usual_sum(category)}, {_usual_sum('purchases')})"
+        return f"struct('{category}', {category} AS actual, expected * {per_purchase})"
+
+    return (
+        fitted.selectExpr("*", f"array({', '.join(map(beside_actual, CATEGORIES))}) AS rows")
+        .where("held_out")
+        .selectExpr("event_date", "inline(rows) AS (product_category, actual_revenue, forecast)")
+        .selectExpr(
+            "product_category",
+            "event_date",
+            "actual_revenue",
+            "if(forecast > 0 AND forecast < double('inf'), forecast, 0) AS forecast_revenue",
         )
-    forecasts = fitted.withColumn("rows", F.array(*rows))
-    return forecasts.where("held_out").select(F.inline("rows"))
+    )
 
 
 def _history(events: DataFrame, days: int) -> DataFrame:
-    """Per date: purchases, revenue by category, and whether it is held out or to be learned from."""
-    category, everything = F.col("product_category"), Window.partitionBy()
-    revenues = [sum_or_zero(F.when(category == c, F.col("amount"))).alias(c) for c in CATEGORIES]
+    """Per date: purchases, revenue by category, and whether it is held out or learned from."""
+    revenues = [
+        F.expr(f"zeroifnull(sum(amount) FILTER (WHERE product_category = '{name}')) AS {name}")
+        for name in CATEGORIES
+    ]
     daily = (
         purchases(events)
-        .where(all_present("event_at") & category.isin(*CATEGORIES))
+        .where(f"event_at IS NOT NULL AND product_category IN {CATEGORIES}")
         .groupBy("event_date")
         .agg(F.count("*").alias("purchases"), *revenues)
     )
-    known = F.sum(F.when(~F.col("held_out"), F.col("purchases")))
-    has_opened = known.over(Window.orderBy("day")) >= _OPENING_SHARE * known.over(everything)
+    known = "sum(if(held_out, 0, purchases))"
+    has_opened = f"{known} OVER (ORDER BY day) >= {_OPENING_SHARE} * {known} OVER ()"
     return (
         fill_dates(daily, "event_date", at_least=days)
-        .withColumn("day", F.datediff("event_date", F.max("event_date").over(everything)))
-        .withColumn("held_out", F.col("day") > -days)
-        .withColumn("learned", has_opened & ~F.col("held_out"))
-        .withColumns({"usual": F.col("learned"), "factor": F.lit(1.0)})
+        .selectExpr("*", "datediff(event_date, max(event_date) OVER ()) AS day")
+        .selectExpr("*", f"day > {-days} AS held_out")
+        .selectExpr("*", f"{has_opened} AND NOT held_out AS learned")
+        .selectExpr("*", "learned AS usual", "1D AS factor")
     )
 
 
 def _fit(history: DataFrame) -> DataFrame:
     """Fit the trend given the weekday factors, then the factors given the trend."""
-    everything, weekday = Window.partitionBy(), Window.partitionBy(F.weekday("event_date"))
-    usual = F.col("usual")
-    adjusted = F.when(usual, F.try_divide("purchases", "factor"))
-    slope = F.regr_slope(adjusted, "day").over(everything)
-    line = F.regr_intercept(adjusted, "day").over(everything) + slope * F.col("day")
-    observed, on_trend = (F.sum(F.when(usual, F.col(c))).over(weekday) for c in ("purchases", "trend"))
+    adjusted = "if(usual, try_divide(purchases, factor), NULL)"
+    line = f"regr_intercept({adjusted}, day) OVER () + day * regr_slope({adjusted}, day) OVER ()"
+    weekday = "PARTITION BY weekday(event_date)"
+    factor = f"try_divide({_usual_sum('purchases', weekday)}, {_usual_sum('trend', weekday)})"
     return (
-        history.withColumn("trend", F.coalesce(line, F.avg(adjusted).over(everything)))
-        .withColumn("trend", F.greatest("trend", F.lit(0.0)))
-        .withColumn("factor", F.coalesce(F.try_divide(observed, on_trend), F.lit(1.0)))
-        .withColumn("expected", F.col("trend") * F.col("factor"))
+        history.withColumn("trend", F.expr(f"coalesce({line}, avg({adjusted}) OVER ())"))
+        .withColumn("trend", F.expr("greatest(trend, 0)"))
+        .withColumn("factor", F.expr(f"coalesce({factor}, 1)"))
+        .withColumn("expected", F.expr("trend * factor"))
     )
 
 
 def _set_aside_outliers(fitted: DataFrame) -> DataFrame:
-    squared_error = (F.col("purchases") - F.col("expected")) ** 2 / (F.col("expected") + 1)
-    variance = F.avg(F.when(F.col("usual"), squared_error)).over(Window.partitionBy())
-    is_near = squared_error <= _MAX_DEVIATIONS**2 * F.greatest(variance, F.lit(1.0))
-    return fitted.withColumn("usual", F.col("learned") & is_near)
+    squared_error = "pow(purchases - expected, 2) / (expected + 1)"
+    variance = f"greatest(avg(if(usual, {squared_error}, NULL)) OVER (), 1)"
+    is_near = f"{squared_error} <= {_MAX_DEVIATIONS**2} * {variance}"
+    return fitted.withColumn("usual", F.expr(f"learned AND {is_near}"))
+
+
+def _usual_sum(column: str, window: str = "") -> str:
+    return f"sum(if(usual, {column}, NULL)) OVER ({window})"

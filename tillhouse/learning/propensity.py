@@ -33,7 +33,9 @@ def score_sessions(events: DataFrame, products: DataFrame, days: int = HELD_OUT_
 def _describe_sessions(timed: DataFrame, products: DataFrame) -> DataFrame:
     """Each session's features, its outcome, and the ``label`` known before the held-out dates."""
     dated = timed.withColumn("day", date_of("event_at"))
-    opening = F.struct("day", "held_out", "event_type", "user_id", "product_id", "product_category", "price")
+    opening = F.struct(
+        "day", "held_out", "event_type", "user_id", "product_id", "product_category", "price"
+    )
     own_purchase = F.when(is_type(PURCHASE), 1).otherwise(0)
     sessions = (
         dated.groupBy("session_id")
@@ -91,5 +93,5 @@ def _fit(training: DataFrame) -> Column:
         return F.lit((buyers + 1) / (sessions + 2))
     regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3)
     model = regression.fit(training.select("label", array_to_vector("values").alias("features")))
-    terms = [F.col("values")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
+    terms = [F.get("values", n) * float(weight) for n, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -35,7 +35,7 @@ def recommend(events: DataFrame, limit: int = 10, days: int = HELD_OUT_DAYS) ->
         "met",
     )
     shelves = materialize(_shelve(met), "shelves")
-    taken = salted_join(met.drop("shelf"), shelves, ["product_id"]).select("user_id", "shelf", "place")
+    taken = salted_join(met.drop("shelf"), shelves, ["product_id"])
     candidates = (
         _tastes(taken, shelves)
         .repartition(partition_count(events.sparkSession), "user_id")

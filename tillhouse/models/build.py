@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models import marts
-from tillhouse.models.products import load_products
+from tillhouse.models.products import load_products, stored_products
 from tillhouse.models.staging import STG_EVENTS, VIEWS
 from tillhouse.sources.tables import DAILY_REVENUE, FUNNEL_CONVERSION, PRODUCTS, TOP_PRODUCTS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -36,9 +36,7 @@ class Mart:
 
 
 def _listed_sales(warehouse: Warehouse) -> DataFrame:
-    if not warehouse.files.exists(warehouse.path(PRODUCTS)):
-        raise FileNotFoundError("load the product dimension before building the product mart")
-    return marts.top_products(STG_EVENTS.read(warehouse), warehouse.read(PRODUCTS))
+    return marts.top_products(STG_EVENTS.read(warehouse), stored_products(warehouse))
 
 
 REVENUE_MART = Mart(DAILY_REVENUE, lambda w: marts.daily_revenue(STG_EVENTS.read(w)))

@@ -4,15 +4,16 @@ They sit at the finest useful grain, so any window can be rolled up from them. S
 not validated again, and a missing date or session id is a value like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import amount, is_type, rate
+from tillhouse.functions.measures import amount, is_type, rate, sums
 from tillhouse.functions.times import date_of
 from tillhouse.models.products import listings
 from tillhouse.vocabulary import EVENT_TYPES, PURCHASE
 
 FUNNEL_COUNTS = ("total_sessions", *(f"sessions_with_{stage}" for stage in EVENT_TYPES))
+SALES_MEASURES = ("num_purchases", "units_sold", "gross_revenue")
 
 
 def purchases(events: DataFrame) -> DataFrame:
@@ -52,43 +53,19 @@ def top_products(events: DataFrame, products: DataFrame) -> DataFrame:
 
     Unlisted products drop out, and a product that is listed twice counts twice.
     """
-    measures = ("num_purchases", "units_sold", "gross_revenue")
-    counted = [(F.col(name) * F.col("listings")).alias(name) for name in measures]
+    counted = [f"{name} * listings AS {name}" for name in SALES_MEASURES]
     listed_sales = product_sales(events).join(listings(products), "product_id")
-    return listed_sales.select("event_date", "product_id", "product_category", *counted)
+    return listed_sales.selectExpr("event_date", "product_id", "product_category", *counted)
 
 
 def session_rollup(events: DataFrame) -> DataFrame:
     """Each session's start, size and the funnel stages that it reached, in any order."""
-    return events.groupBy("session_id").agg(*session_measures(F.lit(True)))
-
-
-def session_measures(counted: Column) -> list[Column]:
-    """Aggregates that describe a session by those of its events that are ``counted``.
-
-    A session belongs to the date of its first event, so one that crosses midnight counts once.
-    """
-    started_at = F.min(F.when(counted, F.col("event_at")))
-    return [
-        started_at.alias("started_at"),
-        started_at.cast("date").alias("session_date"),
-        F.count_if(counted).alias("events"),
-        *[
-            F.max(F.when(counted & is_type(stage), 1).otherwise(0)).alias(f"has_{stage}")
-            for stage in EVENT_TYPES
-        ],
-    ]
+    return events.groupBy("session_id").agg(*map(F.expr, _session_measures()))
 
 
 def funnel_conversion(events: DataFrame) -> DataFrame:
     """Sessions reaching view, cart and purchase per start date, with the conversion rates."""
-    return add_up_funnel(funnel_counts(session_rollup(events), F.lit(1)))
-
-
-def funnel_counts(sessions: DataFrame, weight: Column) -> DataFrame:
-    """Add to rolled-up sessions what each contributes to the funnel counts, times ``weight``."""
-    parts = [weight, *(weight * F.col(f"has_{stage}") for stage in EVENT_TYPES)]
-    return sessions.withColumns(dict(zip(FUNNEL_COUNTS, parts)))
+    return add_up_funnel(_with_funnel_counts(session_rollup(events), weight="1"))
 
 
 def add_up_funnel(counts: DataFrame) -> DataFrame:
@@ -101,8 +78,7 @@ def add_up_funnel(counts: DataFrame) -> DataFrame:
         "view_to_cart_rate": rate(carted, viewed),
         "cart_to_purchase_rate": rate(bought, carted),
     }
-    sums = [F.sum(name).alias(name) for name in FUNNEL_COUNTS]
-    return counts.groupBy("session_date").agg(*sums).withColumns(rates)
+    return counts.groupBy("session_date").agg(*sums(*FUNNEL_COUNTS)).withColumns(rates)
 
 
 def funnel_changes(events: DataFrame) -> DataFrame:
@@ -112,21 +88,34 @@ def funnel_changes(events: DataFrame) -> DataFrame:
     and put back as it is now, which also moves it if a late event gave it an earlier date.
     """
     sessions = events.groupBy("session_id").agg(
-        F.struct(*session_measures(~F.col("is_new"))).alias("was"),
-        F.struct(*session_measures(F.lit(True))).alias("now"),
-    )
-    was, now = F.col("was"), F.col("now")
-    moved = (was.events > 0) & ~was.session_date.eqNullSafe(now.session_date)
-    versions = F.array(
-        was.withField("weight", F.lit(-1)).withField("moved_in", F.lit(False)),
-        now.withField("weight", F.lit(1)).withField("moved_in", moved),
+        F.expr(f"struct({', '.join(_session_measures('NOT is_new'))}) AS was"),
+        F.expr(f"struct({', '.join(_session_measures())}) AS now"),
     )
-    signed = sessions.select(F.inline(versions)).where(F.col("events") > 0)
+    moved = "was.events > 0 AND was.session_date IS DISTINCT FROM now.session_date"
+    versions = f"stack(2, was, -1, false, now, 1, {moved}) AS (session, weight, moved_in)"
+    signed = sessions.selectExpr(versions).selectExpr("session.*", "weight", "moved_in")
     return (
-        funnel_counts(signed, F.col("weight"))
+        _with_funnel_counts(signed.where("events > 0"), weight="weight")
         .groupBy("session_date")
-        .agg(
-            *[F.sum(name).alias(name) for name in FUNNEL_COUNTS],
-            F.count_if("moved_in").alias("sessions_moved_in"),
-        )
+        .agg(*sums(*FUNNEL_COUNTS), F.count_if("moved_in").alias("sessions_moved_in"))
     )
+
+
+def _session_measures(counted: str = "true") -> list[str]:
+    """Aggregates that describe a session by those of its events that are ``counted``.
+
+    A session belongs to the date of its first event, so one that crosses midnight counts once.
+    """
+    started_at = f"min(if({counted}, event_at, NULL))"
+    return [
+        f"{started_at} AS started_at",
+        f"date({started_at}) AS session_date",
+        f"count_if({counted}) AS events",
+        *(f"max(if({counted} AND event_type = '{t}', 1, 0)) AS has_{t}" for t in EVENT_TYPES),
+    ]
+
+
+def _with_funnel_counts(sessions: DataFrame, weight: str) -> DataFrame:
+    """Add to rolled-up sessions what each contributes to the funnel counts, times ``weight``."""
+    stages = [f"{weight} * has_{stage} AS sessions_with_{stage}" for stage in EVENT_TYPES]
+    return sessions.selectExpr("*", f"{weight} AS total_sessions", *stages)

@@ -11,6 +11,7 @@ first wherever possible, so a best seller does not skew that shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import fingerprint
 from tillhouse.sources import catalog
 from tillhouse.sources.tables import PRODUCTS, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -31,6 +32,18 @@ def load_seed(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.read(SEED_REJECTS)
 
 
+def stored_products(warehouse: Warehouse) -> DataFrame:
+    """The loaded dimension. Without one every sale would silently drop out, so that is an error."""
+    if not warehouse.exists(PRODUCTS):
+        raise FileNotFoundError("load the product dimension before building the product mart")
+    return warehouse.read(PRODUCTS)
+
+
+def edition_of(products: DataFrame) -> str:
+    """A short text that changes whenever the dimension's rows do."""
+    return str(products.agg(fingerprint(F.to_json(F.struct(*PRODUCTS.columns)))).first()[0])
+
+
 def listings(products: DataFrame) -> DataFrame:
     """How often each product is listed under each category."""
     return products.groupBy("product_id", "product_category").agg(F.count("*").alias("listings"))

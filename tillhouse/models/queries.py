@@ -1,5 +1,7 @@
 """The dimension, the staging views and the marts, built from a snapshot folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillhouse.models import build, marts, products, refresh, staging
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import catalog
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import DAILY_REVENUE, FUNNEL_CONVERSION, PRODUCTS, Table
+from tillhouse.sources.tables import DAILY_REVENUE, FUNNEL_CONVERSION, PRODUCTS, TOP_PRODUCTS, Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -72,21 +74,25 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart after the feed was merged into it, with what happened to each row."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.warehouse()
-    refresh.refresh_revenue(warehouse)
-    load_feed(warehouse, snapshot.feed)
-    patched = refresh.refresh_revenue(warehouse)
-    return _beside(warehouse, DAILY_REVENUE, patched).fillna({"row_status": "unchanged"})
+    mart = _merge_feed(snapshot.warehouse(), snapshot.feed, DAILY_REVENUE, refresh.refresh_revenue)
+    return mart.fillna({"row_status": "unchanged"})
 
 
 def incremental_funnel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel mart after the feed was merged into it, with the sessions that changed date."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    refresh.refresh_funnel(warehouse)
-    load_feed(warehouse, snapshot.feed)
-    patched = refresh.refresh_funnel(warehouse)
-    return _beside(warehouse, FUNNEL_CONVERSION, patched).fillna({"sessions_moved_in": 0})
+    mart = _merge_feed(warehouse, snapshot.feed, FUNNEL_CONVERSION, refresh.refresh_funnel)
+    return mart.fillna({"sessions_moved_in": 0})
+
+
+def incremental_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product mart after the feed was merged into it, with what happened to each date."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    products.load_products(warehouse, snapshot.products)
+    mart = _merge_feed(warehouse, snapshot.feed, TOP_PRODUCTS, refresh.refresh_products)
+    return mart.fillna({"row_status": "unchanged"})
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, *wanted: build.Mart) -> Warehouse:
@@ -105,7 +111,15 @@ def _view(spark: SparkSession, data_dir: str, view: staging.StagingView) -> Data
     return spark.table(view.name)
 
 
-def _beside(warehouse: Warehouse, mart: Table, patched: DataFrame) -> DataFrame:
-    notes = patched.withColumnRenamed(mart.date_column, "patched_date")
+def _merge_feed(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    mart: Table,
+    refresh_mart: Callable[[Warehouse], DataFrame],
+) -> DataFrame:
+    """Build the mart, load the feed and refresh; return the mart beside the refresh's report."""
+    refresh_mart(warehouse)
+    load_feed(warehouse, feed)
+    report = refresh_mart(warehouse).withColumnRenamed(mart.date_column, "patched_date")
     same_date = F.col(mart.date_column).eqNullSafe(F.col("patched_date"))
-    return warehouse.read(mart).join(notes, same_date, "left").drop("patched_date")
+    return warehouse.read(mart).join(report, same_date, "left").drop("patched_date")

@@ -7,7 +7,7 @@ one, because it is new, was built in full or was stopped halfway, is built afres
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -15,42 +15,46 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import on_dates
 from tillhouse.models import marts
+from tillhouse.models.products import edition_of, stored_products
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.tables import (
     DAILY_REVENUE,
     FUNNEL_CONVERSION,
     RAW_EVENTS,
+    TOP_PRODUCTS,
     Table,
     literal_rows,
 )
 from tillhouse.sources.warehouse import Warehouse
 
-_REVENUE_REPORT = "event_date date, row_status string"
+_DATE_REPORT = "event_date date, row_status string"
 _FUNNEL_REPORT = "session_date date, sessions_moved_in bigint"
 
 
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Refresh all three marts, stopping at the first that fails."""
+    refresh_revenue(warehouse)
+    refresh_funnel(warehouse)
+    refresh_products(warehouse)
+
+
 def refresh_revenue(warehouse: Warehouse) -> DataFrame:
     """Refresh the revenue mart; return the dates patched, as 'inserted' or 'updated'.
 
     Distinct users cannot be added up, so a touched date is computed again from its purchases.
     """
-    loads, covered = warehouse.loads(RAW_EVENTS), _covered_loads(warehouse, DAILY_REVENUE)
-    events = STG_EVENTS.over(warehouse.read(RAW_EVENTS, loads))
-    if covered is None:
-        with _rewriting(warehouse, DAILY_REVENUE, loads):
-            warehouse.replace(DAILY_REVENUE, marts.daily_revenue(events), by_date=True)
-        return literal_rows(warehouse.spark, [], _REVENUE_REPORT)
-
-    arrived = marts.purchases(STG_EVENTS.over(warehouse.read_loads(RAW_EVENTS, loads - covered)))
-    touched = {day for (day,) in arrived.select("event_date").distinct().collect()}
-    known = warehouse.dates(DAILY_REVENUE)
-    with _rewriting(warehouse, DAILY_REVENUE, loads):
-        if touched:
-            rows = marts.daily_revenue(events.where(on_dates("event_at", touched)))
-            warehouse.replace_dates(DAILY_REVENUE, rows)
-    patched = [(day, "updated" if day in known else "inserted") for day in touched]
-    return literal_rows(warehouse.spark, patched, _REVENUE_REPORT)
+    return _recompute_dates(_Coverage(warehouse, DAILY_REVENUE), marts.daily_revenue)
+
+
+def refresh_products(warehouse: Warehouse) -> DataFrame:
+    """Refresh the product mart; return the dates patched, as 'inserted' or 'updated'.
+
+    A changed catalog can touch any date, so after one the mart is built afresh.
+    """
+    products = stored_products(warehouse)
+    coverage = _Coverage(warehouse, TOP_PRODUCTS, catalog=edition_of(products))
+    return _recompute_dates(coverage, lambda events: marts.top_products(events, products))
 
 
 def refresh_funnel(warehouse: Warehouse) -> DataFrame:
@@ -59,29 +63,87 @@ def refresh_funnel(warehouse: Warehouse) -> DataFrame:
     Only the sessions that have new events are rolled up again. The difference that they make is
     added to the stored counts, and a date that is left without sessions loses its row.
     """
-    loads, covered = warehouse.loads(RAW_EVENTS), _covered_loads(warehouse, FUNNEL_CONVERSION)
-    if covered is None:
-        rows = marts.funnel_conversion(STG_EVENTS.over(warehouse.read(RAW_EVENTS, loads)))
-        with _rewriting(warehouse, FUNNEL_CONVERSION, loads):
-            warehouse.replace(FUNNEL_CONVERSION, rows, by_date=True)
-    if covered is None or covered == loads:
+    coverage = _Coverage(warehouse, FUNNEL_CONVERSION)
+    if coverage.covered is None:
+        coverage.build_afresh(marts.funnel_conversion)
+    if coverage.is_complete:
         return literal_rows(warehouse.spark, [], _FUNNEL_REPORT)
 
-    changes = _funnel_changes(
-        earlier=STG_EVENTS.over(warehouse.read(RAW_EVENTS, covered)),
-        arrived=STG_EVENTS.over(warehouse.read_loads(RAW_EVENTS, loads - covered)),
-    )
+    changes = _funnel_changes(coverage.earlier_events(), coverage.arrived_events())
     touched = {day for (day,) in changes.select("session_date").collect()}
     stored = warehouse.read_dates(FUNNEL_CONVERSION, touched)
     patched = marts.add_up_funnel(stored.unionByName(changes, allowMissingColumns=True))
-    is_empty = F.col("total_sessions") == 0
-    with materialized(patched) as rows, _rewriting(warehouse, FUNNEL_CONVERSION, loads):
-        warehouse.replace_dates(FUNNEL_CONVERSION, rows.where(~is_empty))
-        emptied = [day for (day,) in rows.where(is_empty).select("session_date").collect()]
-        warehouse.empty_dates(FUNNEL_CONVERSION, emptied)
+    with materialized(patched) as rows, coverage.extending():
+        warehouse.replace_dates(FUNNEL_CONVERSION, rows.where("total_sessions > 0"))
+        emptied = rows.where("total_sessions = 0").select("session_date")
+        warehouse.empty_dates(FUNNEL_CONVERSION, [day for (day,) in emptied.collect()])
     return changes.select("session_date", "sessions_moved_in")
 
 
+class _Coverage:
+    """The event loads that a mart covers, ``None`` if unknown, against those stored now."""
+
+    def __init__(self, warehouse: Warehouse, mart: Table, catalog: str | None = None):
+        self.warehouse, self.mart, self._catalog = warehouse, mart, catalog
+        self._note = f"{warehouse.path(mart)}/_coverage.json"
+        self._stored = warehouse.loads(RAW_EVENTS)
+        self.covered = self._read_note()
+
+    @property
+    def is_complete(self) -> bool:
+        return self.covered == self._stored
+
+    def all_events(self) -> DataFrame:
+        return STG_EVENTS.over(self.warehouse.read(RAW_EVENTS, self._stored))
+
+    def earlier_events(self) -> DataFrame:
+        return STG_EVENTS.over(self.warehouse.read(RAW_EVENTS, self.covered))
+
+    def arrived_events(self) -> DataFrame:
+        return STG_EVENTS.over(self.warehouse.read_loads(RAW_EVENTS, self._stored - self.covered))
+
+    def build_afresh(self, compute: Callable[[DataFrame], DataFrame]) -> None:
+        with self.extending():
+            self.warehouse.replace(self.mart, compute(self.all_events()), by_date=True)
+
+    @contextmanager
+    def extending(self) -> Iterator[None]:
+        """Withdraw the note, and if the block succeeds, note that all stored loads are covered."""
+        self.warehouse.files.write(self._note, b"")
+        yield
+        note = {"loads": sorted(self._stored), "catalog": self._catalog}
+        self.warehouse.files.write(self._note, json.dumps(note).encode())
+        self.covered = self._stored
+
+    def _read_note(self) -> set[str] | None:
+        if not self.warehouse.files.exists(self._note):
+            return None
+        try:
+            note = json.loads(self.warehouse.files.read(self._note))
+        except json.JSONDecodeError:
+            return None
+        still_holds = note["catalog"] == self._catalog and self._stored.issuperset(note["loads"])
+        return set(note["loads"]) if still_holds else None
+
+
+def _recompute_dates(coverage: _Coverage, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Refresh a mart in which each date's rows depend only on the purchases of that date."""
+    warehouse, mart = coverage.warehouse, coverage.mart
+    if coverage.covered is None:
+        coverage.build_afresh(compute)
+    if coverage.is_complete:
+        return literal_rows(warehouse.spark, [], _DATE_REPORT)
+
+    dates = marts.purchases(coverage.arrived_events()).select("event_date").distinct()
+    touched, known = {day for (day,) in dates.collect()}, warehouse.dates(mart)
+    with coverage.extending():
+        if touched:
+            events = coverage.all_events().where(on_dates("event_at", touched))
+            warehouse.replace_dates(mart, compute(events))
+    patched = [(day, "updated" if day in known else "inserted") for day in touched]
+    return literal_rows(warehouse.spark, patched, _DATE_REPORT)
+
+
 def _funnel_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """One row per touched date.
 
@@ -96,24 +158,7 @@ def _funnel_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
         )
 
     with materialized(condensed(arrived, True)) as new:
-        touched = new.select(F.col("session_id").alias("touched_id"))
-        is_touched = F.col("session_id").eqNullSafe(F.col("touched_id"))
+        touched = new.selectExpr("session_id AS touched_id")
+        is_touched = F.expr("session_id <=> touched_id")
         history = condensed(earlier, False).join(touched, is_touched, "left_semi")
         return materialize(marts.funnel_changes(history.unionByName(new)), "funnel-changes")
-
-
-def _covered_loads(warehouse: Warehouse, mart: Table) -> set[str] | None:
-    note = _note_path(warehouse, mart)
-    text = warehouse.files.read(note) if warehouse.files.exists(note) else b""
-    return set(json.loads(text)) if text.endswith(b"]") else None
-
-
-@contextmanager
-def _rewriting(warehouse: Warehouse, mart: Table, loads: set[str]) -> Iterator[None]:
-    warehouse.files.write(_note_path(warehouse, mart), b"")
-    yield
-    warehouse.files.write(_note_path(warehouse, mart), json.dumps(sorted(loads)).encode())
-
-
-def _note_path(warehouse: Warehouse, mart: Table) -> str:
-    return f"{warehouse.path(mart)}/_covered_loads.json"

@@ -34,7 +34,8 @@ def repeated_pairs(members: DataFrame, block_items: int = _BLOCK_ITEMS) -> DataF
     outside_anchor = by_item.join(members, items).where(F.col("basket") != F.col("anchor.basket"))
     remains = materialize(outside_anchor.select("basket", "item"), "remains")
     others = items.toDF("other", "other_baskets", "other_anchor")
-    candidates = _count_pairs(by_basket, remains, block_items).join(items, "item").join(others, "other")
+    pairs = _count_pairs(by_basket, remains, block_items)
+    candidates = pairs.join(items, "item").join(others, "other")
 
     # The larger anchor cannot hold the other item, or it would be that item's anchor as well.
     is_smaller = F.col("anchor") <= F.col("other_anchor")
@@ -66,7 +67,8 @@ def _count_pairs(by_basket: HotKeys, members: DataFrame, block_items: int) -> Da
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    low = F.least("block", "partner").alias("low")
+    high = F.greatest("block", "partner").alias("high")
     meetings = (
         blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("basket", low, high, "block", "items")

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.measures import all_present
 from tillhouse.functions.times import since_epoch
-from tillhouse.operators.skew import CUT_JSON_OPTIONS, Cut, find_cuts, key_hash
+from tillhouse.operators.skew import CUT_JSON_OPTIONS, Cut, find_cuts, has_cuts
 
 
 class Ordered:
@@ -87,8 +87,7 @@ class Ordered:
             reached = F.try_element_at(bounds, passed + step) <= F.struct(*columns)
             return F.when(reached, passed + step).otherwise(passed)
 
-        is_hot = key_hash(self._keys).isin(list({cut.key_hash for cut in cuts}))
-        return F.when(is_hot, F.aggregate(steps, F.lit(0), advance))
+        return F.when(has_cuts(self._keys, cuts), F.aggregate(steps, F.lit(0), advance))
 
 
 def match_as_of(
@@ -109,18 +108,20 @@ def match_as_of(
     is_complete = all_present(*keys, time)
     offer = F.struct(*[name for name in candidates.columns if name not in keys])
     offers = candidates.where(is_complete).select(*keys, time, offer.alias("_offer"))
-    clock = -since_epoch(F.col(time)) if forward else since_epoch(F.col(time))
+    clock = -since_epoch(time) if forward else since_epoch(time)
+    # Rows of equal time may stand in any order. The hash lets even those be cut into slices.
+    scatter = F.hash(*rows.columns, "_offer")
     merged = (
         rows.where(is_complete)
         .unionByName(offers, allowMissingColumns=True)
-        .withColumns({"_clock": clock, "_asks": F.col("_offer").isNull()})
+        .withColumns({"_clock": clock, "_asks": F.isnull("_offer"), "_scatter": scatter})
     )
     nearest_first = F.struct((-F.col("_clock")).alias("age"), F.col("_offer").alias("offer"))
     match = F.col("_nearest.offer")
     if within is not None:
         match = F.when(F.col("_clock") + F.col("_nearest.age") <= F.lit(within), match)
     matched = (
-        Ordered(merged, keys, ["_clock", "_asks"])
+        Ordered(merged, keys, ["_clock", "_asks", "_scatter"])
         .min_before("_nearest", F.when(~F.col("_asks"), nearest_first))
         .rows()
         .where("_asks")

@@ -13,26 +13,17 @@ _STEPS_PER_CHECK = 6
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` with its ``score``, within ``tolerance`` of the limit relative to its size.
 
-    ``edges`` has source, target and weight, and should be stored. Every node needs an edge to
-    itself, of weight 0 if it has no real one; that keeps nodes without other edges in play. Jumps
-    are uniform, and so is the outflow of a node that has no weight going out.
+    ``edges`` has source, target and weight, and should be stored. An edge of weight 0 adds its
+    ends as nodes. Jumps are uniform, and so is the outflow of a node with no weight going out.
 
     With ``jump`` the score that each node gets from jumps, the limit x solves
     x = jump + damping * P'x. If a step changes no score by more than e * jump, every score is
     therefore within a share e of its limit. Scaling the sum to 1 can double that.
     """
     sources = HotKeys(edges, ["source"])
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    links = materialize(
-        sources.join(edges, outflow).select(
-            "source",
-            "target",
-            F.zeroifnull(F.try_divide("weight", "outflow")).alias("share"),
-            (F.col("outflow") == 0).alias("from_dead_end"),
-        ),
-        "links",
-    )
-    ranks, jump = outflow.select(F.col("source").alias("node"), F.lit(1.0).alias("score")), 1 - damping
+    links = materialize(_links(edges, sources), "links")
+    ranks = links.where("is_marker").selectExpr("source AS node", "1D AS score")
+    jump = 1 - damping
     while True:
         for _ in range(_STEPS_PER_CHECK):
             ranks = _step(sources, links, ranks, damping, jump)
@@ -42,17 +33,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         jump = ((1 - damping) * state["total"] + damping * state["stranded"]) / state["nodes"]
 
 
+def _links(edges: DataFrame, sources: HotKeys) -> DataFrame:
+    """Each edge with its ``share`` of its source's weight, and a marker from each node to itself.
+
+    A marker carries no score. It keeps a node in play even if nothing leads to it, and lets a
+    step see the node's previous score without another join.
+    """
+    ends = edges.selectExpr("stack(2, source, weight, target, 0 * weight) AS (source, weight)")
+    outflows = ends.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    shares = sources.join(edges.where(F.col("weight") > 0), outflows).select(
+        "source", "target", (F.col("weight") / F.col("outflow")).alias("share")
+    )
+    markers = outflows.select(
+        "source",
+        F.col("source").alias("target"),
+        F.lit(0.0).alias("share"),
+        F.lit(True).alias("is_marker"),
+        (F.col("outflow") == 0).alias("is_dead_end"),
+    )
+    return markers.unionByName(shares, allowMissingColumns=True)
+
+
 def _step(
     sources: HotKeys, links: DataFrame, ranks: DataFrame, damping: float, jump: float
 ) -> DataFrame:
-    is_own = F.col("source") == F.col("target")
     return (
         sources.join(links, ranks.select(F.col("node").alias("source"), "score"))
         .groupBy(F.col("target").alias("node"))
         .agg(
             (jump + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(is_own, F.col("score"))).alias("previous"),
-            F.max(is_own & F.col("from_dead_end")).alias("is_dead_end"),
+            F.max(F.when(F.col("is_marker"), F.col("score"))).alias("previous"),
+            F.max("is_dead_end").alias("is_dead_end"),
         )
     )
 

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 
 def first_per_key(
-    rows: DataFrame, key: str, order: Sequence[Column | str], keep: Iterable[str]
+    rows: DataFrame, key: str, order: Sequence[str], keep: Iterable[str]
 ) -> DataFrame:
-    """The ``keep`` columns of each key's first row in ascending ``order``.
+    """The ``keep`` columns of each key's first row in ascending ``order``, given as SQL.
 
     As an aggregate this collapses the copies of a key before the shuffle, however many there are.
     """
-    others = F.struct(*[name for name in keep if name != key])
-    first = F.min_by(others, F.struct(*order)).alias("_first")
+    others = ", ".join(name for name in keep if name != key)
+    first = F.expr(f"min_by(struct({others}), struct({', '.join(order)})) AS _first")
     return rows.groupBy(key).agg(first).select(key, "_first.*")
 
 

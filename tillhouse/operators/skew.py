@@ -6,7 +6,7 @@ decides how work is divided; results never depend on it.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +29,10 @@ class Cut(NamedTuple):
     position: str
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+def has_cuts(keys: Sequence[str], cuts: Iterable[Cut]) -> Column:
+    """Whether a row's key is among those that ``cuts`` divide."""
+    hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
+    return F.expr(f"{_key_hash(keys)} IN ({hashes})")
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
@@ -51,7 +53,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> lis
         .sample(fraction=stride / slice_rows, seed=1)
         .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_place") % stride == 0)
-        .select(key_hash(keys), F.to_json(F.struct(*columns), CUT_JSON_OPTIONS))
+        .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*columns), CUT_JSON_OPTIONS))
     )
     return [Cut(*cut) for cut in cuts.collect()]
 
@@ -61,7 +63,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._cuts_per_key = Counter(cut.key_hash for cut in find_cuts(rows, keys, keys))
+        self._cuts = find_cuts(rows, keys, keys)
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that spreads each hot key of ``many`` over several tasks.
@@ -69,10 +71,10 @@ class HotKeys:
         Only the rows of ``few`` that have a hot key are copied. The salt is a hash of the row, so
         a task that is run again sends every row to the same place.
         """
-        if not self._cuts_per_key:
+        if not self._cuts:
             return many.join(few, self._keys, how)
-        is_hot = key_hash(self._keys).isin(list(self._cuts_per_key))
-        pieces = F.when(is_hot, max(self._cuts_per_key.values()) + 1).otherwise(1)
+        most_cuts = max(Counter(cut.key_hash for cut in self._cuts).values())
+        pieces = F.when(has_cuts(self._keys, self._cuts), most_cuts + 1).otherwise(1)
         salted = many.withColumn("_salt", F.pmod(F.hash(*many.columns), pieces))
         copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
@@ -89,3 +91,7 @@ def spread(scanned: DataFrame) -> DataFrame:
     """Use every core for costly row-by-row work on a scan that has fewer splits than cores."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"

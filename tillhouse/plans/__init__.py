@@ -1 +1 @@
-"""End-to-end runs that chain landing, ingestion, models and data tests."""
+"""Whole jobs: the daily run, the rebuild, and the streams of the live feed."""

@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.functions.times import utc_now
 from tillhouse.ingestion import load
-from tillhouse.ingestion.land import land
+from tillhouse.ingestion.land import land_feed
 from tillhouse.models.build import build_models
 from tillhouse.models.products import load_products, load_seed
+from tillhouse.models.refresh import refresh_marts
 from tillhouse.quality.suite import Verdict, run_tests
-from tillhouse.sources.tables import (
-    COUNTERS,
-    DAILY_REVENUE,
-    FUNNEL_CONVERSION,
-    RAW_EVENTS,
-    Table,
-    literal_rows,
-)
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.tables import COUNTERS, DAILY_REVENUE, FUNNEL_CONVERSION, RAW_EVENTS, Table
+from tillhouse.sources.warehouse import Warehouse
 
 JOB_RUNS = Table(
     "job_runs",
@@ -56,14 +50,21 @@ class _Progress:
 
 
 def daily_run(
-    warehouse: Warehouse, feed: DataFrame, landing_folder: str, catalog: DataFrame | str
+    warehouse: Warehouse,
+    feed: DataFrame,
+    landing_folder: str,
+    catalog: DataFrame | str,
+    incremental: bool = False,
 ) -> RunResult:
-    """Land ``feed``, ingest it, load ``catalog`` (rows or a CSV path), build and test."""
+    """Land ``feed``, ingest it, load ``catalog`` (rows or a CSV path), build and test.
+
+    The marts are replaced in full, or with ``incremental`` only on the dates that changed.
+    """
     with _logged(warehouse, "daily_run", first_step="land") as progress:
-        batches = land(feed, landing_folder)
+        batches = land_feed(feed, landing_folder)
         progress.step = "ingest"
         ingested = load.ingest_batches(warehouse, batches)
-        return RunResult(ingested, _build_and_test(warehouse, catalog, progress))
+        return RunResult(ingested, _build_and_test(warehouse, catalog, progress, incremental))
 
 
 def rebuild(
@@ -90,14 +91,16 @@ def report(warehouse: Warehouse, result: RunResult) -> DataFrame:
     )
 
 
-def _build_and_test(warehouse: Warehouse, catalog: DataFrame | str, progress: _Progress) -> Verdict:
+def _build_and_test(
+    warehouse: Warehouse, catalog: DataFrame | str, progress: _Progress, incremental: bool = False
+) -> Verdict:
     progress.step = "seed"
     if isinstance(catalog, DataFrame):
         load_products(warehouse, catalog)
     else:
         load_seed(warehouse, catalog)
     progress.step = "build"
-    build_models(warehouse)
+    (refresh_marts if incremental else build_models)(warehouse)
     progress.step = "test"
     verdict = run_tests(warehouse)
     if not verdict.passed:
@@ -116,5 +119,4 @@ def _logged(warehouse: Warehouse, job: str, first_step: str) -> Iterator[_Progre
     finally:
         status = "failed" if progress.problem else "succeeded"
         row = (job, status, progress.step, progress.problem, started_at, utc_now())
-        entry = literal_rows(warehouse.spark, [row], JOB_RUNS.ddl)
-        warehouse.append(JOB_RUNS, entry, new_load_id())
+        warehouse.record(JOB_RUNS, [row])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import is_blank, with_members
+from tillhouse.functions.json_text import is_blank, member_key, member_type, objects_with_members
 from tillhouse.functions.measures import share
 from tillhouse.operators.ordered import Ordered
 from tillhouse.sources.landing import base_name, batch_id_of
@@ -13,7 +13,7 @@ def inventory(files: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Each listed file: whether it is a batch, its replay position, its size and its ingests."""
     sizes = lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
-        F.count_if(is_blank(F.col("line_text"))).alias("blank_lines"),
+        F.count_if(is_blank("line_text")).alias("blank_lines"),
         F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
     )
     ingests = runs.groupBy(base_name(F.col("source_file")).alias("file_name")).agg(
@@ -38,12 +38,11 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     Each object is counted along with its first member, or as a null member if it has none, so
     the lines are parsed only once. The windows run over the counts, not over lines.
     """
-    members = (
-        with_members(lines, "members", F.col("line_text"))
-        .where(F.col("members").isNotNull())
-        .select("batch_id", F.posexplode_outer("members").alias("place", "member"))
+    members = objects_with_members(lines, "line_text").selectExpr(
+        "batch_id", "posexplode_outer(members) AS (place, member)"
     )
-    counts = members.groupBy("batch_id", "member.json_key", "member.json_type").agg(
+    described = [member_key("member").alias("json_key"), member_type("member").alias("json_type")]
+    counts = members.groupBy("batch_id", *described).agg(
         F.count("*").alias("line_count"), F.count_if(F.zeroifnull("place") == 0).alias("objects")
     )
     objects = F.sum("objects").over(Window.partitionBy("batch_id"))

@@ -43,25 +43,26 @@ def session_lengths(events: DataFrame) -> DataFrame:
 
 def activity_tiers(events: DataFrame) -> DataFrame:
     """The share of all events that comes from the most active users, for five tiers."""
-    size, users = F.col("size"), F.col("keys")
-    histogram = _size_histogram(events, "user_id").withColumns(
-        {
-            "busier": F.sum(users).over(Window.orderBy(size.desc())) - users,
-            "everyone": F.sum(users).over(Window.partitionBy()),
-        }
+    histogram = _size_histogram(events, "user_id").selectExpr(
+        "size",
+        "keys AS users",
+        "sum(keys) OVER (ORDER BY size DESC) - keys AS busier",
+        "sum(keys) OVER () AS everyone",
     )
     places = {
-        **{f"top_{n}": F.lit(n) for n in _TOP_USERS},
-        **{f"top_{n}_percent": F.expr(f"(everyone * {n} + 99) DIV 100") for n in _TOP_PERCENTS},
+        **{f"top_{n}": n for n in _TOP_USERS},
+        **{f"top_{n}_percent": f"(everyone * {n} + 99) DIV 100" for n in _TOP_PERCENTS},
     }
     tiers = []
     for tier, wanted in places.items():
-        taken = F.least(users, F.greatest(wanted - F.col("busier"), F.lit(0)))
-        their_events = sum_or_zero(taken * size)
-        event_share = share(their_events, F.sum(users * size))
-        tiers.append(F.struct(F.lit(tier), sum_or_zero(taken), their_events, event_share))
-    summary = histogram.agg(F.array(*tiers).alias("tiers"))
-    return summary.select(F.inline("tiers").alias("tier", "users", "events", "event_share"))
+        taken = f"least(users, greatest({wanted} - busier, 0))"
+        tiers.append(f"struct('{tier}', sum({taken}), sum({taken} * size), sum(users * size))")
+    return (
+        histogram.selectExpr(f"array({', '.join(tiers)}) AS tiers")
+        .selectExpr("inline(tiers) AS (tier, users, events, all_events)")
+        .fillna(0)
+        .select("tier", "users", "events", share("events", "all_events").alias("event_share"))
+    )
 
 
 def favourite_categories(events: DataFrame) -> DataFrame:

@@ -5,13 +5,19 @@ Text compares exactly. Apart from the null check, a null passes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.products import listings
 from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import CART_EVENT_TYPES
 
+# A cart or purchase event with amounts that validation would have rejected.
+HAS_BAD_CART_VALUES = (
+    f"event_type IN {CART_EVENT_TYPES}"
+    " AND (price IS NULL OR price < 0 OR quantity IS NULL OR quantity <= 0)"
+)
+
 
 def repeated_grain(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """The values of a composite key that have several rows. Null is a value here."""
@@ -55,13 +61,6 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
 
 
-def has_bad_cart_values() -> Column:
-    """Whether a cart or purchase event has amounts that validation would have rejected."""
-    price, quantity = F.col("price"), F.col("quantity")
-    is_bad = price.isNull() | (price < 0) | quantity.isNull() | (quantity <= 0)
-    return F.col("event_type").isin(*CART_EVENT_TYPES) & is_bad
-
-
 def category_mismatches(events: DataFrame, products: DataFrame) -> DataFrame:
     """The categories that events claim for a listed product against what the catalog records.
 

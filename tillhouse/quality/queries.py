@@ -56,7 +56,7 @@ def dq_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_cart_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cart and purchase events whose price or quantity bypassed validation."""
-    return Snapshot(spark, data_dir).events.where(checks.has_bad_cart_values())
+    return Snapshot(spark, data_dir).events.where(checks.HAS_BAD_CART_VALUES)
 
 
 def dq_category_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

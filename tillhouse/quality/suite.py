@@ -5,14 +5,13 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.times import utc_now
 from tillhouse.models.build import read_models
 from tillhouse.quality import checks
-from tillhouse.sources.tables import Table, literal_rows
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vocabulary import CATEGORIES, EVENT_TYPES
 
 # What is tested, by model.
@@ -54,29 +53,31 @@ class DataTestsFailed(RuntimeError):
     """At least one data test found failures."""
 
 
-class Outcome(NamedTuple):
-    """How many failures one test found."""
+class DataTest(NamedTuple):
+    """One declared test. A test of whole rows has no column."""
 
     model: str
     test: str
-    column_name: str
-    failures: int
+    column_name: str = ""
+
+    def __str__(self) -> str:
+        return f"{self.model}.{self.test}({self.column_name})"
 
 
 @dataclass(frozen=True)
 class Verdict:
-    """Every test's result, and the outcomes of those that failed."""
+    """Every test's recorded result, and the failure counts of those that failed."""
 
     results: DataFrame
-    failed: tuple[Outcome, ...]
+    failed: Mapping[DataTest, int]
 
     @property
     def passed(self) -> bool:
         return not self.failed
 
     def summary(self) -> str:
-        found = [f"{o.model}.{o.test}({o.column_name}): {o.failures}" for o in self.failed]
-        return f"{len(found)} data tests failed: {'; '.join(found)}" if found else "tests passed"
+        found = "; ".join(f"{test}: {failures}" for test, failures in self.failed.items())
+        return f"{len(self.failed)} data tests failed: {found}" if found else "data tests passed"
 
     def raise_if_failed(self) -> None:
         """For schedulers that judge a task by whether it raises."""
@@ -86,52 +87,55 @@ class Verdict:
 
 def run_tests(warehouse: Warehouse) -> Verdict:
     """Run every test on the built models, even if some fail, and record the results."""
-    outcomes = [Outcome(*row) for row in count_failures(read_models(warehouse)).collect()]
-    failed = tuple(outcome for outcome in outcomes if outcome.failures)
+    counts = count_failures(read_models(warehouse))
+    failed = {test: failures for test, failures in counts.items() if failures}
     stamp = (not failed, utc_now())
-    rows = literal_rows(warehouse.spark, [(*o, *stamp) for o in outcomes], DATA_TEST_RESULTS.ddl)
-    recorded = warehouse.append(DATA_TEST_RESULTS, rows.coalesce(1), new_load_id())
-    return Verdict(recorded.select(*Outcome._fields), failed)
-
+    recorded = warehouse.record(DATA_TEST_RESULTS, [(*t, n, *stamp) for t, n in counts.items()])
+    return Verdict(recorded.drop("run_passed", "tested_at"), failed)
+
+
+def count_failures(models: Mapping[str, DataFrame]) -> dict[DataTest, int]:
+    """How many failures each declared test finds."""
+    declared, failures = [], []
+    for model in NOT_NULL:
+        tests = _row_tests(model)
+        declared += tests
+        failures.append(_name_failed_tests(models[model], tests))
+    for test, failing in _table_tests(models):
+        declared.append(test)
+        failures.append(failing.selectExpr(f"'{test}' AS test"))
+    found = dict(reduce(DataFrame.union, failures).groupBy("test").count().collect())
+    return {test: found.get(str(test), 0) for test in sorted(declared)}
+
+
+def _row_tests(model: str) -> dict[DataTest, str]:
+    """The tests that judge each row alone, with the condition under which it fails."""
+    tests = {DataTest(model, "not_null", name): f"{name} IS NULL" for name in NOT_NULL[model]}
+    if model == "stg_events":
+        tests[DataTest(model, "cart_values")] = checks.HAS_BAD_CART_VALUES
+    return tests
 
-def count_failures(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared test. A model's row-by-row tests share a single scan."""
-    counts = [
-        *(_tally(models[model], model, _row_tests(model)) for model in NOT_NULL),
-        *(_tally(rows, model, {test: F.lit(True)}) for model, test, rows in _table_tests(models)),
-    ]
-    return reduce(DataFrame.unionByName, counts)
 
+def _name_failed_tests(rows: DataFrame, tests: Mapping[DataTest, str]) -> DataFrame:
+    """One ``test`` name per row and test that it fails.
 
-def _row_tests(model: str) -> dict[tuple[str, str], Column]:
-    """The condition under which a row fails, by test and column."""
-    tests = {("not_null", column): F.col(column).isNull() for column in NOT_NULL[model]}
-    if model == "stg_events":
-        tests["cart_values", ""] = checks.has_bad_cart_values()
-    return tests
+    The tests share a scan, and its filter lets Parquet skip the row groups that are healthy.
+    """
+    fails_any = " OR ".join(f"({fails})" for fails in tests.values())
+    names = ", ".join(f"if({fails}, '{test}', NULL)" for test, fails in tests.items())
+    return rows.where(fails_any).selectExpr(f"explode(array_compact(array({names}))) AS test")
 
 
-def _table_tests(
-    models: Mapping[str, DataFrame],
-) -> Iterator[tuple[str, tuple[str, str], DataFrame]]:
-    """The tests that compare rows: model, test and column, and what fails."""
+def _table_tests(models: Mapping[str, DataFrame]) -> Iterator[tuple[DataTest, DataFrame]]:
+    """The tests that compare rows, each with one row per failure."""
     events, products = models["stg_events"], models["products"]
     for model, key in UNIQUE.items():
-        yield model, ("unique", key), checks.repeated_values(models[model], key)
+        yield DataTest(model, "unique", key), checks.repeated_values(models[model], key)
     for model, (column, accepted) in ACCEPTED_VALUES.items():
         outside = checks.unaccepted_values(models[model], column, accepted)
-        yield model, ("accepted_values", column), outside
+        yield DataTest(model, "accepted_values", column), outside
     unlisted = checks.orphans(events, products, "product_id")
-    yield "stg_events", ("relationships", "product_id"), unlisted
-    yield "stg_events", ("category_match", ""), checks.category_mismatches(events, products)
+    yield DataTest("stg_events", "relationships", "product_id"), unlisted
+    yield DataTest("stg_events", "category_match"), checks.category_mismatches(events, products)
     split_rows = checks.repeated_grain(models["top_products"], PRODUCT_MART_GRAIN)
-    yield "top_products", ("grain", ""), split_rows
-
-
-def _tally(rows: DataFrame, model: str, tests: Mapping[tuple[str, str], Column]) -> DataFrame:
-    outcomes = [
-        F.struct(F.lit(model), F.lit(test), F.lit(column), F.count_if(fails))
-        for (test, column), fails in tests.items()
-    ]
-    counted = rows.agg(F.array(*outcomes).alias("outcomes"))
-    return counted.select(F.inline("outcomes").alias(*Outcome._fields))
+    yield DataTest("top_products", "grain"), split_rows

@@ -25,7 +25,7 @@ def parse_seed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     them is the job of the data tests.
     """
     header = lines.agg(F.min("line_no")).scalar()
-    body = lines.where((F.col("line_no") != header) & ~is_blank(F.col("line_text")))
+    body = lines.where((F.col("line_no") != header) & ~is_blank("line_text"))
     split = body.withColumn("fields", split_fields(F.col("line_text"), len(PRODUCTS.columns)))
     fields = F.col("fields")
     products = split.where(fields.isNotNull()).select(

@@ -15,6 +15,11 @@ from tillhouse.sources.tables import EVENT_FEED
 ARRIVAL_ORDER = ("received_at", "feed_id")
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries in a Parquet file or folder."""
+    return spark.read.schema(EVENT_FEED.ddl).parquet(path, recursiveFileLookup=True)
+
+
 def follow_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries in ``folder`` as a stream."""
     reader = spark.readStream.schema(EVENT_FEED.ddl).option("maxFileAge", "36500d")

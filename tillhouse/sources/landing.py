@@ -46,6 +46,13 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def batch_at(spark: SparkSession, path: str) -> Batch:
+    """The batch at ``path``, which may lie anywhere. A folder must be named like a file."""
+    if Files(spark, path).is_folder(path) and not path.rstrip("/").endswith(".jsonl"):
+        raise ValueError(f"{path} is a folder, but its name does not end with .jsonl")
+    return Batch(path)
+
+
 def list_batches(spark: SparkSession, folder: str, since: str | None = None) -> list[Batch]:
     """The batches in ``folder`` whose id is at least ``since``, oldest first."""
     batches = [
@@ -76,28 +83,25 @@ def with_position(lines: DataFrame) -> DataFrame:
     One task reads a file split from start to end, so the row counter orders the lines of a split
     in the same way however splits are assigned to tasks, or reassigned after a failure.
     """
-    position = F.struct(
-        F.length("part").alias("part_length"),
-        "part",
-        "split_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return lines.select("batch_id", position.alias("position"), "line_text")
+    position = "struct(length(part) AS width, part, split_start, monotonically_increasing_id())"
+    return lines.selectExpr("batch_id", f"{position} AS position", "line_text")
 
 
-def publish_files(lines: DataFrame, order: Sequence[str], folder: str) -> list[str]:
-    """Write ``line_text`` in ``order`` to the files that ``file_name`` names; return the names.
+def publish_files(
+    rows: DataFrame, order: Sequence[str], folder: str, line: Column | str = "line_text"
+) -> list[str]:
+    """Write each row's ``line``, in ``order``, to the file of its ``file_name``; return the names.
 
-    The lines are range-partitioned, so a huge file is written by many tasks. Each file is
+    The rows are range-partitioned, so a huge file is written by many tasks. Each file is
     finished out of sight and appears by one rename, which never replaces an existing file.
     """
-    files = Files(lines.sparkSession, folder)
+    files = Files(rows.sparkSession, folder)
     names = []
     with files.workspace(folder) as workspace:
         (
-            lines.repartitionByRange("file_name", *order)
+            rows.repartitionByRange("file_name", *order)
             .sortWithinPartitions("file_name", *order)
-            .select("file_name", "line_text")
+            .select("file_name", line)
             .write.partitionBy("file_name")
             .text(f"{workspace}/files", lineSep="\n")
         )
@@ -117,13 +121,13 @@ def file_in(folder: str, name: str) -> str:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    escaped = F.when(parent.endswith(".jsonl"), parent).otherwise(base_name(path))
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.regexp_replace(name, _AFFIXES, "").alias("batch_id"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    part = "substring_index(_metadata.file_path, '/', -1)"
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    in_folder = f"endswith({parent}, '.jsonl')"
+    name = f"url_decode(replace(if({in_folder}, {parent}, {part}), '+', '%2B'))"
+    return text.selectExpr(
+        f"regexp_replace({name}, r'{_AFFIXES}', '') AS batch_id",
+        f"{part} AS part",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
     )

@@ -7,7 +7,7 @@ twice. A warehouse has one writer per table at a time, and any number of readers
 
 import io
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -52,6 +52,9 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def exists(self, table: Table) -> bool:
+        return self.files.exists(self.path(table))
+
     def base_path(self, table: Table) -> str | None:
         """Where the table's inherited rows lie, if it has any."""
         return f"{self.base}/{table.name}.parquet" if self.base and table in _INHERITED else None
@@ -117,11 +120,17 @@ class Warehouse:
                 self.files.move(f"{workspace}/load", self._load_path(table, load_id))
         return self.read_loads(table, [load_id])
 
+    def record(self, table: Table, entries: Iterable[Sequence]) -> DataFrame:
+        """Add a few known rows to a log as a new load, and return them as stored."""
+        rows = literal_rows(self.spark, entries, table.ddl)
+        return self.append(table, rows.coalesce(1), new_load_id())
+
     def replace(self, table: Table, rows: DataFrame, by_date: bool = False) -> None:
         """Replace the whole table. ``by_date`` lays it out for :meth:`replace_dates`."""
-        partitioning = table.date_column if by_date else None
-        writer = table.conform(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=partitioning)
+        if by_date:
+            self._write_by_date(table, rows, overwrite="static")
+        else:
+            table.conform(rows).write.parquet(self.path(table), mode="overwrite")
 
     def dates(self, table: Table) -> set[date | None]:
         """The dates that have a folder in a table laid out by date."""
@@ -135,8 +144,7 @@ class Warehouse:
 
     def replace_dates(self, table: Table, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and leave all other dates' files alone."""
-        writer = table.conform(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
+        self._write_by_date(table, rows, overwrite="dynamic")
 
     def empty_dates(self, table: Table, dates: Collection[date | None]) -> None:
         """Replace each of ``dates`` with no rows."""
@@ -144,6 +152,12 @@ class Warehouse:
             nothing = self._scan(table, []).drop(table.date_column)
             nothing.write.parquet(self._date_path(table, day), mode="overwrite")
 
+    def _write_by_date(self, table: Table, rows: DataFrame, overwrite: str) -> None:
+        """One file per date. A mart has at most a row per product and date, so none is large."""
+        dated = table.conform(rows).repartition(partition_count(self.spark), table.date_column)
+        writer = dated.write.option("partitionOverwriteMode", overwrite)
+        writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
+
     def _write_load(self, table: Table, rows: DataFrame, path: str) -> None:
         if table.bucket_by:
             buckets = self.buckets(table)
@@ -166,7 +180,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _read_own(self, table: Table) -> DataFrame:
-        return self._scan(table, [self.path(table)] if self.files.exists(self.path(table)) else [])
+        return self._scan(table, [self.path(table)] if self.exists(table) else [])
 
     def _scan(self, table: Table, paths: list[str], root: str | None = None) -> DataFrame:
         if not paths:

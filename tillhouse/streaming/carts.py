@@ -2,7 +2,8 @@
 
 Only event time decides, so a purchase may arrive before its cart or weeks after it. A join of two
 streams would pair every cart of a session with every purchase. Instead each trigger matches its
-own carts and purchases, as of their times, with the clean events of the same dates.
+own carts and purchases, as of their times, with the clean events of the same dates,
+sessions and products.
 
 A cart gets a row when it arrives and another if a purchase arrives later. An outcome can only
 improve, so the table is append-only and a cart's earliest purchase is the one that stands.
@@ -16,7 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import all_present, is_type
 from tillhouse.functions.times import on_dates
+from tillhouse.models.staging import STG_EVENTS
 from tillhouse.operators.ordered import match_as_of
+from tillhouse.operators.skew import salted_join
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.clean import CLEAN_EVENTS, follow_clean_events
@@ -42,14 +46,14 @@ def start_cart_outcomes(
     warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE, within: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """Match each cart to the session's first purchase of that product up to ``within`` later."""
+    stream = Stream(warehouse, CART_OUTCOMES.name, trigger)
 
-    def outcomes(arrived: DataFrame) -> DataFrame:
-        stored = warehouse.read(CLEAN_EVENTS).withColumnRenamed("event_ts", "event_at")
-        return _match(arrived, _near(_carts_and_purchases(stored), arrived, within), within)
+    def sink(arrived: DataFrame, epoch: int) -> None:
+        history = _carts_and_purchases(STG_EVENTS.over(warehouse.read(CLEAN_EVENTS)))
+        with materialized(_near(history, arrived, within)) as stored:
+            warehouse.append(CART_OUTCOMES, _match(arrived, stored, within), stream.load_id(epoch))
 
-    stream = Stream(warehouse, CART_OUTCOMES.name, trigger)
-    events = _carts_and_purchases(follow_clean_events(warehouse))
-    return stream.append_to(CART_OUTCOMES, events, outcomes)
+    return stream.start(_carts_and_purchases(follow_clean_events(warehouse)), "append", sink)
 
 
 def current_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -68,8 +72,9 @@ def _carts_and_purchases(events: DataFrame) -> DataFrame:
 def _near(stored: DataFrame, arrived: DataFrame, within: timedelta) -> DataFrame:
     """The stored events that could match one of those that ``arrived``."""
     first, last = ((F.col("event_at") + F.lit(shift)).cast("date") for shift in (-within, within))
-    dates = {day for (day,) in arrived.select(F.explode(F.sequence(first, last))).distinct().collect()}
-    return stored.where(on_dates("event_at", dates))
+    dates = arrived.select(F.explode(F.sequence(first, last))).distinct()
+    in_reach = stored.where(on_dates("event_at", [day for (day,) in dates.collect()]))
+    return salted_join(in_reach, arrived.select(*_KEYS).distinct(), _KEYS)
 
 
 def _match(arrived: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:

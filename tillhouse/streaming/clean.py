@@ -49,10 +49,10 @@ def start_clean_events(
     feed = follow_feed(warehouse.spark, feed_folder)
     valid = judge_feed(feed).where(is_valid()).select(*EVENT_FEED.columns)
     changes = valid.unionByName(first_seen(valid, ["event_id"]), allowMissingColumns=True)
+    delivery = F.struct(*[name for name in EVENT_FEED.columns if name != "event_id"])
+    arrival = F.when(F.isnull("is_new"), F.struct(*ARRIVAL_ORDER))
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
-        delivery = F.struct(*[name for name in EVENT_FEED.columns if name != "event_id"])
-        arrival = F.when(F.col("is_new").isNull(), F.struct(*ARRIVAL_ORDER))
         return (
             batch.groupBy("event_id")
             .agg(F.min_by(delivery, arrival).alias("first"), F.max("is_new").alias("is_new"))

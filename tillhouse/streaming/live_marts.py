@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.measures import by_falling_revenue
-from tillhouse.functions.times import date_of
+from tillhouse.functions.measures import by_falling_revenue, sums
 from tillhouse.models import marts
-from tillhouse.models.products import one_row_per_product
+from tillhouse.models.products import one_row_per_product, stored_products
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.tables import DAILY_REVENUE, FUNNEL_CONVERSION, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -38,21 +37,19 @@ def start_revenue(warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> Stre
     a day, which is all that the state remembers.
     """
     purchases = marts.purchases(follow_clean_events(warehouse))
-    buyers = first_seen(purchases, ["event_date", "user_id"]).select("event_date", "is_new")
-    changes = purchases.select("event_date", "amount").unionByName(buyers, allowMissingColumns=True)
-
-    def add(mart: DataFrame, batch: DataFrame) -> DataFrame:
-        is_buyer = F.col("is_new").isNotNull()
-        added = batch.select(
-            "event_date",
-            (~is_buyer).cast("long").alias("num_purchases"),
-            is_buyer.cast("long").alias("num_purchasing_users"),
-            F.col("amount").alias("gross_revenue"),
-        )
-        sums = [F.sum(name).alias(name) for name in added.columns[1:]]
-        return mart.unionByName(added).groupBy("event_date").agg(*sums)
+    sales = purchases.selectExpr(
+        "event_date", "1 AS num_purchases", "0 AS num_purchasing_users", "amount AS gross_revenue"
+    )
+    buyers = first_seen(purchases, ["event_date", "user_id"]).selectExpr(
+        "event_date", "0 AS num_purchases", "1 AS num_purchasing_users", "0D AS gross_revenue"
+    )
+
+    def add(mart: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = sums("num_purchases", "num_purchasing_users", "gross_revenue")
+        return mart.unionByName(changes).groupBy("event_date").agg(*totals)
 
-    return Stream(warehouse, LIVE_REVENUE.name, trigger).fold_into(LIVE_REVENUE, changes, add)
+    stream = Stream(warehouse, LIVE_REVENUE.name, trigger)
+    return stream.fold_into(LIVE_REVENUE, sales.unionByName(buyers), add)
 
 
 def start_funnel(warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
@@ -61,33 +58,37 @@ def start_funnel(warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> Strea
     A session's state is its marks: the distinct (date, type) of its events, at most three per
     calendar day. With the marks that a trigger added, that gives the session before and after.
     """
-    events = follow_clean_events(warehouse).select(
-        "session_id", F.struct(date_of("event_at").alias("event_at"), "event_type").alias("mark")
+    events = follow_clean_events(warehouse).selectExpr(
+        "session_id", "struct(date(event_at) AS event_at, event_type) AS mark"
     )
-    all_marks = events.groupBy("session_id").agg(F.collect_set("mark").alias("marks"))
-    changes = first_seen(events, ["session_id", "mark"]).unionByName(
-        all_marks.select("session_id", F.explode("marks").alias("mark"), F.lit(False).alias("is_new"))
+    all_marks = (
+        events.groupBy("session_id")
+        .agg(F.collect_set("mark").alias("marks"))
+        .selectExpr("session_id", "explode(marks) AS mark", "false AS is_new")
     )
+    new_marks = first_seen(events, ["session_id", "mark"])
 
-    def add(mart: DataFrame, batch: DataFrame) -> DataFrame:
+    def add(mart: DataFrame, changes: DataFrame) -> DataFrame:
         marks = (
-            batch.repartition("session_id")
+            changes.repartition("session_id")
             .groupBy("session_id", "mark.event_at", "mark.event_type")
             .agg(F.max("is_new").alias("is_new"))
         )
         counts = mart.unionByName(marts.funnel_changes(marks), allowMissingColumns=True)
-        return marts.add_up_funnel(counts).where(F.col("total_sessions") > 0)
+        return marts.add_up_funnel(counts).where("total_sessions > 0")
 
-    return Stream(warehouse, LIVE_FUNNEL.name, trigger).fold_into(LIVE_FUNNEL, changes, add)
+    stream = Stream(warehouse, LIVE_FUNNEL.name, trigger)
+    return stream.fold_into(LIVE_FUNNEL, new_marks.unionByName(all_marks), add)
 
 
 def start_board(
-    warehouse: Warehouse, products: DataFrame, trigger: Trigger = EVERY_MINUTE, places: int = 3
+    warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE, places: int = 3
 ) -> StreamingQuery:
     """Keep the best-selling catalog products of 24-hour windows, sliding by 6, in a table.
 
     Clean purchases are never negative, so totals only rise, and a product can enter the board only
     in a trigger that changes its total. Ranking the old board with the changed totals is exact.
+    A changed total is looked up in the dimension as it stands at that trigger.
     """
     totals = (
         marts.purchases(follow_clean_events(warehouse))
@@ -95,19 +96,20 @@ def start_board(
         .agg(F.sum("quantity").alias("units_sold"), F.sum("amount").alias("gross_revenue"))
         .withColumn("window_start", F.col("window.start"))
     )
-    catalog = one_row_per_product(products).select("product_id", "product_category")
+    merged = ("listings", "product_category", "units_sold", "gross_revenue")
+    latest = [F.max(name).alias(name) for name in merged]
+    order = [by_falling_revenue(), "product_id"]
 
-    def rank(board: DataFrame, batch: DataFrame) -> DataFrame:
-        # An outer join reads all of the batch even if the catalog is empty, as its state requires.
-        looked_up = batch.join(catalog.withColumn("listed", F.lit(True)), "product_id", "left")
+    def rank(board: DataFrame, changes: DataFrame) -> DataFrame:
+        catalog = one_row_per_product(stored_products(warehouse))
+        # An outer join reads all changes even if the catalog is empty, as their state requires.
         contenders = (
-            board.withColumn("listed", F.lit(True))
-            .unionByName(looked_up, allowMissingColumns=True)
+            changes.join(catalog, "product_id", "left")
+            .unionByName(board.withColumn("listings", F.lit(1)), allowMissingColumns=True)
             .groupBy("window_start", "product_id")
-            .agg(*[F.max(c).alias(c) for c in ("listed", "product_category", "units_sold", "gross_revenue")])
-            .where("listed")
+            .agg(*latest)
+            .where("listings > 0")
         )
-        order = [by_falling_revenue(), "product_id"]
         return top_per_group(contenders, ["window_start"], order, places, "revenue_rank")
 
     return Stream(warehouse, LIVE_BOARD.name, trigger).fold_into(LIVE_BOARD, totals, rank)

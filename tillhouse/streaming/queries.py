@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.models.products import load_products
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import feed, landing
 from tillhouse.sources.scratch import scratch_folder
@@ -33,63 +33,74 @@ def stream_ingest(spark: SparkSession, data_dir: str, portions: int = PORTIONS)
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The clean events that the feed leaves: validated, each once, late ones marked."""
-    streams = [clean.start_clean_events, clean.start_quarantine]
-    return _play_feed(Snapshot(spark, data_dir), portions, streams).read(clean.CLEAN_EVENTS)
+    playback = _Playback(spark, data_dir, portions)
+    playback.run([clean.start_clean_events, clean.start_quarantine])
+    return playback.warehouse.read(clean.CLEAN_EVENTS)
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The feed's hourly reject rates and alerts."""
-    warehouse = _play_feed(Snapshot(spark, data_dir), portions, [clean.start_reject_alerts])
-    return warehouse.read(clean.REJECT_ALERTS)
+    playback = _Playback(spark, data_dir, portions)
+    playback.run([clean.start_reject_alerts])
+    return playback.warehouse.read(clean.REJECT_ALERTS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The live revenue mart at the end of the feed."""
-    warehouse = _play_clean_events(Snapshot(spark, data_dir), portions, live_marts.start_revenue)
-    return warehouse.read(live_marts.LIVE_REVENUE)
+    playback = _Playback(spark, data_dir, portions)
+    playback.run([clean.start_clean_events], live_marts.start_revenue)
+    return playback.warehouse.read(live_marts.LIVE_REVENUE)
 
 
-def stream_session_funnel(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
+def stream_session_funnel(
+    spark: SparkSession, data_dir: str, portions: int = PORTIONS
+) -> DataFrame:
     """The live funnel mart at the end of the feed."""
-    warehouse = _play_clean_events(Snapshot(spark, data_dir), portions, live_marts.start_funnel)
-    return warehouse.read(live_marts.LIVE_FUNNEL)
+    playback = _Playback(spark, data_dir, portions)
+    playback.run([clean.start_clean_events], live_marts.start_funnel)
+    return playback.warehouse.read(live_marts.LIVE_FUNNEL)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The live board of best sellers at the end of the feed."""
-    snapshot = Snapshot(spark, data_dir)
-    board = partial(live_marts.start_board, products=snapshot.products)
-    return _play_clean_events(snapshot, portions, board).read(live_marts.LIVE_BOARD)
+    playback = _Playback(spark, data_dir, portions)
+    load_products(playback.warehouse, playback.snapshot.products)
+    playback.run([clean.start_clean_events], live_marts.start_board)
+    return playback.warehouse.read(live_marts.LIVE_BOARD)
 
 
 def stream_cart_to_purchase(
     spark: SparkSession, data_dir: str, portions: int = PORTIONS
 ) -> DataFrame:
     """Every cart's outcome at the end of the feed."""
-    warehouse = _play_clean_events(Snapshot(spark, data_dir), portions, carts.start_cart_outcomes)
-    return carts.current_outcomes(warehouse)
-
-
-def _play_clean_events(
-    snapshot: Snapshot, portions: int, start_mart: Callable[..., StreamingQuery]
-) -> Warehouse:
-    def downstream(warehouse: Warehouse, _folder: str, trigger) -> StreamingQuery:
-        return start_mart(warehouse, trigger=trigger)
-
-    return _play_feed(snapshot, portions, [clean.start_clean_events, downstream])
-
-
-def _play_feed(
-    snapshot: Snapshot, portions: int, streams: Sequence[Callable[..., StreamingQuery]]
-) -> Warehouse:
-    """Start ``streams``, upstream ones first, and let each portion pass through all of them."""
-    warehouse, folder = snapshot.empty_warehouse(), scratch_folder(snapshot.spark, "feed")
-    with ExitStack() as cleanup:
-        running = []
-        for start in streams:
-            running.append(start(warehouse, folder, AT_ONCE))
-            cleanup.callback(running[-1].stop)
-        for _ in feed.play_back(snapshot.feed, folder, portions):
+    playback = _Playback(spark, data_dir, portions)
+    playback.run([clean.start_clean_events], carts.start_cart_outcomes)
+    return carts.current_outcomes(playback.warehouse)
+
+
+class _Playback:
+    """A snapshot's recorded feed, delivered in portions to streams on a scratch warehouse."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, portions: int):
+        self.snapshot = Snapshot(spark, data_dir)
+        self.warehouse = self.snapshot.empty_warehouse()
+        self._folder, self._portions = scratch_folder(spark, "feed"), portions
+
+    def run(
+        self,
+        on_feed: Sequence[Callable[..., StreamingQuery]],
+        *on_clean_events: Callable[..., StreamingQuery],
+    ) -> None:
+        """Start the streams, pass every portion through all of them and stop them."""
+        with ExitStack() as cleanup:
+            running = []
+            for start in (*on_feed, *on_clean_events):
+                source = [self._folder] if start in on_feed else []
+                running.append(start(self.warehouse, *source, AT_ONCE))
+                cleanup.callback(running[-1].stop)
+            for _ in feed.play_back(self.snapshot.feed, self._folder, self._portions):
+                # Waiting downstream first lets it work on one portion while the next is cleaned.
+                for query in reversed(running):
+                    query.processAllAvailable()
             for query in running:
                 query.processAllAvailable()
-    return warehouse

@@ -56,7 +56,9 @@ class Stream:
         self._warehouse, self._trigger = warehouse, trigger
         self._folder = f"_streams/{name}"
 
-    def start(self, rows: DataFrame, mode: str, sink: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, mode: str, sink: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Give each trigger's output and number to ``sink``."""
         spark = self._warehouse.spark
         writer = (
