@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dashboard import panels, preview
 from tillhouse.dashboard.panels import DEFAULT_DAYS
 from tillhouse.models.build import FUNNEL_MART, PRODUCT_MART, REVENUE_MART
-from tillhouse.models.queries import warehouse_with
 from tillhouse.models.staging import STG_INGEST_RUNS
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources.tables import (
@@ -21,13 +20,13 @@ from tillhouse.sources.tables import (
 
 def revenue_window(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily revenue in the trailing window."""
-    warehouse = warehouse_with(spark, data_dir, REVENUE_MART)
+    warehouse = Snapshot(spark, data_dir).warehouse_with(REVENUE_MART)
     return panels.revenue_window(warehouse.read(DAILY_REVENUE), days)
 
 
 def funnel_window(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily funnel counts and rates in the trailing window."""
-    warehouse = warehouse_with(spark, data_dir, FUNNEL_MART)
+    warehouse = Snapshot(spark, data_dir).warehouse_with(FUNNEL_MART)
     return panels.funnel_window(warehouse.read(FUNNEL_CONVERSION), days)
 
 
@@ -35,7 +34,7 @@ def funnel_totals(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (0, 3, 14, 30)
 ) -> DataFrame:
     """The funnel's stage totals and rates for each window length."""
-    warehouse = warehouse_with(spark, data_dir, FUNNEL_MART)
+    warehouse = Snapshot(spark, data_dir).warehouse_with(FUNNEL_MART)
     return panels.funnel_totals(warehouse.read(FUNNEL_CONVERSION), windows)
 
 
@@ -43,7 +42,7 @@ def dashboard_headline(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (3, 14, 30)
 ) -> DataFrame:
     """The four headline numbers for each window length."""
-    warehouse = warehouse_with(spark, data_dir, REVENUE_MART, FUNNEL_MART)
+    warehouse = Snapshot(spark, data_dir).warehouse_with(REVENUE_MART, FUNNEL_MART)
     revenue, funnel = warehouse.read(DAILY_REVENUE), warehouse.read(FUNNEL_CONVERSION)
     return panels.headline(revenue, funnel, windows)
 
@@ -52,7 +51,7 @@ def top_products_window(
     spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, limit: int = 10
 ) -> DataFrame:
     """The products with most revenue in the trailing window."""
-    warehouse = warehouse_with(spark, data_dir, PRODUCT_MART)
+    warehouse = Snapshot(spark, data_dir).warehouse_with(PRODUCT_MART)
     return panels.top_products_window(warehouse.read(TOP_PRODUCTS), days, limit)
 
 

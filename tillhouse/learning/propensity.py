@@ -6,7 +6,7 @@ user carted and bought on earlier days. Nothing that happens later can reach a s
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import all_present, is_type
@@ -15,49 +15,45 @@ from tillhouse.learning.holdout import HELD_OUT_DAYS, mark_held_out
 from tillhouse.models.products import one_row_per_product
 from tillhouse.operators.skew import HotKeys
 from tillhouse.sources.scratch import materialize
-from tillhouse.vocabulary import ADD_TO_CART, CART_EVENT_TYPES, CATEGORIES, PURCHASE
+from tillhouse.vocabulary import CART_EVENT_TYPES, CATEGORIES, PURCHASE
 
-# A user's own habits and those of shoppers in general weigh the same after this many events.
-_PRIOR_EVENTS = 40
+# A user's own habits count half after this many events. The fit weighs these against each other.
+_PRIOR_EVENTS = (8, 64)
 _RIDGE = 1e-3
+_OPENING = ("day", "held_out", "event_type", "user_id", "product_id", "product_category", "price")
 
 
 def score_sessions(events: DataFrame, products: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
     """Learn from all but the last ``days`` dates and score the sessions that start in them."""
     timed = mark_held_out(events.where(all_present("session_id", "event_at")), days)
     sessions = materialize(_describe_sessions(timed, products), "session-features")
-    probability = _fit(sessions.where(~F.col("held_out")))
+    probability = _fit(sessions.where("NOT held_out"))
     return sessions.where("held_out").select("session_id", "purchased", probability.alias("score"))
 
 
 def _describe_sessions(timed: DataFrame, products: DataFrame) -> DataFrame:
-    """Each session's features, its outcome, and the ``label`` known before the held-out dates."""
+    """Each session's opening, its outcome, and the ``label`` known before the held-out dates."""
     dated = timed.withColumn("day", date_of("event_at"))
-    opening = F.struct(
-        "day", "held_out", "event_type", "user_id", "product_id", "product_category", "price"
-    )
-    own_purchase = F.when(is_type(PURCHASE), 1).otherwise(0)
+    is_known = ~F.col("held_out")
     sessions = (
         dated.groupBy("session_id")
         .agg(
-            F.min_by(opening, F.struct("event_at", "event_id")).alias("opening"),
+            F.min_by(F.struct(*_OPENING), F.struct("event_at", "event_id")).alias("opening"),
             F.count_if(is_type(PURCHASE)).alias("purchases"),
-            F.count_if(is_type(PURCHASE) & ~F.col("held_out")).alias("known_purchases"),
+            F.count_if(is_known).alias("known_events"),
+            *[F.count_if(is_known & is_type(t)).alias(f"known_{t}") for t in CART_EVENT_TYPES],
         )
         .select("*", "opening.*")
+        .drop("opening")
     )
-    list_prices = one_row_per_product(products).select("product_id", "list_price")
+    opened_by_purchase = F.when(is_type(PURCHASE), 1).otherwise(0)
     return (
         HotKeys(dated, ["user_id", "day"])
         .join(sessions, _habits(dated), "left")
-        .join(list_prices, "product_id", "left")
-        .select(
-            "session_id",
-            "held_out",
-            (F.col("purchases") > own_purchase).alias("purchased"),
-            (F.col("known_purchases") > own_purchase).cast("double").alias("label"),
-            F.array(*[F.zeroifnull(value.cast("double")) for value in _features()]).alias("values"),
-        )
+        .join(one_row_per_product(products).select("product_id", "list_price"), "product_id", "left")
+        .withColumn("purchased", F.col("purchases") > opened_by_purchase)
+        .withColumn("label", (F.col(f"known_{PURCHASE}") > opened_by_purchase).cast("double"))
+        .drop("user_id", "product_id")
     )
 
 
@@ -65,33 +61,48 @@ def _habits(dated: DataFrame) -> DataFrame:
     """For each user and active day, their events, carts and purchases on all days before it."""
     counts = {
         "past_events": F.count("*"),
-        "past_carts": F.count_if(is_type(ADD_TO_CART)),
-        "past_purchases": F.count_if(is_type(PURCHASE)),
+        **{f"past_{kind}": F.count_if(is_type(kind)) for kind in CART_EVENT_TYPES},
     }
     before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     daily = dated.groupBy("user_id", "day").agg(*[n.alias(name) for name, n in counts.items()])
     return daily.withColumns({name: F.sum(name).over(before) for name in counts})
 
 
-def _features() -> list[Column]:
-    evidence = F.col("past_events") + _PRIOR_EVENTS
-    list_price = F.when(F.col("list_price") < float("inf"), F.col("list_price"))
-    return [
-        *map(is_type, CART_EVENT_TYPES),
-        *[F.col("product_category") == category for category in CATEGORIES],
-        F.log1p(list_price),
-        list_price.isNull(),
-        F.col("price") < list_price,
-        *[F.col(name) / evidence for name in ("past_events", "past_carts", "past_purchases")],
+def _features(totals: Row) -> list[str]:
+    """The model's inputs as SQL.
+
+    A habit is the user's excess over what shoppers in general would have done. That averages 0
+    however long a history is, so scores stay calibrated when histories outgrow those learned from.
+    """
+    habits = [
+        f"(past_{kind} - {totals[kind] / totals.events}D * past_events) / (past_events + {prior})"
+        for kind in CART_EVENT_TYPES
+        for prior in _PRIOR_EVENTS
+    ]
+    features = [
+        *(f"event_type = '{kind}'" for kind in CART_EVENT_TYPES),
+        *(f"product_category = '{category}'" for category in CATEGORIES),
+        "if(list_price < double('inf'), log1p(list_price), NULL)",
+        "list_price IS NULL",
+        "price < list_price",
+        *habits,
     ]
+    return [f"zeroifnull(double({feature}))" for feature in features]
 
 
 def _fit(training: DataFrame) -> Column:
     """The learned probability as an expression; a plain rate if one outcome never occurs."""
-    sessions, buyers = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if buyers in (0, sessions):
-        return F.lit((buyers + 1) / (sessions + 2))
+    totals = training.selectExpr(
+        "count(*) AS sessions",
+        "count_if(label = 1) AS buyers",
+        "sum(known_events) AS events",
+        *(f"sum(known_{kind}) AS {kind}" for kind in CART_EVENT_TYPES),
+    ).first()
+    if totals.buyers in (0, totals.sessions):
+        return F.lit((totals.buyers + 1) / (totals.sessions + 2))
+    features = _features(totals)
+    vector = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
     regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3)
-    model = regression.fit(training.select("label", array_to_vector("values").alias("features")))
-    terms = [F.get("values", n) * float(weight) for n, weight in enumerate(model.coefficients)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    model = regression.fit(training.select("label", vector))
+    terms = " + ".join(f"{float(w)}D * {name}" for w, name in zip(model.coefficients, features))
+    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {terms})))")

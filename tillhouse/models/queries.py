@@ -50,17 +50,17 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the revenue mart and return it in date order."""
-    return build.REVENUE_MART.read(warehouse_with(spark, data_dir, build.REVENUE_MART))
+    return build.REVENUE_MART.read(Snapshot(spark, data_dir).warehouse_with(build.REVENUE_MART))
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the funnel mart and return it in date order."""
-    return build.FUNNEL_MART.read(warehouse_with(spark, data_dir, build.FUNNEL_MART))
+    return build.FUNNEL_MART.read(Snapshot(spark, data_dir).warehouse_with(build.FUNNEL_MART))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product mart and return it by date, then by falling revenue."""
-    return build.PRODUCT_MART.read(warehouse_with(spark, data_dir, build.PRODUCT_MART))
+    return build.PRODUCT_MART.read(Snapshot(spark, data_dir).warehouse_with(build.PRODUCT_MART))
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +95,6 @@ def incremental_product_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return mart.fillna({"row_status": "unchanged"})
 
 
-def warehouse_with(spark: SparkSession, data_dir: str, *wanted: build.Mart) -> Warehouse:
-    """A scratch warehouse on top of the snapshot in which the ``wanted`` marts are built."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.warehouse()
-    if build.PRODUCT_MART in wanted:
-        products.load_products(warehouse, snapshot.products)
-    for mart in wanted:
-        mart.build(warehouse)
-    return warehouse
-
-
 def _view(spark: SparkSession, data_dir: str, view: staging.StagingView) -> DataFrame:
     view.define(Snapshot(spark, data_dir).warehouse())
     return spark.table(view.name)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.models.build import MARTS, PRODUCT_MART
-from tillhouse.models.queries import warehouse_with
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.quality import checks, monitors, reconcile, suite
 from tillhouse.snapshot import Snapshot
@@ -17,7 +16,7 @@ from tillhouse.sources import catalog, tables
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models, run all declared tests and return each one's failure count."""
-    return suite.run_tests(warehouse_with(spark, data_dir, *MARTS)).results
+    return suite.run_tests(Snapshot(spark, data_dir).warehouse_with(*MARTS)).results
 
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def dq_category_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_top_products_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product mart and list the dates and products that have several rows in it."""
-    mart = warehouse_with(spark, data_dir, PRODUCT_MART).read(tables.TOP_PRODUCTS)
+    mart = Snapshot(spark, data_dir).warehouse_with(PRODUCT_MART).read(tables.TOP_PRODUCTS)
     return checks.repeated_grain(mart, suite.PRODUCT_MART_GRAIN)
 
 

@@ -10,6 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.models.build import PRODUCT_MART, Mart
+from tillhouse.models.products import load_products
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.operators.skew import spread
 from tillhouse.sources import landing, tables
@@ -52,6 +54,15 @@ class Snapshot:
         """A scratch warehouse that starts with the stored events, quarantine and audit trail."""
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), base=self.folder)
 
+    def warehouse_with(self, *marts: Mart) -> Warehouse:
+        """Like :meth:`warehouse`, with ``marts`` freshly built."""
+        warehouse = self.warehouse()
+        if PRODUCT_MART in marts:
+            load_products(warehouse, self.products)
+        for mart in marts:
+            mart.build(warehouse)
+        return warehouse
+
     def empty_warehouse(self) -> Warehouse:
         """A scratch warehouse that starts with nothing."""
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
