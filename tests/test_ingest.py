@@ -19,6 +19,7 @@ from tests.support import (
 )
 from tillhouse.functions.times import utc_now
 from tillhouse.ingestion import load
+from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.recover import replay_quarantine
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
@@ -167,3 +168,23 @@ def test_mended_events_are_recovered_once(spark, warehouse, landing_folder):
     ]
     assert replay_quarantine(warehouse, products).isEmpty()
     assert values(warehouse.read(QUARANTINE)) == history
+
+
+def test_a_compacted_copy_carries_on_where_the_original_stood(
+    spark, warehouse, landing_folder, tmp_path, configure
+):
+    store(warehouse, event("a"))
+    load.ingest(warehouse, [write_batch(landing_folder, "1", line("b"), "{oops")])
+    configure("spark.sql.shuffle.partitions", "2")
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+
+    compact_into(warehouse, copy)
+    compact_into(warehouse, copy)
+
+    assert (len(copy.loads(RAW_EVENTS)), copy.buckets(RAW_EVENTS)) == (1, 2)
+    for table in (RAW_EVENTS, QUARANTINE, INGEST_RUNS):
+        assert values(copy.read(table)) == values(warehouse.read(table))
+    write_batch(landing_folder, "2", line("a"), line("c"))
+    assert counters(load.resume(copy, str(landing_folder))) == [("1", 0, 0, 0, 0), ("2", 2, 1, 1, 0)]
+    with pytest.raises(FileExistsError):
+        compact_into(warehouse, copy)

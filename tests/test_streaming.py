@@ -14,12 +14,12 @@ from tests.support import (
     line,
     product,
     stopping_after,
-    store,
     values,
     write_batch,
     write_snapshot,
     write_table,
 )
+from tillhouse.ingestion import load
 from tillhouse.models.products import load_products
 from tillhouse.plans import live
 from tillhouse.sources.tables import (
@@ -95,7 +95,7 @@ def test_live_tables_are_exact_after_every_stream_crashed_once(spark, warehouse,
 
 
 def test_the_ingest_stream_loads_each_batch_once_across_a_crash(warehouse, landing_folder):
-    store(warehouse, event("stored"))
+    load.ingest(warehouse, [write_batch(landing_folder, "0", line("stored"))])
     write_batch(landing_folder, "2", line("a"), line("stored"))
     ingest.catch_up(warehouse, str(landing_folder))
 
@@ -109,9 +109,10 @@ def test_the_ingest_stream_loads_each_batch_once_across_a_crash(warehouse, landi
     ingest.catch_up(warehouse, str(landing_folder))
 
     stored = values(warehouse.read(RAW_EVENTS), "event_id", "batch_id")
-    assert stored == [("a", "2"), ("b", "1"), ("stored", None)]
+    assert stored == [("a", "2"), ("b", "1"), ("stored", "0")]
     assert values(warehouse.read(QUARANTINE), "raw_event") == ["{oops"]
     assert values(warehouse.read(INGEST_RUNS), "batch_id", *COUNTERS) == [
+        ("0", 1, 1, 0, 0),
         ("1", 3, 1, 1, 1),
         ("2", 2, 1, 1, 0),
         ("3", 0, 0, 0, 0),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dashboard import panels
 from tillhouse.dashboard.preview import overview
 from tillhouse.ingestion import load
+from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.land import current_batch_id, describe_batches, land_feed
 from tillhouse.ingestion.recover import replay_quarantine
 from tillhouse.models.build import build_models, describe_models, read_models
@@ -29,6 +30,7 @@ _SHOWN_ROWS = 100
 # A command takes the options that its parameters name.
 _OPTIONS = {
     "warehouse": {"help": "the warehouse folder"},
+    "target": {"help": "the folder for a new warehouse"},
     "landing": {"help": "the landing folder"},
     "feed": {"help": "a Parquet file or folder of deliveries"},
     "catalog": {"help": "the catalog's CSV seed file"},
@@ -83,6 +85,11 @@ def recover(warehouse: Warehouse) -> None:
     print(f"Recovered {replay_quarantine(warehouse, stored_products(warehouse)).count()} events")
 
 
+def compact(warehouse: Warehouse, target: str) -> None:
+    """Copy the stored tables into a new warehouse, in few files and with new buckets."""
+    compact_into(warehouse, Warehouse(warehouse.spark, target))
+
+
 def seed(warehouse: Warehouse, catalog: str) -> None:
     """Replace the product dimension from the catalog file."""
     _show("Lines left out", load_seed(warehouse, catalog))
@@ -142,6 +149,7 @@ COMMANDS = (
     resume,
     replay,
     recover,
+    compact,
     seed,
     export_catalog,
     build,

@@ -4,11 +4,11 @@
 
 Taste is the user's share of products met in the category, shrunk towards everyone's; appeal is the
 product's share of the category's audience. Within a category all users rank products alike, so a
-user's best n new products lie among its first n + (products already met) places. That gives the
-exact best of the whole assortment from a few dozen candidates per user.
+user's best n products overall are among the first n unmet ones of each category. That gives the
+exact best of the whole assortment from a fixed number of candidates per user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import OTHER_CATEGORY, all_present, category_group
@@ -21,7 +21,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import CATEGORIES
 
 # Everyone's taste counts as this many products of the user's own.
-_PRIOR_PRODUCTS = 2.0
+_PRIOR_PRODUCTS = 2
 _SHELVES = (*CATEGORIES, OTHER_CATEGORY)
 
 
@@ -37,10 +37,7 @@ def recommend(events: DataFrame, limit: int = 10, days: int = HELD_OUT_DAYS) ->
     shelves = materialize(_shelve(met), "shelves")
     taken = salted_join(met.drop("shelf"), shelves, ["product_id"])
     candidates = (
-        _tastes(taken, shelves)
-        .repartition(partition_count(events.sparkSession), "user_id")
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.col("met") + limit - 1)))
-        .join(taken, ["user_id", "shelf", "place"], "left_anti")
+        _first_free_places(taken, _tastes(taken, shelves), limit)
         .join(shelves, ["shelf", "place"])
         .withColumn("score", F.col("score_per_user") * F.col("users"))
     )
@@ -63,14 +60,40 @@ def _shelve(met: DataFrame) -> DataFrame:
 
 
 def _tastes(taken: DataFrame, shelves: DataFrame) -> DataFrame:
-    """For every user and shelf, the products ``met`` and the taste divided by its audience."""
+    """For every user and shelf, the user's taste for it divided by its audience."""
     audiences = dict(shelves.groupBy("shelf").sum("users").collect())
-    everyone = sum(audiences.values())
-    tastes = []
-    for shelf in range(1, len(_SHELVES) + 1):
-        audience, met = F.lit(audiences.get(shelf, 0)), F.count_if(F.col("shelf") == shelf)
-        prior = _PRIOR_PRODUCTS * F.try_divide(audience, F.lit(everyone))
-        taste = (met + prior) / (F.count("*") + _PRIOR_PRODUCTS)
-        tastes.append(F.struct(F.lit(shelf), met, F.try_divide(taste, audience)))
-    per_user = taken.groupBy("user_id").agg(F.array(*tastes).alias("tastes"))
-    return per_user.select("user_id", F.inline("tastes").alias("shelf", "met", "score_per_user"))
+    everyone = sum(audiences.values()) or 1
+
+    def score_per_user(shelf: int) -> str:
+        audience = audiences.get(shelf, 0)
+        prior = _PRIOR_PRODUCTS * audience / everyone
+        taste = f"(count_if(shelf = {shelf}) + {prior}D) / (count(*) + {_PRIOR_PRODUCTS})"
+        return f"struct({shelf}, try_divide({taste}, {audience}))"
+
+    tastes = ", ".join(map(score_per_user, range(1, len(_SHELVES) + 1)))
+    per_user = taken.groupBy("user_id").agg(F.expr(f"array({tastes}) AS tastes"))
+    return per_user.selectExpr("user_id", "inline(tastes) AS (shelf, score_per_user)")
+
+
+def _first_free_places(taken: DataFrame, tastes: DataFrame, limit: int) -> DataFrame:
+    """For every user and shelf, the first ``limit`` places that are not ``taken``.
+
+    They lie in the gaps before taken places. A taste has no place, sorts last and stands for the
+    open end of the shelf. Even the guest account has only one row per product here.
+    """
+    on_shelf = Window.partitionBy("user_id", "shelf")
+    in_order = on_shelf.orderBy(F.asc_nulls_last("place"))
+    taken_before = F.row_number().over(in_order) - 1
+    return (
+        taken.unionByName(tastes, allowMissingColumns=True)
+        .repartition(partition_count(taken.sparkSession), "user_id")
+        .select(
+            "user_id",
+            "shelf",
+            F.max("score_per_user").over(on_shelf).alias("score_per_user"),
+            (F.lag("place", default=-1).over(in_order) + 1).alias("gap_start"),
+            (F.least("place", taken_before + limit) - 1).alias("gap_end"),
+        )
+        .where("gap_start <= gap_end")
+        .withColumn("place", F.explode(F.sequence("gap_start", "gap_end")))
+    )

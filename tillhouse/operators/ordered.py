@@ -6,11 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.measures import all_present
 from tillhouse.functions.times import since_epoch
-from tillhouse.operators.skew import CUT_JSON_OPTIONS, Cut, find_cuts, has_cuts
+from tillhouse.operators.skew import HotKeys
 
 
 class Ordered:
@@ -23,9 +22,8 @@ class Ordered:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        cuts = find_cuts(rows, keys, order)
-        self._is_sliced = bool(cuts)
-        self._rows = rows.withColumn("_slice", self._slice_number(rows, cuts)) if cuts else rows
+        self._hot_keys = HotKeys(rows, keys, order)
+        self._rows = self._hot_keys.with_slice(rows, "_slice") if self._hot_keys else rows
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
@@ -56,39 +54,29 @@ class Ordered:
         slice_total: Column,
         combine: Callable[[Column, Column], Column],
     ) -> "Ordered":
-        groups = [*self._keys, "_slice"] if self._is_sliced else self._keys
-        rows = self._rows.withColumn(name, running(value).over(_earlier(groups, self._order)))
-        if self._is_sliced:
+        if self._hot_keys:
+            groups = [*self._keys, "_slice"]
+            own = self._rows.withColumn(name, running(value).over(_earlier(groups, self._order)))
             from_earlier = running(F.col("_total")).over(_earlier(self._keys, ["_slice"]))
             carried = (
-                self._rows.where(F.col("_slice").isNotNull())
+                self._rows.where(self._hot_keys.is_hot())
                 .groupBy(*groups)
                 .agg(slice_total.alias("_total"))
                 .select(F.struct(*groups).alias("_group"), from_earlier.alias("_carried"))
             )
             # At most two rows per cut, so the size is bounded by the partition count.
-            rows = rows.join(F.broadcast(carried), F.struct(*groups) == F.col("_group"), "left")
+            rows = (
+                own.join(F.broadcast(carried), F.struct(*groups) == F.col("_group"), "left")
+                .withColumn(name, combine(F.col(name), F.col("_carried")))
+                .drop("_group", "_carried")
+            )
         else:
-            rows = rows.withColumn("_carried", F.lit(None))
+            own = running(value).over(_earlier(self._keys, self._order))
+            rows = self._rows.withColumn(name, combine(own, F.lit(None)))
         extended = copy.copy(self)
-        combined = rows.withColumn(name, combine(F.col(name), F.col("_carried")))
-        extended._rows = combined.drop("_group", "_carried")
+        extended._rows = rows
         return extended
 
-    def _slice_number(self, rows: DataFrame, cuts: list[Cut]) -> Column:
-        """For a row of a hot key, the number of cuts at or before it, found by bisection."""
-        columns = [*self._keys, *self._order]
-        listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
-        bounds_type = ArrayType(rows.select(*columns).schema)
-        bounds = F.sort_array(F.from_json(listed, bounds_type, CUT_JSON_OPTIONS))
-        steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(bounds, passed + step) <= F.struct(*columns)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.when(has_cuts(self._keys, cuts), F.aggregate(steps, F.lit(0), advance))
-
 
 def match_as_of(
     rows: DataFrame,

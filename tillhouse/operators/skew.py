@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining on them.
+"""Finding the keys that are too large for one task, and dividing them.
 
 A guest account or a placeholder session can hold a third of all rows. Hot keys are found in a
 sample whose size depends on the number of shuffle partitions, not on the data. The sample only
@@ -6,64 +6,51 @@ decides how work is divided; results never depend on it.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.session import partition_count
 
 MIN_SLICE_ROWS_SETTING = "spark.tillhouse.minSliceRows"
-CUT_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 50
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-class Cut(NamedTuple):
-    """A row at which a hot key is divided: the key's hash, and its key and order as JSON."""
+class _Cut(NamedTuple):
+    """A sampled row at which a hot key is divided. ``position`` is its sort key as JSON."""
 
     key_hash: int
+    number: int
     position: str
 
 
-def has_cuts(keys: Sequence[str], cuts: Iterable[Cut]) -> Column:
-    """Whether a row's key is among those that ``cuts`` divide."""
-    hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in cuts}))
-    return F.expr(f"{_key_hash(keys)} IN ({hashes})")
-
-
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Cut]:
-    """Rows that divide every hot key into slices of a fraction of a partition each.
+class HotKeys:
+    """The hot values of ``keys`` in ``rows``, and where in their ``order`` to cut them.
 
-    There are at most about eight cuts per shuffle partition, and none if no key is hot.
+    A slice between two cuts is a fraction of a shuffle partition. There are about eight cuts per
+    partition at most, and none if no key is hot. With no keys, all rows form one key.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, total // (_SLICES_PER_PARTITION * partition_count(spark)))
-    if total <= slice_rows:
-        return []
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    columns = list(dict.fromkeys([*keys, *order]))
-    cuts = (
-        rows.select(*columns)
-        .sample(fraction=stride / slice_rows, seed=1)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_place") % stride == 0)
-        .select(F.expr(_key_hash(keys)), F.to_json(F.struct(*columns), CUT_JSON_OPTIONS))
-    )
-    return [Cut(*cut) for cut in cuts.collect()]
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
+        self._keys = list(keys)
+        self._hash = f"xxhash64({', '.join(['0', *keys])})"
+        self._position = f"struct({', '.join([f'{self._hash} AS key_hash', *order])})"
+        self._cuts = self._find_cuts(rows)
 
-class HotKeys:
-    """The hot values of ``keys`` in ``rows``, for joins with those rows or a part of them."""
+    def __bool__(self) -> bool:
+        return bool(self._cuts)
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._cuts = find_cuts(rows, keys, keys)
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys, of which there must be some."""
+        hashes = ", ".join(sorted({f"{cut.key_hash}L" for cut in self._cuts}))
+        return F.expr(f"{self._hash} IN ({hashes})")
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that spreads each hot key of ``many`` over several tasks.
@@ -71,14 +58,47 @@ class HotKeys:
         Only the rows of ``few`` that have a hot key are copied. The salt is a hash of the row, so
         a task that is run again sends every row to the same place.
         """
-        if not self._cuts:
+        if not self:
             return many.join(few, self._keys, how)
         most_cuts = max(Counter(cut.key_hash for cut in self._cuts).values())
-        pieces = F.when(has_cuts(self._keys, self._cuts), most_cuts + 1).otherwise(1)
+        pieces = F.when(self.is_hot(), most_cuts + 1).otherwise(1)
         salted = many.withColumn("_salt", F.pmod(F.hash(*many.columns), pieces))
         copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or before each row of a hot key; null for other rows.
+
+        This is a binary search. Each step compares the row with the middle cut of the range that
+        is left, and appends the outcome to the number as its next bit.
+        """
+        start = {name: F.when(self.is_hot(), 0), "_position": F.expr(self._position)}
+        searching = rows.withColumns(start)
+        positions_type = ArrayType(searching.schema["_position"].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            listed = ",".join(cut.position for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{listed}]"), positions_type, _JSON_OPTIONS), name)
+            outcome = F.when(middle <= F.col("_position"), 1).otherwise(0)
+            searching = searching.withColumn(name, F.col(name) * 2 + outcome)
+        return searching.drop("_position")
+
+    def _find_cuts(self, rows: DataFrame) -> list[_Cut]:
+        spark, total = rows.sparkSession, rows.count()
+        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        slice_rows = max(smallest, total // (_SLICES_PER_PARTITION * partition_count(spark)))
+        if total <= slice_rows:
+            return []
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        in_order = Window.partitionBy("position.key_hash").orderBy("position")
+        cuts = (
+            rows.sample(fraction=stride / slice_rows, seed=1)
+            .selectExpr(f"{self._position} AS position")
+            .withColumn("number", F.row_number().over(in_order))
+            .where(F.col("number") % stride == 0)
+            .select("position.key_hash", "number", F.to_json("position", _JSON_OPTIONS))
+        )
+        return sorted(_Cut(*cut) for cut in cuts.collect())
+
 
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -91,7 +111,3 @@ def spread(scanned: DataFrame) -> DataFrame:
     """Use every core for costly row-by-row work on a scan that has fewer splits than cores."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(['0', *keys])})"

@@ -1,6 +1,7 @@
 """Ingestion that follows the landing folder and loads each batch once, across stops."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingestion import load
@@ -15,18 +16,21 @@ def start_ingest(
 ) -> StreamingQuery:
     """Give the batches that land in ``folder`` to the ordinary load, a trigger at a time.
 
-    The stream keeps no ids of its own. It checks them against the event table, so it also knows
-    the events that other jobs stored. A trigger takes all new files and so never splits a batch.
+    The stream keeps no ids of its own. It checks them against the event table and skips audited
+    batches, so it can take over from other jobs. A trigger takes all new files and so never splits
+    a batch.
     """
     stream = Stream(warehouse, "ingest", trigger)
 
     def sink(lines: DataFrame, epoch: int) -> None:
-        batches = [
+        arrived = [
             Batch(landing.file_in(folder, BATCH_FILE_FORMAT % batch_id))
             for (batch_id,) in lines.select("batch_id").distinct().collect()
         ]
-        batches += _empty_batches(warehouse, folder)
-        load.load_lines(warehouse, landing.with_position(lines), batches, stream.load_id(epoch))
+        due = load.without_audit_row(warehouse, arrived + _empty_batches(warehouse, folder))
+        is_due = F.col("batch_id").isin([batch.batch_id for batch in due])
+        due_lines = landing.with_position(lines).where(is_due)
+        load.load_lines(warehouse, due_lines, due, stream.load_id(epoch))
 
     return stream.start(landing.follow_lines(warehouse.spark, folder), "append", sink)
 
@@ -34,10 +38,11 @@ def start_ingest(
 def catch_up(warehouse: Warehouse, folder: str) -> None:
     """Run the stream over the batches that it has not read yet, then stop it."""
     start_ingest(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
-    load.ingest_batches(warehouse, _empty_batches(warehouse, folder))
+    unseen = load.without_audit_row(warehouse, _empty_batches(warehouse, folder))
+    if unseen:
+        load.ingest_batches(warehouse, unseen)
 
 
 def _empty_batches(warehouse: Warehouse, folder: str) -> list[Batch]:
-    """The batches still to be audited that the stream cannot see because they have no bytes."""
-    empty = [b for b in landing.list_batches(warehouse.spark, folder) if b.is_empty_file]
-    return load.without_audit_row(warehouse, empty)
+    """The batches that the stream cannot see because they have no bytes."""
+    return [batch for batch in landing.list_batches(warehouse.spark, folder) if batch.is_empty_file]
