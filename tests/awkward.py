@@ -12,7 +12,7 @@ from tests.support import at, line, product, write_snapshot
 from tillhouse.vocabulary import CATEGORIES, EVENT_TYPES, REQUIRED_KEYS
 
 _BATCH_IDS = ("20260730", "20260731", "20260801", "20260801T120000", "20260802")
-_FILE_NAMES = (*(f"events_{batch_id}.jsonl" for batch_id in _BATCH_IDS), "events.jsonl", "notes.txt")
+_FILE_NAMES = (*(f"events_{batch}.jsonl" for batch in _BATCH_IDS), "events.jsonl", "notes.txt")
 _BROKEN_LINES = ("", " \t", "{}", "[]", "7", "null", '"ping"', '{"event_id": "cut', "{'a': 1}")
 _CATALOG_FILE = (
     "product_id,product_category,price",
@@ -53,7 +53,9 @@ def write_awkward_snapshot(folder: Path) -> Path:
             product("", 'say "hi", twice', 0.1),
             product(None),
         ],
-        catalog_lines=[{"line_no": n, "line_text": t} for n, t in enumerate(_CATALOG_FILE, 5)][::-1],
+        catalog_lines=reversed(
+            [{"line_no": n, "line_text": text} for n, text in enumerate(_CATALOG_FILE, 5)]
+        ),
     )
 
 
@@ -94,7 +96,8 @@ def _delivery(rng: random.Random, feed_id: int) -> dict:
 def _line(rng: random.Random) -> str:
     sent = _event(rng, _incoming_id(rng))
     moment, offset = sent.pop("event_ts"), rng.choice(["+00:00", "Z", "", "+05:30", "-08:00"])
-    sent["timestamp"] = _mostly(rng, moment and moment.isoformat() + offset, "2026-02-30T10:00:00", 5)
+    timestamp = moment and moment.isoformat() + offset
+    sent["timestamp"] = _mostly(rng, timestamp, "2026-02-30T10:00:00", 5)
     sent["price"] = _mostly(rng, sent["price"], "9.5", True, float("nan"), 7)
     sent["quantity"] = _mostly(rng, sent["quantity"], "2", 2.5, 1.5, 0.25)
     sent |= _mostly(rng, {}, {"context": {"price": -1}}, {"tags": ["a"]}, {"Price": "n/a"})

@@ -57,12 +57,17 @@ def test_loading_replaces_the_dimension_and_reports_lines_left_out(warehouse, tm
     path = tmp_path / "products.csv"
     path.write_text("product_id,product_category,price\nold,books,1\n")
     load_seed(warehouse, str(path))
-    path.write_bytes(b'product_id,product_category,price\r\n"a",,n/a\r\n\r\nb,books\r\nc,x,1,99\r\n')
+    body = ['"a","",n/a', "", " \t", "b,books", "c,x,1,99", "#d,a\\b,NaN", 'e,24" screens,.5']
+    path.write_bytes("\r\n".join(["product_id,product_category,price", *body]).encode())
 
     left_out = load_seed(warehouse, str(path))
 
     assert values(left_out, "line_text") == ["b,books", "c,x,1,99"]
-    assert values(warehouse.read(PRODUCTS)) == [("a", None, None)]
+    assert values(warehouse.read(PRODUCTS)) == [
+        ("#d", "a\\b", None),
+        ("a", None, None),
+        ("e", '24" screens', 0.5),
+    ]
 
 
 def test_prices_are_spelled_as_the_shortest_plain_decimal(spark):

@@ -115,9 +115,9 @@ def test_sources_that_cannot_be_audited_apart_are_refused(warehouse, tmp_path):
         load.ingest(warehouse, [tmp_path / "left"])
 
 
-@pytest.mark.parametrize("limit", [100, 1, 0], ids=["broadcast", "hashed per bucket", "sorted"])
+@pytest.mark.parametrize("limit", [1000, 100, 10], ids=["broadcast", "hashed per bucket", "sorted"])
 def test_stored_ids_are_recognized_at_any_load_size(warehouse, landing_folder, monkeypatch, limit):
-    monkeypatch.setattr(load, "_MAX_HASHED_IDS", limit)
+    monkeypatch.setattr(load, "_MAX_HASH_TABLE_BYTES", limit)
     store(warehouse, event("a", event_ts=at(days=-90)), event("b"), event("z"))
     batch = write_batch(landing_folder, "1", *map(line, "abccd"))
     assert counters(load.ingest(warehouse, [batch])) == [("1", 5, 2, 3, 0)]
@@ -185,6 +185,7 @@ def test_a_compacted_copy_carries_on_where_the_original_stood(
     for table in (RAW_EVENTS, QUARANTINE, INGEST_RUNS):
         assert values(copy.read(table)) == values(warehouse.read(table))
     write_batch(landing_folder, "2", line("a"), line("c"))
-    assert counters(load.resume(copy, str(landing_folder))) == [("1", 0, 0, 0, 0), ("2", 2, 1, 1, 0)]
+    resumed = load.resume(copy, str(landing_folder))
+    assert counters(resumed) == [("1", 0, 0, 0, 0), ("2", 2, 1, 1, 0)]
     with pytest.raises(FileExistsError):
         compact_into(warehouse, copy)

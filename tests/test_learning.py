@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, event, frame, product, staged, values
 from tillhouse.learning import anomalies, forecast, propensity, queries, recommendations, segments
-from tillhouse.sources.tables import PRODUCTS
+from tillhouse.sources.tables import EVENT_COLUMNS, PRODUCTS
 from tillhouse.vocabulary import CATEGORIES
 
 DAYS = 56
@@ -33,14 +33,16 @@ def shoppers():
         for step, kind in enumerate([opening, "purchase"][: 1 + (rng.random() < chance)]):
             moment = at(days=session % DAYS, minutes=step)
             events.append(event(f"{session}-{step}", kind, **visit, event_ts=moment))
-    return events + [event(f"odd-{name}", "purchase") | {name: None} for name in list(event(""))[1:]]
+    _, *nullable = EVENT_COLUMNS
+    return events + [event(f"odd-{name}", "purchase") | {name: None} for name in nullable]
 
 
 def test_propensity_ranks_held_out_buyers_first_and_ignores_what_follows(spark, shoppers):
     products = frame(spark, PRODUCTS, [product("books-0"), product("books-0", None, -3.0)])
     scored = propensity.score_sessions(staged(spark, shoppers), products).collect()
 
-    buyers, others = (np.array([r.score for r in scored if r.purchased == b]) for b in (True, False))
+    buyers = np.array([row.score for row in scored if row.purchased])
+    others = np.array([row.score for row in scored if not row.purchased])
     assert (buyers[:, None] > others).mean() > 0.7
     assert np.mean([row.score - row.purchased for row in scored]) == pytest.approx(0, abs=0.05)
 
@@ -85,7 +87,7 @@ def test_a_user_who_met_nearly_everything_gets_what_is_left(spark):
 def test_segments_find_the_favoured_categories(spark, shoppers):
     found = segments.segment_users(staged(spark, shoppers)).collect()
     counts = Counter((row["user_id"], row["product_category"]) for row in shoppers)
-    profiles = np.array([[counts[r.user_id, name] / r.events for name in CATEGORIES] for r in found])
+    profiles = np.array([[counts[r.user_id, c] / r.events for c in CATEGORIES] for r in found])
     assigned = np.array([row.segment for row in found])
     means = np.array([profiles[assigned == segment].mean(axis=0) for segment in range(6)])
 

@@ -34,18 +34,21 @@ STATEMENTS = {
     streaming.stream_top_products: "live_top_products",
     streaming.stream_cart_to_purchase: "cart_outcomes",
 }
+END_TO_END = (plans.daily_run, plans.rebuild_from_landing, ingestion.validate_events)
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+def name_of(query):
+    return query.__name__
 
-@every_query
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
 def test_on_awkward_rows_with_hot_keys(spark, awkward_snapshot, small_slices, query):
     before = file_listing(awkward_snapshot)
     assert_matches_sql(query(spark, str(awkward_snapshot)), STATEMENTS[query], awkward_snapshot)
     assert file_listing(awkward_snapshot) == before
 
 
-@every_query
+@pytest.mark.parametrize("query", END_TO_END, ids=name_of)
 def test_on_sample_data(spark, sample_data, query):
-    snapshot = sample_data / "sf0.001"
+    snapshot = sample_data / "sf0.01"
     assert_matches_sql(query(spark, str(snapshot)), STATEMENTS[query], snapshot)

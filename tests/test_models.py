@@ -113,10 +113,11 @@ def test_the_dashboard_takes_any_window_and_writes_nothing(shop, tmp_path):
 
 
 def test_a_refresh_rewrites_only_touched_dates_and_is_idempotent(spark, shop, tmp_path):
-    late = [event("b", "purchase"), event("d", "purchase"), event("e", "purchase", event_ts=at(days=2))]
-    feed = frame(spark, EVENT_FEED, deliveries(*late))
+    repeat, late = event("b", "purchase"), event("d", "purchase")
+    new = event("e", "purchase", event_ts=at(days=2))
+    feed = frame(spark, EVENT_FEED, deliveries(repeat, late, new))
     refresh.refresh_marts(shop)
-    untouched = {path: at for path, at in file_listing(tmp_path).items() if "=2026-03-03" in str(path)}
+    untouched = {file for file in file_listing(tmp_path).items() if f"={MARCH_3}" in str(file)}
 
     load_feed(shop, feed)
     assert values(refresh.refresh_revenue(shop)) == [(MARCH_2, "updated"), (MARCH_4, "inserted")]
@@ -126,7 +127,7 @@ def test_a_refresh_rewrites_only_touched_dates_and_is_idempotent(spark, shop, tm
     assert load_feed(shop, feed).isEmpty()
     refresh.refresh_marts(shop)
     assert_equals_full_build(shop)
-    assert untouched and untouched.items() <= file_listing(tmp_path).items()
+    assert untouched and untouched <= file_listing(tmp_path).items()
 
 
 def test_late_events_move_sessions_and_empty_their_dates(shop):

@@ -62,7 +62,8 @@ def test_one_key_with_all_rows_is_ordered_by_many_tasks(spark, small_slices, pla
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, small_slices, plain_shuffles):
     keys = skewed_keys(random.Random(2), 2000)
     many = literal_rows(spark, enumerate(keys), "n int, key string")
-    few = literal_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, result int")
+    results = [("hot", 1), ("hot", 2), ("a", 3), (None, 4)]
+    few = literal_rows(spark, results, "key string, result int")
     joined = salted_join(many, few, ["key"], "left")
     assert values(joined) == values(many.join(few, "key", "left"))
     assert largest_task_share(joined) < 0.35

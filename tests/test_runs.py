@@ -21,7 +21,7 @@ from tillhouse.quality.suite import DATA_TEST_RESULTS, DataTest, DataTestsFailed
 from tillhouse.sources.tables import DAILY_REVENUE, EVENT_FEED, PRODUCTS, RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 
-FEED = deliveries(event("a"), event("b", "purchase"), event("b", "purchase"), event("c", "Purchase"))
+FEED = deliveries(event("a"), *2 * [event("b", "purchase")], event("c", "Purchase"))
 CATALOG = "product_id,product_category,price\np1,books,10.0\n"
 
 
@@ -81,12 +81,14 @@ def test_a_run_stops_at_the_first_step_that_fails(spark, warehouse, landing_fold
 def test_each_step_runs_alone(warehouse, run, tmp_path, capsys):
     unlisted = write_batch(tmp_path / "elsewhere", "1", line("d", product_id="p9"))
 
-    assert run("land", "feed", "landing", "--as-one-batch") == 0
+    assert run("land", "feed", "landing", "--batch-id=now") == 0
     assert run("resume", "warehouse", "landing") == 0
     assert run("ingest", "warehouse", f"--sources={unlisted}") == 0
     assert run("seed", "warehouse", "catalog") == 0
     assert run("recover", "warehouse") == 0
+    assert run("check-marts", "warehouse") == 1
     assert run("build", "warehouse") == 0
+    assert run("check-marts", "warehouse") == 0
     assert run("export-catalog", "warehouse", f"--catalog={tmp_path / 'copy.csv'}") == 0
     assert run("preview", "warehouse") == 0
     assert run("dashboard", "warehouse", "--days=3") == 0

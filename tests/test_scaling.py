@@ -26,7 +26,7 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_the_revenue_mart_reads_only_purchases_of_the_wanted_dates(spark, awkward_snapshot, plan_of):
+def test_revenue_reads_only_purchases_of_the_wanted_dates(spark, awkward_snapshot, plan_of):
     events = Snapshot(spark, awkward_snapshot).events
     plan = plan_of(marts.daily_revenue(events.where(on_dates("event_at", [date(2026, 3, 2)]))))
     assert "EqualTo(event_type,purchase)" in plan

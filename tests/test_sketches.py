@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_window_uniques_are_within_five_percent(spark, events, snapshot):
 
     found = queries.approx_window_uniques(spark, snapshot).collect()
 
-    assert sorted(row[:2] for row in found) == [(d, n) for d in sorted(by_date) for n in (1, 14, 30)]
+    assert sorted(row[:2] for row in found) == sorted(product(by_date, (1, 14, 30)))
     for day, days, count, *estimates in found:
         inside = [row for n in range(days) for row in by_date.get(day - timedelta(n), [])]
         exact = [len({row[key] for row in inside} - {None}) for key in ("user_id", "session_id")]
@@ -67,7 +68,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, events, snapshot):
     for group, count, *estimates in found:
         ranked = sorted(amounts[group])
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
-            low, high = math.floor((quantile - 0.005) * count), math.ceil((quantile + 0.005) * count)
+            low = math.floor((quantile - 0.005) * count)
+            high = math.ceil((quantile + 0.005) * count)
             assert ranked[low - 1] <= estimate <= ranked[high - 1]
 
 

@@ -87,11 +87,11 @@ def category_best_sellers(events: DataFrame, products: DataFrame, limit: int = 5
     )
     sold_before = all_present("previous_revenue")
     standing = F.struct((-F.round("previous_revenue", 2)).alias("less"), "product_id")
-    rivals = weeks.where(sold_before).select("product_category", standing.alias("rival"))
+    rivals = weeks.select("product_category", F.when(sold_before, standing).alias("rival"))
     previous_rank = F.when(sold_before, F.count_if(F.col("rival") <= standing).cast("int"))
     shown = ["product_category", "revenue_rank", "product_id", "gross_revenue"]
     return (
-        leaders.join(rivals, "product_category", "left")
+        rivals.join(leaders, "product_category")
         .groupBy(*shown, "previous_revenue")
         .agg(previous_rank.alias("previous_rank"))
         .select(*shown, "previous_rank", "previous_revenue")

@@ -80,11 +80,12 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     each gap on each day, which takes a few hundred rows per day however many users there are.
     """
     longest = max(length for length, _ in _ROLLING_COUNTS.values())
-    earlier = "PARTITION BY user_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    by_day = Window.partitionBy("user_id").orderBy("period")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
-    def gap(counts: str) -> str:
-        previous = f"max(if({counts}, period, NULL)) OVER ({earlier})"
-        return f"if({counts}, least(datediff(period, {previous}), {longest}), NULL)"
+    def gap(counts: Column) -> Column:
+        previous = F.max(F.when(counts, F.col("period"))).over(earlier)
+        return F.when(counts, F.least(F.datediff("period", previous), F.lit(longest)))
 
     users = [
         F.expr(f"sum(if(ahead < {days} AND ahead + {column} >= {days}, count, 0)) AS {name}")
@@ -92,7 +93,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     ]
     return (
         _activity(events, date_of("event_at"))
-        .selectExpr("period", f"{gap('true')} AS gap", f"{gap('bought')} AS purchase_gap")
+        .withColumns({"gap": gap(F.lit(True)), "purchase_gap": gap(F.col("bought"))})
         .groupBy("period", "gap", "purchase_gap")
         .count()
         .selectExpr("*", f"explode(sequence(0, {longest - 1})) AS ahead")

@@ -17,11 +17,13 @@ from tillhouse.models.build import build_models, describe_models, read_models
 from tillhouse.models.products import load_seed, stored_products
 from tillhouse.models.refresh import refresh_marts
 from tillhouse.plans import live, runs
-from tillhouse.quality.suite import DataTestsFailed, run_tests
+from tillhouse.quality.reconcile import stale_dates
+from tillhouse.quality.suite import DataTestsFailed, failures_by_batch, run_tests
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import export_seed
 from tillhouse.sources.feed import read_feed
-from tillhouse.sources.tables import QUARANTINE, RAW_EVENTS
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import PRODUCTS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import catch_up, start_ingest
 
@@ -37,7 +39,10 @@ _OPTIONS = {
     "sources": {"help": "JSON-lines files", "nargs": "+"},
     "since": {"help": "the smallest batch id to take, such as 20260801"},
     "days": {"help": "the length of the trailing window", "type": int},
-    "as_one_batch": {"help": "land one batch, named by the current time", "action": "store_true"},
+    "batch_id": {
+        "help": "land one batch with this id instead of one per day; 'now' is the current time",
+        "type": lambda text: current_batch_id() if text == "now" else text,
+    },
     "incremental": {"help": "rewrite only the mart dates that changed", "action": "store_true"},
     "once": {"help": "catch up and stop", "action": "store_true"},
 }
@@ -46,11 +51,17 @@ _log = logging.getLogger("tillhouse")
 
 
 def daily_run(
-    warehouse: Warehouse, feed: str, landing: str, catalog: str, incremental: bool = False
+    warehouse: Warehouse,
+    feed: str,
+    landing: str,
+    catalog: str,
+    incremental: bool = False,
+    batch_id: str | None = None,
 ) -> None:
     """Land new deliveries, ingest them, load the catalog, build the marts and test them."""
-    deliveries = read_feed(warehouse.spark, feed)
-    _conclude(warehouse, runs.daily_run(warehouse, deliveries, landing, catalog, incremental))
+    arrived = read_feed(warehouse.spark, feed)
+    result = runs.daily_run(warehouse, arrived, landing, catalog, incremental, batch_id)
+    _conclude(warehouse, result)
 
 
 def rebuild(warehouse: Warehouse, landing: str, catalog: str, since: str | None = None) -> None:
@@ -58,10 +69,9 @@ def rebuild(warehouse: Warehouse, landing: str, catalog: str, since: str | None
     _conclude(warehouse, runs.rebuild(warehouse, landing, catalog, since))
 
 
-def land(feed: str, landing: str, as_one_batch: bool = False) -> None:
+def land(feed: str, landing: str, batch_id: str | None = None) -> None:
     """Write deliveries to the landing zone, one immutable batch per day received."""
     spark = SparkSession.active()
-    batch_id = current_batch_id() if as_one_batch else None
     _show("Landed", describe_batches(spark, land_feed(read_feed(spark, feed), landing, batch_id)))
 
 
@@ -110,9 +120,20 @@ def test(warehouse: Warehouse) -> None:
     """Run the data tests on the built models."""
     verdict = run_tests(warehouse)
     _show("Data tests", verdict.results)
+    if not verdict.passed:
+        found = failures_by_batch(warehouse.read(RAW_EVENTS), warehouse.read(PRODUCTS))
+        _show("Failing events by batch", found.sort("batch_id", ascending=False))
     verdict.raise_if_failed()
 
 
+def check_marts(warehouse: Warehouse) -> None:
+    """Fail if a stored mart differs from a fresh build, and list the dates on which it does."""
+    stale = materialize(stale_dates(warehouse), "stale-dates")
+    _show("Stale dates", stale.orderBy("model", "mart_date"))
+    if not stale.isEmpty():
+        raise DataTestsFailed("some mart dates are stale")
+
+
 def preview(warehouse: Warehouse) -> None:
     """Show totals, events by type and the busiest categories. Needs no mart."""
     _show("Overview", overview(warehouse.read(RAW_EVENTS), warehouse.read(QUARANTINE)))
@@ -154,6 +175,7 @@ COMMANDS = (
     export_catalog,
     build,
     test,
+    check_marts,
     preview,
     dashboard,
     follow_landing,

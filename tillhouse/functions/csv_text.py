@@ -1,20 +1,12 @@
-"""CSV fields as expressions, for files whose exact bytes and field counts matter."""
+"""CSV fields as expressions, for files whose exact bytes matter."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _DECIMAL = r"^ *[+-]?(\d+\.?\d*|\.\d+) *\z"
 _MAX_DOUBLE_DIGITS = 17
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """The line's fields, empty ones as null; null unless there are exactly ``count``."""
-    pattern = "^" + ",".join([_FIELD] * count) + r"\z"
-    fields = F.array(*[F.regexp_extract(line, pattern, n + 1) for n in range(count)])
-    return F.when(line.rlike(pattern), F.transform(fields, _unquote))
-
-
 def parse_decimal(field: Column) -> Column:
     """A field as a double, null unless it is a plain decimal number."""
     return F.when(field.rlike(_DECIMAL), field.try_cast("double"))
@@ -39,11 +31,6 @@ def plain_decimal(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), F.concat(sign, unsigned)).otherwise(as_text)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
-
-
 def _without_exponent(scientific: Column) -> Column:
     digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."), F.lit(""))
     point = F.substring_index(scientific, "e", -1).try_cast("int") + 1

@@ -25,8 +25,10 @@ from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
 from tillhouse.sources.warehouse import Warehouse, new_load_id
 
-# The most incoming ids that are broadcast, or held in one task's hash table.
-_MAX_HASHED_IDS = 1_000_000
+# The largest hash table of incoming ids that is broadcast or built by one task, and what an entry
+# takes in it apart from its text.
+_MAX_HASH_TABLE_BYTES = 64 * 2**20
+_ENTRY_BYTES = 64
 
 _log = logging.getLogger(__name__)
 
@@ -156,12 +158,12 @@ def _stored_ids(warehouse: Warehouse, incoming: DataFrame) -> list[DataFrame]:
     history = warehouse.read_keys(RAW_EVENTS)
     if not history:
         return []
-    size = incoming.count()
-    if size <= _MAX_HASHED_IDS:
+    count, text_bytes = incoming.selectExpr("count(*)", "sum(octet_length(event_id))").first()
+    if count * _ENTRY_BYTES <= _MAX_HASH_TABLE_BYTES:
         hashes = F.broadcast(incoming.selectExpr("xxhash64(event_id) AS id_hash"))
         return [ids.join(hashes, F.expr("xxhash64(event_id) = id_hash"), "semi") for ids in history]
     tasks = min(warehouse.buckets(RAW_EVENTS), partition_count(warehouse.spark))
-    if size <= _MAX_HASHED_IDS * tasks:
+    if count * _ENTRY_BYTES + text_bytes <= _MAX_HASH_TABLE_BYTES * tasks:
         wanted = incoming.select("event_id").distinct().hint("shuffle_hash")
         return [ids.join(wanted, "event_id", "semi") for ids in history]
     return history

@@ -41,7 +41,8 @@ WITH documents AS (
             ]
             IF NOT list_contains(sent_keys, name)
         ] AS missing,
-        coalesce(event_id, if(list_contains(sent_keys, 'event_id'), 'None', '<unknown>')) AS shown_id
+        coalesce(event_id, if(list_contains(sent_keys, 'event_id'), 'None', '<unknown>'))
+            AS shown_id
     FROM fields
 )
 SELECT

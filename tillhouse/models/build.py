@@ -16,23 +16,23 @@ from tillhouse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored mart: its table, how to compute it, and the measure that orders a day's rows."""
+    """A stored mart and how to compute it. ``within_day`` is its key beyond the date."""
 
     table: Table
     compute: Callable[[Warehouse], DataFrame]
-    ranked_by: str | None = None
+    within_day: tuple[str, ...] = ()
 
     def build(self, warehouse: Warehouse) -> None:
         """Replace the mart in full."""
         warehouse.replace(self.table, self.compute(warehouse).sortWithinPartitions(*self._order()))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored rows in date order."""
+        """The stored rows in date order, and within a day by falling revenue."""
         return warehouse.read(self.table).orderBy(*self._order())
 
     def _order(self) -> list[Column]:
-        within_day = [F.desc(self.ranked_by)] if self.ranked_by else []
-        return [F.asc_nulls_last(self.table.date_column), *within_day]
+        by_date, *by_key = map(F.asc_nulls_last, (self.table.date_column, *self.within_day))
+        return [by_date, F.desc("gross_revenue"), *by_key] if by_key else [by_date]
 
 
 def _listed_sales(warehouse: Warehouse) -> DataFrame:
@@ -41,7 +41,7 @@ def _listed_sales(warehouse: Warehouse) -> DataFrame:
 
 REVENUE_MART = Mart(DAILY_REVENUE, lambda w: marts.daily_revenue(STG_EVENTS.read(w)))
 FUNNEL_MART = Mart(FUNNEL_CONVERSION, lambda w: marts.funnel_conversion(STG_EVENTS.read(w)))
-PRODUCT_MART = Mart(TOP_PRODUCTS, _listed_sales, ranked_by="gross_revenue")
+PRODUCT_MART = Mart(TOP_PRODUCTS, _listed_sales, within_day=("product_id", "product_category"))
 MARTS = (REVENUE_MART, FUNNEL_MART, PRODUCT_MART)
 
 

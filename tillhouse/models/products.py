@@ -26,7 +26,7 @@ def load_products(warehouse: Warehouse, products: DataFrame) -> None:
 
 def load_seed(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the dimension from a CSV seed file; store and return the lines left out."""
-    products, left_out = catalog.parse_seed(catalog.read_seed_lines(warehouse.spark, path))
+    products, left_out = catalog.read_seed(warehouse.spark, path)
     load_products(warehouse, products)
     warehouse.replace(SEED_REJECTS, left_out)
     return warehouse.read(SEED_REJECTS)

@@ -55,13 +55,15 @@ def daily_run(
     landing_folder: str,
     catalog: DataFrame | str,
     incremental: bool = False,
+    batch_id: str | None = None,
 ) -> RunResult:
     """Land ``feed``, ingest it, load ``catalog`` (rows or a CSV path), build and test.
 
-    The marts are replaced in full, or with ``incremental`` only on the dates that changed.
+    The feed lands as daily batches, or as one under ``batch_id``. The marts are replaced in full,
+    or with ``incremental`` only on the dates that changed.
     """
     with _logged(warehouse, "daily_run", first_step="land") as progress:
-        batches = land_feed(feed, landing_folder)
+        batches = land_feed(feed, landing_folder, batch_id)
         progress.step = "ingest"
         ingested = load.ingest_batches(warehouse, batches)
         return RunResult(ingested, _build_and_test(warehouse, catalog, progress, incremental))

@@ -7,7 +7,7 @@ sqrt(2N) different sizes, so that window stays small.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import all_present, share, sum_or_zero
+from tillhouse.functions.measures import all_present, share
 from tillhouse.functions.times import date_of
 from tillhouse.operators.ranking import most_common
 

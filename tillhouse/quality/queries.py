@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.ingestion import load
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.models.build import MARTS, PRODUCT_MART
@@ -19,6 +20,14 @@ def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.run_tests(Snapshot(spark, data_dir).warehouse_with(*MARTS)).results
 
 
+def failures_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the landed batches and count, for each, the stored events that fail a data test."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    load.replay(warehouse, snapshot.restore_landed_files())
+    return suite.failures_by_batch(warehouse.read(tables.RAW_EVENTS), snapshot.products)
+
+
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated event and product ids, and whether their rows conflict."""
     found = [
@@ -82,6 +91,14 @@ def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.mart_freshness(built, events, snapshot.read(tables.LANDING_FILES))
 
 
+def stale_mart_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, load the feed, and list the mart dates that no longer match the events."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse_with(*MARTS)
+    load.load_feed(warehouse, snapshot.feed)
+    return reconcile.stale_dates(warehouse)
+
+
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's event count against the week before."""
     return monitors.volume_anomalies(Snapshot(spark, data_dir).events)
@@ -98,7 +115,7 @@ def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored dimension and the current seed file disagree."""
     snapshot = Snapshot(spark, data_dir)
-    from_file, _ = catalog.parse_seed(snapshot.read(tables.CATALOG_LINES))
+    from_file, _ = catalog.read_seed(spark, snapshot.restore_catalog_file())
     return reconcile.catalog_drift(snapshot.products, from_file)
 
 

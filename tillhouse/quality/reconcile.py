@@ -1,13 +1,29 @@
 """Reconciliations: two records of the same thing, and where they differ."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_or_zero
+from tillhouse.models.build import MARTS, Mart
 from tillhouse.models.marts import product_sales
 from tillhouse.models.products import one_row_per_product
 from tillhouse.operators.ordered import match_as_of
 from tillhouse.sources.tables import COUNTERS, EVENT_COLUMNS
+from tillhouse.sources.warehouse import Warehouse
+
+# How far two sums of the same doubles may differ, relative to their size.
+_SUMMATION_NOISE = 1e-9
+
+
+def stale_dates(warehouse: Warehouse) -> DataFrame:
+    """The dates on which a stored mart differs from what the stored events give now.
+
+    This catches what a freshness check cannot: late events that never reached an old date.
+    """
+    found = [_mart_diff(m, warehouse.read(m.table), m.compute(warehouse)) for m in MARTS]
+    return reduce(DataFrame.unionByName, found)
 
 
 def event_table_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -80,3 +96,26 @@ def audit_against_quarantine(runs: DataFrame, quarantined: DataFrame) -> DataFra
             F.count_if(~F.col("adds_up")).alias("unbalanced_runs"),
         )
     )
+
+
+def _mart_diff(mart: Mart, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    keys = [mart.table.date_column, *mart.within_day]
+    measures = {name: kind for name, kind in mart.table.columns.items() if name not in keys}
+
+    def agrees(name: str) -> str:
+        noise = _SUMMATION_NOISE if measures[name] == "double" else 0
+        is_close = f"abs(old.{name} - new.{name}) <= {noise} * (1 + abs(new.{name}))"
+        return f"(old.{name} <=> new.{name} OR ({is_close}) IS TRUE)"
+
+    key, figures = f"struct({', '.join(keys)}) AS key", f"struct({', '.join(measures)})"
+    return (
+        stored.selectExpr(key, f"{figures} AS old")
+        .join(fresh.selectExpr(key, f"{figures} AS new"), "key", "full")
+        .where(f"NOT ({' AND '.join(map(agrees, measures))})")
+        .groupBy(F.lit(mart.table.name).alias("model"), F.col("key")[keys[0]].alias("mart_date"))
+        .agg(
+            F.expr("count_if(old IS NULL) AS missing_rows"),
+            F.expr("count_if(new IS NULL) AS surplus_rows"),
+            F.expr("count_if(old IS NOT NULL AND new IS NOT NULL) AS changed_rows"),
+        )
+    )

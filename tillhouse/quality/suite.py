@@ -6,7 +6,9 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import sums
 from tillhouse.functions.times import utc_now
 from tillhouse.models.build import read_models
 from tillhouse.quality import checks
@@ -108,6 +110,31 @@ def count_failures(models: Mapping[str, DataFrame]) -> dict[DataTest, int]:
     return {test: found.get(str(test), 0) for test in sorted(declared)}
 
 
+def failures_by_batch(events: DataFrame, products: DataFrame) -> DataFrame:
+    """How many of each batch's stored events fail the event tests: where to look after a failure.
+
+    Events that came from no landed batch are counted under the null batch.
+    """
+    has_null = " OR ".join(f"{name} IS NULL" for name in NOT_NULL["stg_events"])
+    category = F.struct("product_category")
+    claims = events.groupBy("batch_id", "product_id", category.alias("claimed")).agg(
+        F.expr("count(*) AS events"),
+        F.expr(f"count_if({has_null}) AS with_nulls"),
+        F.expr(f"count_if({checks.HAS_BAD_CART_VALUES}) AS bad_cart_values"),
+    )
+    listed = products.groupBy("product_id").agg(
+        F.min(category).alias("lowest"), F.max(category).alias("highest")
+    )
+    counted = claims.join(listed, "product_id", "left").selectExpr(
+        "*",
+        "if(product_id IS NOT NULL AND lowest IS NULL, events, 0) AS unknown_products",
+        "if(claimed != lowest OR claimed != highest, events, 0) AS wrong_categories",
+    )
+    return counted.groupBy("batch_id").agg(
+        *sums("events", "with_nulls", "bad_cart_values", "unknown_products", "wrong_categories")
+    )
+
+
 def _row_tests(model: str) -> dict[DataTest, str]:
     """The tests that judge each row alone, with the condition under which it fails."""
     tests = {DataTest(model, "not_null", name): f"{name} IS NULL" for name in NOT_NULL[model]}

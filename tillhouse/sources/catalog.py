@@ -3,37 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import parse_decimal, plain_decimal, quote_field, split_fields
-from tillhouse.functions.json_text import is_blank
+from tillhouse.functions.csv_text import parse_decimal, plain_decimal, quote_field
 from tillhouse.operators.ordered import Ordered
 from tillhouse.sources.files import Files, escape_glob
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import CATALOG_LINES, PRODUCTS, literal_rows
 
 
-def read_seed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a seed file: line_text, and a line_no that sorts them."""
-    line_no = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    text = spark.read.text(escape_glob(path))
-    return text.select(line_no.alias("line_no"), F.col("value").alias("line_text"))
-
-
-def parse_seed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the lines below the header into products and lines without exactly three fields.
+def read_seed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The products in a seed file, and its lines that do not have exactly three fields.
 
     Text is kept as written. Repeats, missing ids and unknown categories are kept too: finding
-    them is the job of the data tests.
+    them is the job of the data tests. A price that is no decimal number becomes null.
     """
-    header = lines.agg(F.min("line_no")).scalar()
-    body = lines.where((F.col("line_no") != header) & ~is_blank("line_text"))
-    split = body.withColumn("fields", split_fields(F.col("line_text"), len(PRODUCTS.columns)))
-    fields = F.col("fields")
-    products = split.where(fields.isNotNull()).select(
-        fields[0].alias("product_id"),
-        fields[1].alias("product_category"),
-        parse_decimal(fields[2]).alias("price"),
+    fields = spark.read.csv(
+        escape_glob(path),
+        schema="product_id string, product_category string, price string, line_text string",
+        header=True,
+        escape='"',
+        columnNameOfCorruptRecord="line_text",
     )
-    return products, split.where(fields.isNull()).select("line_text")
+    # The reader counts a line's fields only if all of them are asked for, so they are stored.
+    rows = materialize(fields, "seed")
+    products = rows.where("line_text IS NULL").withColumn("price", parse_decimal(F.col("price")))
+    return products.drop("line_text"), rows.where("line_text IS NOT NULL").select("line_text")
 
 
 def export_seed(products: DataFrame, path: str) -> DataFrame:

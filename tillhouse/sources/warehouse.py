@@ -13,6 +13,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_now
 from tillhouse.session import partition_count
@@ -154,7 +155,9 @@ class Warehouse:
 
     def _write_by_date(self, table: Table, rows: DataFrame, overwrite: str) -> None:
         """One file per date. A mart has at most a row per product and date, so none is large."""
-        dated = table.conform(rows).repartition(partition_count(self.spark), table.date_column)
+        # By the bare date Spark would take this for the mart's own shuffle and merge the tasks.
+        day_number = F.unix_date(table.date_column)
+        dated = table.conform(rows).repartition(partition_count(self.spark), day_number)
         writer = dated.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
 

@@ -11,7 +11,6 @@ from tillhouse.snapshot import Snapshot
 from tillhouse.sources import feed, landing
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import RAW_EVENTS
-from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import carts, clean, ingest, live_marts
 from tillhouse.streaming.runtime import AT_ONCE
 

@@ -50,7 +50,7 @@ def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Stream:
-    """A named stream whose checkpoint lies in the warehouse that it writes to."""
+    """A named stream. Its checkpoint and all else that it remembers share one warehouse folder."""
 
     def __init__(self, warehouse: Warehouse, name: str, trigger: Trigger):
         self._warehouse, self._trigger = warehouse, trigger
@@ -65,7 +65,7 @@ class Stream:
             rows.writeStream.outputMode(mode)
             .foreachBatch(sink)
             .trigger(**self._trigger)
-            .option("checkpointLocation", f"{self._warehouse.root}/{self._folder}/checkpoint")
+            .option("checkpointLocation", f"{self._warehouse.root}/{self._folder}")
         )
         width = {"spark.sql.shuffle.partitions": str(partition_count(spark))}
         with default_settings(spark, {**_STATE_SETTINGS, **width}):
