@@ -21,6 +21,7 @@ from tillhouse.functions.times import utc_now
 from tillhouse.ingestion import load
 from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.recover import replay_quarantine
+from tillhouse.sources import lookup
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -117,7 +118,7 @@ def test_sources_that_cannot_be_audited_apart_are_refused(warehouse, tmp_path):
 
 @pytest.mark.parametrize("limit", [1000, 100, 10], ids=["broadcast", "hashed per bucket", "sorted"])
 def test_stored_ids_are_recognized_at_any_load_size(warehouse, landing_folder, monkeypatch, limit):
-    monkeypatch.setattr(load, "_MAX_HASH_TABLE_BYTES", limit)
+    monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", limit)
     store(warehouse, event("a", event_ts=at(days=-90)), event("b"), event("z"))
     batch = write_batch(landing_folder, "1", *map(line, "abccd"))
     assert counters(load.ingest(warehouse, [batch])) == [("1", 5, 2, 3, 0)]

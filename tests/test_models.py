@@ -22,7 +22,7 @@ from tests.support import (
 from tillhouse.dashboard import panels
 from tillhouse.ingestion.load import load_feed
 from tillhouse.models import marts, refresh
-from tillhouse.models.build import MARTS, PRODUCT_MART, build_models, read_models
+from tillhouse.models.build import FUNNEL_MART, MARTS, PRODUCT_MART, build_models, read_models
 from tillhouse.models.products import load_products
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.sources.tables import (
@@ -141,6 +141,15 @@ def test_late_events_move_sessions_and_empty_their_dates(shop):
     assert values(funnel, "session_date", "total_sessions") == [(MARCH_1, 2), (MARCH_3, 1)]
 
 
+def test_a_session_that_grows_over_several_refreshes_counts_once(shop):
+    for n, stage in enumerate(["page_view", "add_to_cart", "page_view"]):
+        sessions = enumerate(["s1", "", None])
+        late = {"event_type": stage, "event_ts": at(days=-(n % 2))}
+        store(shop, *(event(f"{n}-{k}", session_id=session, **late) for k, session in sessions))
+        refresh.refresh_funnel(shop)
+        assert values(shop.read(FUNNEL_CONVERSION)) == values(FUNNEL_MART.compute(shop))
+
+
 def test_a_refresh_that_was_stopped_counts_nothing_twice(shop):
     refresh.refresh_marts(shop)
     store(shop, event("d", "purchase", session_id="s3"))

@@ -98,3 +98,9 @@ def test_each_step_runs_alone(warehouse, run, tmp_path, capsys):
     assert (tmp_path / "copy.csv").read_text() == CATALOG
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("Recovered 1 events", "unique_sessions", "Best sellers"))
+
+
+@pytest.mark.parametrize("job", ["test", "dashboard", "preview", "check-marts"])
+def test_a_mistyped_warehouse_is_an_error_and_is_not_created(run, tmp_path, job):
+    assert run(job, "warehouse") == 1
+    assert not (tmp_path / "warehouse").exists()

@@ -5,12 +5,12 @@ from unittest import mock
 
 import pytest
 
-from tests.support import event, store, write_batch
+from tests.support import event, store, values, write_batch
 from tillhouse.functions.times import on_dates
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.snapshot import Snapshot
-from tillhouse.sources import landing
+from tillhouse.sources import landing, lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import RAW_EVENTS
 
@@ -41,14 +41,18 @@ def test_a_line_is_parsed_once_and_without_python(spark, landing_folder, plan_of
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_stored_ids_are_joined_without_being_shuffled(spark, warehouse, plan_of, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    store(warehouse, event("a"))
-    store(warehouse, event("b"))
-    (history,) = warehouse.read_keys(RAW_EVENTS)
+def test_a_large_load_neither_shuffles_nor_sorts_history(spark, warehouse, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", 100)
+    store(warehouse, event("1"), event("a"))
+    store(warehouse, event("2"))
     incoming = spark.range(10).selectExpr("string(id) AS event_id")
-    plan = plan_of(incoming.join(history, "event_id", "left_anti"))
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+    found = lookup.find_stored(warehouse, RAW_EVENTS, incoming).select("event_id")
+
+    plan = plan_of(found)
+    assert "Bucketed: true" in plan and "ReadSchema: struct<event_id:string>" in plan
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    assert values(found, "event_id") == ["1", "2"]
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 

@@ -97,6 +97,7 @@ def recover(warehouse: Warehouse) -> None:
 
 def compact(warehouse: Warehouse, target: str) -> None:
     """Copy the stored tables into a new warehouse, in few files and with new buckets."""
+    warehouse.require(RAW_EVENTS)
     compact_into(warehouse, Warehouse(warehouse.spark, target))
 
 
@@ -136,6 +137,7 @@ def check_marts(warehouse: Warehouse) -> None:
 
 def preview(warehouse: Warehouse) -> None:
     """Show totals, events by type and the busiest categories. Needs no mart."""
+    warehouse.require(RAW_EVENTS)
     _show("Overview", overview(warehouse.read(RAW_EVENTS), warehouse.read(QUARANTINE)))
 
 
@@ -193,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["warehouse"] = Warehouse(spark, options["warehouse"])
     try:
         command(**options)
-    except DataTestsFailed as failure:
+    except (DataTestsFailed, FileExistsError, FileNotFoundError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

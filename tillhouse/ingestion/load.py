@@ -17,19 +17,14 @@ from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.ingestion.land import as_json_line
 from tillhouse.ingestion.validate import is_valid, judge_feed, judge_lines
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.session import partition_count
 from tillhouse.sources import landing
 from tillhouse.sources.feed import ARRIVAL_ORDER
 from tillhouse.sources.landing import Batch
+from tillhouse.sources.lookup import find_stored
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
 from tillhouse.sources.warehouse import Warehouse, new_load_id
 
-# The largest hash table of incoming ids that is broadcast or built by one task, and what an entry
-# takes in it apart from its text.
-_MAX_HASH_TABLE_BYTES = 64 * 2**20
-_ENTRY_BYTES = 64
-
 _log = logging.getLogger(__name__)
 
 
@@ -115,11 +110,13 @@ def load_lines(
 def store_new_events(
     warehouse: Warehouse, valid: DataFrame, order: Sequence[str], load_id: str
 ) -> DataFrame:
-    """Append the first row, by ``order``, of each event that is not stored yet; return them."""
-    events = first_per_key(valid, "event_id", order, RAW_EVENTS.columns)
-    for stored_ids in _stored_ids(warehouse, valid):
-        events = events.join(stored_ids, "event_id", "left_anti")
-    return warehouse.append(RAW_EVENTS, events, load_id)
+    """Append the first row, by ``order``, of each event that is not stored yet; return them.
+
+    A repeat may carry any date, so ids are checked against the whole table.
+    """
+    firsts = first_per_key(valid, "event_id", order, RAW_EVENTS.columns)
+    new = firsts.join(find_stored(warehouse, RAW_EVENTS, valid), "event_id", "left_anti")
+    return warehouse.append(RAW_EVENTS, new, load_id)
 
 
 def quarantine(warehouse: Warehouse, judged: DataFrame, load_id: str) -> DataFrame:
@@ -147,28 +144,6 @@ def without_audit_row(warehouse: Warehouse, batches: Sequence[Batch]) -> list[Ba
     return [batch for batch in batches if batch.batch_id in due_ids]
 
 
-def _stored_ids(warehouse: Warehouse, incoming: DataFrame) -> list[DataFrame]:
-    """Frames of stored ids that between them hold every ``incoming`` id which is stored.
-
-    Ids are unique across all dates, so the whole history has to be consulted. It is bucketed by
-    id and therefore never shuffled. Unless the load is huge it is not sorted either: the incoming
-    ids filter it while it is scanned, as a broadcast of 8-byte hashes if they are few enough and
-    else as one hash table per bucket.
-    """
-    history = warehouse.read_keys(RAW_EVENTS)
-    if not history:
-        return []
-    count, text_bytes = incoming.selectExpr("count(*)", "sum(octet_length(event_id))").first()
-    if count * _ENTRY_BYTES <= _MAX_HASH_TABLE_BYTES:
-        hashes = F.broadcast(incoming.selectExpr("xxhash64(event_id) AS id_hash"))
-        return [ids.join(hashes, F.expr("xxhash64(event_id) = id_hash"), "semi") for ids in history]
-    tasks = min(warehouse.buckets(RAW_EVENTS), partition_count(warehouse.spark))
-    if count * _ENTRY_BYTES + text_bytes <= _MAX_HASH_TABLE_BYTES * tasks:
-        wanted = incoming.select("event_id").distinct().hint("shuffle_hash")
-        return [ids.join(wanted, "event_id", "semi") for ids in history]
-    return history
-
-
 def _listing(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
     rows = [(batch.batch_id, batch.path.rstrip("/")) for batch in batches]
     return literal_rows(warehouse.spark, rows, "batch_id string, source_file string")

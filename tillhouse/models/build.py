@@ -59,7 +59,8 @@ def build_models(warehouse: Warehouse, products: DataFrame | None = None) -> Non
 
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The dimension, the staging views and the stored marts, by name."""
+    """The dimension, the staging views and the stored marts, by name. All must be built."""
+    warehouse.require(PRODUCTS, *(mart.table for mart in MARTS))
     return {
         PRODUCTS.name: warehouse.read(PRODUCTS),
         **{view.name: view.read(warehouse) for view in VIEWS},

@@ -58,14 +58,25 @@ def top_products(events: DataFrame, products: DataFrame) -> DataFrame:
     return listed_sales.selectExpr("event_date", "product_id", "product_category", *counted)
 
 
+def session_parts(events: DataFrame) -> DataFrame:
+    """Add to each event the columns that a session of only this event would have."""
+    stages = [f"if(event_type = '{stage}', 1, 0) AS has_{stage}" for stage in EVENT_TYPES]
+    return events.selectExpr("*", "event_at AS started_at", "1 AS events", *stages)
+
+
 def session_rollup(events: DataFrame) -> DataFrame:
     """Each session's start, size and the funnel stages that it reached, in any order."""
-    return events.groupBy("session_id").agg(*map(F.expr, _session_measures()))
+    return session_parts(events).groupBy("session_id").agg(*map(F.expr, _merged_parts()))
 
 
 def funnel_conversion(events: DataFrame) -> DataFrame:
     """Sessions reaching view, cart and purchase per start date, with the conversion rates."""
-    return add_up_funnel(_with_funnel_counts(session_rollup(events), weight="1"))
+    return funnel_of(session_rollup(events))
+
+
+def funnel_of(sessions: DataFrame) -> DataFrame:
+    """:func:`funnel_conversion` for sessions that are rolled up already."""
+    return add_up_funnel(_with_funnel_counts(sessions, weight="1"))
 
 
 def add_up_funnel(counts: DataFrame) -> DataFrame:
@@ -81,15 +92,15 @@ def add_up_funnel(counts: DataFrame) -> DataFrame:
     return counts.groupBy("session_date").agg(*sums(*FUNNEL_COUNTS)).withColumns(rates)
 
 
-def funnel_changes(events: DataFrame) -> DataFrame:
-    """How the events flagged ``is_new`` change each date's funnel counts.
+def funnel_changes(parts: DataFrame) -> DataFrame:
+    """How the session parts flagged ``is_new`` change each date's funnel counts.
 
-    ``events`` holds all events of the touched sessions. Each such session is taken out as it was
-    and put back as it is now, which also moves it if a late event gave it an earlier date.
+    ``parts`` covers all events of the touched sessions, singly or rolled up. Each session is taken
+    out as it was and put back as it is now, which also moves it if it now starts on another date.
     """
-    sessions = events.groupBy("session_id").agg(
-        F.expr(f"struct({', '.join(_session_measures('NOT is_new'))}) AS was"),
-        F.expr(f"struct({', '.join(_session_measures())}) AS now"),
+    sessions = parts.groupBy("session_id").agg(
+        F.expr(f"struct({', '.join(_merged_parts('NOT is_new'))}) AS was"),
+        F.expr(f"struct({', '.join(_merged_parts())}) AS now"),
     )
     moved = "was.events > 0 AND was.session_date IS DISTINCT FROM now.session_date"
     versions = f"stack(2, was, -1, false, now, 1, {moved}) AS (session, weight, moved_in)"
@@ -101,17 +112,17 @@ def funnel_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def _session_measures(counted: str = "true") -> list[str]:
-    """Aggregates that describe a session by those of its events that are ``counted``.
+def _merged_parts(counted: str = "true") -> list[str]:
+    """Aggregates that describe a session by those of its parts that are ``counted``.
 
     A session belongs to the date of its first event, so one that crosses midnight counts once.
     """
-    started_at = f"min(if({counted}, event_at, NULL))"
+    started_at = f"min(if({counted}, started_at, NULL))"
     return [
         f"{started_at} AS started_at",
         f"date({started_at}) AS session_date",
-        f"count_if({counted}) AS events",
-        *(f"max(if({counted} AND event_type = '{t}', 1, 0)) AS has_{t}" for t in EVENT_TYPES),
+        f"sum(if({counted}, events, 0)) AS events",
+        *(f"max(if({counted}, has_{stage}, 0)) AS has_{stage}" for stage in EVENT_TYPES),
     ]
 
 

@@ -34,8 +34,7 @@ def load_seed(warehouse: Warehouse, path: str) -> DataFrame:
 
 def stored_products(warehouse: Warehouse) -> DataFrame:
     """The loaded dimension. Without one every sale would silently drop out, so that is an error."""
-    if not warehouse.exists(PRODUCTS):
-        raise FileNotFoundError("load the product dimension before building the product mart")
+    warehouse.require(PRODUCTS)
     return warehouse.read(PRODUCTS)
 
 

@@ -17,6 +17,7 @@ from tillhouse.functions.times import on_dates
 from tillhouse.models import marts
 from tillhouse.models.products import edition_of, stored_products
 from tillhouse.models.staging import STG_EVENTS
+from tillhouse.sources.lookup import find_stored
 from tillhouse.sources.scratch import materialize, materialized
 from tillhouse.sources.tables import (
     DAILY_REVENUE,
@@ -26,11 +27,25 @@ from tillhouse.sources.tables import (
     Table,
     literal_rows,
 )
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.vocabulary import EVENT_TYPES
 
 _DATE_REPORT = "event_date date, row_status string"
 _FUNNEL_REPORT = "session_date date, sessions_moved_in bigint"
 
+# What each refresh saw of each session. It lies in the mart's folder and is replaced with it.
+_SESSION_PARTS = Table(
+    f"{FUNNEL_CONVERSION.name}/_state/session_parts",
+    {
+        "session_id": "string",
+        "started_at": "timestamp_ntz",
+        "events": "bigint",
+        **{f"has_{stage}": "int" for stage in EVENT_TYPES},
+    },
+    bucket_by="session_id",
+    sort_by=("started_at",),
+)
+
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Refresh all three marts, stopping at the first that fails."""
@@ -60,23 +75,24 @@ def refresh_products(warehouse: Warehouse) -> DataFrame:
 def refresh_funnel(warehouse: Warehouse) -> DataFrame:
     """Refresh the funnel mart; return the dates patched and the sessions that moved to each.
 
-    Only the sessions that have new events are rolled up again. The difference that they make is
-    added to the stored counts, and a date that is left without sessions loses its row.
+    Earlier events are not read again. The sessions that have new ones are looked up in a bucketed
+    table of rolled-up sessions, and the difference that they make is added to the stored counts.
     """
     coverage = _Coverage(warehouse, FUNNEL_CONVERSION)
     if coverage.covered is None:
-        coverage.build_afresh(marts.funnel_conversion)
+        with materialized(_roll_up(coverage.all_events())) as sessions, coverage.extending():
+            warehouse.replace(FUNNEL_CONVERSION, marts.funnel_of(sessions), by_date=True)
+            warehouse.append(_SESSION_PARTS, sessions, new_load_id())
     if coverage.is_complete:
         return literal_rows(warehouse.spark, [], _FUNNEL_REPORT)
 
-    changes = _funnel_changes(coverage.earlier_events(), coverage.arrived_events())
-    touched = {day for (day,) in changes.select("session_date").collect()}
-    stored = warehouse.read_dates(FUNNEL_CONVERSION, touched)
-    patched = marts.add_up_funnel(stored.unionByName(changes, allowMissingColumns=True))
-    with materialized(patched) as rows, coverage.extending():
-        warehouse.replace_dates(FUNNEL_CONVERSION, rows.where("total_sessions > 0"))
-        emptied = rows.where("total_sessions = 0").select("session_date")
-        warehouse.empty_dates(FUNNEL_CONVERSION, [day for (day,) in emptied.collect()])
+    with materialized(_roll_up(coverage.arrived_events())) as new:
+        old = find_stored(warehouse, _SESSION_PARTS, new).withColumn("is_new", F.lit(False))
+        parts = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        changes = materialize(marts.funnel_changes(parts), "funnel-changes")
+        with coverage.extending():
+            _add_to_funnel(warehouse, changes)
+            warehouse.append(_SESSION_PARTS, new, new_load_id())
     return changes.select("session_date", "sessions_moved_in")
 
 
@@ -96,16 +112,9 @@ class _Coverage:
     def all_events(self) -> DataFrame:
         return STG_EVENTS.over(self.warehouse.read(RAW_EVENTS, self._stored))
 
-    def earlier_events(self) -> DataFrame:
-        return STG_EVENTS.over(self.warehouse.read(RAW_EVENTS, self.covered))
-
     def arrived_events(self) -> DataFrame:
         return STG_EVENTS.over(self.warehouse.read_loads(RAW_EVENTS, self._stored - self.covered))
 
-    def build_afresh(self, compute: Callable[[DataFrame], DataFrame]) -> None:
-        with self.extending():
-            self.warehouse.replace(self.mart, compute(self.all_events()), by_date=True)
-
     @contextmanager
     def extending(self) -> Iterator[None]:
         """Withdraw the note, and if the block succeeds, note that all stored loads are covered."""
@@ -130,7 +139,8 @@ def _recompute_dates(coverage: _Coverage, compute: Callable[[DataFrame], DataFra
     """Refresh a mart in which each date's rows depend only on the purchases of that date."""
     warehouse, mart = coverage.warehouse, coverage.mart
     if coverage.covered is None:
-        coverage.build_afresh(compute)
+        with coverage.extending():
+            warehouse.replace(mart, compute(coverage.all_events()), by_date=True)
     if coverage.is_complete:
         return literal_rows(warehouse.spark, [], _DATE_REPORT)
 
@@ -144,21 +154,18 @@ def _recompute_dates(coverage: _Coverage, compute: Callable[[DataFrame], DataFra
     return literal_rows(warehouse.spark, patched, _DATE_REPORT)
 
 
-def _funnel_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """One row per touched date.
-
-    The touched sessions are stored first so that Spark knows their size. If it is small they
-    filter the scan of earlier events; if not, those are condensed before the join, so a hot
-    session reaches it as a few rows.
-    """
+def _roll_up(events: DataFrame) -> DataFrame:
+    """Sessions under ids that are never null, since a join by bucket would not match a null."""
+    never_null = F.expr("coalesce(concat('=', session_id), '')")
+    return marts.session_rollup(events.withColumn("session_id", never_null))
 
-    def condensed(events: DataFrame, is_new: bool) -> DataFrame:
-        return events.groupBy("session_id", "event_type").agg(
-            F.min("event_at").alias("event_at"), F.lit(is_new).alias("is_new")
-        )
 
-    with materialized(condensed(arrived, True)) as new:
-        touched = new.selectExpr("session_id AS touched_id")
-        is_touched = F.expr("session_id <=> touched_id")
-        history = condensed(earlier, False).join(touched, is_touched, "left_semi")
-        return materialize(marts.funnel_changes(history.unionByName(new)), "funnel-changes")
+def _add_to_funnel(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Add one row of ``changes`` per date to the mart. A date left without sessions is emptied."""
+    touched = {day for (day,) in changes.select("session_date").collect()}
+    stored = warehouse.read_dates(FUNNEL_CONVERSION, touched)
+    patched = marts.add_up_funnel(stored.unionByName(changes, allowMissingColumns=True))
+    with materialized(patched) as rows:
+        warehouse.replace_dates(FUNNEL_CONVERSION, rows.where("total_sessions > 0"))
+        emptied = rows.where("total_sessions = 0").select("session_date")
+        warehouse.empty_dates(FUNNEL_CONVERSION, [day for (day,) in emptied.collect()])

@@ -56,6 +56,12 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return self.files.exists(self.path(table))
 
+    def require(self, *tables: Table) -> None:
+        """Raise if one of ``tables`` is missing, where reading it as empty would mislead."""
+        for table in tables:
+            if not self.exists(table):
+                raise FileNotFoundError(f"{self.root} has no table {table.name} yet")
+
     def base_path(self, table: Table) -> str | None:
         """Where the table's inherited rows lie, if it has any."""
         return f"{self.base}/{table.name}.parquet" if self.base and table in _INHERITED else None
@@ -86,8 +92,8 @@ class Warehouse:
         """The rows that these loads added."""
         return self._scan(table, [self._load_path(table, load_id) for load_id in load_ids])
 
-    def read_keys(self, table: Table) -> list[DataFrame]:
-        """The key column of a bucketed table: its inherited rows and its own, where present.
+    def read_bucketed(self, table: Table) -> list[DataFrame]:
+        """A bucketed table's inherited rows and its own, where present.
 
         They are kept apart because a union would hide the buckets, which let Spark join against
         the table's whole history without shuffling it.
@@ -104,7 +110,7 @@ class Warehouse:
                     path=self.path(table),
                 )
                 parts.append(self.spark.table(name))
-        return [part.select(table.bucket_by) for part in parts]
+        return parts
 
     def buckets(self, table: Table) -> int:
         """The number of buckets, fixed for good by the session that first writes the table."""

@@ -74,7 +74,8 @@ def start_funnel(warehouse: Warehouse, trigger: Trigger = EVERY_MINUTE) -> Strea
             .groupBy("session_id", "mark.event_at", "mark.event_type")
             .agg(F.max("is_new").alias("is_new"))
         )
-        counts = mart.unionByName(marts.funnel_changes(marks), allowMissingColumns=True)
+        differences = marts.funnel_changes(marts.session_parts(marks))
+        counts = mart.unionByName(differences, allowMissingColumns=True)
         return marts.add_up_funnel(counts).where("total_sessions > 0")
 
     stream = Stream(warehouse, LIVE_FUNNEL.name, trigger)
