@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"^ *[+-]?(\d+\.?\d*|\.\d+) *\z"
 _MAX_DOUBLE_DIGITS = 17
+# Spark's own spelling is the shortest if it has no exponent and at most 15 digits.
+_NEEDS_NO_RESPELLING = r"^-?([\d.]{3,16}|Infinity|NaN)\z"
 
 
 def parse_decimal(field: Column) -> Column:
@@ -28,7 +30,7 @@ def plain_decimal(number: Column) -> Column:
     unsigned = F.get(F.transform(F.slice(exact, 1, 1), _without_exponent), 0)
     as_text = number.cast("string")
     sign = F.when(as_text.startswith("-"), "-").otherwise("")
-    return F.when(F.abs(number) < float("inf"), F.concat(sign, unsigned)).otherwise(as_text)
+    return F.when(as_text.rlike(_NEEDS_NO_RESPELLING), as_text).otherwise(F.concat(sign, unsigned))
 
 
 def _without_exponent(scientific: Column) -> Column:

@@ -8,6 +8,8 @@ under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that. Events
 first wherever possible, so a best seller does not skew that shuffle.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 SEED_REJECTS = Table("product_seed_rejects", {"line_text": "string"})
 
+_log = logging.getLogger(__name__)
+
 
 def load_products(warehouse: Warehouse, products: DataFrame) -> None:
     """Replace the dimension in full."""
@@ -29,6 +33,8 @@ def load_seed(warehouse: Warehouse, path: str) -> DataFrame:
     products, left_out = catalog.read_seed(warehouse.spark, path)
     load_products(warehouse, products)
     warehouse.replace(SEED_REJECTS, left_out)
+    if count := left_out.count():
+        _log.warning("%d catalog lines were left out; see table %s", count, SEED_REJECTS.name)
     return warehouse.read(SEED_REJECTS)
 
 

@@ -1,7 +1,9 @@
 """The streams, run over a snapshot folder's recorded input and stopped at its end."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -90,16 +92,26 @@ class _Playback:
         on_feed: Sequence[Callable[..., StreamingQuery]],
         *on_clean_events: Callable[..., StreamingQuery],
     ) -> None:
-        """Start the streams, pass every portion through all of them and stop them."""
-        with ExitStack() as cleanup:
-            running = []
-            for start in (*on_feed, *on_clean_events):
-                source = [self._folder] if start in on_feed else []
-                running.append(start(self.warehouse, *source, AT_ONCE))
-                cleanup.callback(running[-1].stop)
-            for _ in feed.play_back(self.snapshot.feed, self._folder, self._portions):
-                # Waiting downstream first lets it work on one portion while the next is cleaned.
-                for query in reversed(running):
-                    query.processAllAvailable()
-            for query in running:
+        """Pass every portion through the streams, stopping and resuming them after the first."""
+        starts = [
+            *(partial(start, self.warehouse, self._folder, AT_ONCE) for start in on_feed),
+            *(partial(start, self.warehouse, AT_ONCE) for start in on_clean_events),
+        ]
+        portions = feed.play_back(self.snapshot.feed, self._folder, self._portions)
+        _run_streams(starts, islice(portions, 1))
+        _run_streams(starts, portions)
+
+
+def _run_streams(starts: Sequence[Callable[[], StreamingQuery]], portions: Iterable[None]) -> None:
+    """Start the streams, upstream ones first, and stop them once ``portions`` have passed."""
+    with ExitStack() as cleanup:
+        running = []
+        for start in starts:
+            running.append(start())
+            cleanup.callback(running[-1].stop)
+        for _ in portions:
+            # Waiting downstream first lets it work on one portion while the next is cleaned.
+            for query in reversed(running):
                 query.processAllAvailable()
+        for query in running:
+            query.processAllAvailable()
