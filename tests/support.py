@@ -140,7 +140,9 @@ def assert_matches_sql(rows: DataFrame, statement: str, snapshot: Path) -> None:
             database.execute(f"CREATE VIEW {table.name} AS FROM '{snapshot}/{table.name}.parquet'")
         result = database.execute(spec_sql(statement))
         assert rows.columns == [column[0] for column in result.description]
-        assert_same_rows(rows.collect(), result.fetchall())
+        expected = result.fetchall()
+    assert expected, "the snapshot gives this statement nothing to find"
+    assert_same_rows(rows.collect(), expected)
 
 
 def file_listing(folder: Path) -> dict[Path, int]:
