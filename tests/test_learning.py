@@ -107,7 +107,8 @@ def test_the_forecast_learns_trend_and_weekends_but_not_a_sale_or_an_outage(spar
         for day in range(DAYS)
         for n in range(purchases(day))
     ]
-    history += [event("reset-clock", "purchase", event_ts=at(days=-200))]
+    history += [event(f"reset-{n}", "purchase", event_ts=at(days=-200)) for n in range(800)]
+    history += [event("stray-clock", "purchase", event_ts=at(days=-20))]
     surprise = event("surprise", "purchase", price=1e6, event_ts=HELD_OUT_FROM)
 
     found = forecast.forecast_revenue(staged(spark, history))

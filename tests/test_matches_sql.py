@@ -1,54 +1,43 @@
 """Every query that SQL can state exactly gives what DuckDB finds for that SQL."""
 
-import inspect
-
 import pytest
 
 from tests.support import assert_matches_sql, file_listing
-from tillhouse.analytics import queries as analytics
-from tillhouse.dashboard import queries as dashboard
-from tillhouse.ingestion import queries as ingestion
-from tillhouse.models import queries as models
-from tillhouse.plans import queries as plans
-from tillhouse.profiling import queries as profiling
-from tillhouse.quality import queries as quality
-from tillhouse.streaming import queries as streaming
-
-ESTIMATES = (
-    analytics.product_browse_rank,
-    analytics.approx_window_uniques,
-    analytics.approx_purchase_quantiles,
-    analytics.approx_heavy_hitters,
-)
+from tillhouse.registry import QUERIES
+
+# Estimates and learned results, which have tests of their own.
+WITHOUT_SQL = {
+    "product_browse_rank",
+    "approx_window_uniques",
+    "approx_purchase_quantiles",
+    "approx_heavy_hitters",
+    "purchase_propensity",
+    "product_recommendations",
+    "user_segments",
+    "revenue_forecast",
+    "abnormal_session_scores",
+}
 STATEMENTS = {
-    query: name
-    for module in (plans, ingestion, models, dashboard, quality, profiling, analytics)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_") and query not in ESTIMATES
-} | {
-    streaming.stream_ingest: "first_valid_lines",
-    streaming.stream_dedup_events: "clean_events",
-    streaming.stream_reject_alerts: "reject_alerts",
-    streaming.stream_daily_revenue: "live_daily_revenue",
-    streaming.stream_session_funnel: "live_funnel_conversion",
-    streaming.stream_top_products: "live_top_products",
-    streaming.stream_cart_to_purchase: "cart_outcomes",
+    **{name: name for name in QUERIES if name not in WITHOUT_SQL},
+    "stream_ingest": "first_valid_lines",
+    "stream_dedup_events": "clean_events",
+    "stream_reject_alerts": "reject_alerts",
+    "stream_daily_revenue": "live_daily_revenue",
+    "stream_session_funnel": "live_funnel_conversion",
+    "stream_top_products": "live_top_products",
+    "stream_cart_to_purchase": "cart_outcomes",
 }
-END_TO_END = (plans.daily_run, plans.rebuild_from_landing, ingestion.validate_events)
-
-
-def name_of(query):
-    return query.__name__
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_snapshot, small_slices, query):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_rows_with_hot_keys(spark, awkward_snapshot, small_slices, name):
     before = file_listing(awkward_snapshot)
-    assert_matches_sql(query(spark, str(awkward_snapshot)), STATEMENTS[query], awkward_snapshot)
+    rows = QUERIES[name](spark, str(awkward_snapshot))
+    assert_matches_sql(rows, STATEMENTS[name], awkward_snapshot)
     assert file_listing(awkward_snapshot) == before
 
 
-@pytest.mark.parametrize("query", END_TO_END, ids=name_of)
-def test_on_sample_data(spark, sample_data, query):
+@pytest.mark.parametrize("name", ["daily_run", "rebuild_from_landing", "validate_events"])
+def test_on_sample_data(spark, sample_data, name):
     snapshot = sample_data / "sf0.01"
-    assert_matches_sql(query(spark, str(snapshot)), STATEMENTS[query], snapshot)
+    assert_matches_sql(QUERIES[name](spark, str(snapshot)), STATEMENTS[name], snapshot)

@@ -6,10 +6,12 @@ from tests.support import (
     Stopped,
     deliveries,
     event,
+    file_listing,
     frame,
     line,
     product,
     stopping_after,
+    store,
     values,
     write_batch,
     write_table,
@@ -104,3 +106,17 @@ def test_each_step_runs_alone(warehouse, run, tmp_path, capsys):
 def test_a_mistyped_warehouse_is_an_error_and_is_not_created(run, tmp_path, job):
     assert run(job, "warehouse") == 1
     assert not (tmp_path / "warehouse").exists()
+
+
+@pytest.mark.parametrize("name", ["top_users", "daily_revenue"])
+def test_a_listed_query_reads_a_warehouse_in_place(spark, warehouse, run, tmp_path, capsys, name):
+    store(warehouse, event("a", "purchase"))
+    store(warehouse, event("b", "purchase", quantity=2))
+    before = file_listing(tmp_path / "warehouse")
+
+    assert run("list-queries") == 0
+    assert run("query", f"--name={name}", f"--data={warehouse.root}", "output") == 0
+
+    assert name in capsys.readouterr().out
+    assert values(spark.read.parquet(str(tmp_path / "output")), "gross_revenue") == [30.0]
+    assert file_listing(tmp_path / "warehouse") == before

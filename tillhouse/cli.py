@@ -19,6 +19,7 @@ from tillhouse.models.refresh import refresh_marts
 from tillhouse.plans import live, runs
 from tillhouse.quality.reconcile import stale_dates
 from tillhouse.quality.suite import DataTestsFailed, failures_by_batch, run_tests
+from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import export_seed
 from tillhouse.sources.feed import read_feed
@@ -37,6 +38,9 @@ _OPTIONS = {
     "feed": {"help": "a Parquet file or folder of deliveries"},
     "catalog": {"help": "the catalog's CSV seed file"},
     "sources": {"help": "JSON-lines files", "nargs": "+"},
+    "name": {"help": "a name from list-queries", "choices": QUERIES, "metavar": "NAME"},
+    "data": {"help": "a snapshot or warehouse folder, which is only read"},
+    "output": {"help": "a new folder for the whole result, as Parquet"},
     "since": {"help": "the smallest batch id to take, such as 20260801"},
     "days": {"help": "the length of the trailing window", "type": int},
     "batch_id": {
@@ -164,6 +168,21 @@ def follow_feed(warehouse: Warehouse, feed: str, once: bool = False) -> None:
         warehouse.spark.streams.awaitAnyTermination()
 
 
+def query(name: str, data: str, output: str | None = None) -> None:
+    """Run one report, check or model. Without an output folder its first rows are shown."""
+    rows = QUERIES[name](SparkSession.active(), data)
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(name, rows)
+
+
+def list_queries() -> None:
+    """List the names that the query job takes, with what each is for."""
+    for name, function in QUERIES.items():
+        print(f"{name:28} {function.__doc__}")
+
+
 COMMANDS = (
     daily_run,
     rebuild,
@@ -182,6 +201,8 @@ COMMANDS = (
     dashboard,
     follow_landing,
     follow_feed,
+    query,
+    list_queries,
 )
 
 
@@ -190,9 +211,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    if command is not list_queries and not SparkSession.getActiveSession():
+        build_session()
     if "warehouse" in options:
-        options["warehouse"] = Warehouse(spark, options["warehouse"])
+        options["warehouse"] = Warehouse(SparkSession.active(), options["warehouse"])
     try:
         command(**options)
     except (DataTestsFailed, FileExistsError, FileNotFoundError) as failure:

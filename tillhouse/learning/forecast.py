@@ -18,7 +18,9 @@ from tillhouse.vocabulary import CATEGORIES
 
 _REFITS = 2
 _MAX_DEVIATIONS = 3
-# History starts once this share of purchases has happened, which skips stray, reset clocks.
+# Only recent weeks are learned from, and of those only the days after a small share of their
+# purchases has happened, which skips stray clocks before a young shop's opening.
+_HISTORY_DAYS = 12 * 7
 _OPENING_SHARE = 0.005
 
 
@@ -57,13 +59,14 @@ def _history(events: DataFrame, days: int) -> DataFrame:
         .groupBy("event_date")
         .agg(F.count("*").alias("purchases"), *revenues)
     )
-    known = "sum(if(held_out, 0, purchases))"
+    known = "sum(if(is_recent, purchases, 0))"
     has_opened = f"{known} OVER (ORDER BY day) >= {_OPENING_SHARE} * {known} OVER ()"
     return (
         fill_dates(daily, "event_date", at_least=days)
         .selectExpr("*", "datediff(event_date, max(event_date) OVER ()) AS day")
         .selectExpr("*", f"day > {-days} AS held_out")
-        .selectExpr("*", f"{has_opened} AND NOT held_out AS learned")
+        .selectExpr("*", f"NOT held_out AND day > {-days - _HISTORY_DAYS} AS is_recent")
+        .selectExpr("*", f"is_recent AND {has_opened} AS learned")
         .selectExpr("*", "learned AS usual", "1D AS factor")
     )
 

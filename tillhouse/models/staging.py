@@ -33,7 +33,7 @@ class StagingView:
         defined again.
         """
         warehouse.create(self.source)
-        paths = filter(None, [warehouse.base_path(self.source), warehouse.path(self.source)])
+        paths = filter(None, [warehouse.inherited.get(self.source), warehouse.path(self.source)])
         columns = ", ".join(self.select)
         parts = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
         query = " UNION ALL ".join(parts)

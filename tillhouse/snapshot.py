@@ -3,6 +3,8 @@
 It holds the warehouse tables, the recorded feed, and the text of the landing zone and of the
 catalog file, one row per line. Every function in a ``queries`` module takes such a folder. Jobs
 that write do so in scratch space on top of the snapshot, which is never changed.
+
+A warehouse folder also serves as a snapshot, for the queries that need only its tables.
 """
 
 from functools import cached_property
@@ -25,10 +27,16 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = Files(spark, str(folder)).qualify(str(folder))
+        self._files = Files(spark, str(folder))
+        self.folder = self._files.qualify(str(folder))
+
+    def path(self, table: tables.Table) -> str:
+        archived = f"{self.folder}/{table.name}.parquet"
+        return archived if self._files.exists(archived) else f"{self.folder}/{table.name}"
 
     def read(self, table: tables.Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return rows.selectExpr(*table.columns)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -52,7 +60,9 @@ class Snapshot:
 
     def warehouse(self) -> Warehouse:
         """A scratch warehouse that starts with the stored events, quarantine and audit trail."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), base=self.folder)
+        stored = (tables.RAW_EVENTS, tables.QUARANTINE, tables.INGEST_RUNS)
+        inherited = {table: self.path(table) for table in stored}
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), inherited)
 
     def warehouse_with(self, *marts: Mart) -> Warehouse:
         """Like :meth:`warehouse`, with ``marts`` freshly built."""

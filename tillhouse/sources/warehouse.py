@@ -7,9 +7,10 @@ twice. A warehouse has one writer per table at a time, and any number of readers
 
 import io
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_now
 from tillhouse.session import partition_count
 from tillhouse.sources.files import Files
-from tillhouse.sources.tables import (
-    INGEST_RUNS,
-    QUARANTINE,
-    RAW_EVENTS,
-    Table,
-    arrow_schema,
-    literal_rows,
-)
-
-_INHERITED = (RAW_EVENTS, QUARANTINE, INGEST_RUNS)
+from tillhouse.sources.tables import Table, arrow_schema, literal_rows
+
 _LOAD_PREFIX = "load_id="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,16 +32,17 @@ def new_load_id() -> str:
 class Warehouse:
     """The tables under ``root``.
 
-    With ``base``, a snapshot folder, the warehouse starts out holding the snapshot's events,
-    quarantine and audit rows. They are read in place and never copied or changed, which makes a
-    trial run or a backfill on top of production data cheap and safe.
+    A table can start out with ``inherited`` rows from a Parquet path. They are read in place and
+    never copied or changed, which makes a trial run on top of production data cheap and safe.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, inherited: Mapping[Table, str] | None = None
+    ):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualify(root)
-        self.base = base
+        self.inherited = inherited or {}
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -62,10 +56,6 @@ class Warehouse:
             if not self.exists(table):
                 raise FileNotFoundError(f"{self.root} has no table {table.name} yet")
 
-    def base_path(self, table: Table) -> str | None:
-        """Where the table's inherited rows lie, if it has any."""
-        return f"{self.base}/{table.name}.parquet" if self.base and table in _INHERITED else None
-
     def create(self, *tables: Table) -> None:
         """Create the missing ones among ``tables``, empty but with their schema on file."""
         for table in tables:
@@ -78,8 +68,7 @@ class Warehouse:
     def read(self, table: Table, loads: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or as it was with only ``loads``. A missing table is empty."""
         own = self._read_own(table) if loads is None else self.read_loads(table, loads)
-        base = self.base_path(table)
-        return self._scan(table, [base]).unionByName(own) if base else own
+        return reduce(DataFrame.unionByName, [*self._read_inherited(table), own])
 
     def loads(self, table: Table) -> set[str]:
         """The ids of an append-only table's loads."""
@@ -98,8 +87,7 @@ class Warehouse:
         They are kept apart because a union would hide the buckets, which let Spark join against
         the table's whole history without shuffling it.
         """
-        base = self.base_path(table)
-        parts = [self._scan(table, [base])] if base else []
+        parts = self._read_inherited(table)
         if self.files.exists(self._bucket_file(table)):
             with self._table_name() as name:
                 self.spark.sql(
@@ -188,6 +176,9 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def _read_inherited(self, table: Table) -> list[DataFrame]:
+        return [self._scan(table, [self.inherited[table]])] if table in self.inherited else []
+
     def _read_own(self, table: Table) -> DataFrame:
         return self._scan(table, [self.path(table)] if self.exists(table) else [])
 
