@@ -28,8 +28,8 @@ _CATALOG_FILE = (
 )
 
 
-def write_awkward_snapshot(folder: Path) -> Path:
-    rng = random.Random(7)
+def write_awkward_snapshot(folder: Path, seed: int = 7) -> Path:
+    rng = random.Random(seed)
     return write_snapshot(
         folder,
         raw_events=[_event(rng, f"e{n}") for n in range(900)],

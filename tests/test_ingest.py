@@ -23,7 +23,7 @@ from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.recover import replay_quarantine
 from tillhouse.sources import lookup
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConcurrentLoad, Warehouse
 
 
 def counters(runs):
@@ -148,6 +148,19 @@ def test_a_restart_completes_a_stopped_load(warehouse, landing_folder, table):
     assert (warehouse.read(RAW_EVENTS).count(), warehouse.read(QUARANTINE).count()) == (1, 1)
 
 
+def test_a_load_that_another_one_overtook_is_refused(warehouse, landing_folder, monkeypatch):
+    def find_and_be_overtaken(*arguments):
+        found = lookup.find_stored(*arguments)
+        store(warehouse, event("a"))
+        return found
+
+    monkeypatch.setattr(load, "find_stored", find_and_be_overtaken)
+    with pytest.raises(ConcurrentLoad):
+        load.ingest(warehouse, [write_batch(landing_folder, "1", line("a"), line("b"))])
+    assert values(warehouse.read(RAW_EVENTS), "event_id") == ["a"]
+    assert warehouse.read(INGEST_RUNS).isEmpty()
+
+
 def test_mended_events_are_recovered_once(spark, warehouse, landing_folder):
     uncategorized = {"without": ["product_category"]}
     lines = [

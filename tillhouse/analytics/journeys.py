@@ -99,9 +99,10 @@ def visits(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFra
     """Each user's visits, split wherever more than ``gap`` passes, whatever the session ids say."""
     at, previous = F.col("event_at"), F.col("previous_at")
     opening = F.when(previous.isNull() | (at - previous > F.lit(gap)), at)
-    timed = events.where(all_present("user_id", "event_at"))
+    known = events.where(all_present("user_id", "event_at"))
+    timed = known.withColumn("scatter", F.hash("event_id"))
     return (
-        Ordered(timed, ["user_id"], ["event_at", "event_id"])
+        Ordered(timed, ["user_id"], ["event_at", "scatter"])
         .last_before("previous_at", at)
         .last_before("opened_at", opening)
         .rows()

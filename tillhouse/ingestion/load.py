@@ -114,9 +114,10 @@ def store_new_events(
 
     A repeat may carry any date, so ids are checked against the whole table.
     """
+    checked_loads = warehouse.loads(RAW_EVENTS)
     firsts = first_per_key(valid, "event_id", order, RAW_EVENTS.columns)
     new = firsts.join(find_stored(warehouse, RAW_EVENTS, valid), "event_id", "left_anti")
-    return warehouse.append(RAW_EVENTS, new, load_id)
+    return warehouse.append(RAW_EVENTS, new, load_id, based_on=checked_loads)
 
 
 def quarantine(warehouse: Warehouse, judged: DataFrame, load_id: str) -> DataFrame:

@@ -18,6 +18,8 @@ class Ordered:
     Without hot keys this is an ordinary window. A hot key is cut into consecutive slices: the
     window runs inside each slice, and what the earlier slices contribute is carried in from a
     summary of one row per slice. With no keys at all, the whole frame is one such key.
+
+    Rows that tie in ``order`` stay in one slice, so an order with many ties should end in a hash.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):

@@ -19,7 +19,7 @@ def inventory(files: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
     ingests = runs.groupBy(base_name(F.col("source_file")).alias("file_name")).agg(
         F.count("*").alias("times_ingested")
     )
-    listed = files.select("file_name", batch_id_of(F.col("file_name")).alias("batch_id"))
+    listed = files.select("file_name", batch_id_of("file_name").alias("batch_id"))
     is_batch = F.col("batch_id").isNotNull()
     return (
         Ordered(listed, [], ["batch_id", "file_name"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import all_present
 from tillhouse.functions.times import date_of
 from tillhouse.operators.calendar import fill_dates
-from tillhouse.sources.landing import batch_id_of
+from tillhouse.sources.landing import is_batch_name
 from tillhouse.sources.tables import Table
 
 _BASELINE_DAYS = 7
@@ -26,7 +26,7 @@ def mart_freshness(
     A mart is stale if it trails the newest batch by more than ``allowed_days``, or if that
     cannot be told.
     """
-    batches = landing_files.where(batch_id_of(F.col("file_name")).isNotNull())
+    batches = landing_files.where(is_batch_name("file_name"))
     newest_event = events.agg(F.max("event_at").cast("date")).scalar()
     newest_batch = batches.agg(F.max("landed_at").cast("date")).scalar()
     newest_dates = [

@@ -10,7 +10,6 @@ A warehouse folder also serves as a snapshot, for the queries that need only its
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.models.build import PRODUCT_MART, Mart
 from tillhouse.models.products import load_products
@@ -54,9 +53,8 @@ class Snapshot:
     @cached_property
     def batch_lines(self) -> DataFrame:
         """The archived lines of batch files: batch_id, line_id and line_text."""
-        batch_id = landing.batch_id_of(F.col("file_name"))
-        lines = self.read(tables.LANDING_LINES).where(batch_id.isNotNull())
-        return spread(lines).select(batch_id.alias("batch_id"), "line_id", "line_text")
+        lines = spread(self._of_batches(tables.LANDING_LINES))
+        return lines.select("batch_id", "line_id", "line_text")
 
     def warehouse(self) -> Warehouse:
         """A scratch warehouse that starts with the stored events, quarantine and audit trail."""
@@ -78,15 +76,15 @@ class Snapshot:
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
 
     def restore_landed_files(self) -> str:
-        """A scratch folder with every file of which the snapshot has lines."""
+        """A scratch folder with every batch of which the snapshot has lines."""
         folder = scratch_folder(self.spark, "landing")
-        landing.publish_files(self.read(tables.LANDING_LINES), ["line_id"], folder)
+        landing.publish_files(self._of_batches(tables.LANDING_LINES), ["line_id"], folder)
         return folder
 
     def restore_landing_zone(self) -> str:
-        """A scratch folder with exactly the files of the archived listing, empty ones included."""
+        """A scratch folder with just the batches of the archived listing, empty ones included."""
         folder = scratch_folder(self.spark, "landing")
-        listing = self.read(tables.LANDING_FILES).select("file_name")
+        listing = self._of_batches(tables.LANDING_FILES).select("file_name")
         lines = self.read(tables.LANDING_LINES).join(listing, "file_name", "left_semi")
         written = set(landing.publish_files(lines, ["line_id"], folder))
         files = Files(self.spark, folder)
@@ -101,3 +99,8 @@ class Snapshot:
         lines = self.read(tables.CATALOG_LINES).orderBy("line_no").select("line_text")
         Files(self.spark, path).write_lines(path, lines)
         return path
+
+    def _of_batches(self, table: tables.Table) -> DataFrame:
+        """The rows whose ``file_name`` is that of a batch, with its ``batch_id``."""
+        rows = self.read(table).where(landing.is_batch_name("file_name"))
+        return rows.withColumn("batch_id", landing.batch_id_of("file_name"))

@@ -4,7 +4,6 @@ A batch is either one file or, when it is too large for one task to write, a fol
 whose parts stand in line order. Batch ids sort as text in the order of time.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -14,10 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.files import Files, escape_glob
 
-BATCH_GLOB = "events_*.jsonl"
-BATCH_FILE_FORMAT = "events_%s.jsonl"
-_BATCH_NAME = r"(?s)^events_(.*)\.jsonl$"
-_AFFIXES = r"^events_|\.jsonl$"
+_PREFIX, _SUFFIX = "events_", ".jsonl"
+BATCH_FILE_FORMAT = f"{_PREFIX}%s{_SUFFIX}"
 
 
 @dataclass(frozen=True)
@@ -33,12 +30,18 @@ class Batch:
 
     @property
     def batch_id(self) -> str:
-        return re.sub(_AFFIXES, "", self.file_name)
+        return self.file_name.removeprefix(_PREFIX).removesuffix(_SUFFIX)
 
 
-def batch_id_of(file_name: Column) -> Column:
+def is_batch_name(column: str) -> Column:
+    """Whether a file name is that of a batch."""
+    return F.expr(f"startswith({column}, '{_PREFIX}') AND endswith({column}, '{_SUFFIX}')")
+
+
+def batch_id_of(column: str) -> Column:
     """The batch id in a file name, null if the name is not that of a batch."""
-    return F.when(file_name.rlike(_BATCH_NAME), F.regexp_extract(file_name, _BATCH_NAME, 1))
+    inner = f"substr({column}, {len(_PREFIX) + 1}, length({column}) - {len(_PREFIX + _SUFFIX)})"
+    return F.when(is_batch_name(column), F.expr(inner))
 
 
 def base_name(path: Column) -> Column:
@@ -48,8 +51,8 @@ def base_name(path: Column) -> Column:
 
 def batch_at(spark: SparkSession, path: str) -> Batch:
     """The batch at ``path``, which may lie anywhere. A folder must be named like a file."""
-    if Files(spark, path).is_folder(path) and not path.rstrip("/").endswith(".jsonl"):
-        raise ValueError(f"{path} is a folder, but its name does not end with .jsonl")
+    if Files(spark, path).is_folder(path) and not path.rstrip("/").endswith(_SUFFIX):
+        raise ValueError(f"{path} is a folder, but its name does not end with {_SUFFIX}")
     return Batch(path)
 
 
@@ -58,7 +61,7 @@ def list_batches(spark: SparkSession, folder: str, since: str | None = None) ->
     batches = [
         Batch(entry.path, entry.is_empty_file)
         for entry in Files(spark, folder).entries(folder)
-        if re.match(_BATCH_NAME, entry.name)
+        if entry.name.startswith(_PREFIX) and entry.name.endswith(_SUFFIX)
     ]
     chosen = [batch for batch in batches if batch.batch_id >= (since or "")]
     return sorted(chosen, key=lambda batch: batch.batch_id)
@@ -74,7 +77,7 @@ def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of batches as they land. Give each micro-batch to :func:`with_position`."""
     # By default the stream would skip a backfill whose files carry old modification times.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return _with_origin(reader.text(f"{escape_glob(folder)}/{BATCH_GLOB}", lineSep="\n"))
+    return _with_origin(reader.text(f"{escape_glob(folder)}/{_PREFIX}*{_SUFFIX}", lineSep="\n"))
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -123,10 +126,10 @@ def file_in(folder: str, name: str) -> str:
 def _with_origin(text: DataFrame) -> DataFrame:
     part = "substring_index(_metadata.file_path, '/', -1)"
     parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    in_folder = f"endswith({parent}, '.jsonl')"
+    in_folder = f"endswith({parent}, '{_SUFFIX}')"
     name = f"url_decode(replace(if({in_folder}, {parent}, {part}), '+', '%2B'))"
     return text.selectExpr(
-        f"regexp_replace({name}, r'{_AFFIXES}', '') AS batch_id",
+        rf"regexp_replace({name}, r'^{_PREFIX}|\Q{_SUFFIX}\E\z', '') AS batch_id",
         f"{part} AS part",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",

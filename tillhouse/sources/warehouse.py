@@ -25,6 +25,10 @@ _LOAD_PREFIX = "load_id="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentLoad(RuntimeError):
+    """Another job added to a table while a load that depends on its content was prepared."""
+
+
 def new_load_id() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -40,8 +44,8 @@ class Warehouse:
         self, spark: SparkSession, root: str, inherited: Mapping[Table, str] | None = None
     ):
         self.spark = spark
-        self.files = Files(spark, root)
-        self.root = self.files.qualify(root)
+        self.files = Files(spark, str(root))
+        self.root = self.files.qualify(str(root))
         self.inherited = inherited or {}
 
     def path(self, table: Table) -> str:
@@ -106,12 +110,19 @@ class Warehouse:
             self.files.write(self._bucket_file(table), b"%d" % partition_count(self.spark))
         return int(self.files.read(self._bucket_file(table)))
 
-    def append(self, table: Table, rows: DataFrame, load_id: str) -> DataFrame:
-        """Add ``rows`` as one load, unless it is there already, and return the load's rows."""
+    def append(
+        self, table: Table, rows: DataFrame, load_id: str, based_on: set[str] | None = None
+    ) -> DataFrame:
+        """Add ``rows`` as one load, unless it is there already, and return the load's rows.
+
+        Rows that are ``based_on`` certain loads of the table are refused if it has others by now.
+        """
         if not self.has_load(table, load_id):
             self.create(table)
             with self.files.workspace(self.path(table)) as workspace:
                 self._write_load(table, table.conform(rows), f"{workspace}/load")
+                if based_on is not None and self.loads(table) != based_on:
+                    raise ConcurrentLoad(f"{table.name} changed during the load; run it again")
                 self.files.move(f"{workspace}/load", self._load_path(table, load_id))
         return self.read_loads(table, [load_id])
 

@@ -2,8 +2,8 @@
 
 Only event time decides, so a purchase may arrive before its cart or weeks after it. A join of two
 streams would pair every cart of a session with every purchase. Instead each trigger matches its
-own carts and purchases, as of their times, with the clean events of the same dates,
-sessions and products.
+own carts and purchases, as of their times, with the clean events of the same sessions, products
+and dates.
 
 A cart gets a row when it arrives and another if a purchase arrives later. An outcome can only
 improve, so the table is append-only and a cart's earliest purchase is the one that stands.
@@ -78,15 +78,20 @@ def _near(stored: DataFrame, arrived: DataFrame, within: timedelta) -> DataFrame
 
 
 def _match(arrived: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:
-    """Match new carts with all purchases, and all carts with new purchases, in one pass."""
-    sides = stored.withColumn("cart_is_new", is_type(PURCHASE)).unionByName(
-        arrived.withColumn("cart_is_new", is_type(ADD_TO_CART))
-    )
-    carts, purchases = (sides.where(is_type(t)).drop("event_type") for t in (ADD_TO_CART, PURCHASE))
-    keys = [*_KEYS, "cart_is_new"]
+    """Match new carts with all purchases, and all carts with new purchases.
+
+    The two searches share one pass, in which an extra key keeps them apart.
+    """
+
+    def side(events: DataFrame, event_type: str, search: str) -> DataFrame:
+        wanted = events.where(is_type(event_type))
+        return wanted.selectExpr(*_KEYS, "event_at", "event_id", f"'{search}' AS search")
+
+    carts = side(arrived, ADD_TO_CART, "new carts").union(side(stored, ADD_TO_CART, "all carts"))
+    purchases = side(stored, PURCHASE, "new carts").union(side(arrived, PURCHASE, "all carts"))
     return (
-        match_as_of(carts, purchases, keys, "event_at", forward=True, within=within)
-        .where(F.col("cart_is_new") | F.col("match").isNotNull())
+        match_as_of(carts, purchases, [*_KEYS, "search"], "event_at", forward=True, within=within)
+        .where("search = 'new carts' OR match IS NOT NULL")
         .select("event_id", *_KEYS, "event_at", "match.event_id", "match.event_at")
         .toDF(*CART_OUTCOMES.columns)
     )
