@@ -55,6 +55,24 @@ SECOND_PORTION = deliveries(
 )
 
 
+def assert_live_tables_are_exact(warehouse, tmp_path):
+    feed = FIRST_PORTION + SECOND_PORTION
+    whole = write_snapshot(tmp_path / "whole", event_feed=feed, products=CATALOG)
+    for table in (
+        clean.CLEAN_EVENTS,
+        clean.REJECT_ALERTS,
+        live_marts.LIVE_REVENUE,
+        live_marts.LIVE_FUNNEL,
+        live_marts.LIVE_BOARD,
+    ):
+        assert_matches_sql(warehouse.read(table), table.name, whole)
+    assert_matches_sql(carts.current_outcomes(warehouse), "cart_outcomes", whole)
+    assert values(warehouse.read(QUARANTINE), "error_message") == [
+        "event sent-again has non-positive quantity",
+        "unknown event_type: 'refund'",
+    ]
+
+
 def test_live_tables_are_exact_after_every_stream_crashed_once(spark, warehouse, tmp_path):
     folder = tmp_path / "feed"
     load_products(warehouse, frame(spark, PRODUCTS, CATALOG))
@@ -77,21 +95,24 @@ def test_live_tables_are_exact_after_every_stream_crashed_once(spark, warehouse,
                 start(warehouse, *source, CATCH_UP_AND_STOP).awaitTermination()
     live.catch_up(warehouse, str(folder))
 
-    feed = FIRST_PORTION + SECOND_PORTION
-    whole = write_snapshot(tmp_path / "whole", event_feed=feed, products=CATALOG)
-    for table in (
-        clean.CLEAN_EVENTS,
-        clean.REJECT_ALERTS,
-        live_marts.LIVE_REVENUE,
-        live_marts.LIVE_FUNNEL,
-        live_marts.LIVE_BOARD,
-    ):
-        assert_matches_sql(warehouse.read(table), table.name, whole)
-    assert_matches_sql(carts.current_outcomes(warehouse), "cart_outcomes", whole)
-    assert values(warehouse.read(QUARANTINE), "error_message") == [
-        "event sent-again has non-positive quantity",
-        "unknown event_type: 'refund'",
-    ]
+    assert_live_tables_are_exact(warehouse, tmp_path)
+
+
+def test_live_tables_are_exact_while_the_streams_keep_running(spark, warehouse, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    load_products(warehouse, frame(spark, PRODUCTS, CATALOG))
+    running = live.start(warehouse, str(folder), {"processingTime": "200 milliseconds"})
+    try:
+        for name, portion in (("first.parquet", FIRST_PORTION), ("second.parquet", SECOND_PORTION)):
+            write_table(tmp_path / name, EVENT_FEED, portion).rename(folder / name)
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+
+    assert_live_tables_are_exact(warehouse, tmp_path)
 
 
 def test_the_ingest_stream_loads_each_batch_once_across_a_crash(warehouse, landing_folder):

@@ -26,8 +26,8 @@ def follow_feed(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def play_back(recorded: DataFrame, folder: str, portions: int) -> Iterator[None]:
-    """Deliver a recorded feed to ``folder`` in about equal portions, pausing after each."""
+def play_back(recorded: DataFrame, folder: str, portions: int) -> Iterator[str]:
+    """Deliver a recorded feed to ``folder`` in about equal portions, yielding it after each."""
     fractions = [n / portions for n in range(1, portions + 1)]
     ends = recorded.agg(F.percentile_approx("received_at", fractions)).first()[0] or []
     passed = [(F.col("received_at") > time_literal(end)).cast("int") for end in ends[:-1]]
@@ -38,4 +38,4 @@ def play_back(recorded: DataFrame, folder: str, portions: int) -> Iterator[None]
         recorded.withColumn("portion", portion).write.parquet(waiting, partitionBy="portion")
         for entry in files.entries(waiting):
             files.move(entry.path, f"{folder}/{entry.name}")
-            yield
+            yield folder

@@ -1,9 +1,10 @@
-"""The streams, run over a snapshot folder's recorded input and stopped at its end."""
+"""The streams, run over a snapshot folder's recorded input.
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import ExitStack
-from functools import partial
-from itertools import islice
+The input arrives in portions. After each the streams catch up and stop, so every later portion
+resumes them from their checkpoints.
+"""
+
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,14 +14,15 @@ from tillhouse.snapshot import Snapshot
 from tillhouse.sources import feed, landing
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import RAW_EVENTS
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import carts, clean, ingest, live_marts
-from tillhouse.streaming.runtime import AT_ONCE
+from tillhouse.streaming.runtime import CATCH_UP_AND_STOP, Trigger
 
 PORTIONS = 3
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
-    """Land the batches in portions, restarting the ingest stream for each; return the events."""
+    """Ingest the batches as they land, oldest first; return the stored events."""
     snapshot = Snapshot(spark, data_dir)
     warehouse, folder = snapshot.empty_warehouse(), scratch_folder(spark, "landing")
     waiting = landing.list_batches(spark, snapshot.restore_landed_files())
@@ -34,84 +36,71 @@ def stream_ingest(spark: SparkSession, data_dir: str, portions: int = PORTIONS)
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The clean events that the feed leaves: validated, each once, late ones marked."""
-    playback = _Playback(spark, data_dir, portions)
-    playback.run([clean.start_clean_events, clean.start_quarantine])
-    return playback.warehouse.read(clean.CLEAN_EVENTS)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    for folder in _arrivals(snapshot, portions):
+        cleaning = clean.start_clean_events(warehouse, folder, CATCH_UP_AND_STOP)
+        clean.start_quarantine(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
+        cleaning.awaitTermination()
+    return warehouse.read(clean.CLEAN_EVENTS)
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The feed's hourly reject rates and alerts."""
-    playback = _Playback(spark, data_dir, portions)
-    playback.run([clean.start_reject_alerts])
-    return playback.warehouse.read(clean.REJECT_ALERTS)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    for folder in _arrivals(snapshot, portions):
+        clean.start_reject_alerts(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
+    return warehouse.read(clean.REJECT_ALERTS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The live revenue mart at the end of the feed."""
-    playback = _Playback(spark, data_dir, portions)
-    playback.run([clean.start_clean_events], live_marts.start_revenue)
-    return playback.warehouse.read(live_marts.LIVE_REVENUE)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    _keep_current(warehouse, _arrivals(snapshot, portions), live_marts.start_revenue)
+    return warehouse.read(live_marts.LIVE_REVENUE)
 
 
 def stream_session_funnel(
     spark: SparkSession, data_dir: str, portions: int = PORTIONS
 ) -> DataFrame:
     """The live funnel mart at the end of the feed."""
-    playback = _Playback(spark, data_dir, portions)
-    playback.run([clean.start_clean_events], live_marts.start_funnel)
-    return playback.warehouse.read(live_marts.LIVE_FUNNEL)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    _keep_current(warehouse, _arrivals(snapshot, portions), live_marts.start_funnel)
+    return warehouse.read(live_marts.LIVE_FUNNEL)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, portions: int = PORTIONS) -> DataFrame:
     """The live board of best sellers at the end of the feed."""
-    playback = _Playback(spark, data_dir, portions)
-    load_products(playback.warehouse, playback.snapshot.products)
-    playback.run([clean.start_clean_events], live_marts.start_board)
-    return playback.warehouse.read(live_marts.LIVE_BOARD)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    load_products(warehouse, snapshot.products)
+    _keep_current(warehouse, _arrivals(snapshot, portions), live_marts.start_board)
+    return warehouse.read(live_marts.LIVE_BOARD)
 
 
 def stream_cart_to_purchase(
     spark: SparkSession, data_dir: str, portions: int = PORTIONS
 ) -> DataFrame:
-    """Every cart's outcome at the end of the feed."""
-    playback = _Playback(spark, data_dir, portions)
-    playback.run([clean.start_clean_events], carts.start_cart_outcomes)
-    return carts.current_outcomes(playback.warehouse)
-
-
-class _Playback:
-    """A snapshot's recorded feed, delivered in portions to streams on a scratch warehouse."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, portions: int):
-        self.snapshot = Snapshot(spark, data_dir)
-        self.warehouse = self.snapshot.empty_warehouse()
-        self._folder, self._portions = scratch_folder(spark, "feed"), portions
-
-    def run(
-        self,
-        on_feed: Sequence[Callable[..., StreamingQuery]],
-        *on_clean_events: Callable[..., StreamingQuery],
-    ) -> None:
-        """Pass every portion through the streams, stopping and resuming them after the first."""
-        starts = [
-            *(partial(start, self.warehouse, self._folder, AT_ONCE) for start in on_feed),
-            *(partial(start, self.warehouse, AT_ONCE) for start in on_clean_events),
-        ]
-        portions = feed.play_back(self.snapshot.feed, self._folder, self._portions)
-        _run_streams(starts, islice(portions, 1))
-        _run_streams(starts, portions)
-
-
-def _run_streams(starts: Sequence[Callable[[], StreamingQuery]], portions: Iterable[None]) -> None:
-    """Start the streams, upstream ones first, and stop them once ``portions`` have passed."""
-    with ExitStack() as cleanup:
-        running = []
-        for start in starts:
-            running.append(start())
-            cleanup.callback(running[-1].stop)
-        for _ in portions:
-            # Waiting downstream first lets it work on one portion while the next is cleaned.
-            for query in reversed(running):
-                query.processAllAvailable()
-        for query in running:
-            query.processAllAvailable()
+    """Every cart's outcome at the end of the feed: the purchase within 30 minutes, if any."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.empty_warehouse()
+    _keep_current(warehouse, _arrivals(snapshot, portions), carts.start_cart_outcomes)
+    return carts.current_outcomes(warehouse)
+
+
+def _arrivals(snapshot: Snapshot, portions: int) -> Iterator[str]:
+    return feed.play_back(snapshot.feed, scratch_folder(snapshot.spark, "feed"), portions)
+
+
+def _keep_current(
+    warehouse: Warehouse,
+    arrivals: Iterator[str],
+    start_table: Callable[[Warehouse, Trigger], StreamingQuery],
+) -> None:
+    """Take each portion through the clean events and on into one table that follows them."""
+    for folder in arrivals:
+        clean.start_clean_events(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
+        start_table(warehouse, CATCH_UP_AND_STOP).awaitTermination()

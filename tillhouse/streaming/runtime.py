@@ -23,7 +23,6 @@ from tillhouse.sources.warehouse import Warehouse
 Trigger = Mapping[str, str | bool]
 
 EVERY_MINUTE: Trigger = {"processingTime": "1 minute"}
-AT_ONCE: Trigger = {"processingTime": "0 seconds"}
 CATCH_UP_AND_STOP: Trigger = {"availableNow": True}
 
 _STATE_SETTINGS = {
