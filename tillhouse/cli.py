@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dashboard import panels
 from tillhouse.dashboard.preview import overview
+from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.ingestion import load
 from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.land import current_batch_id, describe_batches, land_feed
@@ -25,7 +26,7 @@ from tillhouse.sources.catalog import export_seed
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import PRODUCTS, QUARANTINE, RAW_EVENTS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import ConcurrentLoad, Warehouse
 from tillhouse.streaming.ingest import catch_up, start_ingest
 
 _SHOWN_ROWS = 100
@@ -81,7 +82,11 @@ def land(feed: str, landing: str, batch_id: str | None = None) -> None:
 
 def ingest(warehouse: Warehouse, sources: Sequence[str]) -> None:
     """Store the files' new valid events, quarantine their invalid lines and audit each file."""
+    started_at = time_literal(utc_now())
     _show("Ingested", load.ingest(warehouse, sources).orderBy("batch_id"))
+    quarantined = warehouse.read(QUARANTINE)
+    rejected = quarantined.where(quarantined.quarantined_at >= started_at)
+    _show("Rejected", rejected.select("batch_id", "event_id", "error_message"))
 
 
 def resume(warehouse: Warehouse, landing: str) -> None:
@@ -117,7 +122,10 @@ def export_catalog(warehouse: Warehouse, catalog: str) -> None:
 
 def build(warehouse: Warehouse, incremental: bool = False) -> None:
     """Bring the revenue, funnel and product marts up to date."""
-    (refresh_marts if incremental else build_models)(warehouse)
+    if incremental:
+        refresh_marts(warehouse)
+    else:
+        build_models(warehouse)
     _show("Models", describe_models(warehouse))
 
 
@@ -217,7 +225,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["warehouse"] = Warehouse(SparkSession.active(), options["warehouse"])
     try:
         command(**options)
-    except (DataTestsFailed, FileExistsError, FileNotFoundError) as failure:
+    except (ConcurrentLoad, DataTestsFailed, FileExistsError, FileNotFoundError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

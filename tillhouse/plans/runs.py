@@ -4,6 +4,7 @@ Both stop at the first step that raises and leave a row in ``job_runs`` either w
 library function that can be called again on its own, so a scheduler may also run them as tasks.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ JOB_RUNS = Table(
     },
 )
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -45,9 +48,14 @@ class RunResult:
 
 @dataclass
 class _Progress:
-    step: str
+    job: str
+    step: str | None = None
     problem: str | None = None
 
+    def begin(self, step: str) -> None:
+        _log.info("%s: %s", self.job, step)
+        self.step = step
+
 
 def daily_run(
     warehouse: Warehouse,
@@ -62,9 +70,10 @@ def daily_run(
     The feed lands as daily batches, or as one under ``batch_id``. The marts are replaced in full,
     or with ``incremental`` only on the dates that changed.
     """
-    with _logged(warehouse, "daily_run", first_step="land") as progress:
+    with _logged(warehouse, "daily_run") as progress:
+        progress.begin("land")
         batches = land_feed(feed, landing_folder, batch_id)
-        progress.step = "ingest"
+        progress.begin("ingest")
         ingested = load.ingest_batches(warehouse, batches)
         return RunResult(ingested, _build_and_test(warehouse, catalog, progress, incremental))
 
@@ -73,7 +82,8 @@ def rebuild(
     warehouse: Warehouse, landing_folder: str, catalog: DataFrame | str, since: str | None = None
 ) -> RunResult:
     """Get a lost warehouse back from the landing zone: replay, load ``catalog``, build, test."""
-    with _logged(warehouse, "rebuild", first_step="replay") as progress:
+    with _logged(warehouse, "rebuild") as progress:
+        progress.begin("replay")
         ingested = load.replay(warehouse, landing_folder, since)
         return RunResult(ingested, _build_and_test(warehouse, catalog, progress))
 
@@ -96,14 +106,17 @@ def report(warehouse: Warehouse, result: RunResult) -> DataFrame:
 def _build_and_test(
     warehouse: Warehouse, catalog: DataFrame | str, progress: _Progress, incremental: bool = False
 ) -> Verdict:
-    progress.step = "seed"
+    progress.begin("seed")
     if isinstance(catalog, DataFrame):
         load_products(warehouse, catalog)
     else:
         load_seed(warehouse, catalog)
-    progress.step = "build"
-    (refresh_marts if incremental else build_models)(warehouse)
-    progress.step = "test"
+    progress.begin("build")
+    if incremental:
+        refresh_marts(warehouse)
+    else:
+        build_models(warehouse)
+    progress.begin("test")
     verdict = run_tests(warehouse)
     if not verdict.passed:
         progress.problem = verdict.summary()
@@ -111,8 +124,8 @@ def _build_and_test(
 
 
 @contextmanager
-def _logged(warehouse: Warehouse, job: str, first_step: str) -> Iterator[_Progress]:
-    progress, started_at = _Progress(first_step), utc_now()
+def _logged(warehouse: Warehouse, job: str) -> Iterator[_Progress]:
+    progress, started_at = _Progress(job), utc_now()
     try:
         yield progress
     except BaseException as error:
