@@ -9,6 +9,7 @@ from tests.support import event, store, values, write_batch
 from tillhouse.functions.times import on_dates
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
+from tillhouse.session import partition_count
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import landing, lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -61,9 +62,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = mock.Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+@pytest.fixture
+def new_cluster():
+    """Stands for an unconfigured session on a cluster whose executors have not started yet."""
+    session = mock.Mock()
+    session.conf.get = lambda key, default="200": default
+    session.sparkContext.configure_mock(master="yarn", defaultParallelism=2)
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder(new_cluster):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "anything")
+        scratch_folder(new_cluster, "anything")
+
+
+def test_a_cluster_that_is_still_starting_does_not_fix_tiny_widths(new_cluster):
+    assert partition_count(new_cluster) == 200

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -102,7 +103,8 @@ class Files:
 
     def _create(self, path: str):
         # A local checksum file would make the file unreadable once someone edits it by hand.
-        plain = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        adds_checksums = get_java_class(self._hadoop.fs.ChecksumFileSystem).isInstance(self._fs)
+        plain = self._fs.getRawFileSystem() if adds_checksums else self._fs
         return closing(plain.create(self._path(path), True))
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import is_local
 from tillhouse.sources.files import Files
 
 
@@ -41,6 +42,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import default_settings, partition_count
+from tillhouse.session import SHUFFLE_PARTITIONS, default_settings, partition_count
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ class Stream:
             .trigger(**self._trigger)
             .option("checkpointLocation", f"{self._warehouse.root}/{self._folder}")
         )
-        width = {"spark.sql.shuffle.partitions": str(partition_count(spark))}
+        width = {SHUFFLE_PARTITIONS: str(partition_count(spark))}
         with default_settings(spark, {**_STATE_SETTINGS, **width}):
             return writer.start()
 
