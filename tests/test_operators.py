@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, staged, values
 from tillhouse.analytics.merchandise import browse_rank
-from tillhouse.functions.times import on_dates
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.ordered import Ordered, exact_median, match_as_of
@@ -150,13 +149,3 @@ def test_browse_rank_equals_the_solved_equations(spark, small_slices):
     assert list(incoming) == moves.sum(axis=0).tolist()
     assert list(found) == pytest.approx(scores.tolist(), rel=1e-3)
     assert sum(found) == pytest.approx(1)
-
-
-def test_a_date_filter_is_exact_for_many_scattered_dates(spark):
-    moments = [at(days=n, hours=12, microseconds=shift) for n in range(90) for shift in (-1, 0)]
-    rows = literal_rows(spark, [(moment,) for moment in (*moments, None)], "at timestamp_ntz")
-    dates = {at(days=n).date() for n in random.Random(8).sample(range(90), 35)}
-    expected = [moment for moment in moments if moment.date() in dates]
-    assert values(rows.where(on_dates("at", dates)), "at") == expected
-    assert values(rows.where(on_dates("at", {*dates, None})), "at") == [*expected, None]
-    assert values(rows.where(on_dates("at", [])), "at") == []

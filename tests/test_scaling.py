@@ -1,14 +1,15 @@
 """Properties of the plans that keep the jobs cheap on a large cluster."""
 
-from datetime import date
+import random
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import event, store, values, write_batch
-from tillhouse.functions.times import on_dates
+from tests.support import at, event, frame, store, values, write_batch
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
+from tillhouse.models.staging import STG_EVENTS
 from tillhouse.session import partition_count
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import landing, lookup
@@ -27,14 +28,41 @@ def plan_of(capsys, configure):
     return explain
 
 
-def test_revenue_reads_only_purchases_of_the_wanted_dates(spark, awkward_snapshot, plan_of):
-    events = Snapshot(spark, awkward_snapshot).events
-    plan = plan_of(marts.daily_revenue(events.where(on_dates("event_at", [date(2026, 3, 2)]))))
+def test_the_revenue_mart_reads_only_purchases_and_few_columns(spark, awkward_snapshot, plan_of):
+    plan = plan_of(marts.daily_revenue(Snapshot(spark, awkward_snapshot).events))
     assert "EqualTo(event_type,purchase)" in plan
-    assert "GreaterThanOrEqual(event_ts,2026-03-02T00:00)" in plan
     assert "session_id" not in plan and "event_id" not in plan
 
 
+def test_reading_scattered_dates_is_exact_at_midnight(warehouse):
+    moments = [at(days=n, hours=12, microseconds=shift) for n in range(90) for shift in (-1, 0)]
+    store(warehouse, *(event(str(moment), event_ts=moment) for moment in (*moments, None)))
+    dates = {at(days=n).date() for n in random.Random(8).sample(range(90), 35)}
+    expected = [moment for moment in moments if moment.date() in dates]
+    assert values(warehouse.read_on(RAW_EVENTS, dates), "event_ts") == expected
+    assert values(warehouse.read_on(RAW_EVENTS, {*dates, None}), "event_ts") == [*expected, None]
+    assert values(warehouse.read_on(RAW_EVENTS, []), "event_ts") == []
+    dates |= {at(days=-2 * n).date() for n in range(1, 1000)}
+    assert values(warehouse.read_on(RAW_EVENTS, dates), "event_ts") == expected
+
+
+def test_reading_scattered_dates_skips_most_of_history(spark, warehouse, configure):
+    configure("parquet.block.size", "8192")
+    configure("spark.sql.adaptive.enabled", "false")
+    numbered = frame(spark, RAW_EVENTS, [event("e", "purchase")]).withColumn(
+        "n", F.expr("explode(sequence(0, 199999))")
+    )
+    varied = {"event_id": F.col("n"), "event_ts": F.expr("event_ts + make_dt_interval(n % 400)")}
+    warehouse.append(RAW_EVENTS, numbered.withColumns(varied), "history")
+    dates = [None, *(at(days=n).date() for n in range(0, 400, 33))]
+
+    revenue = marts.daily_revenue(STG_EVENTS.over(warehouse.read_on(RAW_EVENTS, dates)))
+
+    assert [row.num_purchases for row in revenue.collect()] == 13 * [500]
+    scan = revenue._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_a_line_is_parsed_once_and_without_python(spark, landing_folder, plan_of):
     lines = landing.read_lines(spark, [landing.Batch(str(write_batch(landing_folder, "1", "{}")))])
     plan = plan_of(judge_lines(lines).where(is_valid()))

@@ -5,7 +5,8 @@ zoned timestamp, so results do not depend on the session's time zone.
 """
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ _ISO = (
     r"[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
 )
-_MAX_PUSHED_RANGES = 16
+_MAX_RANGES = 16
 
 
 def parse_iso(column: str) -> Column:
@@ -69,23 +70,24 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
-def on_dates(column: str, dates: Collection[date | None]) -> Column:
-    """Whether a time column falls on one of ``dates``; ``None`` selects rows without a time.
+def on_dates(day: str, dates: Collection[date | None]) -> Column:
+    """Whether the SQL date ``day`` is one of ``dates``, among which ``None`` stands for null."""
+    listed = ", ".join(f"DATE '{wanted}'" for wanted in sorted(filter(None, dates)))
+    return _any_of(day, dates, [f"{day} IN ({listed})"] if listed else [])
 
-    The condition is also stated as a few ranges of the bare column, split at the widest gaps,
-    because only that form lets Parquet skip row groups and pages.
+
+def around_dates(day: str, dates: Collection[date | None]) -> Column:
+    """A looser :func:`on_dates` made of a few ranges, which leave out the widest gaps.
+
+    Parquet can skip by each range. Of a long list it would use only the first and last date.
     """
-    days = sorted(day for day in dates if day is not None)
-    undated = f"{column} IS NULL" if None in dates else "false"
-    if not days:
-        return F.expr(undated)
-    gaps = [(a, b) for a, b in zip(days, days[1:]) if b - a > timedelta(days=1)]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1])
-    firsts = [days[0], *(after for _, after in widest)]
-    lasts = [*(before for before, _ in widest), days[-1]]
-    ranges = " OR ".join(
-        f"{column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
-        for first, last in zip(firsts, lasts)
-    )
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"({ranges} OR {undated}) AND (date({column}) IN ({listed}) OR {undated})")
+    days = sorted(filter(None, dates))
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([*days[:1], *(end for gap in widest for end in gap), *days[-1:]])
+    ranges = zip(ends[::2], ends[1::2])
+    return _any_of(day, dates, [f"{day} BETWEEN DATE '{a}' AND DATE '{b}'" for a, b in ranges])
+
+
+def _any_of(day: str, dates: Collection[date | None], conditions: list[str]) -> Column:
+    return F.expr(" OR ".join([*conditions, f"{day} IS NULL" if None in dates else "false"]))

@@ -7,13 +7,13 @@ one, because it is new, was built in full or was stopped halfway, is built afres
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import on_dates
 from tillhouse.models import marts
 from tillhouse.models.products import edition_of, stored_products
 from tillhouse.models.staging import STG_EVENTS
@@ -112,6 +112,9 @@ class _Coverage:
     def all_events(self) -> DataFrame:
         return STG_EVENTS.over(self.warehouse.read(RAW_EVENTS, self._stored))
 
+    def events_on(self, dates: Collection[date | None]) -> DataFrame:
+        return STG_EVENTS.over(self.warehouse.read_on(RAW_EVENTS, dates, self._stored))
+
     def arrived_events(self) -> DataFrame:
         return STG_EVENTS.over(self.warehouse.read_loads(RAW_EVENTS, self._stored - self.covered))
 
@@ -148,8 +151,7 @@ def _recompute_dates(coverage: _Coverage, compute: Callable[[DataFrame], DataFra
     touched, known = {day for (day,) in dates.collect()}, warehouse.dates(mart)
     with coverage.extending():
         if touched:
-            events = coverage.all_events().where(on_dates("event_at", touched))
-            warehouse.replace_dates(mart, compute(events))
+            warehouse.replace_dates(mart, compute(coverage.events_on(touched)))
     patched = [(day, "updated" if day in known else "inserted") for day in touched]
     return literal_rows(warehouse.spark, patched, _DATE_REPORT)
 

@@ -13,13 +13,18 @@ from tillhouse.vocabulary import TEXT_KEYS
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types, and how its files are laid out."""
+    """A table's name, its columns with their SQL types, and how its files are laid out.
+
+    A mart can have a folder per value of its ``date_column``. The loads of an append-only table
+    are bucketed and sorted, and can be read by the date of the time that they are ``dated_by``.
+    """
 
     name: str
     columns: Mapping[str, str]
     date_column: str | None = None
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -55,6 +60,7 @@ RAW_EVENTS = Table(
     {**EVENT_COLUMNS, "batch_id": "string"},
     bucket_by="event_id",
     sort_by=("event_type", "event_ts"),
+    dated_by="event_ts",
 )
 QUARANTINE = Table(
     "quarantined_events",

@@ -5,6 +5,7 @@ not at all and never changes, so a job that repeats an append after a crash cann
 twice. A warehouse has one writer per table at a time, and any number of readers.
 """
 
+import dataclasses
 import io
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
@@ -16,13 +17,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_now
+from tillhouse.functions.times import around_dates, date_of, on_dates, utc_now
 from tillhouse.session import partition_count
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import Table, arrow_schema, literal_rows
 
 _LOAD_PREFIX = "load_id="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet skips row groups by a date but not by a timestamp_ntz, so dated files carry one too.
+_STORED_DATE = "stored_date"
 
 
 class ConcurrentLoad(RuntimeError):
@@ -71,9 +74,18 @@ class Warehouse:
 
     def read(self, table: Table, loads: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or as it was with only ``loads``. A missing table is empty."""
-        own = self._read_own(table) if loads is None else self.read_loads(table, loads)
+        own = self._read_own(table, loads)
         return reduce(DataFrame.unionByName, [*self._read_inherited(table), own])
 
+    def read_on(
+        self, table: Table, dates: Collection[date | None], loads: Collection[str] | None = None
+    ) -> DataFrame:
+        """Like :meth:`read` for the rows on ``dates``. Row groups without any are not read."""
+        dated = dataclasses.replace(table, columns={**table.columns, _STORED_DATE: "date"})
+        nearby = self._read_own(dated, loads).where(around_dates(_STORED_DATE, dates))
+        parts = [*self._read_inherited(table), nearby.drop(_STORED_DATE)]
+        return reduce(DataFrame.union, parts).where(on_dates(f"date({table.dated_by})", dates))
+
     def loads(self, table: Table) -> set[str]:
         """The ids of an append-only table's loads."""
         return {e.name.removeprefix(_LOAD_PREFIX) for e in self.files.entries(self.path(table))}
@@ -167,6 +179,8 @@ class Warehouse:
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
 
     def _write_load(self, table: Table, rows: DataFrame, path: str) -> None:
+        if table.dated_by:
+            rows = rows.withColumn(_STORED_DATE, date_of(table.dated_by))
         if table.bucket_by:
             buckets = self.buckets(table)
             writer = rows.repartition(buckets, table.bucket_by).write.format("parquet")
@@ -190,7 +204,9 @@ class Warehouse:
     def _read_inherited(self, table: Table) -> list[DataFrame]:
         return [self._scan(table, [self.inherited[table]])] if table in self.inherited else []
 
-    def _read_own(self, table: Table) -> DataFrame:
+    def _read_own(self, table: Table, loads: Collection[str] | None) -> DataFrame:
+        if loads is not None:
+            return self.read_loads(table, loads)
         return self._scan(table, [self.path(table)] if self.exists(table) else [])
 
     def _scan(self, table: Table, paths: list[str], root: str | None = None) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import all_present, is_type
-from tillhouse.functions.times import on_dates
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.operators.ordered import match_as_of
 from tillhouse.operators.skew import salted_join
@@ -49,8 +48,7 @@ def start_cart_outcomes(
     stream = Stream(warehouse, CART_OUTCOMES.name, trigger)
 
     def sink(arrived: DataFrame, epoch: int) -> None:
-        history = _carts_and_purchases(STG_EVENTS.over(warehouse.read(CLEAN_EVENTS)))
-        with materialized(_near(history, arrived, within)) as stored:
+        with materialized(_near(warehouse, arrived, within)) as stored:
             warehouse.append(CART_OUTCOMES, _match(arrived, stored, within), stream.load_id(epoch))
 
     return stream.start(_carts_and_purchases(follow_clean_events(warehouse)), "append", sink)
@@ -69,11 +67,12 @@ def _carts_and_purchases(events: DataFrame) -> DataFrame:
     return wanted.select(*_KEYS, "event_at", "event_id", "event_type")
 
 
-def _near(stored: DataFrame, arrived: DataFrame, within: timedelta) -> DataFrame:
+def _near(warehouse: Warehouse, arrived: DataFrame, within: timedelta) -> DataFrame:
     """The stored events that could match one of those that ``arrived``."""
     first, last = ((F.col("event_at") + F.lit(shift)).cast("date") for shift in (-within, within))
     dates = arrived.select(F.explode(F.sequence(first, last))).distinct()
-    in_reach = stored.where(on_dates("event_at", [day for (day,) in dates.collect()]))
+    stored = warehouse.read_on(CLEAN_EVENTS, [day for (day,) in dates.collect()])
+    in_reach = _carts_and_purchases(STG_EVENTS.over(stored))
     return salted_join(in_reach, arrived.select(*_KEYS).distinct(), _KEYS)
 
 

@@ -22,6 +22,7 @@ CLEAN_EVENTS = Table(
     "clean_events",
     {**EVENT_COLUMNS, "received_at": "timestamp_ntz", "is_late": "boolean"},
     sort_by=("event_type", "event_ts"),
+    dated_by="event_ts",
 )
 REJECT_ALERTS = Table(
     "reject_alerts",
