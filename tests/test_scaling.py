@@ -70,17 +70,22 @@ def test_a_line_is_parsed_once_and_without_python(spark, landing_folder, plan_of
     assert "Python" not in plan and "Exchange" not in plan
 
 
-def test_a_large_load_neither_shuffles_nor_sorts_history(spark, warehouse, plan_of, monkeypatch):
+@pytest.mark.parametrize("partitions", ["3", "8", "32"])
+def test_a_large_load_neither_shuffles_nor_sorts_history(
+    spark, warehouse, plan_of, monkeypatch, configure, partitions
+):
     monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", 100)
     store(warehouse, event("1"), event("a"))
     store(warehouse, event("2"))
+    configure("spark.sql.shuffle.partitions", partitions)
     incoming = spark.range(10).selectExpr("string(id) AS event_id")
 
     found = lookup.find_stored(warehouse, RAW_EVENTS, incoming).select("event_id")
 
     plan = plan_of(found)
-    assert "Bucketed: true" in plan and "ReadSchema: struct<event_id:string>" in plan
-    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    above_history, _, history = plan.partition("FileScan")
+    assert "Bucketed: true" in history and "ReadSchema: struct<event_id:string>" in history
+    assert "Exchange" not in above_history and "Sort" not in plan
     assert values(found, "event_id") == ["1", "2"]
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import partition_count
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -29,8 +28,9 @@ def find_stored(warehouse: Warehouse, table: Table, wanted: DataFrame) -> DataFr
         keys = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS key_hash"))
         is_wanted = F.expr(f"xxhash64({key}) = key_hash")
     else:
-        keys, is_wanted = wanted.select(key).distinct(), key
-        tasks = min(warehouse.buckets(table), partition_count(warehouse.spark))
-        if count * _ENTRY_BYTES + text_bytes <= _MAX_HASH_TABLE_BYTES * tasks:
+        # Left to itself Spark would shuffle the table if the session has more partitions than it.
+        buckets = warehouse.buckets(table)
+        keys, is_wanted = wanted.select(key).distinct().repartition(buckets, key), key
+        if count * _ENTRY_BYTES + text_bytes <= _MAX_HASH_TABLE_BYTES * buckets:
             keys = keys.hint("shuffle_hash")
     return reduce(DataFrame.unionByName, [part.join(keys, is_wanted, "semi") for part in parts])
