@@ -1,4 +1,4 @@
-"""Walking through the Arrow batches of a task in steps of bounded size."""
+"""Walking through the Arrow batches of a task in bounded steps, and array helpers for them."""
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 Batches = Iterable[pa.RecordBatch]
 
 _ROW_BYTES = 1024
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_slices(batches: Batches, max_bytes: int = 2**22) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Batches, max_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """``batches`` in slices of at most ``max_bytes`` of ``text`` plus one row. No row is cut.
 
     Every row is charged a fixed extra, which bounds a slice of very short texts too.
@@ -57,5 +58,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def absorb(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The 64-bit ``hashes`` of some sequences, after appending one of ``values`` to each."""
+    mixed = (hashes + values) * _GOLDEN_RATIO
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(changes(values)).tolist(), len(values)])

@@ -1,11 +1,28 @@
 """The corpus operators with their production settings, on a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import exact_dedup, mixing, secret_scan, url_filter
+from tillhouse.llm import (
+    exact_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from tillhouse.llm.tokens import tokenized_pieces
 from tillhouse.llm.words import text_or_empty, without_whitespace
 
+SEQUENCE_TOKENS = 2048
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 0
+TOXICITY_THRESHOLD = 0.3
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 URL_RULES = (
     ("org/", url_filter.ALLOW),
@@ -20,6 +37,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """``docs`` as pieces that fit a sequence. The folder defaults to ``$TOKENIZER_DIR``."""
+    path = f"{tokenizer_folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    return tokenized_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+
+
+def is_held_out() -> Column:
+    """The quarter of all documents whose labels are kept for judging the classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier, trained on the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.train(read_table(spark, folder, "documents"), labels)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host and path, the longest rule that fits it, and whether it is allowed."""
     entries = [F.struct(F.lit(url), F.lit(verdict)) for url, verdict in URL_RULES]
@@ -27,12 +67,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, folder, "pages"), rules)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its component among those that share 85% of their three-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    return near_dedup.near_duplicates(docs, shingle_words=3, similarity=0.85)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences, with a checksum."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, folder, "documents")
     return mixing.mix_plan(docs, mixing.cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the words that 13-word windows of earlier ones cover, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), window=13)
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of the base rules' secrets, and the spans of all rules."""
     docs = read_table(spark, folder, "documents")
@@ -56,6 +114,13 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, the verdict, and whether its label was held out."""
+    scored = toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the one that stays of those equal but for whitespace, and their digest."""
     docs = read_table(spark, folder, "documents")

@@ -9,10 +9,9 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import offsets_of
+from tillhouse.llm.batches import absorb, offsets_of
 
 _WHITESPACE = r"\x20\x09-\x0D"
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def text_or_empty() -> Column:
@@ -33,12 +32,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def absorb(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The 64-bit ``hashes`` of some sequences, after appending one of ``values`` to each."""
-    mixed = (hashes + values) * _GOLDEN_RATIO
-    return mixed ^ (mixed >> np.uint64(29))
-
-
 class Words:
     """The words of some texts, laid end to end. A null text has none.
 
@@ -59,10 +52,6 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def remaining(self) -> np.ndarray:
-        """For each word, how many words its text has from there on."""
-        return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self))
-
     def run_hashes(self, length: int) -> np.ndarray:
         """For each word, a hash of the ``length`` words from there, or of all that its text has."""
         coded = self.strings.dictionary_encode()
