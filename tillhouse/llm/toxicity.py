@@ -1,80 +1,103 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes.
 
-Each n-gram that a text holds counts once, with the value of its log-count ratio between toxic and
+Each n-gram in a text's words counts once, with the value of its log-count ratio between toxic and
 clean texts. See Wang and Manning, "Baselines and Bigrams" (2012). The scaling makes telling
-n-grams cheap under the penalty, which leaves all others without weight. So a long text gathers no
-noise, and one insult at its end counts as much as in a short text.
+n-grams cheap under the penalty, which leaves most others without weight. Vectors are shortened to
+about unit length, so that one insult is enough and the faint signs in a long text do not add up.
 
 Odd rows: a null text is empty, and an empty text gets the score of a text without any evidence.
 Texts of any length are scored whole. Every row is scored, also a repeated one, and from its text
-alone. In training, rows without a label are ignored and a repeated text counts once. With one class
-or no rows at all, every text gets the smoothed share of toxic examples.
+alone. In training, rows without an id or label are ignored and a repeated text counts once. With
+one class or no rows at all, every text gets the smoothed share of toxic examples.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, changes, offsets_of, text_slices
+from tillhouse.llm.batches import Batches, changes, offsets_of, ranges, text_slices
 from tillhouse.llm.bloom import sparse_join
-from tillhouse.llm.words import text_or_empty
+from tillhouse.llm.words import Words, text_or_empty
 from tillhouse.sources.scratch import materialize
 
-_GRAM_LENGTHS = range(3, 8)
-_HASH_BITS = 22
+_GRAM_LENGTHS = range(4, 11)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_ROWS_PER_TASK = 2_500
+_SIEVE_BITS = 21
+# Each n-gram starts out as if so many texts, of both classes in proportion, held it.
+_SMOOTHING = 5
+_MIN_RATIO = 1.0
+# Added to a vector's squared length, so that a few faint n-grams are not blown up.
+_NORM_FLOOR = 30.0
+_TRAINING_BYTES_PER_TASK = 2**23
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The hashes of the n-grams that matter, in ascending order, with their weights."""
+class Vocabulary:
+    """The hashes of the n-grams that count, in ascending order, and their log-count ratios."""
 
     grams: np.ndarray
+    ratios: np.ndarray
+
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of ``texts`` as rows, columns and values, in row and column order."""
+        sieve = np.zeros(2**_SIEVE_BITS, bool)
+        sieve[self.grams >> 32 - _SIEVE_BITS] = True
+        rows, grams = _grams_by_text(texts, lambda hashes: sieve.take(hashes >> 32 - _SIEVE_BITS))
+        columns = np.searchsorted(self.grams[:-1], grams)
+        is_known = self.grams[columns] == grams
+        rows, columns = rows[is_known], columns[is_known]
+        values = self.ratios[columns]
+        return rows, columns, values / np.sqrt(np.bincount(rows, values**2)[rows] + _NORM_FLOOR)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A weight for each n-gram of the vocabulary. Its size does not grow with the corpus."""
+
+    vocabulary: Vocabulary
     weights: np.ndarray
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``score`` of each text, from 0 to 1. An earlier one is replaced."""
-        return docs.withColumn("score", self._scorer()(text_or_empty()))
+        return docs.withColumn("score", self._probability())
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-        return docs.where(self._scorer()(text_or_empty()) < threshold)
+        return docs.where(self._probability() < threshold)
 
-    def _scorer(self):
+    def _probability(self) -> Column:
         @F.arrow_udf("double")
-        def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            slots = _slots(self.grams)
-            for texts in columns:
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
                 margins = [np.zeros(0)]
-                for batch in _small_slices([pa.record_batch({"text": texts})]):
-                    rows, features = _features(batch["text"], slots)
-                    margins.append(np.bincount(rows, self.weights[features], len(batch)))
+                for some in text_slices([pa.record_batch({"text": texts})]):
+                    rows, columns, values = self.vocabulary.features(some["text"])
+                    margins.append(np.bincount(rows, values * self.weights[columns], len(some)))
                 yield pa.array(np.exp(-np.logaddexp(0, -np.concatenate(margins) - self.intercept)))
 
-        return toxicity
+        return toxicity(text_or_empty())
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_grams: int = 4_000,
-    penalty: float = 4.0,
+    max_grams: int = 16_000,
+    penalty: float = 0.04,
 ) -> ToxicityModel:
-    """Learn from the texts of ``docs`` and the ``toxic`` flag (0 or 1) that ``labels`` gives their ids.
+    """Learn from the texts of ``docs`` and the flag ``toxic`` that ``labels`` gives their ids.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of the id. The regression
     chooses among the ``max_grams`` n-grams that lean most clearly towards toxic texts, and pays
-    ``penalty`` per unit of weight.
+    about ``penalty`` per unit of weight.
     """
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -86,101 +109,106 @@ def train(
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     labelled = sparse_join(texts, materialize(sample, "labels"), ["doc_id"])
     examples = materialize(labelled.select("text", "toxic").distinct(), "examples")
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    examples = examples.repartition((toxic + clean) // _ROWS_PER_TASK + 1)
-    grams, ratios = _telling_grams(examples, toxic, clean, max_grams)
-    if not len(grams):
-        return ToxicityModel(grams, ratios, float(np.log((toxic + 0.1) / (clean + 0.9))))
+    toxic, clean, size = examples.agg(
+        F.count_if("toxic"), F.count_if(~F.col("toxic")), F.sum(F.octet_length("text"))
+    ).first()
+    examples = examples.repartition((size or 0) // _TRAINING_BYTES_PER_TASK + 1)
+    vocabulary = _telling_grams(examples, toxic, clean, max_grams)
+    if not len(vocabulary.grams):
+        return ToxicityModel(vocabulary, np.zeros(0), float(np.log((toxic + 0.1) / (clean + 0.9))))
     regression = LogisticRegression(
-        regParam=penalty / (toxic + clean),
-        elasticNetParam=0.9,
-        standardization=False,
-        maxIter=100,
-        tol=1e-5,
+        regParam=penalty / (toxic + clean), elasticNetParam=0.8, standardization=False, tol=1e-5
     )
-    fitted = regression.fit(_vectors(examples, grams, ratios))
-    weights = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(grams[weights != 0], weights[weights != 0], fitted.intercept)
+    fitted = regression.fit(_vectors(examples, vocabulary))
+    return ToxicityModel(vocabulary, fitted.coefficients.toArray(), fitted.intercept)
 
 
-def _telling_grams(
-    examples: DataFrame, toxic: int, clean: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose excess in toxic texts is the least likely by chance, with their ratios."""
-    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
-    excess = (in_toxic * clean - in_clean * toxic).cast("double")
+def _telling_grams(examples: DataFrame, toxic: int, clean: int, limit: int) -> Vocabulary:
+    """The n-grams whose excess in toxic texts is the least likely by chance (chi-squared)."""
+    in_toxic, in_clean, everyone = F.col("in_toxic"), F.col("in_clean"), toxic + clean
+    toxic_share, clean_share = F.try_divide(in_toxic, F.lit(toxic)), F.try_divide(in_clean, F.lit(clean))
+    prior = _SMOOTHING / max(everyone, 1)
     holders = in_toxic + in_clean
-    ratio = F.log((in_toxic + 1) / (toxic + 2)) - F.log((in_clean + 1) / (clean + 2))
+    surprise = F.try_divide((toxic_share - clean_share) ** 2, holders * (everyone - holders))
     chosen = (
         examples.mapInArrow(_count_grams, "gram long, in_clean long, in_toxic long")
         .groupBy("gram")
         .agg(F.sum("in_clean").alias("in_clean"), F.sum("in_toxic").alias("in_toxic"))
-        .where(excess > 0)
-        .orderBy(F.desc(excess * excess / holders / (toxic + clean - holders)), "gram")
+        .withColumn("ratio", F.log((toxic_share + prior) / (clean_share + prior)))
+        .where(F.col("ratio") > _MIN_RATIO)
+        .orderBy(surprise.desc(), "gram")
         .limit(limit)
-        .select("gram", ratio)
+        .select("gram", "ratio")
     )
     found = np.array(sorted(chosen.collect())).reshape(-1, 2)
-    return found[:, 0].astype(np.int64), found[:, 1]
+    return Vocabulary(found[:, 0].astype(np.int64), found[:, 1])
 
 
 def _count_grams(batches: Batches) -> Batches:
     """In how many clean and toxic texts of this task each n-gram occurs."""
-    counts = np.zeros((2, 2**_HASH_BITS), np.int32)
-    for batch in _small_slices(batches):
-        rows, grams = _features(batch["text"])
-        classes = batch["toxic"].cast(pa.int64()).to_numpy()
-        np.add.at(counts.ravel(), classes[rows] << _HASH_BITS | grams, np.int32(1))
-    grams = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([grams, *counts[:, grams].astype(np.int64)], ["gram", "in_clean", "in_toxic"])
-
-
-def _vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    def present(batches: Batches) -> Batches:
-        slots = _slots(grams)
-        for batch in _small_slices(batches):
-            rows, features = _features(batch["text"], slots)
-            offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-            listed = pa.ListArray.from_arrays(offsets, features)
-            yield pa.record_batch({"toxic": batch["toxic"], "slots": listed})
-
-    scaled = F.udf(lambda slots: SparseVector(len(grams), slots, ratios[slots]), VectorUDT())
-    listed = examples.mapInArrow(present, "toxic boolean, slots array<long>")
-    label = F.col("toxic").cast("double").alias("label")
-    return materialize(listed.select(label, scaled("slots").alias("features")), "features")
+    sightings = [np.zeros(0, np.int64)]
+    for batch in text_slices(batches, 2**19):
+        rows, grams = _grams_by_text(batch["text"])
+        sightings.append(2 * grams + batch["toxic"].to_numpy(zero_copy_only=False)[rows])
+    sightings = np.concatenate(sightings)
+    sightings.sort()
+    heads = np.flatnonzero(changes(sightings))
+    counts, (grams, is_toxic) = np.diff(heads, append=len(sightings)), divmod(sightings[heads], 2)
+    yield pa.record_batch(
+        {"gram": grams, "in_clean": counts * (1 - is_toxic), "in_toxic": counts * is_toxic}
+    )
 
 
-def _small_slices(batches: Batches) -> Batches:
-    """Slices whose hashes fit the processor's cache."""
-    return text_slices(batches, 2**18)
+def _vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def vectorize(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            rows, *entries = vocabulary.features(batch["text"])
+            offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+            lists = [pa.ListArray.from_arrays(offsets, part) for part in entries]
+            yield pa.record_batch([batch["toxic"], *lists], ["toxic", "columns", "values"])
 
+    size = len(vocabulary.grams)
+    sparse = F.udf(lambda columns, values: SparseVector(size, columns, values), VectorUDT())
+    listed = examples.mapInArrow(vectorize, "toxic boolean, columns array<long>, values array<double>")
+    label = F.col("toxic").cast("double").alias("label")
+    return materialize(listed.select(label, sparse("columns", "values").alias("features")), "features")
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    """A table from every possible hash to its place among ``grams``, or -1."""
-    slots = np.full(2**_HASH_BITS, -1, np.min_scalar_type(-len(grams) - 1))
-    slots[grams] = np.arange(len(grams))
-    return slots
 
+def _grams_by_text(
+    texts: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of a text's number and an n-gram's hash, in ascending order."""
+    words = Words(texts)
+    coded = words.strings.dictionary_encode()
+    owners, grams = _grams_by_word(coded.dictionary, is_wanted)
+    counts, codes = np.bincount(owners, minlength=len(coded.dictionary)), coded.indices.to_numpy()
+    occurrences = grams[ranges(offsets_of(counts)[codes], counts[codes])]
+    return _distinct_pairs(np.repeat(words.rows(), counts[codes]), occurrences)
 
-def _features(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a text's number and an n-gram's hash, or with ``slots`` its slot.
 
-    Texts are lower-cased. Their ends, ASCII punctuation and control characters count as spaces.
-    """
-    padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    ends = offsets_of([len(text) for text in padded])[1:]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+def _grams_by_word(
+    words: pa.Array, is_wanted: Callable[[np.ndarray], np.ndarray] | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for words in lower case, whose ends and ASCII punctuation count as spaces."""
+    lowered = pc.utf8_lower(words)
+    sizes = pc.utf8_length(lowered).to_numpy() + 2
+    padded = "".join(map(" {} ".format, lowered.to_numpy(zero_copy_only=False)))
+    points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     in_word = (points > 127) | (points - ord("a") < 26) | (points - ord("0") < 10)
     points = np.where(in_word, points, ord(" "))
-    hashes, pairs = np.zeros(len(points) + 1, np.uint32), []
+    owner_at = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    hashes, owners, grams = np.zeros(len(points) + 1, np.uint32), [], []
     for length in range(1, _GRAM_LENGTHS.stop):
         hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + points[length - 1 :]) * _MULTIPLIER
         if length in _GRAM_LENGTHS:
-            features = hashes >> 32 - _HASH_BITS
-            features = features if slots is None else slots.take(features)
-            starts = np.flatnonzero(features >= 0)
-            rows = np.searchsorted(ends, starts, "right")
-            pairs.append((rows << _HASH_BITS | features[starts])[starts + length <= ends[rows]])
-    pairs = np.sort(np.concatenate(pairs))
+            fits = owner_at[: len(hashes)] == owner_at[length - 1 :]
+            starts = np.flatnonzero(fits & is_wanted(hashes) if is_wanted else fits)
+            owners.append(owner_at[starts])
+            grams.append(hashes[starts])
+    return _distinct_pairs(np.concatenate(owners), np.concatenate(grams))
+
+
+def _distinct_pairs(owners: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(owners.astype(np.int64) << 32 | grams)
     pairs = pairs[changes(pairs)]
-    return pairs >> _HASH_BITS, pairs & 2**_HASH_BITS - 1
+    return pairs >> 32, pairs & 2**32 - 1
