@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ _TYPE_PATTERNS = {
     "array": r"\[",
     "string": '"',
     "number": "[-0-9]",
-    "integer": "-?[0-9]+$",
     "boolean": "true|false",
     "null": "null",
 }
@@ -39,11 +40,12 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     if unsupported := schema.keys() - _KEYWORDS:
         raise ValueError(f"unsupported keywords at {path}: {sorted(unsupported)}")
     text = F.to_json(value)
-    number = F.when(_has_type(value, "number"), text.try_cast("double"))
+    number = F.when(_has_type(text, "number"), text.try_cast("double"))
     faults = []
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        faults.append(_fault(~_has_type(value, *types), path, f"not {' or '.join(types)}"))
+        fits = reduce(or_, [_has_type(text, name) for name in types])
+        faults.append(_fault(~fits, path, f"not {' or '.join(types)}"))
     if "enum" in schema:
         allowed = [F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]]
         faults.append(_fault(~text.isin(allowed), path, "not an allowed value"))
@@ -76,8 +78,10 @@ def _member_faults(members: Column, schema: Mapping, path: str) -> list[Column]:
     return faults
 
 
-def _has_type(value: Column, *types: str) -> Column:
-    return F.to_json(value).rlike(f"^(?:{'|'.join(_TYPE_PATTERNS[name] for name in types)})")
+def _has_type(text: Column, name: str) -> Column:
+    if name == "integer":
+        return _has_type(text, "number") & (text.try_cast("double") % 1 == 0)
+    return text.rlike(f"^(?:{_TYPE_PATTERNS[name]})")
 
 
 def _fault(condition: Column, path: str, what: str) -> Column:

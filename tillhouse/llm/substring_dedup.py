@@ -12,8 +12,8 @@ every match is decided on the words themselves, so the result is exact.
 
 Odd rows: a null text is empty, and texts of any length are used whole. A passage that repeats only
 within one document stays. A row without an id is neither searched nor changed. Rows that share an
-id are taken for repeats of one document and lose the same places. Other columns play no part, and
-an empty table gives an empty result.
+id are each judged against smaller ids, not against each other. Other columns play no part, and an
+empty table gives an empty result.
 """
 
 from functools import partial, reduce
@@ -33,6 +33,8 @@ from tillhouse.session import partition_count
 from tillhouse.sources.scratch import materialize, materialized
 
 _READERS_PER_REPLICA = 64
+_ROW = ["doc_id", "text_hash"]
+_PASSAGE = ["doc_id", "passage"]
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 2**19) -> DataFrame:
@@ -42,19 +44,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 2**19)
     the same. Places count words from 0, and ``stop`` is exclusive. A shard indexes and searches
     about ``shard_words`` words.
     """
-    if window < 1:
-        raise ValueError("a window needs a word")
-    passages = _texts(docs).dropna().withColumn("origin", F.lit(0))
-    anchor_words, found = max(1, window // 2), []
-    while True:
-        shards = _sharded(passages, _routes(passages, window, anchor_words), window, shard_words)
-        schema = "doc_id long, start int, stop int, text string"
-        searched = materialize(shards.mapInArrow(partial(_search, window=window), schema), "spans")
-        found.append(searched.where(F.col("text").isNull()).drop("text"))
-        passages = searched.dropna().select("doc_id", "text", F.col("start").alias("origin"))
-        if passages.isEmpty():
-            return _merged(reduce(DataFrame.union, found), ["doc_id"])
-        anchor_words = window
+    return _spans(_texts(docs), window, shard_words).drop("text_hash")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 2**19) -> DataFrame:
@@ -63,13 +53,32 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 2**19)
     What goes are the :func:`repeated_spans`. The other words are joined by single spaces.
     """
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    by_document = repeated_spans(docs, window, shard_words).groupBy("doc_id").agg(spans)
-    marked = sparse_join(_texts(docs), materialize(by_document, "spans"), ["doc_id"], "left")
+    texts = _texts(docs)
+    by_row = materialize(_spans(texts, window, shard_words).groupBy(_ROW).agg(spans), "spans")
+    marked = sparse_join(texts, by_row, _ROW, "left")
     return marked.mapInArrow(_remove, "doc_id long, n_words long, n_removed long, text string")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), "text")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+
+
+def _spans(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """Search passages, at first whole texts. Each begins at the word ``origin`` of its row."""
+    if window < 1:
+        raise ValueError("a window needs a word")
+    passages = texts.dropna().withColumn("origin", F.lit(0))
+    anchor_words, found = max(1, window // 2), []
+    while True:
+        passages = passages.withColumn("passage", F.xxhash64("text_hash", "origin"))
+        shards = _sharded(passages, _routes(passages, window, anchor_words), window, shard_words)
+        schema = "doc_id long, text_hash long, start int, stop int, text string"
+        searched = materialize(shards.mapInArrow(partial(_search, window=window), schema), "spans")
+        found.append(searched.where(F.col("text").isNull()).drop("text"))
+        passages = searched.dropna().select(*_ROW, "text", F.col("start").alias("origin"))
+        if passages.isEmpty():
+            return _merged(reduce(DataFrame.union, found), _ROW)
+        anchor_words = window
 
 
 def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
@@ -79,7 +88,7 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """
     anchored = passages.mapInArrow(
         partial(_anchors, window=window, anchor_words=anchor_words),
-        "doc_id long, origin int, start int, windows int, anchor long",
+        "doc_id long, passage long, start int, windows int, anchor long",
     )
     # Powers of four, so that neighbouring anchors mostly agree and their windows travel together.
     replicas = F.pow(4, F.ceil(F.log(4.0, F.col("readers") / _READERS_PER_REPLICA)))
@@ -94,7 +103,7 @@ def _routes(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
         possible = BloomFilter(shared, ["anchor"]).possible_hits(anchors)
         owned = HotKeys(anchors, ["anchor"]).join(possible, shared)
         runs = owned.withColumn("stop", F.col("start") + F.col("windows"))
-        return materialize(_merged(runs, ["doc_id", "origin", "owner", "replicas"]), "routes")
+        return materialize(_merged(runs, [*_PASSAGE, "owner", "replicas"]), "routes")
 
 
 def _merged(spans: DataFrame, keys: list[str]) -> DataFrame:
@@ -116,12 +125,12 @@ def _sharded(passages: DataFrame, routes: DataFrame, window: int, shard_words: i
     shard_count = max(words // shard_words + 1, partition_count(routes.sparkSession))
     listed = F.collect_list(F.struct("start", "stop", "owner", "replicas")).alias("routes")
     routed = (
-        BloomFilter(routes, ["doc_id", "origin"])
+        BloomFilter(routes, _PASSAGE)
         .possible_hits(passages)
-        .join(routes.groupBy("doc_id", "origin").agg(listed), ["doc_id", "origin"])
+        .join(routes.groupBy(_PASSAGE).agg(listed), _PASSAGE)
         .mapInArrow(
             partial(_cut, window=window),
-            "doc_id long, origin int, text string, owner long, replicas long",
+            "doc_id long, text_hash long, origin int, text string, owner long, replicas long",
         )
     )
     is_streamed = F.col("doc_id") != F.col("owner")
@@ -131,7 +140,7 @@ def _sharded(passages: DataFrame, routes: DataFrame, window: int, shard_words: i
     shard = F.pmod(F.hash("owner") + F.col("replica"), shard_count)
     return (
         routed.withColumn("replica", F.explode(visited))
-        .select(shard.alias("shard"), is_streamed.alias("is_streamed"), "doc_id", "origin", "text")
+        .select(shard.alias("shard"), is_streamed.alias("is_streamed"), *_ROW, "origin", "text")
         .repartition("shard")
         .sortWithinPartitions("shard", "is_streamed")
     )
@@ -153,7 +162,7 @@ def _anchors(batches: Batches, window: int, anchor_words: int) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
-                "origin": batch["origin"].take(rows),
+                "passage": batch["passage"].take(rows),
                 "start": (places[heads] - words.offsets[rows]).astype(np.int32),
                 "windows": np.diff(heads, append=len(places)).astype(np.int32),
                 "anchor": anchors[heads].view(np.int64),
@@ -170,6 +179,7 @@ def _cut(batches: Batches, window: int) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
+                "text_hash": batch["text_hash"].take(rows),
                 "origin": batch["origin"].to_numpy()[rows] + starts,
                 "text": words.joined(ranges(words.offsets[rows] + starts, counts), counts),
                 "owner": routes.field("owner"),
@@ -218,6 +228,7 @@ def _intervals(
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(rows),
+            "text_hash": batch["text_hash"].take(rows),
             "start": starts.astype(np.int32),
             "stop": (starts + lengths).astype(np.int32),
             "text": pc.if_else(is_match[firsts], None, texts),

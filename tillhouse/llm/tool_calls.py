@@ -28,8 +28,8 @@ def format_chats(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per message, with its ``position`` in its conversation, from 0.
 
     Returns ``conv_id``, ``position``, ``turn``, ``role``, ``call_id``, ``problems`` and the
-    ``message`` as canonical JSON: members sorted at every depth, no spaces, one spelling per string
-    and number. ``tools`` maps each tool's name to the JSON Schema of its arguments.
+    ``message`` as canonical JSON: members sorted at every depth, no spaces, uniform escapes and no
+    trailing zeros. ``tools`` maps each tool's name to the JSON Schema of its arguments.
 
     No message is dropped for its ``problems``. They are ``malformed``, ``repeated id`` (only the
     first call and result with an id are linked), ``unanswered``, ``no such call``, ``unknown
