@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, event, frame, product, staged, values
 from tillhouse.learning import anomalies, forecast, propensity, queries, recommendations, segments
+from tillhouse.models import marts
+from tillhouse.snapshot import Snapshot
 from tillhouse.sources.tables import EVENT_COLUMNS, PRODUCTS
 from tillhouse.vocabulary import CATEGORIES
 
@@ -120,6 +123,60 @@ def test_the_forecast_learns_trend_and_weekends_but_not_a_sale_or_an_outage(spar
     assert_same_rows(values(surprised.drop("actual_revenue")), [(*r[:2], r[3]) for r in rows])
 
 
+def made_up_sales(spark, days, per_day):
+    """Purchases with growth, busy weekends, a sale, an outage and prices that vary."""
+    weekend = "if(weekday(DATE '2025-03-03' + int(id)) >= 5, 1.4, 1)"
+    oddity = f"CASE id WHEN {days - 25} THEN 3 WHEN {days - 20} THEN 0.2 ELSE 1 END"
+    noise = "(0.95 + pmod(hash(id), 100) / 1000)"
+    count = f"int({per_day} * (1 + id / {days} / 2) * {weekend} * {oddity} * {noise})"
+    return (
+        spark.range(days)
+        .selectExpr("id AS day", f"explode(sequence(1, {count})) AS n")
+        .selectExpr(
+            "day",
+            "'purchase' AS event_type",
+            f"array{CATEGORIES}[pmod(hash(day, n), 6)] AS product_category",
+            "double(5 + pmod(hash(n, day, 1), 50)) AS price",
+            "1 AS quantity",
+            "TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(day) AS event_at",
+        )
+    )
+
+
+def forecast_error_share(events):
+    """The forecast's summed error as a share of that of each category's last 28 days' mean."""
+    found = forecast.forecast_revenue(events).collect()
+    start = min(row.event_date for row in found)
+    recent = events.where(f"datediff(DATE '{start}', event_at) BETWEEN 1 AND 28")
+    totals = dict(values(marts.purchases(recent).groupBy("product_category").sum("amount")))
+    plain = sum(abs(row.actual_revenue - totals[row.product_category] / 28) for row in found)
+    return sum(abs(row.actual_revenue - row.forecast_revenue) for row in found) / plain
+
+
+def test_with_many_purchases_the_forecast_clearly_beats_the_recent_mean(spark):
+    events = made_up_sales(spark, days=70, per_day=600)
+    assert events.count() > 50_000 and forecast_error_share(events) < 0.8
+
+
+def test_the_oldest_month_of_a_year_still_counts(spark):
+    events = made_up_sales(spark, days=365, per_day=40)
+    dearer = events.withColumn("price", F.expr("if(day < 30, 50 * price, price)"))
+    before = values(forecast.forecast_revenue(events), "forecast_revenue")
+    after = values(forecast.forecast_revenue(dearer), "forecast_revenue")
+    assert 1.0001 < sum(after) / sum(before) < 1.1
+
+
+def test_the_models_on_sample_data(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    assert forecast_error_share(Snapshot(spark, folder).events) <= 1.1
+
+    scored = values(queries.purchase_propensity(spark, folder), "score", "purchased")
+    scores, bought = np.array(scored).T
+    others = scores[bought == 0]
+    area_under_curve = np.searchsorted(others, scores[bought == 1]).mean() / len(others)
+    assert area_under_curve >= 0.64 and abs(scores.mean() - bought.mean()) <= 0.05
+
+
 def test_crawlers_and_shared_ids_are_the_most_abnormal_sessions(spark, shoppers):
     crawler = [event(f"c{n}", session_id="crawler", event_ts=at(seconds=n)) for n in range(200)]
     shared = [event(f"z{n}", session_id="shared", user_id=f"z{n}") for n in range(9)]

@@ -3,9 +3,10 @@
     revenue = (level + slope * day) * weekday factor * the category's revenue per purchase
 
 Trend and weekday factors are fitted to the number of purchases over all categories, which is far
-steadier than one category's revenue. Days far off the fit, such as a sale or an outage, are set
-aside and the fit is repeated. After one aggregation of the events, everything runs on a frame of
-one row per date, so the windows here are bounded by the calendar.
+steadier than one category's revenue. Every day of the history counts, recent ones more. The fit is
+repeated with less weight on the days far off it, such as a sale, an outage, or the empty months
+between a reset clock and a shop's opening. After one aggregation of the events, everything runs on
+a frame of one row per date, so the windows here are bounded by the calendar.
 """
 
 from pyspark.sql import DataFrame
@@ -16,22 +17,22 @@ from tillhouse.models.marts import purchases
 from tillhouse.operators.calendar import fill_dates
 from tillhouse.vocabulary import CATEGORIES
 
-_REFITS = 2
-_MAX_DEVIATIONS = 3
-# Only recent weeks are learned from, and of those only the days after a small share of their
-# purchases has happened, which skips stray clocks before a young shop's opening.
-_HISTORY_DAYS = 12 * 7
-_OPENING_SHARE = 0.005
+# A day this old weighs a quarter of the newest. The weight falls slowly and never reaches zero.
+_MEMORY_DAYS = 42
+# A day this many standard deviations off the fit weighs a quarter as well.
+_TOLERANCE = 3
+# A line through all days could tilt towards the distant odd ones, so the first fits are level.
+_FITS_WITH_SLOPE = (False, False, False, True, True, True)
 
 
 def forecast_revenue(events: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Forecast the last ``days`` dates from the ones before them, beside what happened."""
-    fitted = _fit(_history(events, days))
-    for _ in range(_REFITS):
-        fitted = _fit(_set_aside_outliers(fitted))
+    """Forecast the last ``days`` dates from all the ones before them, beside what happened."""
+    fitted = _history(events, days)
+    for has_slope in _FITS_WITH_SLOPE:
+        fitted = _reweigh(_fit(fitted, has_slope))
 
     def beside_actual(category: str) -> str:
-        per_purchase = f"try_divide({_usual_sum(category)}, {_usual_sum('purchases')})"
+        per_purchase = f"try_divide({_weighted_sum(category)}, {_weighted_sum('purchases')})"
         return f"struct('{category}', {category} AS actual, expected * {per_purchase})"
 
     return (
@@ -48,7 +49,7 @@ def forecast_revenue(events: DataFrame, days: int = HELD_OUT_DAYS) -> DataFrame:
 
 
 def _history(events: DataFrame, days: int) -> DataFrame:
-    """Per date: purchases, revenue by category, and whether it is held out or learned from."""
+    """Per date: purchases, revenue by category, and its ``recency``, which is 0 if held out."""
     revenues = [
         F.expr(f"zeroifnull(sum(amount) FILTER (WHERE product_category = '{name}')) AS {name}")
         for name in CATEGORIES
@@ -59,38 +60,45 @@ def _history(events: DataFrame, days: int) -> DataFrame:
         .groupBy("event_date")
         .agg(F.count("*").alias("purchases"), *revenues)
     )
-    known = "sum(if(is_recent, purchases, 0))"
-    has_opened = f"{known} OVER (ORDER BY day) >= {_OPENING_SHARE} * {known} OVER ()"
     return (
         fill_dates(daily, "event_date", at_least=days)
-        .selectExpr("*", "datediff(event_date, max(event_date) OVER ()) AS day")
-        .selectExpr("*", f"day > {-days} AS held_out")
-        .selectExpr("*", f"NOT held_out AND day > {-days - _HISTORY_DAYS} AS is_recent")
-        .selectExpr("*", f"is_recent AND {has_opened} AS learned")
-        .selectExpr("*", "learned AS usual", "1D AS factor")
+        .selectExpr("*", f"double(datediff(event_date, max(event_date) OVER ()) + {days}) AS day")
+        .selectExpr("*", "day > 0 AS held_out")
+        .selectExpr("*", f"if(held_out, 0, pow(1 + pow(day / {_MEMORY_DAYS}, 2), -2)) AS recency")
+        .selectExpr("*", "recency AS weight", "1D AS factor")
     )
 
 
-def _fit(history: DataFrame) -> DataFrame:
+def _fit(history: DataFrame, has_slope: bool) -> DataFrame:
     """Fit the trend given the weekday factors, then the factors given the trend."""
-    adjusted = "if(usual, try_divide(purchases, factor), NULL)"
-    line = f"regr_intercept({adjusted}, day) OVER () + day * regr_slope({adjusted}, day) OVER ()"
+    exposure = _weighted_sum("factor")
+    centred = history.withColumns(
+        {
+            "level": F.expr(f"try_divide({_weighted_sum('purchases')}, {exposure})"),
+            "offset": F.expr(f"day - try_divide({_weighted_sum('factor * day')}, {exposure})"),
+        }
+    )
+    spread = _weighted_sum("factor * offset * offset")
+    slope = f"zeroifnull(try_divide({_weighted_sum('purchases * offset')}, {spread}))"
     weekday = "PARTITION BY weekday(event_date)"
-    factor = f"try_divide({_usual_sum('purchases', weekday)}, {_usual_sum('trend', weekday)})"
+    factor = f"try_divide({_weighted_sum('purchases', weekday)}, {_weighted_sum('trend', weekday)})"
+    if not has_slope:
+        return centred.withColumn("expected", F.col("level"))
     return (
-        history.withColumn("trend", F.expr(f"coalesce({line}, avg({adjusted}) OVER ())"))
-        .withColumn("trend", F.expr("greatest(trend, 0)"))
+        centred.withColumn("trend", F.expr(f"greatest(level + offset * {slope}, 0)"))
         .withColumn("factor", F.expr(f"coalesce({factor}, 1)"))
         .withColumn("expected", F.expr("trend * factor"))
     )
 
 
-def _set_aside_outliers(fitted: DataFrame) -> DataFrame:
-    squared_error = "pow(purchases - expected, 2) / (expected + 1)"
-    variance = f"greatest(avg(if(usual, {squared_error}, NULL)) OVER (), 1)"
-    is_near = f"{squared_error} <= {_MAX_DEVIATIONS**2} * {variance}"
-    return fitted.withColumn("usual", F.expr(f"learned AND {is_near}"))
+def _reweigh(fitted: DataFrame) -> DataFrame:
+    """Counts vary at least as much as Poisson's law has it, and more if most days say so."""
+    # The geometric mean of the misses, unlike their average, is not ruled by the odd days.
+    typical = f"expm1(try_divide({_weighted_sum('log1p(miss)')}, {_weighted_sum('1')}))"
+    trust = f"pow(1 + pow(miss / ({_TOLERANCE**2} * greatest({typical}, 1)), 4), -2)"
+    missed = fitted.withColumn("miss", F.expr("pow(purchases - expected, 2) / (expected + 1)"))
+    return missed.withColumn("weight", F.expr(f"recency * {trust}"))
 
 
-def _usual_sum(column: str, window: str = "") -> str:
-    return f"sum(if(usual, {column}, NULL)) OVER ({window})"
+def _weighted_sum(value: str, window: str = "") -> str:
+    return f"sum(if(held_out, NULL, weight * {value})) OVER ({window})"

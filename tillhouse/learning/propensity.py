@@ -48,10 +48,10 @@ def _describe_sessions(timed: DataFrame, products: DataFrame) -> DataFrame:
     )
     opened_by_purchase = F.when(is_type(PURCHASE), 1).otherwise(0)
     list_prices = one_row_per_product(products).select("product_id", "list_price")
+    with_habits = HotKeys(dated, ["user_id", "day"]).join(sessions, _habits(dated), "left")
     return (
-        HotKeys(dated, ["user_id", "day"])
-        .join(sessions, _habits(dated), "left")
-        .join(list_prices, "product_id", "left")
+        HotKeys(dated, ["product_id"])
+        .join(with_habits, list_prices, "left")
         .withColumn("purchased", F.col("purchases") > opened_by_purchase)
         .withColumn("label", (F.col(f"known_{PURCHASE}") > opened_by_purchase).cast("double"))
         .drop("user_id", "product_id")

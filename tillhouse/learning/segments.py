@@ -1,5 +1,7 @@
 """Shopper segments: k-means on each user's shares of the six categories."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,10 @@ from tillhouse.functions.measures import all_present
 from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import CATEGORIES
 
+_MAX_PASSES = 100
+
+_log = logging.getLogger(__name__)
+
 
 def segment_users(
     events: DataFrame, segments: int = 6, min_events: int = 5, seed: int = 1
@@ -20,8 +26,11 @@ def segment_users(
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        assigned = k_means.fit(profiles).transform(profiles)
+        k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_PASSES, tol=1e-3)
+        model = k_means.setPredictionCol("segment").fit(profiles)
+        if model.summary.numIter == _MAX_PASSES:
+            _log.warning("the segments were still moving after %d passes", _MAX_PASSES)
+        assigned = model.transform(profiles)
     means = assigned.groupBy("segment").agg(*[F.avg(c).alias(f"mean_{c}") for c in CATEGORIES])
     distance = F.sqrt(sum((F.col(c) - F.col(f"mean_{c}")) ** 2 for c in CATEGORIES))
     # One row per segment.
