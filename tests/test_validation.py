@@ -14,6 +14,7 @@ from tillhouse.profiling.landed import schema_drift
 from tillhouse.sources.tables import EVENT_FEED, literal_rows
 from tillhouse.vocabulary import EVENT_TYPES, REQUIRED_KEYS
 
+INFINITIES = ("Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 MESSAGES = {
     line("a"): None,
     line("a", "purchase", price=0): None,
@@ -46,7 +47,17 @@ MESSAGES = {
     line("a", "purchase", price="9.99"): "invalid price",
     line("a", "purchase", price=True): "invalid price",
     line("a", "purchase", price=math.nan): "invalid price",
-    line("a", "purchase", price=math.inf): "invalid price",
+    line("a", "purchase", price=1).replace(": 1,", ": 1e400,"): "invalid price",
+    line("a", "purchase", price=math.inf): "malformed json",
+    **{f'{line("a")[:-1]}, "x": [{word}]}}': "malformed json" for word in INFINITIES},
+    **dict.fromkeys(INFINITIES, "malformed json"),
+    line("a", note='"-Infinity\\', INF="+INF"): None,
+    line("a")[:-1] + ', "price": {"a":1,"a":2}}': None,
+    line("a", "purchase")[:-1] + ', "price": {"a":1,"a":2}}': "invalid price",
+    line("a", "purchase")[:-1] + ', "quantity": [{"a":1,"a":2}]}': "invalid quantity",
+    line("a", without=["user_id"])[:-1] + ', "price": {"a":1,"a":2}}': (
+        "event a missing fields: ['user_id']"
+    ),
     line("a", "add_to_cart", price=-0.01, quantity=None): "event a has negative price",
     line("a", "purchase", quantity=[1]): "invalid quantity",
     line("a", "purchase", quantity=0, timestamp="soon"): "event a has non-positive quantity",
@@ -62,6 +73,19 @@ TIMES = {
     "2026-03-08T22:30:00.123456789-03:30": datetime(2026, 3, 9, 2, 0, 0, 123_456),
     "2026-03-08 02:30-01": datetime(2026, 3, 8, 3, 30),
     "20260308T023000+0100": datetime(2026, 3, 8, 1, 30),
+    "2026-03-08T10": datetime(2026, 3, 8, 10),
+    "2026-03-08T10-0330": datetime(2026, 3, 8, 13, 30),
+    "2026-067T10:00:00": datetime(2026, 3, 8, 10),
+    "2024366T1000Z": datetime(2024, 12, 31, 10),
+    "2026-W10-7T10:00:00": datetime(2026, 3, 8, 10),
+    "2026W011T00": datetime(2025, 12, 29),
+    "2026-W53-5T00:00": datetime(2027, 1, 1),
+    "2025-W53-1T00:00": None,
+    "2026-W00-7T00:00": None,
+    "2026-366T10:00": None,
+    "2026-000T10:00": None,
+    "2026-0308T02:3000": None,
+    "20260308T02:30:00": None,
     "2026-02-30T10:00:00+00:00": None,
     "2026-02-30T10:00:00+01:00": None,
     "2026-03-08T25:00:00Z": None,
@@ -90,8 +114,8 @@ def damaged_lines(count):
 
 def parsed_or_error(text):
     try:
-        return json.loads(text)
-    except json.JSONDecodeError as error:
+        return json.loads(text, parse_constant={"NaN": math.nan}.__getitem__)
+    except (json.JSONDecodeError, KeyError) as error:
         return error
 
 
@@ -145,6 +169,19 @@ def test_schema_profile_equals_that_of_a_strict_parser(spark):
     assert_same_rows(schema_drift(as_lines(spark, texts)).collect(), expected)
 
 
+def test_a_line_with_a_repeated_key_in_its_price_keeps_its_other_values(spark):
+    text = line("a", quantity=3)[:-1] + ', "price": {"a":1,"a":2}}'
+    judged = judge_lines(as_lines(spark, [text]))
+    assert values(judged, "event_id", "price", "quantity") == [("a", None, 3)]
+
+
+def test_an_infinite_price_passes_in_the_feed_but_not_once_it_has_landed(spark):
+    feed = frame(spark, EVENT_FEED, deliveries(event("a", "purchase", price=math.inf)))
+    assert values(judge_feed(feed), "verdict") == ["valid"]
+    landed = feed.select(as_json_line().alias("line_text"))
+    assert values(judge_lines(landed), "verdict") == ["invalid_price"]
+
+
 def test_a_delivery_is_judged_like_the_line_that_it_lands_as(spark):
     sent = deliveries(
         event("a"),

@@ -3,9 +3,12 @@
 ``from_json`` stops at the end of the first value and ignores what follows, so ``{...} junk`` and
 two objects run together would both pass. Here a line is parsed as the first item of a two-item
 array whose second item, the *seal*, holds the line's own hash. The seal comes through intact only
-if the line is exactly one JSON value.
+if the line is exactly one JSON value. Of the words that the parser takes for numbers, only ``NaN``
+is allowed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +22,34 @@ def is_blank(line: str) -> Column:
     return F.expr(rf"NOT (startswith({line}, '{{') OR {line} RLIKE r'(?U)\S')")
 
 
-def with_object(rows: DataFrame, name: str, line: str, fields: str) -> DataFrame:
-    """Add a struct of ``fields``, null unless ``line`` is exactly one JSON object."""
-    return _with_sealed(rows, name, line, f"struct<{fields}, _seal string>")
+def with_object(
+    rows: DataFrame, name: str, line: str, texts: Sequence[str], variants: Sequence[str]
+) -> DataFrame:
+    """Add a struct of the members ``texts`` and ``variants``, null unless ``line`` is one object.
+
+    A variant cannot hold an object with a repeated key, and then fails the whole parse. Such a line
+    is read again member by member, and an empty object stands in for what cannot be held.
+    """
+    text_fields = ", ".join(f"{key} string" for key in texts)
+    fields = ", ".join([text_fields, *(f"{key} variant" for key in variants)])
+    members = [f"_texts.{key}" for key in texts] + [
+        f"if(_texts.{key} LIKE '{{%' OR _texts.{key} LIKE '[%', parse_json('{{}}'), "
+        f"from_json({line}, '{key} variant', {_OPTIONS}).{key}) AS {key}"
+        for key in variants
+    ]
+    all_as_text = ", ".join([text_fields, *(f"{key} string" for key in variants)])
+    is_object = rf"{line} RLIKE r'^\s*\{{' AND {is_one_value(line)}"
+    as_texts = f"from_json({line}, '{all_as_text}', {_OPTIONS})"
+    reread = f"if({name} IS NULL AND {is_object}, {as_texts}, NULL)"
+    mended = f"if(_texts IS NULL, {name}, struct({', '.join(members)}, '' AS _seal)) AS {name}"
+    parsed = _with_sealed(rows, name, line, f"struct<{fields}, _seal string>")
+    return parsed.withColumn("_texts", F.expr(reread)).selectExpr(*rows.columns, mended)
 
 
 def is_one_value(line: str) -> str:
     """SQL for whether a line is exactly one JSON value of any kind."""
     items = f"from_json(concat('[', {line}, ',', {_seal(line)}, ']'), 'array<string>', {_OPTIONS})"
-    return f"slice({items}, 2, 2) <=> array({_seal(line)})"
+    return f"(slice({items}, 2, 2) <=> array({_seal(line)}) AND NOT {_names_infinity(line)})"
 
 
 def object_keys(line: str) -> str:
@@ -84,6 +106,12 @@ def _seal(line: str) -> str:
     return f"string(xxhash64({line}))"
 
 
+def _names_infinity(line: str) -> str:
+    """SQL for whether ``Infinity`` or ``INF`` stands outside strings, where JSON has no I."""
+    outside_strings = f"regexp_replace({line}, r'{_STRING_TOKEN}', '')"
+    return f"(contains({line}, 'I') AND contains({outside_strings}, 'I'))"
+
+
 def _with_sealed(rows: DataFrame, name: str, line: str, object_type: str) -> DataFrame:
     """Add the line's object, or null if the line is anything else.
 
@@ -93,5 +121,5 @@ def _with_sealed(rows: DataFrame, name: str, line: str, object_type: str) -> Dat
     wrapped = f"""concat('{{"_items":[', {line}, ',{{"_seal":"', {_seal(line)}, '"}}]}}')"""
     parsed = f"from_json({wrapped}, '_items array<{object_type}>, _damaged string', {_OPTIONS})"
     intact = f"_damaged IS NULL AND size(_items) = 2 AND get(_items, 1)['_seal'] = {_seal(line)}"
-    unwrapped = f"if({intact}, get(_items, 0), NULL) AS {name}"
+    unwrapped = f"if({intact} AND NOT {_names_infinity(line)}, get(_items, 0), NULL) AS {name}"
     return rows.selectExpr("*", f"inline(array({parsed}))").selectExpr(*rows.columns, unwrapped)

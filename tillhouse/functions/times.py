@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"
 
 _ISO_IN_UTC = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(?=(Z|\+00:00)?\z)"
-# Groups: year, month, day; hour, minute, second, fraction; the offset's sign, hours and minutes.
-_ISO = (
-    r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
-    r"[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
-)
+# A calendar, ordinal or week date and a time, both with separators or both without.
+_EXTENDED = r"-(\d\d-\d\d|\d{3}|W\d\d-[1-7])[T ]\d\d(:\d\d(:\d\d([.,]\d+)?)?)?"
+_BASIC = r"(\d{4}|\d{3}|W\d\d[1-7])[T ]\d\d(\d\d(\d\d([.,]\d+)?)?)?"
+_ISO = rf"^(?!0000)\d{{4}}({_EXTENDED}|{_BASIC})(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)?\z"
+# Groups: hour, minute, second, fraction; the offset's sign, hours and minutes.
+_CLOCK = r"[T ](\d\d):?(\d\d)?:?(\d\d)?[.,]?(\d*)([+-]?)(\d\d)?:?(\d*)"
 _MAX_RANGES = 16
 
 
@@ -30,11 +30,11 @@ def parse_iso(column: str) -> Column:
     """
 
     def group(number: int) -> str:
-        return f"regexp_extract({column}, r'{_ISO}', {number})"
+        return f"regexp_extract({column}, r'{_CLOCK}', {number})"
 
-    to_the_minute = f"regexp_replace({column}, r'{_ISO}', '$1-$2-$3 $4:$5:')"
-    local = f"concat({to_the_minute}, lpad({group(6)}, 2, '0'), '.', {group(7)}, '0')"
-    hours, minutes = (f"int(concat({group(8)}, '0', {group(number)}))" for number in (9, 10))
+    clock = ", ':', ".join(f"lpad({group(number)}, 2, '0')" for number in (1, 2, 3))
+    local = f"concat({_calendar_date(column)}, ' ', {clock}, '.', {group(4)}, '0')"
+    hours, minutes = (f"int(concat({group(5)}, '0', {group(number)}))" for number in (6, 7))
     return F.expr(f"""
         coalesce(
             try_cast(regexp_substr({column}, r'{_ISO_IN_UTC}') AS timestamp_ntz),
@@ -89,5 +89,22 @@ def around_dates(day: str, dates: Collection[date | None]) -> Column:
     return _any_of(day, dates, [f"{day} BETWEEN DATE '{a}' AND DATE '{b}'" for a, b in ranges])
 
 
+def _calendar_date(column: str) -> str:
+    """SQL for the date in an ISO-8601 time as ``yyyy-MM-dd``; null if its year has no such day."""
+    year = f"left({column}, 4)"
+    rest = f"replace(regexp_extract({column}, '^....([^T ]+)', 1), '-', '')"
+    ordinal = f"date_add(make_date(int({year}), 1, 1), int({rest}) - 1)"
+    # Week 1 is the one that holds 4 January.
+    fourth, week = f"make_date(int({year}), 1, 4)", f"int(substr({rest}, 2, 2))"
+    in_week = f"date_add({fourth}, 7 * {week} + int(right({rest}, 1)) - 8 - weekday({fourth}))"
+    return f"""
+        CASE WHEN contains({column}, 'W')
+            THEN if(weekofyear({in_week}) = {week}, string({in_week}), NULL)
+            WHEN length({rest}) = 3 THEN if(year({ordinal}) = int({year}), string({ordinal}), NULL)
+            ELSE concat({year}, regexp_replace({rest}, '..', '-$0'))
+        END
+    """
+
+
 def _any_of(day: str, dates: Collection[date | None], conditions: list[str]) -> Column:
     return F.expr(" OR ".join([*conditions, f"{day} IS NULL" if None in dates else "false"]))

@@ -6,7 +6,7 @@ SELECT
         AND (
             event_type = 'page_view'
             OR event_type IN ('add_to_cart', 'purchase')
-                AND isfinite(price) AND price >= 0 AND quantity > 0
+                AND NOT isnan(price) AND price >= 0 AND quantity > 0
         )
     ) IS TRUE AS is_valid
 FROM event_feed

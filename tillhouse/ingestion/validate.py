@@ -28,6 +28,8 @@ class Rule(NamedTuple):
 
 VALID = "valid"
 _IS_CART = f"event_type IN {CART_EVENT_TYPES}"
+# The quantity passed its rules as a number, but the stored column cannot hold it.
+HAS_OVERSIZED_QUANTITY = f"verdict = '{VALID}' AND {_IS_CART} AND quantity IS NULL"
 
 # The first broken rule decides. The messages are the quarantine's stored format; in them %1$s is
 # the event's id, %2$s its missing keys, %3$s its type and %4$s its type in quotes.
@@ -45,11 +47,7 @@ RULES = (
         f"{_IS_CART} AND NOT has_amounts",
         "event %1$s is %3$s but missing price/quantity",
     ),
-    Rule(
-        "invalid_price",
-        f"{_IS_CART} AND (price IS NULL OR isnan(price) OR abs(price) = double('inf'))",
-        "invalid price",
-    ),
+    Rule("invalid_price", f"{_IS_CART} AND (price IS NULL OR isnan(price))", "invalid price"),
     Rule("negative_price", f"{_IS_CART} AND price < 0", "event %1$s has negative price"),
     Rule("invalid_quantity", f"{_IS_CART} AND sent_quantity IS NULL", "invalid quantity"),
     Rule(
@@ -71,9 +69,7 @@ _MESSAGE_ARGUMENTS = r"""
 _FINDINGS = ("is_json", "is_object", "missing_keys", "has_amounts", "has_time", "sent_quantity")
 
 # Amounts are read as variants, which keep 9.99 apart from "9.99" and null apart from absent.
-_LINE_FIELDS = ", ".join(
-    [*(f"{key} string" for key in REQUIRED_KEYS), "price variant", "quantity variant"]
-)
+_AMOUNTS = ("price", "quantity")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -81,6 +77,34 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return judge(parse_lines(lines))
 
 
+def judge_all_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`judge_lines`, but blank lines stay, with a null verdict."""
+    verdict = F.when(~json_text.is_blank("line_text"), F.col("verdict"))
+    return judge(_parse(lines)).withColumn("verdict", verdict)
+
+
+def fails_stored_rules() -> Column:
+    """Whether :func:`judge_stored` would reject an event."""
+    has_sound_amounts = "price >= 0 AND price < double('inf') AND quantity > 0"
+    is_sound = f"event_type IN {EVENT_TYPES} AND (NOT {_IS_CART} OR {has_sound_amounts})"
+    return F.expr(f"({is_sound}) IS NOT TRUE")
+
+
+def judge_stored(events: DataFrame) -> DataFrame:
+    """Every stored event with its ``verdict`` and ``error_message``. Null amounts were not sent."""
+    finite_or_nan = F.expr("if(abs(price) = double('inf'), double('nan'), price)")
+    described = events.withColumn("price", finite_or_nan).selectExpr(
+        "*",
+        "true AS is_json",
+        "true AS is_object",
+        "'' AS missing_keys",
+        "price IS NOT NULL AND quantity IS NOT NULL AS has_amounts",
+        "false AS has_time",
+        "quantity AS sent_quantity",
+    )
+    return judge(described)
+
+
 def judge_feed(feed: DataFrame) -> DataFrame:
     """Every delivery with its ``verdict`` and ``error_message``. Works on streams too."""
     described = feed.selectExpr(
@@ -110,10 +134,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A sound line is parsed once. Only one that is no object, or has a null field, is read again.
     """
-    filled = lines.where(~json_text.is_blank("line_text"))
+    return _parse(lines.where(~json_text.is_blank("line_text")))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
     has_null = " OR ".join(f"_sent.{key} IS NULL" for key in REQUIRED_KEYS)
     keys = f"if(_sent IS NOT NULL AND ({has_null}), {json_text.object_keys('line_text')}, NULL)"
-    typed = json_text.with_object(filled, "_sent", "line_text", _LINE_FIELDS).withColumns(
+    sent = json_text.with_object(lines, "_sent", "line_text", REQUIRED_KEYS, _AMOUNTS)
+    typed = sent.withColumns(
         {
             "_keys": F.expr(keys),
             "price": json_text.finite_number("_sent.price"),

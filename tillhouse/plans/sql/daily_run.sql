@@ -1,4 +1,7 @@
-WITH merged AS MATERIALIZED {{events_with_feed}}
+-- A landed line cannot carry an infinite price.
+WITH event_feed AS (
+    SELECT * REPLACE (CASE WHEN isfinite(price) THEN price END AS price) FROM main.event_feed
+), merged AS MATERIALIZED {{events_with_feed}}
 SELECT
     count(DISTINCT received_at::DATE) AS batches,
     count(*) AS events_read,
