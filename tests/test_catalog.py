@@ -7,8 +7,8 @@ from decimal import Decimal
 from tests.support import assert_same_rows, frame, product, values
 from tillhouse.functions.csv_text import plain_decimal
 from tillhouse.models.products import load_seed
-from tillhouse.sources.catalog import export_seed
-from tillhouse.sources.tables import PRODUCTS, literal_rows
+from tillhouse.sources.catalog import export_seed, parse_seed_lines, read_seed
+from tillhouse.sources.tables import CATALOG_LINES, PRODUCTS, literal_rows
 
 PRODUCT_ROWS = [
     product("p1", "books", 12.0),
@@ -70,6 +70,21 @@ def test_loading_replaces_the_dimension_and_reports_lines_left_out(warehouse, tm
     ]
 
 
+def test_lines_in_a_table_are_parsed_like_those_in_a_file(spark, tmp_path):
+    body = ['"a","",n/a', "", " \t", "b,books", "c,x,1,99", '"d ""e"", f",x, 2', ",,", "g,x,1,"]
+    lines = ["product_id,product_category,price", *body]
+    (tmp_path / "products.csv").write_text("\n".join(lines))
+    from_file, _ = read_seed(spark, str(tmp_path / "products.csv"))
+    numbered = literal_rows(spark, enumerate(lines, 7), CATALOG_LINES.ddl)
+    assert values(parse_seed_lines(numbered)) == values(from_file) and from_file.count() == 3
+
+
+def test_an_export_returns_the_files_lines_even_if_a_field_spans_two(spark, tmp_path):
+    path, rows = tmp_path / "products.csv", [product("p1", "two\nlines"), product("p2")]
+    lines = values(export_seed(frame(spark, PRODUCTS, rows), str(path)))
+    assert lines == list(enumerate(path.read_text().splitlines(), 1)) and len(lines) == 4
+
+
 def test_prices_are_spelled_as_the_shortest_plain_decimal(spark):
     rng = random.Random(5)
     numbers = [0.0, -2.5, 2e-3, 1e7, 2e22, 0.1 + 0.2]

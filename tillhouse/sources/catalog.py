@@ -9,6 +9,9 @@ from tillhouse.sources.files import Files, escape_glob
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import CATALOG_LINES, PRODUCTS, literal_rows
 
+_FIELDS = "product_id string, product_category string, price string, line_text string"
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "line_text"}
+
 
 def read_seed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The products in a seed file, and its lines that do not have exactly three fields.
@@ -16,29 +19,35 @@ def read_seed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     Text is kept as written. Repeats, missing ids and unknown categories are kept too: finding
     them is the job of the data tests. A price that is no decimal number becomes null.
     """
-    fields = spark.read.csv(
-        escape_glob(path),
-        schema="product_id string, product_category string, price string, line_text string",
-        header=True,
-        escape='"',
-        columnNameOfCorruptRecord="line_text",
-    )
+    fields = spark.read.csv(escape_glob(path), schema=_FIELDS, header=True, **_DIALECT)
     # The reader counts a line's fields only if all of them are asked for, so they are stored.
     rows = materialize(fields, "seed")
-    products = rows.where("line_text IS NULL").withColumn("price", parse_decimal(F.col("price")))
-    return products.drop("line_text"), rows.where("line_text IS NOT NULL").select("line_text")
+    return _products(rows), rows.where("line_text IS NOT NULL").select("line_text")
+
+
+def parse_seed_lines(lines: DataFrame) -> DataFrame:
+    """The products of :func:`read_seed` from a file's ``line_no`` and ``line_text`` as rows."""
+    header = lines.agg(F.min("line_no")).scalar()
+    body = lines.where((F.col("line_no") > header) & F.col("line_text").rlike(r"\S"))
+    return _products(body.select(F.inline(F.array(F.from_csv("line_text", _FIELDS, _DIALECT)))))
 
 
 def export_seed(products: DataFrame, path: str) -> DataFrame:
     """Write ``products`` as one seed file and return its numbered lines.
 
-    Rows are sorted on all columns, so the same products always give the same bytes.
+    Rows are sorted on all columns, so the same products always give the same bytes. A field
+    with a line break makes its product span several lines.
     """
     lines = materialize(_seed_lines(products), "seed-lines").orderBy("line_no")
     Files(products.sparkSession, path).write_lines(path, lines.select("line_text"))
     return lines
 
 
+def _products(fields: DataFrame) -> DataFrame:
+    whole = fields.where("line_text IS NULL").drop("line_text")
+    return whole.withColumn("price", parse_decimal(F.col("price")))
+
+
 def _seed_lines(products: DataFrame) -> DataFrame:
     nulls_last = [F.struct(F.col(name).isNull(), name).alias(name) for name in PRODUCTS.columns]
     line_text = F.concat_ws(
@@ -47,11 +56,13 @@ def _seed_lines(products: DataFrame) -> DataFrame:
         quote_field(F.col("product_category")),
         F.coalesce(plain_decimal(F.col("price")), F.lit("")),
     )
+    lines = F.split(line_text, "\n").alias("lines")
     body = (
-        Ordered(products.withColumn("place", F.struct(*nulls_last)), [], ["place"])
-        .sum_before("rows_above", F.lit(1))
+        Ordered(products.select(F.struct(*nulls_last).alias("place"), lines), [], ["place"])
+        .sum_before("lines_above", F.size("lines"))
         .rows()
-        .select((F.col("rows_above") + 2).alias("line_no"), line_text.alias("line_text"))
+        .select("lines_above", F.posexplode("lines").alias("within", "line_text"))
+        .selectExpr("lines_above + within + 2 AS line_no", "line_text")
     )
     header = [(1, ",".join(PRODUCTS.columns))]
     return literal_rows(products.sparkSession, header, CATALOG_LINES.ddl).unionByName(body)
