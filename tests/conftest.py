@@ -6,7 +6,7 @@ import pytest
 from tests.awkward import write_awkward_snapshot
 from tillhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillhouse.session import build_session
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MIN_BUCKET_BYTES_SETTING, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,6 +79,12 @@ def small_slices(configure):
     configure(MIN_SLICE_ROWS_SETTING, "12")
 
 
+@pytest.fixture
+def small_buckets(configure):
+    """Makes even the smallest load count as large enough to be bucketed."""
+    configure(MIN_BUCKET_BYTES_SETTING, "0")
+
+
 @pytest.fixture(params=["whole keys", "sliced keys"])
 def either_slicing(request):
     if request.param == "sliced keys":

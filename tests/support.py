@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.sources import tables
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.specs import spec_sql
 
 START = datetime(2026, 3, 2, 12)
@@ -93,7 +93,7 @@ def staged(spark, events: Iterable[Mapping]) -> DataFrame:
 def store(warehouse: Warehouse, *events: dict) -> None:
     """Put events straight into the event table, past validation."""
     rows = frame(warehouse.spark, tables.RAW_EVENTS, events)
-    warehouse.append(tables.RAW_EVENTS, rows, new_load_id())
+    warehouse.append(tables.RAW_EVENTS, rows)
 
 
 def write_batch(folder: Path, batch_id: str, *lines: str) -> Path:

@@ -19,9 +19,9 @@ from tests.support import (
 )
 from tillhouse.functions.times import utc_now
 from tillhouse.ingestion import load
-from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.recover import replay_quarantine
 from tillhouse.sources import lookup
+from tillhouse.sources.landing import Batch
 from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import ConcurrentLoad, Warehouse
 
@@ -108,16 +108,62 @@ def test_file_names_are_taken_literally(warehouse, tmp_path):
     assert counters(load.ingest(warehouse, [batch])) == [("50%+[x] y", 1, 1, 0, 0)]
 
 
-def test_sources_that_cannot_be_audited_apart_are_refused(warehouse, tmp_path):
-    twins = [write_batch(tmp_path / side, "1", line(side)) for side in ("left", "right")]
-    with pytest.raises(ValueError, match="several sources"):
-        load.ingest(warehouse, twins)
+def test_sources_are_audited_apart_in_the_callers_order_and_under_their_ids(warehouse, tmp_path):
+    left, right = (write_batch(tmp_path / side, "1", line("a"), line(side)) for side in "lr")
+    other = tmp_path / "events_of.may.ndjson"
+    other.write_text(line("l"))
+
+    runs = load.ingest(warehouse, [Batch(str(right), "z"), left, other, Batch(str(left), "z")])
+
+    assert values(runs, "source_file", "batch_id", *COUNTERS) == [
+        (str(other), "events_of.may", 1, 0, 1, 0),
+        (str(left), "1", 2, 1, 1, 0),
+        (str(left), "z", 2, 0, 2, 0),
+        (str(right), "z", 2, 2, 0, 0),
+    ]
+    stored = values(warehouse.read(RAW_EVENTS), "event_id", "batch_id")
+    assert stored == [("a", "z"), ("l", "1"), ("r", "z")]
+
+
+def test_a_source_that_cannot_be_read_stops_the_whole_ingest(warehouse, landing_folder):
+    sound = write_batch(landing_folder, "1", line("a"))
+    with pytest.raises(FileNotFoundError):
+        load.ingest(warehouse, [sound, landing_folder / "gone.jsonl"])
     with pytest.raises(ValueError, match="is a folder"):
-        load.ingest(warehouse, [tmp_path / "left"])
+        load.ingest(warehouse, [landing_folder])
+    assert not warehouse.exists(INGEST_RUNS)
+
+
+def test_sources_with_hidden_names_are_read(warehouse, tmp_path):
+    sources = [tmp_path / "_late.jsonl", tmp_path / ".later.jsonl"]
+    for source in sources:
+        source.write_text(line(source.name))
+    runs = load.ingest(warehouse, sources)
+    assert counters(runs) == [(".later", 1, 1, 0, 0), ("_late", 1, 1, 0, 0)]
+
+
+def test_the_landing_folders_name_is_no_batch_id(warehouse, tmp_path):
+    for batch_id in "12":
+        write_batch(tmp_path / "raw.jsonl", batch_id, line(f"e{batch_id}"))
+    runs = load.replay(warehouse, str(tmp_path / "raw.jsonl"))
+    assert counters(runs) == [("1", 1, 1, 0, 0), ("2", 1, 1, 0, 0)]
+    assert values(warehouse.read(RAW_EVENTS), "batch_id") == ["1", "2"]
+
+
+def test_a_quantity_too_large_to_store_is_reported(warehouse, landing_folder, caplog):
+    oversized = line("a", "purchase", quantity=3_000_000_000)
+    runs = load.ingest(warehouse, [write_batch(landing_folder, "1", oversized, line("b"))])
+    assert values(runs, "events_loaded", "oversized_quantities") == [(2, 1)]
+    assert "1 valid lines have a quantity too large" in caplog.text
 
 
 @pytest.mark.parametrize("limit", [1000, 100, 10], ids=["broadcast", "hashed per bucket", "sorted"])
-def test_stored_ids_are_recognized_at_any_load_size(warehouse, landing_folder, monkeypatch, limit):
+@pytest.mark.parametrize("layout", ["loose", "bucketed"])
+def test_stored_ids_are_recognized_at_any_load_size(
+    request, warehouse, landing_folder, monkeypatch, limit, layout
+):
+    if layout == "bucketed":
+        request.getfixturevalue("small_buckets")
     monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", limit)
     store(warehouse, event("a", event_ts=at(days=-90)), event("b"), event("z"))
     batch = write_batch(landing_folder, "1", *map(line, "abccd"))
@@ -126,13 +172,13 @@ def test_stored_ids_are_recognized_at_any_load_size(warehouse, landing_folder, m
 
 
 def test_a_session_with_other_partitions_keeps_the_tables_buckets(
-    warehouse, landing_folder, configure
+    warehouse, landing_folder, configure, small_buckets
 ):
     store(warehouse, *map(event, "abcdefgh"))
     configure("spark.sql.shuffle.partitions", "3")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     load.ingest(warehouse, [write_batch(landing_folder, "1", *map(line, "efghijkl"))])
-    assert warehouse.buckets(RAW_EVENTS) == 8
+    assert warehouse.manifest(RAW_EVENTS).buckets == 8
     assert values(warehouse.read(RAW_EVENTS), "event_id") == list("abcdefghijkl")
 
 
@@ -148,6 +194,18 @@ def test_a_restart_completes_a_stopped_load(warehouse, landing_folder, table):
     assert (warehouse.read(RAW_EVENTS).count(), warehouse.read(QUARANTINE).count()) == (1, 1)
 
 
+def test_a_batch_that_lands_after_a_stop_does_not_disturb_the_restart(warehouse, landing_folder):
+    write_batch(landing_folder, "2", line("a"), line("b"), "{oops")
+    with pytest.raises(Stopped), stopping_after("append", QUARANTINE.name):
+        load.resume(warehouse, str(landing_folder))
+    write_batch(landing_folder, "1", line("b"), line("c"))
+
+    resumed = load.resume(warehouse, str(landing_folder))
+
+    assert counters(resumed) == [("1", 2, 1, 1, 0), ("2", 3, 2, 0, 1)]
+    assert values(warehouse.read(QUARANTINE), "raw_event") == ["{oops"]
+
+
 def test_a_load_that_another_one_overtook_is_refused(warehouse, landing_folder, monkeypatch):
     def find_and_be_overtaken(*arguments):
         found = lookup.find_stored(*arguments)
@@ -182,24 +240,3 @@ def test_mended_events_are_recovered_once(spark, warehouse, landing_folder):
     ]
     assert replay_quarantine(warehouse, products).isEmpty()
     assert values(warehouse.read(QUARANTINE)) == history
-
-
-def test_a_compacted_copy_carries_on_where_the_original_stood(
-    spark, warehouse, landing_folder, tmp_path, configure
-):
-    store(warehouse, event("a"))
-    load.ingest(warehouse, [write_batch(landing_folder, "1", line("b"), "{oops")])
-    configure("spark.sql.shuffle.partitions", "2")
-    copy = Warehouse(spark, str(tmp_path / "copy"))
-
-    compact_into(warehouse, copy)
-    compact_into(warehouse, copy)
-
-    assert (len(copy.loads(RAW_EVENTS)), copy.buckets(RAW_EVENTS)) == (1, 2)
-    for table in (RAW_EVENTS, QUARANTINE, INGEST_RUNS):
-        assert values(copy.read(table)) == values(warehouse.read(table))
-    write_batch(landing_folder, "2", line("a"), line("c"))
-    resumed = load.resume(copy, str(landing_folder))
-    assert counters(resumed) == [("1", 0, 0, 0, 0), ("2", 2, 1, 1, 0)]
-    with pytest.raises(FileExistsError):
-        compact_into(warehouse, copy)

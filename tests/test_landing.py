@@ -20,7 +20,8 @@ def test_unsent_fields_are_left_out_and_times_are_utc(spark, landing_folder):
     sent = event("a", user_id=None, product_category="Bücher", event_ts=at(microseconds=120))
     (batch,) = land_feed(frame(spark, EVENT_FEED, deliveries(sent)), str(landing_folder))
     assert batch.file_name == "events_20260302.jsonl"
-    assert json.loads((landing_folder / batch.file_name).read_text(encoding="utf-8")) == {
+    (part,) = (landing_folder / batch.file_name).glob("part-*")
+    assert json.loads(part.read_text(encoding="utf-8")) == {
         "event_id": "a",
         "event_type": "page_view",
         "session_id": "s1",

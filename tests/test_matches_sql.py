@@ -5,8 +5,9 @@ import pytest
 from tests.support import assert_matches_sql, file_listing
 from tillhouse.registry import QUERIES
 
-# Estimates and learned results, which have tests of their own.
+# Estimates, learned results and file counts, which have tests of their own.
 WITHOUT_SQL = {
+    "compact_warehouse",
     "product_browse_rank",
     "approx_window_uniques",
     "approx_purchase_quantiles",

@@ -117,7 +117,8 @@ def test_a_refresh_rewrites_only_touched_dates_and_is_idempotent(spark, shop, tm
     new = event("e", "purchase", event_ts=at(days=2))
     feed = frame(spark, EVENT_FEED, deliveries(repeat, late, new))
     refresh.refresh_marts(shop)
-    untouched = {file for file in file_listing(tmp_path).items() if f"={MARCH_3}" in str(file)}
+    built = {mart: shop.manifest(mart.table).parts[0].location for mart in MARTS}
+    untouched = file_listing(tmp_path).items()
 
     load_feed(shop, feed)
     assert values(refresh.refresh_revenue(shop)) == [(MARCH_2, "updated"), (MARCH_4, "inserted")]
@@ -127,7 +128,12 @@ def test_a_refresh_rewrites_only_touched_dates_and_is_idempotent(spark, shop, tm
     assert load_feed(shop, feed).isEmpty()
     refresh.refresh_marts(shop)
     assert_equals_full_build(shop)
-    assert untouched and untouched <= file_listing(tmp_path).items()
+    assert untouched <= file_listing(tmp_path).items()
+    for mart in MARTS:
+        original, patch = shop.manifest(mart.table).parts
+        patched = shop.folder(mart.table).read([patch])
+        assert original.location == built[mart]
+        assert MARCH_3 not in values(patched, mart.table.date_column)
 
 
 def test_late_events_move_sessions_and_empty_their_dates(shop):
@@ -150,10 +156,13 @@ def test_a_session_that_grows_over_several_refreshes_counts_once(shop):
         assert values(shop.read(FUNNEL_CONVERSION)) == values(FUNNEL_MART.compute(shop))
 
 
-def test_a_refresh_that_was_stopped_counts_nothing_twice(shop):
+@pytest.mark.parametrize(
+    "write, table", [("append", refresh.SESSION_PARTS), ("replace_dates", FUNNEL_CONVERSION)]
+)
+def test_a_refresh_that_was_stopped_counts_nothing_twice(shop, write, table):
     refresh.refresh_marts(shop)
     store(shop, event("d", "purchase", session_id="s3"))
-    with pytest.raises(Stopped), stopping_after("replace_dates", FUNNEL_CONVERSION.name):
+    with pytest.raises(Stopped), stopping_after(write, table.name):
         refresh.refresh_marts(shop)
     refresh.refresh_marts(shop)
     assert_equals_full_build(shop)
@@ -173,3 +182,4 @@ def test_full_builds_and_refreshes_can_alternate(shop):
     store(shop, event("e", "purchase", session_id="s4"))
     refresh.refresh_marts(shop)
     assert_equals_full_build(shop)
+    assert all(len(shop.manifest(mart.table).parts) == 2 for mart in MARTS), "patched, not rebuilt"

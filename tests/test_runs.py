@@ -17,9 +17,11 @@ from tests.support import (
     write_table,
 )
 from tillhouse.cli import main
+from tillhouse.ingestion import load
 from tillhouse.models.build import MARTS
 from tillhouse.plans import runs
 from tillhouse.quality.suite import DATA_TEST_RESULTS, DataTest, DataTestsFailed
+from tillhouse.registry import QUERIES
 from tillhouse.sources.tables import DAILY_REVENUE, EVENT_FEED, PRODUCTS, RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -102,6 +104,29 @@ def test_each_step_runs_alone(warehouse, run, tmp_path, capsys):
     assert all(text in shown for text in ("Recovered 1 events", "unique_sessions", "Best sellers"))
 
 
+def test_every_rejected_line_can_be_listed(spark, run, tmp_path):
+    batch = write_batch(tmp_path / "elsewhere", "1", *150 * [line("a", "refund")])
+    assert run("ingest", "warehouse", f"--sources={batch}", "--batch-ids=mine", "output") == 0
+    assert values(spark.read.parquet(str(tmp_path / "output")), "batch_id") == 150 * ["mine"]
+
+
+def test_a_mart_left_unrefreshed_is_what_reports_see_until_it_catches_up(
+    spark, warehouse, landing_folder, run
+):
+    assert run("daily-run", "warehouse", "feed", "landing", "catalog") == 0
+    assert run("freshness", "warehouse", "landing") == 0
+    later = line("z", "purchase", session_id="s2", timestamp="2026-03-07T10:00:00")
+    load.ingest(warehouse, [write_batch(landing_folder, "20260307", later)])
+
+    window = QUERIES["revenue_window"](spark, warehouse.root)
+    assert values(window, "num_purchases") == [1]
+    assert not any(RAW_EVENTS.name in path for path in window.inputFiles())
+    freshness = QUERIES["mart_freshness"](spark, warehouse.root)
+    assert values(freshness, "days_behind_events") == [5, 5, 5]
+    assert run("freshness", "warehouse", "landing") == 1
+    assert run("freshness", "warehouse", "landing", "--refresh") == 0
+
+
 @pytest.mark.parametrize("job", ["test", "dashboard", "preview", "check-marts"])
 def test_a_mistyped_warehouse_is_an_error_and_is_not_created(run, tmp_path, job):
     assert run(job, "warehouse") == 1

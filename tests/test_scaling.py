@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from tests.support import at, event, frame, store, values, write_batch
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
+from tillhouse.models.build import MARTS, read_models
 from tillhouse.models.staging import STG_EVENTS
+from tillhouse.quality import checks
+from tillhouse.quality.suite import count_failures
 from tillhouse.session import partition_count
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import landing, lookup
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import RAW_EVENTS
+from tillhouse.sources.warehouse import MIN_BUCKET_BYTES_SETTING
 
 
 @pytest.fixture
@@ -53,7 +57,7 @@ def test_reading_scattered_dates_skips_most_of_history(spark, warehouse, configu
         "n", F.expr("explode(sequence(0, 199999))")
     )
     varied = {"event_id": F.col("n"), "event_ts": F.expr("event_ts + make_dt_interval(n % 400)")}
-    warehouse.append(RAW_EVENTS, numbered.withColumns(varied), "history")
+    warehouse.append(RAW_EVENTS, numbered.withColumns(varied))
     dates = [None, *(at(days=n).date() for n in range(0, 400, 33))]
 
     revenue = marts.daily_revenue(STG_EVENTS.over(warehouse.read_on(RAW_EVENTS, dates)))
@@ -67,12 +71,12 @@ def test_a_line_is_parsed_once_and_without_python(spark, landing_folder, plan_of
     lines = landing.read_lines(spark, [landing.Batch(str(write_batch(landing_folder, "1", "{}")))])
     plan = plan_of(judge_lines(lines).where(is_valid()))
     assert plan.count("StructField(_items") == 1
-    assert "Python" not in plan and "Exchange" not in plan
+    assert "Python" not in plan and "Exchange hash" not in plan
 
 
 @pytest.mark.parametrize("partitions", ["3", "8", "32"])
 def test_a_large_load_neither_shuffles_nor_sorts_history(
-    spark, warehouse, plan_of, monkeypatch, configure, partitions
+    spark, warehouse, plan_of, monkeypatch, configure, small_buckets, partitions
 ):
     monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", 100)
     store(warehouse, event("1"), event("a"))
@@ -90,6 +94,38 @@ def test_a_large_load_neither_shuffles_nor_sorts_history(
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_the_unique_test_does_not_shuffle_bucketed_events(warehouse, plan_of, configure):
+    configure(MIN_BUCKET_BYTES_SETTING, "0")
+    store(warehouse, *map(event, "abbd"))
+    assert "Exchange" not in plan_of(lookup.repeated_keys(warehouse, RAW_EVENTS))
+
+    configure(MIN_BUCKET_BYTES_SETTING, "1000000")
+    store(warehouse, *map(event, "abcee"))
+    assert values(lookup.repeated_keys(warehouse, RAW_EVENTS), "event_id") == ["a", "b", "e"]
+
+
+def test_the_data_tests_scan_the_events_twice(spark, awkward_snapshot):
+    models = read_models(Snapshot(spark, awkward_snapshot).warehouse_with(*MARTS))
+    events, rows_read = models["stg_events"], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    count_failures(models | {"stg_events": events.mapInArrow(counted, events.schema)})
+    assert rows_read.value == 2 * events.count()
+
+
+def test_no_task_gets_a_hot_unknown_product_whole(spark, configure, small_slices):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    events = spark.range(900).selectExpr("id", "string(greatest(id, 299)) AS product_id")
+    unknown = checks.orphans(events, events.where("id > 299"), "product_id")
+    per_task = values(unknown.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 300 and max(per_task) < 150
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -141,7 +141,8 @@ def test_the_ingest_stream_loads_each_batch_once_across_a_crash(warehouse, landi
     ]
 
 
-def test_the_ingest_stream_reads_a_batch_in_parts_as_one(warehouse, landing_folder):
+def test_the_ingest_stream_reads_a_batch_in_parts_as_one(warehouse, tmp_path):
+    landing_folder = tmp_path / "raw 1.jsonl"
     parts = landing_folder / "events_1.jsonl"
     parts.mkdir(parents=True)
     (parts / "part-9").write_text(line("a", user_id="first"))

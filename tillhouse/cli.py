@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dashboard import panels
 from tillhouse.dashboard.preview import overview
 from tillhouse.functions.times import time_literal, utc_now
+from tillhouse.ingestion import compact as compaction
 from tillhouse.ingestion import load
-from tillhouse.ingestion.compact import compact_into
 from tillhouse.ingestion.land import current_batch_id, describe_batches, land_feed
 from tillhouse.ingestion.recover import replay_quarantine
 from tillhouse.models.build import build_models, describe_models, read_models
 from tillhouse.models.products import load_seed, stored_products
 from tillhouse.models.refresh import refresh_marts
-from tillhouse.plans import live, runs
+from tillhouse.plans import live, repairs, runs
+from tillhouse.quality.freshness import check_freshness, refresh_stale
 from tillhouse.quality.reconcile import stale_dates
 from tillhouse.quality.suite import DataTestsFailed, failures_by_batch, run_tests
 from tillhouse.registry import QUERIES
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import export_seed
 from tillhouse.sources.feed import read_feed
+from tillhouse.sources.landing import Batch
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import PRODUCTS, QUARANTINE, RAW_EVENTS
-from tillhouse.sources.warehouse import ConcurrentLoad, Warehouse
+from tillhouse.sources.warehouse import TARGET_FILE_BYTES, ConcurrentLoad, Warehouse
 from tillhouse.streaming.ingest import catch_up, start_ingest
 
 _SHOWN_ROWS = 100
@@ -34,14 +36,15 @@ _SHOWN_ROWS = 100
 # A command takes the options that its parameters name.
 _OPTIONS = {
     "warehouse": {"help": "the warehouse folder"},
-    "target": {"help": "the folder for a new warehouse"},
+    "file_mb": {"help": "the size that merged files should have", "type": int},
     "landing": {"help": "the landing folder"},
     "feed": {"help": "a Parquet file or folder of deliveries"},
     "catalog": {"help": "the catalog's CSV seed file"},
     "sources": {"help": "JSON-lines files", "nargs": "+"},
+    "batch_ids": {"help": "batch ids; to ingest, one for each source", "nargs": "+"},
     "name": {"help": "a name from list-queries", "choices": QUERIES, "metavar": "NAME"},
     "data": {"help": "a snapshot or warehouse folder, which is only read"},
-    "output": {"help": "a new folder for the whole result, as Parquet"},
+    "output": {"help": f"a new folder for all rows, as Parquet; else {_SHOWN_ROWS} are shown"},
     "since": {"help": "the smallest batch id to take, such as 20260801"},
     "days": {"help": "the length of the trailing window", "type": int},
     "batch_id": {
@@ -49,6 +52,7 @@ _OPTIONS = {
         "type": lambda text: current_batch_id() if text == "now" else text,
     },
     "incremental": {"help": "rewrite only the mart dates that changed", "action": "store_true"},
+    "refresh": {"help": "refresh the stale marts and test again", "action": "store_true"},
     "once": {"help": "catch up and stop", "action": "store_true"},
 }
 
@@ -74,29 +78,38 @@ def rebuild(warehouse: Warehouse, landing: str, catalog: str, since: str | None
     _conclude(warehouse, runs.rebuild(warehouse, landing, catalog, since))
 
 
-def land(feed: str, landing: str, batch_id: str | None = None) -> None:
+def land(feed: str, landing: str, batch_id: str | None = None, output: str | None = None) -> None:
     """Write deliveries to the landing zone, one immutable batch per day received."""
     spark = SparkSession.active()
-    _show("Landed", describe_batches(spark, land_feed(read_feed(spark, feed), landing, batch_id)))
+    batches = land_feed(read_feed(spark, feed), landing, batch_id)
+    _show("Landed", describe_batches(spark, batches), output)
 
 
-def ingest(warehouse: Warehouse, sources: Sequence[str]) -> None:
-    """Store the files' new valid events, quarantine their invalid lines and audit each file."""
+def ingest(
+    warehouse: Warehouse,
+    sources: Sequence[str],
+    batch_ids: Sequence[str] = (),
+    output: str | None = None,
+) -> None:
+    """Store the files' new valid events, audit each file, and quarantine and list invalid lines."""
     started_at = time_literal(utc_now())
-    _show("Ingested", load.ingest(warehouse, sources).orderBy("batch_id"))
+    pairs = zip(sources, batch_ids or len(sources) * [None], strict=True)
+    _show("Ingested", load.ingest(warehouse, [Batch(*pair) for pair in pairs]).orderBy("batch_id"))
     quarantined = warehouse.read(QUARANTINE)
     rejected = quarantined.where(quarantined.quarantined_at >= started_at)
-    _show("Rejected", rejected.select("batch_id", "event_id", "error_message"))
+    _show("Rejected", rejected.select("batch_id", "event_id", "error_message"), output)
 
 
-def resume(warehouse: Warehouse, landing: str) -> None:
+def resume(warehouse: Warehouse, landing: str, output: str | None = None) -> None:
     """Ingest the landed batches that have no audit row yet."""
-    _show("Batches", load.resume(warehouse, landing).orderBy("status", "batch_id"))
+    _show("Batches", load.resume(warehouse, landing).orderBy("status", "batch_id"), output)
 
 
-def replay(warehouse: Warehouse, landing: str, since: str | None = None) -> None:
+def replay(
+    warehouse: Warehouse, landing: str, since: str | None = None, output: str | None = None
+) -> None:
     """Ingest the landed batches again, oldest first. No event is stored twice."""
-    _show("Replayed", load.replay(warehouse, landing, since).orderBy("batch_id"))
+    _show("Replayed", load.replay(warehouse, landing, since).orderBy("batch_id"), output)
 
 
 def recover(warehouse: Warehouse) -> None:
@@ -104,15 +117,33 @@ def recover(warehouse: Warehouse) -> None:
     print(f"Recovered {replay_quarantine(warehouse, stored_products(warehouse)).count()} events")
 
 
-def compact(warehouse: Warehouse, target: str) -> None:
-    """Copy the stored tables into a new warehouse, in few files and with new buckets."""
+def retract(
+    warehouse: Warehouse, landing: str, batch_ids: Sequence[str], output: str | None = None
+) -> None:
+    """Take batches back out of the events and marts, letting other deliveries step in."""
+    _show("Retracted events", repairs.retract_batches(warehouse, landing, batch_ids), output)
+
+
+def revalidate(warehouse: Warehouse, output: str | None = None) -> None:
+    """Move stored events that bypassed validation to the quarantine, and update the marts."""
+    _show("Quarantined events", repairs.revalidate(warehouse), output)
+
+
+def compact(warehouse: Warehouse, file_mb: int = TARGET_FILE_BYTES // 2**20) -> None:
+    """Merge the small files of the event, quarantine and audit tables, in place."""
     warehouse.require(RAW_EVENTS)
-    compact_into(warehouse, Warehouse(warehouse.spark, target))
+    compaction.compact(warehouse, file_mb * 2**20)
+
 
+def list_superseded(warehouse: Warehouse) -> None:
+    """Print the paths that no table needs any more. They can be deleted while no job runs."""
+    for path in warehouse.superseded():
+        print(path)
 
-def seed(warehouse: Warehouse, catalog: str) -> None:
+
+def seed(warehouse: Warehouse, catalog: str, output: str | None = None) -> None:
     """Replace the product dimension from the catalog file."""
-    _show("Lines left out", load_seed(warehouse, catalog))
+    _show("Lines left out", load_seed(warehouse, catalog), output)
 
 
 def export_catalog(warehouse: Warehouse, catalog: str) -> None:
@@ -129,20 +160,30 @@ def build(warehouse: Warehouse, incremental: bool = False) -> None:
     _show("Models", describe_models(warehouse))
 
 
-def test(warehouse: Warehouse) -> None:
+def test(warehouse: Warehouse, output: str | None = None) -> None:
     """Run the data tests on the built models."""
     verdict = run_tests(warehouse)
     _show("Data tests", verdict.results)
     if not verdict.passed:
         found = failures_by_batch(warehouse.read(RAW_EVENTS), warehouse.read(PRODUCTS))
-        _show("Failing events by batch", found.sort("batch_id", ascending=False))
+        _show("Failing events by batch", found.sort("batch_id", ascending=False), output)
     verdict.raise_if_failed()
 
 
-def check_marts(warehouse: Warehouse) -> None:
+def freshness(warehouse: Warehouse, landing: str, refresh: bool = False) -> None:
+    """Fail if a stored mart trails the stored events or the landed batches by over a day."""
+    found = check_freshness(warehouse, landing)
+    if refresh and not found.passed:
+        refresh_stale(warehouse, found)
+        found = check_freshness(warehouse, landing)
+    _show("Freshness", found.report)
+    found.raise_if_failed()
+
+
+def check_marts(warehouse: Warehouse, output: str | None = None) -> None:
     """Fail if a stored mart differs from a fresh build, and list the dates on which it does."""
     stale = materialize(stale_dates(warehouse), "stale-dates")
-    _show("Stale dates", stale.orderBy("model", "mart_date"))
+    _show("Stale dates", stale.orderBy("model", "mart_date"), output)
     if not stale.isEmpty():
         raise DataTestsFailed("some mart dates are stale")
 
@@ -178,11 +219,7 @@ def follow_feed(warehouse: Warehouse, feed: str, once: bool = False) -> None:
 
 def query(name: str, data: str, output: str | None = None) -> None:
     """Run one report, check or model. Without an output folder its first rows are shown."""
-    rows = QUERIES[name](SparkSession.active(), data)
-    if output:
-        rows.write.parquet(output)
-    else:
-        _show(name, rows)
+    _show(name, QUERIES[name](SparkSession.active(), data), output)
 
 
 def list_queries() -> None:
@@ -199,11 +236,15 @@ COMMANDS = (
     resume,
     replay,
     recover,
+    retract,
+    revalidate,
     compact,
+    list_superseded,
     seed,
     export_catalog,
     build,
     test,
+    freshness,
     check_marts,
     preview,
     dashboard,
@@ -253,6 +294,10 @@ def _conclude(warehouse: Warehouse, result: runs.RunResult) -> None:
     result.verdict.raise_if_failed()
 
 
-def _show(title: str, rows: DataFrame) -> None:
-    print(title)
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _show(title: str, rows: DataFrame, output: str | None = None) -> None:
+    """Print the first rows, or write all of them to the folder ``output``."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        print(title)
+        rows.show(_SHOWN_ROWS, truncate=False)

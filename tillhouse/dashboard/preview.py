@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 
 def overview(events: DataFrame, quarantined: DataFrame, categories: int = 5) -> DataFrame:
-    """Rows of (section, label, n): totals, events by type and the busiest claimed categories."""
+    """Rows of (section, label, n): totals, event types and claimed categories, busiest first."""
     event_totals = events.agg(
         F.count("*").alias("total_events"),
         F.count_distinct("user_id").alias("unique_users"),
         F.count_distinct("session_id").alias("unique_sessions"),
     )
     by_category = _counts(events, "top_category", "product_category")
+    busiest_first = [F.desc("n"), F.asc_nulls_last("label")]
+    sections = F.lit(["total", "event_type", "top_category"])
     return (
         _totals(event_totals)
         .unionByName(_totals(quarantined.agg(F.count("*").alias("quarantined"))))
         .unionByName(_counts(events, "event_type", "event_type"))
-        .unionByName(by_category.orderBy(F.desc("n"), F.asc_nulls_last("label")).limit(categories))
+        .unionByName(by_category.orderBy(*busiest_first).limit(categories))
+        .orderBy(F.array_position(sections, F.col("section")), *busiest_first)
     )
 
 

@@ -1,4 +1,4 @@
-"""The dashboard's panels for a snapshot folder. Each first builds the marts that it reads."""
+"""The dashboard's panels. They read a warehouse's stored marts; a snapshot's are built first."""
 
 from collections.abc import Sequence
 
@@ -9,50 +9,39 @@ from tillhouse.dashboard.panels import DEFAULT_DAYS
 from tillhouse.models.build import FUNNEL_MART, PRODUCT_MART, REVENUE_MART
 from tillhouse.models.staging import STG_INGEST_RUNS
 from tillhouse.snapshot import Snapshot
-from tillhouse.sources.tables import (
-    DAILY_REVENUE,
-    FUNNEL_CONVERSION,
-    INGEST_RUNS,
-    QUARANTINE,
-    TOP_PRODUCTS,
-)
+from tillhouse.sources.tables import INGEST_RUNS, QUARANTINE
 
 
 def revenue_window(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily revenue in the trailing window."""
-    warehouse = Snapshot(spark, data_dir).warehouse_with(REVENUE_MART)
-    return panels.revenue_window(warehouse.read(DAILY_REVENUE), days)
+    return panels.revenue_window(Snapshot(spark, data_dir).mart(REVENUE_MART), days)
 
 
 def funnel_window(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily funnel counts and rates in the trailing window."""
-    warehouse = Snapshot(spark, data_dir).warehouse_with(FUNNEL_MART)
-    return panels.funnel_window(warehouse.read(FUNNEL_CONVERSION), days)
+    return panels.funnel_window(Snapshot(spark, data_dir).mart(FUNNEL_MART), days)
 
 
 def funnel_totals(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (0, 3, 14, 30)
 ) -> DataFrame:
     """The funnel's stage totals and rates for each window length."""
-    warehouse = Snapshot(spark, data_dir).warehouse_with(FUNNEL_MART)
-    return panels.funnel_totals(warehouse.read(FUNNEL_CONVERSION), windows)
+    return panels.funnel_totals(Snapshot(spark, data_dir).mart(FUNNEL_MART), windows)
 
 
 def dashboard_headline(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (3, 14, 30)
 ) -> DataFrame:
     """The four headline numbers for each window length."""
-    warehouse = Snapshot(spark, data_dir).warehouse_with(REVENUE_MART, FUNNEL_MART)
-    revenue, funnel = warehouse.read(DAILY_REVENUE), warehouse.read(FUNNEL_CONVERSION)
-    return panels.headline(revenue, funnel, windows)
+    snapshot = Snapshot(spark, data_dir)
+    return panels.headline(snapshot.mart(REVENUE_MART), snapshot.mart(FUNNEL_MART), windows)
 
 
 def top_products_window(
     spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS, limit: int = 10
 ) -> DataFrame:
     """The products with most revenue in the trailing window."""
-    warehouse = Snapshot(spark, data_dir).warehouse_with(PRODUCT_MART)
-    return panels.top_products_window(warehouse.read(TOP_PRODUCTS), days, limit)
+    return panels.top_products_window(Snapshot(spark, data_dir).mart(PRODUCT_MART), days, limit)
 
 
 def recent_runs(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -1,26 +1,36 @@
-"""Compaction: many small loads become one, in a new warehouse.
+"""Compaction: the small files that repeated loads leave are merged, in place.
 
-Every load adds a file per bucket, and the bucket count is fixed by a table's first load. Copying
-into a new warehouse cures both, and the old one stays readable until its owner retires it.
+Loads merge small parts by themselves once enough have gathered. This job does it at once, and also
+merges bucketed parts. Every row keeps the number of its load, so later loads, streams and mart
+refreshes go on where they were.
 """
 
-from tillhouse.models.products import load_products
-from tillhouse.sources.tables import INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
-from tillhouse.sources.warehouse import Warehouse
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_LOAD_ID = "compacted"
+from tillhouse.sources.tables import INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
+from tillhouse.sources.warehouse import TARGET_FILE_BYTES, Warehouse
 
+_ID_COLUMNS = {RAW_EVENTS: "event_id", QUARANTINE: "event_id", INGEST_RUNS: "batch_id"}
 
-def compact_into(source: Warehouse, target: Warehouse) -> None:
-    """Copy the audit trail, quarantine, events and dimension. Marts are to be built afresh.
 
-    The events get the bucket count of the current session. A stopped copy can be run again. The
-    audit trail goes first, so a batch that is ingested meanwhile counts as still to be done.
+def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the event, quarantine and audit tables into files of about ``target_bytes``.
+
+    No row changes. A stop leaves each table either as it was or compacted, and compacting again
+    rewrites nothing. Merged files are removed if this run wrote them. Those of earlier runs are
+    left to their owner: see :meth:`Warehouse.superseded`.
     """
-    tables = (INGEST_RUNS, QUARANTINE, RAW_EVENTS)
-    if target.root == source.root or any(target.loads(table) - {_LOAD_ID} for table in tables):
-        raise FileExistsError(f"{target.root} already holds loads of its own")
-    for table in tables:
-        target.append(table, source.read(table), _LOAD_ID)
-    if source.exists(PRODUCTS):
-        load_products(target, source.read(PRODUCTS))
+    for table in _ID_COLUMNS:
+        warehouse.compact(table, target_bytes)
+
+
+def describe_storage(warehouse: Warehouse) -> DataFrame:
+    """The rows, distinct ids and data files that each of those tables has at this moment."""
+    found = []
+    for table, key in _ID_COLUMNS.items():
+        state = warehouse.manifest(table)
+        counts = warehouse.read(table, state).agg(F.count("*"), F.count_distinct(key)).first()
+        found.append((table.name, *counts, sum(part.files for part in state.parts)))
+    columns = "table_name string, row_count bigint, distinct_ids bigint, data_files bigint"
+    return literal_rows(warehouse.spark, found, columns)

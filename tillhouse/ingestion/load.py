@@ -1,12 +1,12 @@
 """Loading: store each valid event once, quarantine the rest and audit every batch.
 
-Any number of batches is loaded in one pass. The result equals taking them one by one, oldest
-first, because the first valid line of an event wins by batch id and then by position.
+Any number of batches is loaded in one pass. The result equals taking them one by one, because the
+first valid line of an event wins by the order of the batches and then by its position.
 """
 
-import hashlib
 import logging
-from collections import Counter
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,26 +15,43 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.functions.times import time_literal, utc_now
 from tillhouse.ingestion.land import as_json_line
-from tillhouse.ingestion.validate import is_valid, judge_feed, judge_lines
+from tillhouse.ingestion.validate import (
+    HAS_OVERSIZED_QUANTITY,
+    is_valid,
+    judge_feed,
+    judge_lines,
+)
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.sources import landing
 from tillhouse.sources.feed import ARRIVAL_ORDER
 from tillhouse.sources.landing import Batch
 from tillhouse.sources.lookup import find_stored
 from tillhouse.sources.scratch import materialized
-from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.tables import (
+    COUNTERS,
+    INGEST_RUNS,
+    QUARANTINE,
+    RAW_EVENTS,
+    RETRACTIONS,
+    literal_rows,
+)
+from tillhouse.sources.warehouse import LoadId, Warehouse
+
+_RESUMER = "resume"
 
 _log = logging.getLogger(__name__)
 
 
-def ingest(warehouse: Warehouse, sources: Sequence[str]) -> DataFrame:
-    """Ingest JSON-lines files and return their new audit rows.
+def ingest(warehouse: Warehouse, sources: Sequence[Batch | str | os.PathLike]) -> DataFrame:
+    """Ingest JSON-lines files in the given order and return their new audit rows.
 
-    Ingesting a file again stores no event twice. It does quarantine the rejects again and adds an
-    all-duplicate audit row, which is how a harmless retry shows.
+    A source is a path of any name, or a ``Batch`` of a path and the id to audit it under. If one
+    is missing, none is ingested. Ingesting a file again stores no event twice. It does quarantine
+    the rejects again and adds an all-duplicate audit row, which is how a harmless retry shows.
     """
-    batches = [landing.batch_at(warehouse.spark, str(source)) for source in sources]
+    batches = [each if isinstance(each, Batch) else Batch(str(each)) for each in sources]
+    for batch in batches:
+        landing.check_source(warehouse.spark, batch)
     return ingest_batches(warehouse, batches)
 
 
@@ -46,15 +63,25 @@ def replay(warehouse: Warehouse, folder: str, since: str | None = None) -> DataF
 def resume(warehouse: Warehouse, folder: str) -> DataFrame:
     """Ingest the batches that have no audit row; return every batch's status and counters.
 
-    The load is named after its batches, so a restart completes the very load that was stopped.
+    A load's batches are noted before it starts. A restart first completes that very load, whatever
+    has landed since, so its rejects are not quarantined twice and its counters are true.
     """
+
+    def complete(note: dict) -> DataFrame:
+        noted = [Batch(landing.file_in(folder, name)) for name in note["batches"]]
+        return ingest_batches(warehouse, noted, LoadId(_RESUMER, note["token"]))
+
+    note = warehouse.manifest(INGEST_RUNS).note
+    is_open = note and not warehouse.load_number(INGEST_RUNS, LoadId(_RESUMER, note["token"]))
+    runs = complete(note) if is_open else ingest_batches(warehouse, [])
     batches = landing.list_batches(warehouse.spark, folder)
-    due = without_audit_row(warehouse, batches)
-    digest = hashlib.sha256("/".join(batch.file_name for batch in due).encode()).hexdigest()
-    runs = ingest_batches(warehouse, due, load_id=f"resume-{digest[:24]}")
+    if due := without_audit_row(warehouse, batches):
+        note = {"token": uuid.uuid4().hex, "batches": [batch.file_name for batch in due]}
+        warehouse.annotate(INGEST_RUNS, note)
+        runs = runs.union(complete(note))
     status = F.when(F.col("ingested_at").isNull(), "skipped").otherwise("ingested")
     return (
-        _listing(warehouse, batches)
+        listing(warehouse, batches)
         .join(runs, "batch_id", "left")
         .select("batch_id", status.alias("status"), *[F.zeroifnull(c).alias(c) for c in COUNTERS])
     )
@@ -68,59 +95,58 @@ def totals(runs: DataFrame) -> DataFrame:
 def screen(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
     """Quarantine the batches' invalid lines without loading any event; return the new rows."""
     judged = judge_lines(landing.read_lines(warehouse.spark, batches))
-    return quarantine(warehouse, judged, new_load_id())
+    return quarantine(warehouse, judged)
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Store the valid, new events of a typed feed without landing it; return those events."""
     valid = judge_feed(feed).where(is_valid()).withColumn("batch_id", F.lit(None))
-    return store_new_events(warehouse, valid, ARRIVAL_ORDER, new_load_id())
+    return store_new_events(warehouse, valid, ARRIVAL_ORDER)
 
 
 def ingest_batches(
-    warehouse: Warehouse, batches: Sequence[Batch], load_id: str | None = None
+    warehouse: Warehouse, batches: Sequence[Batch], load_id: LoadId | None = None
 ) -> DataFrame:
     """:func:`ingest` for listed batches. Repeating a ``load_id`` only completes that load."""
-    repeated = [name for name, n in Counter(b.batch_id for b in batches).items() if n > 1]
-    if repeated:
-        raise ValueError(f"several sources have the batch id {repeated[0]!r}")
+    warehouse.create(RAW_EVENTS, QUARANTINE, INGEST_RUNS)
+    if not (batches := not_retracted(warehouse, batches)):
+        return literal_rows(warehouse.spark, [], INGEST_RUNS.ddl)
     lines = landing.read_lines(warehouse.spark, batches)
-    runs = load_lines(warehouse, lines, batches, load_id or new_load_id())
-    if _log.isEnabledFor(logging.INFO):
-        _log.info("%d files: read %d, loaded %d, duplicates %d, rejected %d", *totals(runs).first())
-    return runs
+    with materialized(without_valid_text(judge_lines(lines))) as judged:
+        return load_judged(warehouse, judged, batches, load_id)
 
 
-def load_lines(
-    warehouse: Warehouse, lines: DataFrame, batches: Sequence[Batch], load_id: str
+def without_valid_text(judged: DataFrame) -> DataFrame:
+    """Judged lines as they are kept during a load: only the quarantine needs a line's text."""
+    return judged.withColumn("line_text", F.when(~is_valid(), F.col("line_text")))
+
+
+def load_judged(
+    warehouse: Warehouse, judged: DataFrame, batches: Sequence[Batch], load_id: LoadId | None
 ) -> DataFrame:
-    """Load the ``lines`` of ``batches``. The audit rows come last and so mark the load as done."""
-    warehouse.create(RAW_EVENTS, QUARANTINE, INGEST_RUNS)
-    if not batches:
-        return warehouse.read_loads(INGEST_RUNS, [])
-    text_of_rejects = F.when(~is_valid(), F.col("line_text"))
-    with materialized(judge_lines(lines).withColumn("line_text", text_of_rejects)) as judged:
-        valid = judged.where(is_valid())
-        loaded = store_new_events(warehouse, valid, ["batch_id", "position"], load_id)
-        quarantine(warehouse, judged, load_id)
-        runs = _audit_rows(_listing(warehouse, batches), judged, loaded)
-        return warehouse.append(INGEST_RUNS, runs, load_id)
+    """Load the judged lines of ``batches``. The audit rows come last and mark the load as done."""
+    loaded = store_new_events(warehouse, judged.where(is_valid()), ["source", "position"], load_id)
+    quarantine(warehouse, judged, load_id)
+    runs = warehouse.append(INGEST_RUNS, _audit_rows(warehouse, batches, judged, loaded), load_id)
+    _report(runs)
+    return runs
 
 
 def store_new_events(
-    warehouse: Warehouse, valid: DataFrame, order: Sequence[str], load_id: str
+    warehouse: Warehouse, valid: DataFrame, order: Sequence[str], load_id: LoadId | None = None
 ) -> DataFrame:
     """Append the first row, by ``order``, of each event that is not stored yet; return them.
 
     A repeat may carry any date, so ids are checked against the whole table.
     """
-    checked_loads = warehouse.loads(RAW_EVENTS)
+    warehouse.create(RAW_EVENTS)
+    checked = warehouse.manifest(RAW_EVENTS).version
     firsts = first_per_key(valid, "event_id", order, RAW_EVENTS.columns)
     new = firsts.join(find_stored(warehouse, RAW_EVENTS, valid), "event_id", "left_anti")
-    return warehouse.append(RAW_EVENTS, new, load_id, based_on=checked_loads)
+    return warehouse.append(RAW_EVENTS, new, load_id, based_on=checked, expected_rows=valid.count())
 
 
-def quarantine(warehouse: Warehouse, judged: DataFrame, load_id: str) -> DataFrame:
+def quarantine(warehouse: Warehouse, judged: DataFrame, load_id: LoadId | None = None) -> DataFrame:
     """Append the invalid ones among judged lines, unchanged, with their reason and the time."""
     rejects = judged.where(~is_valid()).withColumns(
         {"raw_event": F.col("line_text"), "quarantined_at": time_literal(utc_now())}
@@ -128,7 +154,7 @@ def quarantine(warehouse: Warehouse, judged: DataFrame, load_id: str) -> DataFra
     return warehouse.append(QUARANTINE, rejects, load_id)
 
 
-def quarantine_deliveries(warehouse: Warehouse, judged: DataFrame, load_id: str) -> DataFrame:
+def quarantine_deliveries(warehouse: Warehouse, judged: DataFrame, load_id: LoadId) -> DataFrame:
     """:func:`quarantine` for judged deliveries, which are kept as the lines they would land as."""
     lines = judged.withColumns({"line_text": as_json_line(), "batch_id": F.lit(None)})
     return quarantine(warehouse, lines, load_id)
@@ -140,28 +166,64 @@ def without_audit_row(warehouse: Warehouse, batches: Sequence[Batch]) -> list[Ba
         return []
     name = landing.base_name(F.col("source_file"))
     runs = warehouse.read(INGEST_RUNS).select(name.alias("audited_name"))
-    due = _listing(warehouse, batches).join(runs, name == F.col("audited_name"), "left_anti")
-    due_ids = {row.batch_id for row in due.collect()}
-    return [batch for batch in batches if batch.batch_id in due_ids]
+    due = listing(warehouse, batches).join(runs, name == F.col("audited_name"), "left_anti")
+    return [batches[source] for (source,) in sorted(due.select("source").collect())]
+
+
+def retracted_ids(warehouse: Warehouse) -> set[str]:
+    """The batch ids that were taken out of this warehouse for good."""
+    if not warehouse.exists(RETRACTIONS):
+        return set()
+    return {row.batch_id for row in warehouse.read(RETRACTIONS).collect()}
 
 
-def _listing(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
-    rows = [(batch.batch_id, batch.path.rstrip("/")) for batch in batches]
-    return literal_rows(warehouse.spark, rows, "batch_id string, source_file string")
+def not_retracted(warehouse: Warehouse, batches: Sequence[Batch]) -> list[Batch]:
+    retracted = retracted_ids(warehouse)
+    if skipped := sorted(retracted.intersection(batch.batch_id for batch in batches)):
+        _log.info("skipping retracted batches: %s", ", ".join(skipped))
+    return [batch for batch in batches if batch.batch_id not in retracted]
 
 
-def _audit_rows(listing: DataFrame, judged: DataFrame, loaded: DataFrame) -> DataFrame:
+def listing(warehouse: Warehouse, batches: Sequence[Batch]) -> DataFrame:
+    """Each batch's place as ``source``, with its ``batch_id`` and ``source_file``."""
+    rows = [(n, batch.batch_id, batch.path.rstrip("/")) for n, batch in enumerate(batches)]
+    return literal_rows(warehouse.spark, rows, "source int, batch_id string, source_file string")
+
+
+def _audit_rows(
+    warehouse: Warehouse, batches: Sequence[Batch], judged: DataFrame, loaded: DataFrame
+) -> DataFrame:
     """Counters per listed batch, so that a batch without lines is audited too."""
+    listed = listing(warehouse, batches)
+    if len({batch.batch_id for batch in batches}) == len(batches):
+        credited = loaded.groupBy("batch_id").count().join(listed, "batch_id")
+    else:
+        firsts = judged.where(is_valid()).groupBy("event_id").agg(F.min("source").alias("source"))
+        credited = firsts.join(loaded, "event_id", "left_semi").groupBy("source").count()
     tallies = (
-        listing.selectExpr("batch_id", "NULL AS verdict", "false AS is_loaded")
-        .union(judged.selectExpr("batch_id", "verdict", "false"))
-        .union(loaded.selectExpr("batch_id", "NULL", "true"))
+        listed.selectExpr("source", "NULL AS verdict", "false AS is_oversized", "0L AS stored")
+        .union(judged.selectExpr("source", "verdict", HAS_OVERSIZED_QUANTITY, "0L"))
+        .union(credited.selectExpr("source", "NULL", "false", "count"))
     )
-    read, passed, stored = F.count("verdict"), F.count_if(is_valid()), F.count_if("is_loaded")
-    counters = tallies.groupBy("batch_id").agg(
+    read, passed, stored = F.count("verdict"), F.count_if(is_valid()), F.sum("stored")
+    counters = tallies.groupBy("source").agg(
         read.alias("events_read"),
         stored.alias("events_loaded"),
         (passed - stored).alias("duplicates"),
         (read - passed).alias("rejected"),
+        F.count_if("is_oversized").alias("oversized_quantities"),
     )
-    return counters.join(listing, "batch_id").withColumn("ingested_at", time_literal(utc_now()))
+    return counters.join(listed, "source").withColumn("ingested_at", time_literal(utc_now()))
+
+
+def _report(runs: DataFrame) -> None:
+    audited = runs.collect()
+    sums = [sum(run[counter] for run in audited) for counter in COUNTERS]
+    _log.info("%d files: read %d, loaded %d, duplicates %d, rejected %d", len(audited), *sums)
+    for run in audited:
+        if run.oversized_quantities:
+            _log.warning(
+                "%s: %d valid lines have a quantity too large to store, which becomes null",
+                run.source_file,
+                run.oversized_quantities,
+            )

@@ -5,19 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingestion import audit, land, load, recover
+from tillhouse.ingestion import audit, compact, land, load, recover
 from tillhouse.ingestion.validate import judge_lines
 from tillhouse.operators.skew import spread
 from tillhouse.snapshot import Snapshot
-from tillhouse.sources.landing import list_batches
+from tillhouse.sources.landing import Batch, file_in, list_batches
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import (
     COUNTERS,
     EVENT_COLUMNS,
     INGEST_RUNS,
+    LANDING_FILES,
     LANDING_LINES,
     QUARANTINE,
     RAW_EVENTS,
+    literal_rows,
 )
 
 
@@ -42,11 +44,47 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed batches on top of the stored events; return the whole event table."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
-    batches = list_batches(spark, snapshot.restore_landed_files())
-    load.ingest(warehouse, [batch.path for batch in batches])
+    load.ingest_batches(warehouse, list_batches(spark, snapshot.restore_landed_files()))
     return warehouse.read(RAW_EVENTS).select(*EVENT_COLUMNS)
 
 
+def ingest_named_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all files as they landed, handing in batches under one name with their date as id."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, listed = snapshot.warehouse(), snapshot.read(LANDING_FILES)
+    folder, inbox, sources = snapshot.restore_files(listed), scratch_folder(spark, "inbox"), {}
+    for name, landed_at in listed.orderBy("landed_at", "file_name").collect():
+        source = Batch(file_in(folder, name))
+        if source.has_landing_name:
+            handed_in = f"{warehouse.files.new_folder(inbox, 'sender')}/events.jsonl"
+            warehouse.files.move(source.path, handed_in)
+            source = Batch(handed_in, f"{landed_at:%Y%m%d}")
+        sources[name] = source
+    names = [(name, source.path) for name, source in sources.items()]
+    return (
+        literal_rows(spark, names, "file_name string, source_file string")
+        .join(load.ingest(warehouse, list(sources.values())), "source_file")
+        .select("file_name", "batch_id", *COUNTERS)
+    )
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, loads: int = 5) -> DataFrame:
+    """The stored tables' rows and files after several loads, a compaction and a replay."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, folder = snapshot.warehouse(), snapshot.restore_landing_zone()
+    batches, found = list_batches(spark, folder), {}
+    for n in range(loads):
+        start, end = (len(batches) * edge // loads for edge in (n, n + 1))
+        load.ingest_batches(warehouse, batches[start:end])
+    found["loaded"] = compact.describe_storage(warehouse)
+    compact.compact(warehouse)
+    found["compacted"] = compact.describe_storage(warehouse)
+    load.replay(warehouse, folder)
+    found["replayed"] = compact.describe_storage(warehouse)
+    stages = [rows.select(F.lit(name).alias("stage"), "*") for name, rows in found.items()]
+    return reduce(DataFrame.union, stages)
+
+
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed batches' invalid lines and return them with their reasons."""
     snapshot = Snapshot(spark, data_dir)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.ingestion.load import store_new_events
 from tillhouse.ingestion.validate import is_valid, judge, parse_lines
 from tillhouse.models.products import one_row_per_product
+from tillhouse.operators.skew import salted_join
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import QUARANTINE
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.warehouse import Warehouse
 
 
 def replay_quarantine(warehouse: Warehouse, products: DataFrame) -> DataFrame:
@@ -20,11 +22,12 @@ def replay_quarantine(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     lines = (
         warehouse.read(QUARANTINE)
         .groupBy(F.col("raw_event").alias("line_text"))
-        .agg(F.min("quarantined_at").alias("quarantined_at"), F.lit(None).alias("batch_id"))
+        .agg(F.min("quarantined_at").alias("quarantined_at"))
     )
-    valid = judge(_mend(parse_lines(lines), products)).where(is_valid())
     order = ["quarantined_at IS NULL", "quarantined_at", "line_text"]
-    return store_new_events(warehouse, valid, order, new_load_id())
+    with materialized(parse_lines(lines)) as parsed:
+        valid = judge(_mend(parsed, products)).where(is_valid())
+        return store_new_events(warehouse, valid.withColumn("batch_id", F.lit(None)), order)
 
 
 def _mend(parsed: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,4 +41,4 @@ def _mend(parsed: DataFrame, products: DataFrame) -> DataFrame:
         "product_category": F.when(can_fill, listed).otherwise(F.col("product_category")),
         "missing_keys": F.when(can_fill, "").otherwise(missing),
     }
-    return parsed.join(catalog, "product_id", "left").withColumns(mended)
+    return salted_join(parsed, catalog, ["product_id"], "left").withColumns(mended)

@@ -1,30 +1,60 @@
 """The full build: load the dimension, define the staging views and replace every mart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models import marts
-from tillhouse.models.products import load_products, stored_products
-from tillhouse.models.staging import STG_EVENTS, VIEWS
-from tillhouse.sources.tables import DAILY_REVENUE, FUNNEL_CONVERSION, PRODUCTS, TOP_PRODUCTS, Table
+from tillhouse.models.products import edition_of, load_products, stored_products
+from tillhouse.models.staging import STG_EVENTS, VIEWS, StagingView
+from tillhouse.sources.manifest import Part
+from tillhouse.sources.tables import (
+    DAILY_REVENUE,
+    FUNNEL_CONVERSION,
+    PRODUCTS,
+    RAW_EVENTS,
+    TOP_PRODUCTS,
+    Table,
+)
 from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored mart and how to compute it. ``within_day`` is its key beyond the date."""
+    """A stored mart and its ``model``. ``within_day`` is its key beyond the date.
+
+    The model is a function of the staged events and, if it ``uses_catalog``, of the products.
+    """
 
     table: Table
-    compute: Callable[[Warehouse], DataFrame]
+    model: Callable[..., DataFrame]
+    uses_catalog: bool = False
     within_day: tuple[str, ...] = ()
 
+    def compute(self, warehouse: Warehouse, events: DataFrame | None = None) -> DataFrame:
+        """What the mart would hold for ``events``, by default all that are stored."""
+        events = warehouse.read(RAW_EVENTS) if events is None else events
+        catalog = [stored_products(warehouse)] if self.uses_catalog else []
+        return self.model(STG_EVENTS.over(events), *catalog)
+
+    def catalog_edition(self, warehouse: Warehouse) -> str | None:
+        return edition_of(stored_products(warehouse)) if self.uses_catalog else None
+
+    def stage(self, warehouse: Warehouse) -> tuple[Part, dict]:
+        """Write the whole mart aside; return it with a note of what it covers."""
+        events = warehouse.manifest(RAW_EVENTS)
+        note = {"events": events.version, "catalog": self.catalog_edition(warehouse)}
+        rows = self.compute(warehouse, warehouse.read(RAW_EVENTS, events))
+        return warehouse.stage(self.table, rows.sortWithinPartitions(*self._order())), note
+
     def build(self, warehouse: Warehouse) -> None:
         """Replace the mart in full."""
-        warehouse.replace(self.table, self.compute(warehouse).sortWithinPartitions(*self._order()))
+        warehouse.replace(self.table, *self.stage(warehouse))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows in date order, and within a day by falling revenue."""
@@ -35,13 +65,14 @@ class Mart:
         return [by_date, F.desc("gross_revenue"), *by_key] if by_key else [by_date]
 
 
-def _listed_sales(warehouse: Warehouse) -> DataFrame:
-    return marts.top_products(STG_EVENTS.read(warehouse), stored_products(warehouse))
-
-
-REVENUE_MART = Mart(DAILY_REVENUE, lambda w: marts.daily_revenue(STG_EVENTS.read(w)))
-FUNNEL_MART = Mart(FUNNEL_CONVERSION, lambda w: marts.funnel_conversion(STG_EVENTS.read(w)))
-PRODUCT_MART = Mart(TOP_PRODUCTS, _listed_sales, within_day=("product_id", "product_category"))
+REVENUE_MART = Mart(DAILY_REVENUE, marts.daily_revenue)
+FUNNEL_MART = Mart(FUNNEL_CONVERSION, marts.funnel_conversion)
+PRODUCT_MART = Mart(
+    TOP_PRODUCTS,
+    marts.top_products,
+    uses_catalog=True,
+    within_day=("product_id", "product_category"),
+)
 MARTS = (REVENUE_MART, FUNNEL_MART, PRODUCT_MART)
 
 
@@ -52,10 +83,25 @@ def build_models(warehouse: Warehouse, products: DataFrame | None = None) -> Non
     """
     if products is not None:
         load_products(warehouse, products)
-    for view in VIEWS:
-        view.define(warehouse)
-    for mart in MARTS:
-        mart.build(warehouse)
+    build_marts(warehouse, MARTS, VIEWS)
+
+
+def build_marts(
+    warehouse: Warehouse, chosen: Sequence[Mart], views: Sequence[StagingView] = ()
+) -> None:
+    """Define ``views`` and compute the ``chosen`` marts side by side, then publish them in order.
+
+    No mart is published after a model that failed.
+    """
+    # The jobs of the threads belong to the caller's job group, and are cancelled with it.
+    as_caller = inheritable_thread_target(warehouse.spark)
+    with ThreadPoolExecutor() as pool:
+        defined = [pool.submit(as_caller(view.define), warehouse) for view in views]
+        staged = [pool.submit(as_caller(mart.stage), warehouse) for mart in chosen]
+        for view in defined:
+            view.result()
+        for mart, written in zip(chosen, staged):
+            warehouse.replace(mart.table, *written.result())
 
 
 def read_models(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,41 +1,33 @@
-"""Incremental refresh: bring a mart up to date by rewriting only the dates that new loads touch.
+"""Incremental refresh: bring a mart up to date by replacing only the dates that new loads touch.
 
-A refreshed mart notes which loads of the event table it covers. Its next refresh handles exactly
-the others, however old their events are, so there is no look-back window to tune and the figures
-always equal a full build. The note is withdrawn while dates are being rewritten. A mart without
-one, because it is new, was built in full or was stopped halfway, is built afresh.
+Every build and refresh notes, together with the rows, up to which load of the event table a mart
+reaches. The next refresh handles exactly the later loads, however old their events are, so there
+is no look-back window to tune and the figures always equal a full build. A mart is built afresh if
+it is new, or if stored events or the catalog that it uses have changed.
 """
 
-import json
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import on_dates
 from tillhouse.models import marts
-from tillhouse.models.products import edition_of, stored_products
+from tillhouse.models.build import FUNNEL_MART, PRODUCT_MART, REVENUE_MART, Mart
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.sources.lookup import find_stored
 from tillhouse.sources.scratch import materialize, materialized
-from tillhouse.sources.tables import (
-    DAILY_REVENUE,
-    FUNNEL_CONVERSION,
-    RAW_EVENTS,
-    TOP_PRODUCTS,
-    Table,
-    literal_rows,
-)
-from tillhouse.sources.warehouse import Warehouse, new_load_id
+from tillhouse.sources.tables import FUNNEL_CONVERSION, RAW_EVENTS, Table, literal_rows
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vocabulary import EVENT_TYPES
 
 _DATE_REPORT = "event_date date, row_status string"
 _FUNNEL_REPORT = "session_date date, sessions_moved_in bigint"
 
-# What each refresh saw of each session. It lies in the mart's folder and is replaced with it.
-_SESSION_PARTS = Table(
-    f"{FUNNEL_CONVERSION.name}/_state/session_parts",
+# What each refresh of the funnel saw of each session.
+SESSION_PARTS = Table(
+    "funnel_sessions",
     {
         "session_id": "string",
         "started_at": "timestamp_ntz",
@@ -47,127 +39,105 @@ _SESSION_PARTS = Table(
 )
 
 
-def refresh_marts(warehouse: Warehouse) -> None:
-    """Refresh all three marts, stopping at the first that fails."""
-    refresh_revenue(warehouse)
-    refresh_funnel(warehouse)
-    refresh_products(warehouse)
-
-
 def refresh_revenue(warehouse: Warehouse) -> DataFrame:
     """Refresh the revenue mart; return the dates patched, as 'inserted' or 'updated'.
 
     Distinct users cannot be added up, so a touched date is computed again from its purchases.
     """
-    return _recompute_dates(_Coverage(warehouse, DAILY_REVENUE), marts.daily_revenue)
+    return _recompute_dates(warehouse, REVENUE_MART)
 
 
 def refresh_products(warehouse: Warehouse) -> DataFrame:
-    """Refresh the product mart; return the dates patched, as 'inserted' or 'updated'.
-
-    A changed catalog can touch any date, so after one the mart is built afresh.
-    """
-    products = stored_products(warehouse)
-    coverage = _Coverage(warehouse, TOP_PRODUCTS, catalog=edition_of(products))
-    return _recompute_dates(coverage, lambda events: marts.top_products(events, products))
+    """Refresh the product mart; return the dates patched, as 'inserted' or 'updated'."""
+    return _recompute_dates(warehouse, PRODUCT_MART)
 
 
 def refresh_funnel(warehouse: Warehouse) -> DataFrame:
     """Refresh the funnel mart; return the dates patched and the sessions that moved to each.
 
-    Earlier events are not read again. The sessions that have new ones are looked up in a bucketed
-    table of rolled-up sessions, and the difference that they make is added to the stored counts.
+    The sessions that have new events are looked up in a bucketed table of rolled-up sessions, and
+    the difference that they make is added to the stored counts. Earlier events are read only to
+    fill that table, after a full build or a refresh that was stopped.
     """
-    coverage = _Coverage(warehouse, FUNNEL_CONVERSION)
-    if coverage.covered is None:
-        with materialized(_roll_up(coverage.all_events())) as sessions, coverage.extending():
-            warehouse.replace(FUNNEL_CONVERSION, marts.funnel_of(sessions), by_date=True)
-            warehouse.append(_SESSION_PARTS, sessions, new_load_id())
-    if coverage.is_complete:
+    backlog = _Backlog(warehouse, FUNNEL_MART)
+    if not backlog.is_left_to_patch():
         return literal_rows(warehouse.spark, [], _FUNNEL_REPORT)
-
-    with materialized(_roll_up(coverage.arrived_events())) as new:
-        old = find_stored(warehouse, _SESSION_PARTS, new).withColumn("is_new", F.lit(False))
+    if backlog.note.get("sessions") != warehouse.manifest(SESSION_PARTS).version:
+        covered = backlog.covered_events()
+        sessions = warehouse.stage(SESSION_PARTS, _roll_up(covered), expected_rows=covered.count())
+        warehouse.replace(SESSION_PARTS, sessions)
+    with materialized(_roll_up(backlog.arrived_events())) as new:
+        old = find_stored(warehouse, SESSION_PARTS, new).withColumn("is_new", F.lit(False))
         parts = old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         changes = materialize(marts.funnel_changes(parts), "funnel-changes")
-        with coverage.extending():
-            _add_to_funnel(warehouse, changes)
-            warehouse.append(_SESSION_PARTS, new, new_load_id())
+        warehouse.append(SESSION_PARTS, new, expected_rows=new.count())
+    touched = _dates(changes, "session_date")
+    stored = warehouse.read(FUNNEL_CONVERSION).where(on_dates("session_date", touched))
+    patched = marts.add_up_funnel(stored.unionByName(changes, allowMissingColumns=True))
+    note = {**backlog.next_note, "sessions": warehouse.manifest(SESSION_PARTS).version}
+    warehouse.replace_dates(FUNNEL_CONVERSION, patched.where("total_sessions > 0"), touched, note)
     return changes.select("session_date", "sessions_moved_in")
 
 
-class _Coverage:
-    """The event loads that a mart covers, ``None`` if unknown, against those stored now."""
+REFRESHES: dict[Mart, Callable[[Warehouse], DataFrame]] = {
+    REVENUE_MART: refresh_revenue,
+    FUNNEL_MART: refresh_funnel,
+    PRODUCT_MART: refresh_products,
+}
+
+
+def refresh_marts(warehouse: Warehouse) -> None:
+    """Refresh all three marts, stopping at the first that fails."""
+    for refresh in REFRESHES.values():
+        refresh(warehouse)
+
 
-    def __init__(self, warehouse: Warehouse, mart: Table, catalog: str | None = None):
-        self.warehouse, self.mart, self._catalog = warehouse, mart, catalog
-        self._note = f"{warehouse.path(mart)}/_coverage.json"
-        self._stored = warehouse.loads(RAW_EVENTS)
-        self.covered = self._read_note()
+class _Backlog:
+    """What a mart's note says that it covers, against the events that are stored now."""
 
-    @property
-    def is_complete(self) -> bool:
-        return self.covered == self._stored
+    def __init__(self, warehouse: Warehouse, mart: Mart):
+        self._warehouse, self._mart = warehouse, mart
+        self.events = warehouse.manifest(RAW_EVENTS)
+        self.note = warehouse.manifest(mart.table).note
+        self.next_note = {"events": self.events.version, "catalog": mart.catalog_edition(warehouse)}
 
-    def all_events(self) -> DataFrame:
-        return STG_EVENTS.over(self.warehouse.read(RAW_EVENTS, self._stored))
+    def is_left_to_patch(self) -> bool:
+        """Build the mart in full if its note no longer holds; else tell whether loads are new."""
+        is_same_catalog = self.note and self.note["catalog"] == self.next_note["catalog"]
+        if is_same_catalog and self.events.rewritten <= self.note["events"] <= self.events.version:
+            return any(part.last_load > self.note["events"] for part in self.events.parts)
+        self._mart.build(self._warehouse)
+        return False
 
-    def events_on(self, dates: Collection[date | None]) -> DataFrame:
-        return STG_EVENTS.over(self.warehouse.read_on(RAW_EVENTS, dates, self._stored))
+    def covered_events(self) -> DataFrame:
+        return self._loads(0, self.note["events"])
 
     def arrived_events(self) -> DataFrame:
-        return STG_EVENTS.over(self.warehouse.read_loads(RAW_EVENTS, self._stored - self.covered))
-
-    @contextmanager
-    def extending(self) -> Iterator[None]:
-        """Withdraw the note, and if the block succeeds, note that all stored loads are covered."""
-        self.warehouse.files.write(self._note, b"")
-        yield
-        note = {"loads": sorted(self._stored), "catalog": self._catalog}
-        self.warehouse.files.write(self._note, json.dumps(note).encode())
-        self.covered = self._stored
-
-    def _read_note(self) -> set[str] | None:
-        if not self.warehouse.files.exists(self._note):
-            return None
-        try:
-            note = json.loads(self.warehouse.files.read(self._note))
-        except json.JSONDecodeError:
-            return None
-        still_holds = note["catalog"] == self._catalog and self._stored.issuperset(note["loads"])
-        return set(note["loads"]) if still_holds else None
-
-
-def _recompute_dates(coverage: _Coverage, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self._loads(self.note["events"] + 1, self.events.version)
+
+    def _loads(self, first: int, last: int) -> DataFrame:
+        return STG_EVENTS.over(self._warehouse.read_loads(RAW_EVENTS, first, last, self.events))
+
+
+def _recompute_dates(warehouse: Warehouse, mart: Mart) -> DataFrame:
     """Refresh a mart in which each date's rows depend only on the purchases of that date."""
-    warehouse, mart = coverage.warehouse, coverage.mart
-    if coverage.covered is None:
-        with coverage.extending():
-            warehouse.replace(mart, compute(coverage.all_events()), by_date=True)
-    if coverage.is_complete:
-        return literal_rows(warehouse.spark, [], _DATE_REPORT)
-
-    dates = marts.purchases(coverage.arrived_events()).select("event_date").distinct()
-    touched, known = {day for (day,) in dates.collect()}, warehouse.dates(mart)
-    with coverage.extending():
-        if touched:
-            warehouse.replace_dates(mart, compute(coverage.events_on(touched)))
-    patched = [(day, "updated" if day in known else "inserted") for day in touched]
+    backlog, patched = _Backlog(warehouse, mart), []
+    if backlog.is_left_to_patch():
+        if touched := _dates(marts.purchases(backlog.arrived_events()), "event_date"):
+            known = _dates(warehouse.read(mart.table), "event_date")
+            rows = mart.compute(warehouse, warehouse.read_on(RAW_EVENTS, touched, backlog.events))
+            warehouse.replace_dates(mart.table, rows, touched, backlog.next_note)
+            patched = [(day, "updated" if day in known else "inserted") for day in touched]
+        else:
+            warehouse.annotate(mart.table, backlog.next_note)
     return literal_rows(warehouse.spark, patched, _DATE_REPORT)
 
 
+def _dates(rows: DataFrame, column: str) -> set[date | None]:
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def _roll_up(events: DataFrame) -> DataFrame:
     """Sessions under ids that are never null, since a join by bucket would not match a null."""
     never_null = F.expr("coalesce(concat('=', session_id), '')")
     return marts.session_rollup(events.withColumn("session_id", never_null))
-
-
-def _add_to_funnel(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add one row of ``changes`` per date to the mart. A date left without sessions is emptied."""
-    touched = {day for (day,) in changes.select("session_date").collect()}
-    stored = warehouse.read_dates(FUNNEL_CONVERSION, touched)
-    patched = marts.add_up_funnel(stored.unionByName(changes, allowMissingColumns=True))
-    with materialized(patched) as rows:
-        warehouse.replace_dates(FUNNEL_CONVERSION, rows.where("total_sessions > 0"))
-        emptied = rows.where("total_sessions = 0").select("session_date")
-        warehouse.empty_dates(FUNNEL_CONVERSION, [day for (day,) in emptied.collect()])

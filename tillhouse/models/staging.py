@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.sources.tables import INGEST_RUNS, QUARANTINE, RAW_EVENTS, Table
+from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vocabulary import TEXT_KEYS
 
@@ -29,14 +29,9 @@ class StagingView:
     def define(self, warehouse: Warehouse) -> None:
         """Make the view available to SQL in this session.
 
-        The view names folders, not a list of files, so it shows later loads without being
-        defined again.
+        It shows later loads and compactions without being defined again.
         """
-        warehouse.create(self.source)
-        paths = filter(None, [warehouse.inherited.get(self.source), warehouse.path(self.source)])
-        columns = ", ".join(self.select)
-        parts = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
-        query = " UNION ALL ".join(parts)
+        query = warehouse.as_sql(self.source, self.select)
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {query}")
 
 
@@ -51,6 +46,12 @@ STG_QUARANTINED_EVENTS = StagingView(
 STG_INGEST_RUNS = StagingView(
     "stg_ingest_runs",
     INGEST_RUNS,
-    (*INGEST_RUNS.columns, "round(try_divide(rejected, events_read), 4) AS reject_rate"),
+    (
+        "batch_id",
+        "source_file",
+        *COUNTERS,
+        "ingested_at",
+        "round(try_divide(rejected, events_read), 4) AS reject_rate",
+    ),
 )
 VIEWS = (STG_EVENTS, STG_QUARANTINED_EVENTS, STG_INGEST_RUNS)

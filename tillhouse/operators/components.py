@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import salted_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     oriented = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "links")
+    passes = Passes(edges.sparkSession, "links")
+    links = passes.store(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = passes.store(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.skew import HotKeys
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Passes, materialize
 
 _STEPS_PER_CHECK = 6
 
@@ -23,11 +23,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     sources = HotKeys(edges, ["source"])
     links = materialize(_links(edges, sources), "links")
     ranks = links.where("is_marker").selectExpr("source AS node", "1D AS score")
-    jump = 1 - damping
+    jump, passes = 1 - damping, Passes(edges.sparkSession, "ranks")
     while True:
         for _ in range(_STEPS_PER_CHECK):
             ranks = _step(sources, links, ranks, damping, jump)
-        ranks, state = _store_and_measure(ranks)
+        ranks, state = _store_and_measure(ranks, passes)
         if not state["nodes"] or state["change"] <= jump * tolerance / (2 + tolerance):
             return ranks.select("node", (F.col("score") / state["total"]).alias("score"))
         jump = ((1 - damping) * state["total"] + damping * state["stranded"]) / state["nodes"]
@@ -68,7 +68,7 @@ def _step(
     )
 
 
-def _store_and_measure(ranks: DataFrame) -> tuple[DataFrame, dict]:
+def _store_and_measure(ranks: DataFrame, passes: Passes) -> tuple[DataFrame, dict]:
     observation = Observation()
     observed = ranks.observe(
         observation,
@@ -77,4 +77,4 @@ def _store_and_measure(ranks: DataFrame) -> tuple[DataFrame, dict]:
         sum_or_zero(F.when(F.col("is_dead_end"), F.col("score"))).alias("stranded"),
         F.max(F.abs(F.col("score") - F.col("previous"))).alias("change"),
     )
-    return materialize(observed.select("node", "score"), "ranks"), observation.get
+    return passes.store(observed.select("node", "score")), observation.get

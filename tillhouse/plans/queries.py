@@ -1,12 +1,33 @@
-"""The end-to-end runs, on a snapshot folder."""
+"""The end-to-end runs and the repairs, on a snapshot folder."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import runs
+from tillhouse.functions.measures import sums
+from tillhouse.functions.times import date_of
+from tillhouse.ingestion import load
+from tillhouse.models.build import MARTS
+from tillhouse.models.products import load_products
+from tillhouse.plans import repairs, runs
 from tillhouse.snapshot import Snapshot
-from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import DAILY_REVENUE, FUNNEL_CONVERSION
+from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.tables import (
+    DAILY_REVENUE,
+    EVENT_COLUMNS,
+    FUNNEL_CONVERSION,
+    RAW_EVENTS,
+    TOP_PRODUCTS,
+)
+
+# The verdicts behind each column of the revalidation report.
+_FAULTS = {
+    "unknown_type": ["unknown_event_type"],
+    "missing_values": ["missing_price_quantity"],
+    "bad_price": ["invalid_price", "negative_price"],
+    "bad_quantity": ["non_positive_quantity"],
+}
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +52,45 @@ def rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_sessions",
         "sessions_with_purchase",
     )
+
+
+def retract_batches(
+    spark: SparkSession, data_dir: str, batch_ids: tuple[str, ...] = ("20260731", "20260811")
+) -> DataFrame:
+    """Ingest all batches and retract some; return what became of every event that was stored."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, folder = snapshot.warehouse(), snapshot.restore_landed_files()
+    load_products(warehouse, snapshot.products)
+    load.replay(warehouse, folder)
+    outcomes = repairs.retract_batches(warehouse, folder, batch_ids)
+    events = warehouse.read(RAW_EVENTS).select(*EVENT_COLUMNS)
+    return outcomes.join(events, "event_id", "full").fillna({"outcome": "kept"})
+
+
+def revalidate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the stored events that break a rule; return per date what that changed."""
+    warehouse = Snapshot(spark, data_dir).warehouse_with(*MARTS)
+    before = materialize(warehouse.read(DAILY_REVENUE), "revenue")
+    moved = repairs.revalidate(warehouse)
+    day = date_of("event_ts").alias("event_date")
+    facts = [
+        moved.select(day, "verdict"),
+        warehouse.read(RAW_EVENTS).select(day, F.lit("kept").alias("verdict")),
+        before.selectExpr("event_date", "gross_revenue AS revenue_before"),
+        warehouse.read(DAILY_REVENUE).selectExpr("event_date", "gross_revenue AS revenue_after"),
+        warehouse.read(FUNNEL_CONVERSION).selectExpr(
+            "session_date AS event_date", "total_sessions AS sessions_after"
+        ),
+        warehouse.read(TOP_PRODUCTS).selectExpr(
+            "event_date", "gross_revenue AS product_revenue_after"
+        ),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("event_date")
+        .agg(
+            *[F.count_if(F.col("verdict").isin(of)).alias(name) for name, of in _FAULTS.items()],
+            F.count_if(F.col("verdict") == "kept").alias("kept_events"),
+            *sums("revenue_before", "revenue_after", "sessions_after", "product_revenue_after"),
+        )
+    )

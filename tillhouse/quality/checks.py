@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.products import listings
+from tillhouse.operators.skew import salted_join
 from tillhouse.sources.scratch import materialize
 from tillhouse.vocabulary import CART_EVENT_TYPES
 
@@ -30,13 +31,14 @@ def repeated_values(rows: DataFrame, key: str) -> DataFrame:
     return repeated_grain(rows.where(F.col(key).isNotNull()), [key])
 
 
-def explain_repeats(rows: DataFrame, key: str) -> DataFrame:
+def explain_repeats(rows: DataFrame, key: str, repeated: DataFrame | None = None) -> DataFrame:
     """Each repeated key with its ``copies`` and the distinct rows, ``variants``, among them.
 
-    The keys are found from their column alone and stored. Knowing that they are few, Spark
-    filters the scan by them, and whole rows of a healthy table are never shuffled.
+    The keys, unless given as ``repeated``, are found from their column alone. They are stored, so
+    Spark knows that they are few, and whole rows of a healthy table are never shuffled.
     """
-    repeated = materialize(repeated_values(rows, key).select(key), "repeated-keys")
+    repeated = repeated_values(rows, key) if repeated is None else repeated
+    repeated = materialize(repeated.select(key), "repeated-keys")
     versions = rows.groupBy(*rows.columns).count().join(repeated, key, "left_semi")
     return versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("count").alias("copies"), F.count("*").alias("variants")
@@ -58,15 +60,20 @@ def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) ->
 
 def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in no row of ``parents``."""
-    return rows.where(F.col(key).isNotNull()).join(parents, key, "left_anti")
+    known = parents.select(key, F.lit(True).alias("_known")).distinct()
+    marked = salted_join(rows.where(F.col(key).isNotNull()), known, [key], "left")
+    return marked.where("_known IS NULL").select(*rows.columns)
 
 
-def category_mismatches(events: DataFrame, products: DataFrame) -> DataFrame:
+def category_mismatches(events: DataFrame, products: DataFrame, weight: str = "1") -> DataFrame:
     """The categories that events claim for a listed product against what the catalog records.
 
     Comparing with the catalog also catches a product whose events all agree on a wrong category.
+    Each row of ``events`` stands for ``weight`` events.
     """
-    claims = events.groupBy("product_id", F.col("product_category").alias("event_category")).count()
+    claims = events.groupBy("product_id", F.col("product_category").alias("event_category")).agg(
+        F.expr(f"sum({weight}) AS count")
+    )
     records = listings(products).withColumnRenamed("product_category", "catalog_category")
     return (
         claims.join(records, "product_id")

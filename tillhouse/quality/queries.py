@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingestion import load
 from tillhouse.ingestion.validate import is_valid, judge_lines
-from tillhouse.models import marts
 from tillhouse.models.build import MARTS, PRODUCT_MART
 from tillhouse.operators.ranking import first_per_key
-from tillhouse.quality import checks, monitors, reconcile, suite
+from tillhouse.quality import checks, freshness, monitors, reconcile, suite
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import catalog, tables
+from tillhouse.sources.landing import base_name
 
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,12 @@ def failures_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated event and product ids, and whether their rows conflict."""
-    found = [
-        checks.explain_repeats(rows, suite.UNIQUE[model]).select(F.lit(model).alias("model"), "*")
-        for model, rows in _events_and_products(spark, data_dir).items()
-    ]
-    return reduce(DataFrame.unionByName, found)
+    snapshot = Snapshot(spark, data_dir)
+    events = checks.explain_repeats(snapshot.events, "event_id", snapshot.repeated_event_ids())
+    products = checks.explain_repeats(snapshot.products, "product_id")
+    return events.selectExpr("'stg_events' AS model", "*").union(
+        products.selectExpr("'products'", "*")
+    )
 
 
 def dq_null_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,8 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events that name a product which the catalog does not know."""
     snapshot = Snapshot(spark, data_dir)
-    unknown = checks.orphans(snapshot.events, snapshot.products, "product_id")
-    return unknown.select("event_id", "event_type", "product_id", "event_at")
+    events = snapshot.events.select("event_id", "event_type", "product_id", "event_at")
+    return checks.orphans(events, snapshot.products, "product_id")
 
 
 def dq_cart_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,15 +81,31 @@ def dq_top_products_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether marts built from the stored events keep up with them and with the landing zone."""
+    """Whether the marts keep up with the stored events and with the batches that have landed."""
+    snapshot = Snapshot(spark, data_dir)
+    if snapshot.has(tables.LANDING_FILES):
+        landed = snapshot.read(tables.LANDING_FILES)
+    else:
+        # A warehouse knows of its landing zone only what its audit trail says.
+        runs = snapshot.warehouse().read(tables.INGEST_RUNS)
+        landed = runs.select(
+            base_name(runs.source_file).alias("file_name"), runs.ingested_at.alias("landed_at")
+        )
+    stored = {mart.table: snapshot.mart(mart) for mart in MARTS}
+    return monitors.mart_freshness(stored, snapshot.events, landed)
+
+
+def catch_up_stale_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the stored marts when built, after an ingest, and after the stale ones are refreshed."""
     snapshot = Snapshot(spark, data_dir)
-    events = snapshot.events
-    built = {
-        tables.DAILY_REVENUE: marts.daily_revenue(events),
-        tables.FUNNEL_CONVERSION: marts.funnel_conversion(events),
-        tables.TOP_PRODUCTS: marts.top_products(events, snapshot.products),
-    }
-    return monitors.mart_freshness(built, events, snapshot.read(tables.LANDING_FILES))
+    warehouse, folder = snapshot.warehouse_with(*MARTS), snapshot.restore_landing_zone()
+    found = {"built": freshness.check_freshness(warehouse, folder)}
+    load.replay(warehouse, folder)
+    found["ingested"] = freshness.check_freshness(warehouse, folder)
+    freshness.refresh_stale(warehouse, found["ingested"])
+    found["refreshed"] = freshness.check_freshness(warehouse, folder)
+    stages = [each.report.select(F.lit(name).alias("stage"), "*") for name, each in found.items()]
+    return reduce(DataFrame.union, stages)
 
 
 def stale_mart_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +132,7 @@ def rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored dimension and the current seed file disagree."""
     snapshot = Snapshot(spark, data_dir)
-    from_file, _ = catalog.read_seed(spark, snapshot.restore_catalog_file())
+    from_file = catalog.parse_seed_lines(snapshot.read(tables.CATALOG_LINES))
     return reconcile.catalog_drift(snapshot.products, from_file)
 
 

@@ -1,18 +1,20 @@
-"""The declared data tests, and running all of them as one Spark query."""
+"""The declared data tests, and running all of them with two scans of the events."""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sums
 from tillhouse.functions.times import utc_now
 from tillhouse.models.build import read_models
 from tillhouse.quality import checks
-from tillhouse.sources.tables import Table
+from tillhouse.sources.lookup import repeated_keys
+from tillhouse.sources.scratch import materialized
+from tillhouse.sources.tables import RAW_EVENTS, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vocabulary import CATEGORIES, EVENT_TYPES
 
@@ -89,24 +91,33 @@ class Verdict:
 
 def run_tests(warehouse: Warehouse) -> Verdict:
     """Run every test on the built models, even if some fail, and record the results."""
-    counts = count_failures(read_models(warehouse))
+    counts = count_failures(read_models(warehouse), repeated_keys(warehouse, RAW_EVENTS))
     failed = {test: failures for test, failures in counts.items() if failures}
     stamp = (not failed, utc_now())
     recorded = warehouse.record(DATA_TEST_RESULTS, [(*t, n, *stamp) for t, n in counts.items()])
     return Verdict(recorded.drop("run_passed", "tested_at"), failed)
 
 
-def count_failures(models: Mapping[str, DataFrame]) -> dict[DataTest, int]:
-    """How many failures each declared test finds."""
+def count_failures(
+    models: Mapping[str, DataFrame], repeated_ids: DataFrame | None = None
+) -> dict[DataTest, int]:
+    """How many failures each declared test finds.
+
+    The events are read once for their ids, and once for a profile that answers all other tests.
+    A caller that has a cheaper way to the events' ``repeated_ids`` can pass them.
+    """
     declared, failures = [], []
-    for model in NOT_NULL:
-        tests = _row_tests(model)
-        declared += tests
-        failures.append(_name_failed_tests(models[model], tests))
-    for test, failing in _table_tests(models):
-        declared.append(test)
-        failures.append(failing.selectExpr(f"'{test}' AS test"))
-    found = dict(reduce(DataFrame.union, failures).groupBy("test").count().collect())
+    with materialized(_event_profile(models["stg_events"])) as profile:
+        for model in NOT_NULL:
+            tests = _row_tests(model)
+            declared += tests
+            counted = profile if model == "stg_events" else models[model].agg(*_counts(tests))
+            pairs = ", ".join(f"'{test}', failures_{n}" for n, test in enumerate(tests))
+            failures.append(counted.selectExpr(f"stack({len(tests)}, {pairs}) AS (test, failures)"))
+        for test, failing, weight in _table_tests(models, profile, repeated_ids):
+            declared.append(test)
+            failures.append(failing.selectExpr(f"'{test}'", weight))
+        found = dict(reduce(DataFrame.union, failures).groupBy("test").sum("failures").collect())
     return {test: found.get(str(test), 0) for test in sorted(declared)}
 
 
@@ -143,26 +154,33 @@ def _row_tests(model: str) -> dict[DataTest, str]:
     return tests
 
 
-def _name_failed_tests(rows: DataFrame, tests: Mapping[DataTest, str]) -> DataFrame:
-    """One ``test`` name per row and test that it fails.
+def _counts(tests: Mapping[DataTest, str]) -> list[Column]:
+    return [F.expr(f"count_if({fails}) AS failures_{n}") for n, fails in enumerate(tests.values())]
 
-    The tests share a scan, and its filter lets Parquet skip the row groups that are healthy.
-    """
-    fails_any = " OR ".join(f"({fails})" for fails in tests.values())
-    names = ", ".join(f"if({fails}, '{test}', NULL)" for test, fails in tests.items())
-    return rows.where(fails_any).selectExpr(f"explode(array_compact(array({names}))) AS test")
+
+def _event_profile(events: DataFrame) -> DataFrame:
+    """Per product, claimed category and type: the ``events`` and each row test's failures."""
+    claims = events.groupBy("product_id", "product_category", "event_type")
+    return claims.agg(F.count("*").alias("events"), *_counts(_row_tests("stg_events")))
 
 
-def _table_tests(models: Mapping[str, DataFrame]) -> Iterator[tuple[DataTest, DataFrame]]:
-    """The tests that compare rows, each with one row per failure."""
-    events, products = models["stg_events"], models["products"]
+def _table_tests(
+    models: Mapping[str, DataFrame], profile: DataFrame, repeated_ids: DataFrame | None
+) -> Iterator[tuple[DataTest, DataFrame, str]]:
+    """The tests that compare rows, each with its failing rows and what each of those counts."""
+    products = models["products"]
     for model, key in UNIQUE.items():
-        yield DataTest(model, "unique", key), checks.repeated_values(models[model], key)
+        is_given = model == "stg_events" and repeated_ids is not None
+        repeated = repeated_ids if is_given else checks.repeated_values(models[model], key)
+        yield DataTest(model, "unique", key), repeated, "1L"
     for model, (column, accepted) in ACCEPTED_VALUES.items():
-        outside = checks.unaccepted_values(models[model], column, accepted)
-        yield DataTest(model, "accepted_values", column), outside
-    unlisted = checks.orphans(events, products, "product_id")
-    yield DataTest("stg_events", "relationships", "product_id"), unlisted
-    yield DataTest("stg_events", "category_match"), checks.category_mismatches(events, products)
+        rows = profile if model == "stg_events" else models[model]
+        outside = checks.unaccepted_values(rows, column, accepted)
+        yield DataTest(model, "accepted_values", column), outside, "1L"
+    named = profile.dropna(subset="product_id").groupBy("product_id").agg(*sums("events"))
+    unlisted = named.join(products, "product_id", "left_anti")
+    yield DataTest("stg_events", "relationships", "product_id"), unlisted, "events"
+    mismatches = checks.category_mismatches(profile, products, weight="events")
+    yield DataTest("stg_events", "category_match"), mismatches, "1L"
     split_rows = checks.repeated_grain(models["top_products"], PRODUCT_MART_GRAIN)
-    yield DataTest("top_products", "grain"), split_rows
+    yield DataTest("top_products", "grain"), split_rows, "1L"

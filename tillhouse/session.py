@@ -29,7 +29,7 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def partition_count(spark: SparkSession) -> int:

@@ -11,12 +11,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.build import PRODUCT_MART, Mart
+from tillhouse.models.build import PRODUCT_MART, Mart, build_marts
 from tillhouse.models.products import load_products
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.operators.skew import spread
 from tillhouse.sources import landing, tables
 from tillhouse.sources.files import Files
+from tillhouse.sources.lookup import repeated_keys
+from tillhouse.sources.manifest import Part
+from tillhouse.sources.parts import part_at
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,22 +29,32 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._files = Files(spark, str(folder))
-        self.folder = self._files.qualify(str(folder))
-
-    def path(self, table: tables.Table) -> str:
-        archived = f"{self.folder}/{table.name}.parquet"
-        return archived if self._files.exists(archived) else f"{self.folder}/{table.name}"
+        self._stored = Warehouse(spark, str(folder))
+        self._files, self.folder = self._stored.files, self._stored.root
 
     def read(self, table: tables.Table) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(self.path(table))
-        return rows.selectExpr(*table.columns)
+        if archived := self._archive_of(table):
+            return self.spark.read.schema(table.ddl).parquet(archived).selectExpr(*table.columns)
+        return self._stored.read(table)
+
+    def mart(self, mart: Mart) -> DataFrame:
+        """The mart as a warehouse folder stores it. Only if there is none is it built first."""
+        has_it = self._stored.exists(mart.table)
+        return (self._stored if has_it else self.warehouse_with(mart)).read(mart.table)
+
+    def has(self, table: tables.Table) -> bool:
+        return self._files.exists(self._archive_path(table)) or self._stored.exists(table)
 
     @cached_property
     def events(self) -> DataFrame:
         """The stored events, as the staging view presents them."""
         return STG_EVENTS.over(self.read(tables.RAW_EVENTS))
 
+    def repeated_event_ids(self) -> DataFrame:
+        """The ids that are stored more than once. A warehouse's buckets spare the shuffle."""
+        is_archived = self._archive_of(tables.RAW_EVENTS)
+        return repeated_keys(self.warehouse() if is_archived else self._stored, tables.RAW_EVENTS)
+
     @cached_property
     def products(self) -> DataFrame:
         return self.read(tables.PRODUCTS)
@@ -59,7 +72,7 @@ class Snapshot:
     def warehouse(self) -> Warehouse:
         """A scratch warehouse that starts with the stored events, quarantine and audit trail."""
         stored = (tables.RAW_EVENTS, tables.QUARANTINE, tables.INGEST_RUNS)
-        inherited = {table: self.path(table) for table in stored}
+        inherited = {table: self._parts(table) for table in stored}
         return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), inherited)
 
     def warehouse_with(self, *marts: Mart) -> Warehouse:
@@ -67,8 +80,7 @@ class Snapshot:
         warehouse = self.warehouse()
         if PRODUCT_MART in marts:
             load_products(warehouse, self.products)
-        for mart in marts:
-            mart.build(warehouse)
+        build_marts(warehouse, marts)
         return warehouse
 
     def empty_warehouse(self) -> Warehouse:
@@ -83,8 +95,11 @@ class Snapshot:
 
     def restore_landing_zone(self) -> str:
         """A scratch folder with just the batches of the archived listing, empty ones included."""
-        folder = scratch_folder(self.spark, "landing")
-        listing = self._of_batches(tables.LANDING_FILES).select("file_name")
+        return self.restore_files(self._of_batches(tables.LANDING_FILES))
+
+    def restore_files(self, listed: DataFrame) -> str:
+        """A scratch folder with each ``file_name`` that is ``listed``, batch or not."""
+        folder, listing = scratch_folder(self.spark, "landing"), listed.select("file_name")
         lines = self.read(tables.LANDING_LINES).join(listing, "file_name", "left_semi")
         written = set(landing.publish_files(lines, ["line_id"], folder))
         files = Files(self.spark, folder)
@@ -100,6 +115,25 @@ class Snapshot:
         Files(self.spark, path).write_lines(path, lines)
         return path
 
+    def _archive_path(self, table: tables.Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
+    def _archive_of(self, table: tables.Table) -> str | None:
+        """The table's archive, or ``None`` if the folder is a warehouse that stores the table."""
+        if self._files.exists(self._archive_path(table)):
+            return self._archive_path(table)
+        self._stored.require(table)
+        return None
+
+    def _parts(self, table: tables.Table) -> list[Part]:
+        """The table's rows as parts to inherit. A warehouse may lack all but its events."""
+        if table is not tables.RAW_EVENTS and not self.has(table):
+            return []
+        if archived := self._archive_of(table):
+            return [part_at(self._files, archived)]
+        folder, stored = self._stored.folder(table), self._stored.manifest(table).parts
+        return [Part(folder.path_of(part), size=part.size, files=part.files) for part in stored]
+
     def _of_batches(self, table: tables.Table) -> DataFrame:
         """The rows whose ``file_name`` is that of a batch, with its ``batch_id``."""
         rows = self.read(table).where(landing.is_batch_name("file_name"))

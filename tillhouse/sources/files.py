@@ -15,16 +15,16 @@ class Entry(NamedTuple):
 
     name: str
     path: str
-    is_empty_file: bool
 
 
 class Files:
-    """The file system that holds ``location``."""
+    """The file system that holds ``location``. It removes nothing but the folders that it made."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark._jvm
+        self._path = self._hadoop("Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """``path`` made absolute, with its scheme."""
@@ -36,22 +36,38 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def entries(self, folder: str) -> list[Entry]:
         """What ``folder`` holds, by name, without hidden entries. A missing folder is empty."""
         if not self.exists(folder):
             return []
-        found = []
-        for status in self._fs.listStatus(self._path(folder)):
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                is_empty_file = status.getLen() == 0 and status.isFile()
-                found.append(Entry(name, f"{folder}/{name}", is_empty_file))
-        return sorted(found)
+        # The listing crosses from the JVM as one text, not as several calls per entry.
+        paths = self._hadoop("FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        each = getattr(self._jvm, "org.apache.commons.collections4.iterators.ArrayIterator")(paths)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(each, "\0\0")
+        names = sorted(path.rpartition("/")[2] for path in listing.split("\0\0") if path)
+        return [Entry(name, f"{folder}/{name}") for name in names if not is_hidden(name)]
 
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
 
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """A folder in ``parent`` under a name that was never used."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._made.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove ``folder`` if it came from :meth:`new_folder`. Any other path is left alone."""
+        if folder in self._made:
+            self._made.discard(folder)
+            self._fs.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source``, refusing to replace anything."""
         if self.exists(target):
@@ -59,53 +75,94 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a new place, which may be on another file system."""
+        settings, target = self._fs.getConf(), self._path(target)
+        self._hadoop("FileUtil").copy(
+            self._fs, self._path(source), target.getFileSystem(settings), target, False, settings
+        )
+
     def read(self, path: str) -> bytes:
         """The content of a small file."""
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
     def write(self, path: str, content: bytes) -> None:
-        """Set the content of a small file."""
-        with self._create(path) as stream:
+        """Create a small file, which appears whole or not at all and never replaces another."""
+        with self._drafted(path, self.move) as stream:
             stream.write(content)
 
     def write_lines(self, path: str, sorted_lines: DataFrame) -> None:
-        """Write a sorted one-column frame as a single text file.
+        """Write a sorted one-column frame as a single text file, in place of any earlier one.
 
         Executors sort and write the parts. Only their concatenation, which a single file
-        demands, is serial, and it streams through a fixed buffer.
+        demands, is left: the file system does it if it can, else it streams through a buffer.
         """
-        folder = self._path(self.qualify(path)).getParent().toString()
-        with self.workspace(folder) as workspace:
+        with self.workspace(self._parent(path)) as workspace:
             sorted_lines.write.text(f"{workspace}/parts", lineSep="\n")
-            parts = sorted(self.entries(f"{workspace}/parts"), key=lambda p: (len(p.name), p.name))
-            with self._create(path) as target:
+            written = sorted(self.entries(f"{workspace}/parts"), key=lambda part: len(part.name))
+            parts = [self._path(part.path) for part in written if self.size(part.path)]
+            if len(parts) > 1 and self._fs.getScheme() == "hdfs":
+                self._fs.concat(parts[0], self._array(self._path, parts[1:]))
+                self._replace(parts[0].toString(), path)
+                return
+            with self._drafted(path, self._replace) as target:
                 for part in parts:
-                    with closing(self._fs.open(self._path(part.path))) as source:
+                    with closing(self._fs.open(part)) as source:
                         source.transferTo(target)
 
     @contextmanager
     def workspace(self, parent: str) -> Iterator[str]:
         """A new folder in ``parent`` that readers ignore. It is removed when the block ends."""
-        folder = f"{parent}/_work-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self.new_folder(parent, "_work")
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.discard(folder)
 
     def lasting_workspace(self, parent: str, label: str) -> str:
         """A new folder in ``parent`` that is removed when the application ends."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self.new_folder(parent, label)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
-    def _create(self, path: str):
+    @contextmanager
+    def _drafted(self, path: str, publish):
+        """A stream to a file that is written aside and then given to ``publish``."""
         # A local checksum file would make the file unreadable once someone edits it by hand.
-        adds_checksums = get_java_class(self._hadoop.fs.ChecksumFileSystem).isInstance(self._fs)
+        adds_checksums = get_java_class(self._hadoop("ChecksumFileSystem")).isInstance(self._fs)
         plain = self._fs.getRawFileSystem() if adds_checksums else self._fs
-        return closing(plain.create(self._path(path), True))
+        with self.workspace(self._parent(path)) as workspace:
+            with closing(plain.create(self._path(f"{workspace}/draft"), False)) as stream:
+                yield stream
+            publish(f"{workspace}/draft", path)
+
+    def _replace(self, source: str, target: str) -> None:
+        if self.is_folder(target):
+            raise IsADirectoryError(target)
+        source, target = self._path(self.qualify(source)), self._path(self.qualify(target))
+        # A local rename replaces its target. Others must be told to.
+        if not self._fs.rename(source, target):
+            rename = self._hadoop("Options$Rename")
+            context = self._hadoop("FileContext").getFileContext(target.toUri(), self._fs.getConf())
+            context.rename(source, target, self._array(rename, [rename.OVERWRITE]))
+
+    def _parent(self, path: str) -> str:
+        return self._path(self.qualify(path)).getParent().toString()
+
+    def _hadoop(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _array(self, java_class, items: list):
+        array = self._gateway.new_array(java_class, len(items))
+        for place, item in enumerate(items):
+            array[place] = item
+        return array
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
 
 
 def escape_glob(path: str) -> str:

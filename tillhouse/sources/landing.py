@@ -1,36 +1,50 @@
 """The landing zone: an append-only folder of JSON-lines batches named ``events_<batch_id>.jsonl``.
 
-A batch is either one file or, when it is too large for one task to write, a folder of that name
-whose parts stand in line order. Batch ids sort as text in the order of time.
+This library lands every batch as a folder of that name whose parts stand in line order, so that no
+batch has to pass through one task. A batch that others land as a single file is read alike. Batch
+ids sort as text in the order of time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import Files, escape_glob
+from tillhouse.sources.files import Files, escape_glob, is_hidden
+from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.tables import literal_rows
 
 _PREFIX, _SUFFIX = "events_", ".jsonl"
 BATCH_FILE_FORMAT = f"{_PREFIX}%s{_SUFFIX}"
 
+_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """A file, or folder of parts, to ingest."""
+    """A file, or folder of parts, to ingest, and the id that its sender has ``given`` it."""
 
     path: str
-    is_empty_file: bool = False
+    given_id: str | None = None
 
     @property
     def file_name(self) -> str:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    @property
+    def has_landing_name(self) -> bool:
+        return self.file_name.startswith(_PREFIX) and self.file_name.endswith(_SUFFIX)
+
     @property
     def batch_id(self) -> str:
-        return self.file_name.removeprefix(_PREFIX).removesuffix(_SUFFIX)
+        """The given id, else the one in a landing name, else the name without its extension."""
+        if self.given_id is not None:
+            return self.given_id
+        stem = PurePosixPath(self.file_name).stem
+        return stem.removeprefix(_PREFIX) if self.has_landing_name else stem
 
 
 def is_batch_name(column: str) -> Column:
@@ -49,35 +63,50 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def batch_at(spark: SparkSession, path: str) -> Batch:
-    """The batch at ``path``, which may lie anywhere. A folder must be named like a file."""
-    if Files(spark, path).is_folder(path) and not path.rstrip("/").endswith(_SUFFIX):
-        raise ValueError(f"{path} is a folder, but its name does not end with {_SUFFIX}")
-    return Batch(path)
+def check_source(spark: SparkSession, batch: Batch) -> None:
+    """Raise unless ``batch`` is a file or a folder that holds nothing but its parts."""
+    files = Files(spark, batch.path)
+    if not files.exists(batch.path):
+        raise FileNotFoundError(f"{batch.path} does not exist")
+    if files.is_folder(batch.path):
+        if not all(entry.name.startswith("part-") for entry in files.entries(batch.path)):
+            raise ValueError(f"{batch.path} is a folder, but not one of a batch's parts")
 
 
 def list_batches(spark: SparkSession, folder: str, since: str | None = None) -> list[Batch]:
     """The batches in ``folder`` whose id is at least ``since``, oldest first."""
-    batches = [
-        Batch(entry.path, entry.is_empty_file)
-        for entry in Files(spark, folder).entries(folder)
-        if entry.name.startswith(_PREFIX) and entry.name.endswith(_SUFFIX)
-    ]
-    chosen = [batch for batch in batches if batch.batch_id >= (since or "")]
+    listed = [Batch(entry.path) for entry in Files(spark, folder).entries(folder)]
+    chosen = [b for b in listed if b.has_landing_name and b.batch_id >= (since or "")]
     return sorted(chosen, key=lambda batch: batch.batch_id)
 
 
 def read_lines(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
-    """The lines of ``batches``: batch_id, line_text, and a position to sort them by."""
-    text = spark.read.text([escape_glob(batch.path) for batch in batches], lineSep="\n")
-    return with_position(_with_origin(text))
+    """The lines of ``batches``: batch_id, line_text, and source and position to sort them by.
+
+    ``source`` is the place of a line's batch among ``batches``.
+    """
+    paths = _readable_paths(spark, batches)
+    listed = [(path, n, batch.batch_id) for n, (path, batch) in enumerate(zip(paths, batches))]
+    listing = literal_rows(spark, listed, "path string, source int, batch_id string")
+    text = spark.read.text(sorted(set(map(escape_glob, paths))), lineSep="\n")
+    file = F.expr(_FILE_PATH)
+    folder = F.left(file, F.length(file) - F.length(base_name(file)) - 1)
+    lines = with_position(_with_origin(text, F.when(file.isin(paths), file).otherwise(folder)))
+    # The listing is no larger than the list of batches that the caller holds.
+    return lines.join(F.broadcast(listing), F.col("origin") == F.col("path")).drop("origin", "path")
 
 
 def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of batches as they land. Give each micro-batch to :func:`with_position`."""
+    """The lines of batches as they land, with the name of each one's batch as its ``origin``.
+
+    Give each micro-batch to :func:`with_position`.
+    """
+    folder = Files(spark, folder).qualify(folder).rstrip("/")
     # By default the stream would skip a backfill whose files carry old modification times.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return _with_origin(reader.text(f"{escape_glob(folder)}/{_PREFIX}*{_SUFFIX}", lineSep="\n"))
+    text = reader.text(f"{escape_glob(folder)}/{_PREFIX}*{_SUFFIX}", lineSep="\n")
+    below_folder = F.split_part(F.expr(_FILE_PATH), F.lit("/"), F.lit(folder.count("/") + 2))
+    return _with_origin(text, below_folder)
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -87,16 +116,16 @@ def with_position(lines: DataFrame) -> DataFrame:
     in the same way however splits are assigned to tasks, or reassigned after a failure.
     """
     position = "struct(length(part) AS width, part, split_start, monotonically_increasing_id())"
-    return lines.selectExpr("batch_id", f"{position} AS position", "line_text")
+    return lines.selectExpr("origin", f"{position} AS position", "line_text")
 
 
 def publish_files(
     rows: DataFrame, order: Sequence[str], folder: str, line: Column | str = "line_text"
 ) -> list[str]:
-    """Write each row's ``line``, in ``order``, to the file of its ``file_name``; return the names.
+    """Write each row's ``line``, in ``order``, to the folder of its ``file_name``; return those.
 
-    The rows are range-partitioned, so a huge file is written by many tasks. Each file is
-    finished out of sight and appears by one rename, which never replaces an existing file.
+    The rows are range-partitioned, so a huge batch is written by many tasks. Each batch is
+    finished out of sight and appears by one rename, which never replaces an existing one.
     """
     files = Files(rows.sparkSession, folder)
     names = []
@@ -110,8 +139,7 @@ def publish_files(
         )
         for written in files.entries(f"{workspace}/files"):
             name = unquote(written.name.removeprefix("file_name="))
-            parts = files.entries(written.path)
-            files.move(parts[0].path if len(parts) == 1 else written.path, file_in(folder, name))
+            files.move(written.path, file_in(folder, name))
             names.append(name)
     return names
 
@@ -123,14 +151,26 @@ def file_in(folder: str, name: str) -> str:
     return f"{folder}/{name}"
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    part = "substring_index(_metadata.file_path, '/', -1)"
-    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    in_folder = f"endswith({parent}, '{_SUFFIX}')"
-    name = f"url_decode(replace(if({in_folder}, {parent}, {part}), '+', '%2B'))"
-    return text.selectExpr(
-        rf"regexp_replace({name}, r'^{_PREFIX}|\Q{_SUFFIX}\E\z', '') AS batch_id",
-        f"{part} AS part",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+def _readable_paths(spark: SparkSession, batches: Sequence[Batch]) -> list[str]:
+    """Each batch's full path. One with a hidden name is copied, or Spark would pass over it."""
+    folders, paths = {}, []
+    for batch in batches:
+        parent = batch.path.rstrip("/").removesuffix(batch.file_name) or "."
+        if parent not in folders:
+            folders[parent] = Files(spark, parent).qualify(parent).rstrip("/")
+        path = f"{folders[parent]}/{batch.file_name}"
+        if is_hidden(batch.file_name):
+            original, path = path, f"{scratch_folder(spark, 'source')}/copy{batch.file_name}.jsonl"
+            Files(spark, original).copy(original, path)
+            path = Files(spark, path).qualify(path)
+        paths.append(path)
+    return paths
+
+
+def _with_origin(text: DataFrame, origin: Column) -> DataFrame:
+    return text.select(
+        origin.alias("origin"),
+        F.expr("_metadata.file_name AS part"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        F.expr("value AS line_text"),
     )

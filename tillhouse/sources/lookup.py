@@ -1,4 +1,4 @@
-"""Looking up a load's keys in a bucketed table that is far larger than the load."""
+"""Working by key on a bucketed table that is far too large to shuffle."""
 
 from functools import reduce
 
@@ -17,20 +17,39 @@ _ENTRY_BYTES = 64
 def find_stored(warehouse: Warehouse, table: Table, wanted: DataFrame) -> DataFrame:
     """The table's rows whose key is in ``wanted``, and very rarely one with the same hash.
 
-    The table is scanned but never shuffled. Unless the wanted keys are very many it is not sorted
-    either: they filter the scan as a broadcast of 8-byte hashes, or as one hash table per bucket.
+    The bucketed history is scanned but never shuffled. Unless the wanted keys are very many it is
+    not sorted either: they filter the scan as a broadcast of 8-byte hashes, or as one hash table
+    per bucket.
     """
-    parts, key = warehouse.read_bucketed(table), table.bucket_by
+    parts = [rows for rows in warehouse.read_bucketed(table) if rows is not None]
     if not parts:
-        return warehouse.read_loads(table, [])
+        return warehouse.read(table)
+    key = table.bucket_by
     count, text_bytes = wanted.selectExpr("count(*)", f"sum(octet_length({key}))").first()
+    keys, is_wanted = wanted.select(key).distinct(), key
     if count * _ENTRY_BYTES <= _MAX_HASH_TABLE_BYTES:
         keys = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS key_hash"))
         is_wanted = F.expr(f"xxhash64({key}) = key_hash")
-    else:
+    elif buckets := warehouse.manifest(table).buckets:
         # Left to itself Spark would shuffle the table if the session has more partitions than it.
-        buckets = warehouse.buckets(table)
-        keys, is_wanted = wanted.select(key).distinct().repartition(buckets, key), key
+        keys = keys.repartition(buckets, key)
         if count * _ENTRY_BYTES + text_bytes <= _MAX_HASH_TABLE_BYTES * buckets:
             keys = keys.hint("shuffle_hash")
     return reduce(DataFrame.unionByName, [part.join(keys, is_wanted, "semi") for part in parts])
+
+
+def repeated_keys(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The non-null keys that the table holds more than once.
+
+    The bucketed history is grouped where it lies. The other rows are looked up in it.
+    """
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(table.bucket_by).count().where("count > 1").drop("count").dropna()
+
+    bucketed, loose = warehouse.read_bucketed(table)
+    if bucketed is None:
+        return repeats(warehouse.read(table))
+    if loose is None:
+        return repeats(bucketed)
+    return repeats(bucketed).union(repeats(find_stored(warehouse, table, loose))).distinct()

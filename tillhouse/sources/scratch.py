@@ -33,6 +33,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored(rows, folder)
 
 
+class Passes:
+    """The state of an iteration. Storing a pass removes the copy of the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._root = scratch_folder(spark, label)
+        self._files, self._latest = Files(spark, self._root), None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._latest = self._latest, self._files.new_folder(self._root, "pass")
+        stored = _stored(rows, self._latest)
+        self._files.discard(previous)
+        return stored
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -15,8 +15,9 @@ from tillhouse.vocabulary import TEXT_KEYS
 class Table:
     """A table's name, its columns with their SQL types, and how its files are laid out.
 
-    A mart can have a folder per value of its ``date_column``. The loads of an append-only table
-    are bucketed and sorted, and can be read by the date of the time that they are ``dated_by``.
+    A mart's rows can be replaced by their ``date_column``. The parts of an append-only table are
+    bucketed and sorted, and can be read by the date of the time that they are ``dated_by``. Streams
+    read the loads of a table that ``is_followed`` straight from its folder.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Table:
     bucket_by: str | None = None
     sort_by: tuple[str, ...] = ()
     dated_by: str | None = None
+    is_followed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -79,8 +81,10 @@ INGEST_RUNS = Table(
         "source_file": "string",
         **dict.fromkeys(COUNTERS, "bigint"),
         "ingested_at": "timestamp_ntz",
+        "oversized_quantities": "bigint",
     },
 )
+RETRACTIONS = Table("retracted_batches", {"batch_id": "string", "retracted_at": "timestamp_ntz"})
 
 # The dimension and the marts, which are replaced.
 PRODUCTS = Table(

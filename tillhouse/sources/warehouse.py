@@ -1,64 +1,85 @@
-"""The warehouse: a folder with one Parquet table per subfolder.
+"""The warehouse: a folder with one table per subfolder, each made of Parquet *parts*.
 
-An append-only table grows by *loads*. A load is one ``load_id=...`` folder that appears whole or
-not at all and never changes, so a job that repeats an append after a crash cannot store rows
-twice. A warehouse has one writer per table at a time, and any number of readers.
+No job changes a file. It writes new parts aside and then publishes a manifest that lists the
+table's current parts, so readers see a change whole or not at all, and a failed job leaves the
+table as it was. Parts that a manifest drops are removed only by the run that wrote them; those of
+earlier runs are listed by :meth:`Warehouse.superseded` for their owner to delete.
 """
 
 import dataclasses
 import io
-import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import date
-from functools import reduce
+from typing import NamedTuple
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import around_dates, date_of, on_dates, utc_now
 from tillhouse.session import partition_count
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, escape_glob
+from tillhouse.sources.manifest import PART_COLUMN, Manifest, Part, date_keys
+from tillhouse.sources.parts import LOAD_COLUMN, TableFolder
 from tillhouse.sources.tables import Table, arrow_schema, literal_rows
 
-_LOAD_PREFIX = "load_id="
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Parquet skips row groups by a date but not by a timestamp_ntz, so dated files carry one too.
-_STORED_DATE = "stored_date"
+MIN_BUCKET_BYTES_SETTING = "spark.tillhouse.minBucketBytes"
+TARGET_FILE_BYTES = 128 * 2**20
+
+_MIN_BUCKET_BYTES = 8 * 2**20
+_BYTES_PER_ROW = 48
+_PARTS_PER_TIER = 16
+
+_publishing = threading.RLock()
 
 
 class ConcurrentLoad(RuntimeError):
-    """Another job added to a table while a load that depends on its content was prepared."""
+    """Another job changed a table while a change that depends on its content was prepared."""
 
 
-def new_load_id() -> str:
-    return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+class LoadId(NamedTuple):
+    """Names an append so that its retry is recognized. A writer has one load open at a time."""
+
+    writer: str
+    token: str
 
 
 class Warehouse:
     """The tables under ``root``.
 
-    A table can start out with ``inherited`` rows from a Parquet path. They are read in place and
-    never copied or changed, which makes a trial run on top of production data cheap and safe.
+    A table can start out with ``inherited`` parts from elsewhere. They are read in place and never
+    changed, which makes a trial run on top of production data cheap and safe.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, inherited: Mapping[Table, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        inherited: Mapping[Table, Sequence[Part]] | None = None,
     ):
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.qualify(str(root))
         self.inherited = inherited or {}
+        self._manifests = f"{self.root}/_manifests"
+        self._dropped: dict[Table, Sequence[Part]] = {}
+
+    def folder(self, table: Table) -> TableFolder:
+        return TableFolder(self.spark, self.files, table, f"{self.root}/{table.name}")
 
-    def path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+    def manifest(self, table: Table) -> Manifest:
+        """The table's current state. Reading methods take it to see one state throughout."""
+        if published := self.files.entries(f"{self._manifests}/{table.name}"):
+            return Manifest.from_bytes(self.files.read(published[-1].path))
+        return Manifest(parts=self.inherited.get(table, ()))
 
     def exists(self, table: Table) -> bool:
-        return self.files.exists(self.path(table))
+        return table in self.inherited or self.manifest(table).version > 0
 
     def require(self, *tables: Table) -> None:
-        """Raise if one of ``tables`` is missing, where reading it as empty would mislead."""
+        """Raise if one of ``tables`` was never completed, where an empty one would mislead."""
         for table in tables:
             if not self.exists(table):
                 raise FileNotFoundError(f"{self.root} has no table {table.name} yet")
@@ -66,160 +87,260 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create the missing ones among ``tables``, empty but with their schema on file."""
         for table in tables:
-            schema_file = f"{self.path(table)}/_common_metadata"
-            if not self.files.exists(schema_file):
-                footer = io.BytesIO()
-                pq.write_metadata(arrow_schema(table.ddl), footer)
-                self.files.write(schema_file, footer.getvalue())
-
-    def read(self, table: Table, loads: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or as it was with only ``loads``. A missing table is empty."""
-        own = self._read_own(table, loads)
-        return reduce(DataFrame.unionByName, [*self._read_inherited(table), own])
+            schema_file = f"{self.folder(table).path}/_common_metadata"
+            with _publishing:
+                if not self.files.exists(schema_file):
+                    footer = io.BytesIO()
+                    pq.write_metadata(arrow_schema(f"{table.ddl}, {PART_COLUMN} string"), footer)
+                    self._publish(table, lambda _: {})
+                    self.files.write(schema_file, footer.getvalue())
+
+    def read(self, table: Table, state: Manifest | None = None) -> DataFrame:
+        """The table's rows. A missing table is empty."""
+        return self.folder(table).read((state or self.manifest(table)).parts)
 
     def read_on(
-        self, table: Table, dates: Collection[date | None], loads: Collection[str] | None = None
+        self, table: Table, dates: Collection[date | None], state: Manifest | None = None
     ) -> DataFrame:
-        """Like :meth:`read` for the rows on ``dates``. Row groups without any are not read."""
-        dated = dataclasses.replace(table, columns={**table.columns, _STORED_DATE: "date"})
-        nearby = self._read_own(dated, loads).where(around_dates(_STORED_DATE, dates))
-        parts = [*self._read_inherited(table), nearby.drop(_STORED_DATE)]
-        return reduce(DataFrame.union, parts).where(on_dates(f"date({table.dated_by})", dates))
-
-    def loads(self, table: Table) -> set[str]:
-        """The ids of an append-only table's loads."""
-        return {e.name.removeprefix(_LOAD_PREFIX) for e in self.files.entries(self.path(table))}
-
-    def has_load(self, table: Table, load_id: str) -> bool:
-        return self.files.exists(self._load_path(table, load_id))
-
-    def read_loads(self, table: Table, load_ids: Collection[str]) -> DataFrame:
-        """The rows that these loads added."""
-        return self._scan(table, [self._load_path(table, load_id) for load_id in load_ids])
+        """The rows on ``dates``, without opening the parts that have none."""
+        return self.folder(table).read_on((state or self.manifest(table)).parts, dates)
 
-    def read_bucketed(self, table: Table) -> list[DataFrame]:
-        """A bucketed table's inherited rows and its own, where present.
-
-        They are kept apart because a union would hide the buckets, which let Spark join against
-        the table's whole history without shuffling it.
+    def read_loads(
+        self, table: Table, first: int, last: int, state: Manifest | None = None
+    ) -> DataFrame:
+        """The rows of the loads numbered ``first`` to ``last``. Inherited rows are load 0."""
+        stored = (state or self.manifest(table)).parts
+        parts = [part for part in stored if part.last_load >= first and part.first_load <= last]
+        if all(first <= part.first_load and part.last_load <= last for part in parts):
+            return self.folder(table).read(parts)
+        numbered = self.folder(table).read_with_loads(parts)
+        return numbered.where(F.col(LOAD_COLUMN).between(first, last)).drop(LOAD_COLUMN)
+
+    def read_bucketed(self, table: Table) -> tuple[DataFrame | None, DataFrame | None]:
+        """The rows in bucketed parts and the rest, each ``None`` if there are none.
+
+        They are kept apart because the buckets let Spark join or group the table's whole history
+        by its key without shuffling it.
         """
-        parts = self._read_inherited(table)
-        if self.files.exists(self._bucket_file(table)):
-            with self._table_name() as name:
-                self.spark.sql(
-                    f"CREATE TABLE {name} ({table.ddl}) USING parquet "
-                    "OPTIONS (recursiveFileLookup 'true') "
-                    f"CLUSTERED BY ({table.bucket_by}) INTO {self.buckets(table)} BUCKETS "
-                    "LOCATION {path}",
-                    path=self.path(table),
-                )
-                parts.append(self.spark.table(name))
-        return parts
-
-    def buckets(self, table: Table) -> int:
-        """The number of buckets, fixed for good by the session that first writes the table."""
-        if not self.files.exists(self._bucket_file(table)):
-            self.files.write(self._bucket_file(table), b"%d" % partition_count(self.spark))
-        return int(self.files.read(self._bucket_file(table)))
+        folder, parts = self.folder(table), self.manifest(table).parts
+        bucketed = [part for part in parts if part.buckets]
+        loose = [part for part in parts if not part.buckets]
+        return (
+            folder.read_bucketed(bucketed) if bucketed else None,
+            folder.read(loose) if loose else None,
+        )
+
+    def as_sql(self, table: Table, columns: Sequence[str]) -> str:
+        """A query for an append-only table that looks up the current parts each time it runs."""
+        self.create(table)
+        latest, shape = "max_by(value, _metadata.file_name)", "parts array<struct<location string>>"
+        manifests = _quoted(f"{self._manifests}/{table.name}")
+        current = f"(SELECT from_json({latest}, '{shape}').parts.location FROM text.{manifests})"
+        places = {self.folder(table).path: f"concat('{PART_COLUMN}=', {PART_COLUMN})"}
+        for part in self.inherited.get(table, ()):
+            places[part.location] = f"string(X'{part.location.encode().hex()}')"
+        return " UNION ALL ".join(
+            f"SELECT {', '.join(columns)} FROM parquet.{_quoted(path)} "
+            f"WHERE array_contains({current}, {location})"
+            for path, location in places.items()
+        )
+
+    def superseded(self) -> list[str]:
+        """The parts and manifests that no table needs any more.
+
+        They can be deleted while no job runs, once the streams have caught up.
+        """
+        paths = []
+        for name, history in self.files.entries(self._manifests):
+            current = {part.location for part in self.manifest(Table(name, {})).parts}
+            stored = self.files.entries(f"{self.root}/{name}")
+            own = [entry for entry in stored if entry.name.startswith(f"{PART_COLUMN}=")]
+            paths += [entry.path for entry in own if entry.name not in current]
+            paths += [older.path for older in self.files.entries(history)[:-1]]
+        return paths
+
+    def load_number(self, table: Table, load_id: LoadId) -> int | None:
+        """The number under which a named load was stored, if it was."""
+        token, number = self.manifest(table).writers.get(load_id.writer, (None, None))
+        return number if token == load_id.token else None
 
     def append(
-        self, table: Table, rows: DataFrame, load_id: str, based_on: set[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: LoadId | None = None,
+        based_on: int | None = None,
+        expected_rows: int = 0,
     ) -> DataFrame:
         """Add ``rows`` as one load, unless it is there already, and return the load's rows.
 
-        Rows that are ``based_on`` certain loads of the table are refused if it has others by now.
+        Rows that are ``based_on`` a version of the table are refused if it has changed by now.
+        A load is bucketed if its ``expected_rows`` fill the buckets. A smaller one takes a few
+        files and is merged with its like later, so files grow with rows and not with loads.
         """
-        if not self.has_load(table, load_id):
-            self.create(table)
-            with self.files.workspace(self.path(table)) as workspace:
-                self._write_load(table, table.conform(rows), f"{workspace}/load")
-                if based_on is not None and self.loads(table) != based_on:
-                    raise ConcurrentLoad(f"{table.name} changed during the load; run it again")
-                self.files.move(f"{workspace}/load", self._load_path(table, load_id))
-        return self.read_loads(table, [load_id])
+        if load_id and (number := self.load_number(table, load_id)):
+            return self.read_loads(table, number, number)
+        self.create(table)
+        folder, rows = self.folder(table), table.conform(rows)
+        if table.is_followed:
+            part = folder.write_load_once(rows.hint("rebalance"), "-".join(load_id))
+        elif buckets := self._buckets_for(table, expected_rows * _BYTES_PER_ROW):
+            part = folder.write(rows, "load", buckets)
+        else:
+            part = folder.write(rows.hint("rebalance"), "load")
+
+        def add(state: Manifest) -> dict:
+            if based_on is not None and based_on != state.version:
+                raise ConcurrentLoad(f"{table.name} changed during the load; run it again")
+            number = state.version + 1
+            numbered = dataclasses.replace(part, first_load=number, last_load=number)
+            named = {load_id.writer: (load_id.token, number)} if load_id else {}
+            parts = state.parts if part.dates == [] else [*state.parts, numbered]
+            return {"parts": parts, "writers": {**state.writers, **named}}
+
+        state = self._publish(table, add, part)
+        self._merge_tiers(table, [p for p in state.parts if p.location != part.location])
+        return self.read_loads(table, state.version, state.version, state)
 
     def record(self, table: Table, entries: Iterable[Sequence]) -> DataFrame:
         """Add a few known rows to a log as a new load, and return them as stored."""
-        rows = literal_rows(self.spark, entries, table.ddl)
-        return self.append(table, rows.coalesce(1), new_load_id())
+        return self.append(table, literal_rows(self.spark, entries, table.ddl).coalesce(1))
 
-    def replace(self, table: Table, rows: DataFrame, by_date: bool = False) -> None:
-        """Replace the whole table. ``by_date`` lays it out for :meth:`replace_dates`."""
-        if by_date:
-            self._write_by_date(table, rows, overwrite="static")
-        else:
-            table.conform(rows).write.parquet(self.path(table), mode="overwrite")
-
-    def dates(self, table: Table) -> set[date | None]:
-        """The dates that have a folder in a table laid out by date."""
-        values = [entry.name.partition("=")[2] for entry in self.files.entries(self.path(table))]
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
-
-    def read_dates(self, table: Table, dates: Collection[date | None]) -> DataFrame:
-        """The rows of ``dates`` in a table laid out by date. Other folders are not listed."""
-        stored = self.dates(table).intersection(dates)
-        return self._scan(table, [self._date_path(table, day) for day in stored], self.path(table))
-
-    def replace_dates(self, table: Table, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows`` and leave all other dates' files alone."""
-        self._write_by_date(table, rows, overwrite="dynamic")
-
-    def empty_dates(self, table: Table, dates: Collection[date | None]) -> None:
-        """Replace each of ``dates`` with no rows."""
-        for day in dates:
-            nothing = self._scan(table, []).drop(table.date_column)
-            nothing.write.parquet(self._date_path(table, day), mode="overwrite")
-
-    def _write_by_date(self, table: Table, rows: DataFrame, overwrite: str) -> None:
-        """One file per date. A mart has at most a row per product and date, so none is large."""
-        # By the bare date Spark would take this for the mart's own shuffle and merge the tasks.
-        day_number = F.unix_date(table.date_column)
-        dated = table.conform(rows).repartition(partition_count(self.spark), day_number)
-        writer = dated.write.option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=table.date_column)
-
-    def _write_load(self, table: Table, rows: DataFrame, path: str) -> None:
-        if table.dated_by:
-            rows = rows.withColumn(_STORED_DATE, date_of(table.dated_by))
-        if table.bucket_by:
-            buckets = self.buckets(table)
-            writer = rows.repartition(buckets, table.bucket_by).write.format("parquet")
-            writer = writer.bucketBy(buckets, table.bucket_by).sortBy(*table.sort_by)
-            with self._table_name() as name:
-                writer.saveAsTable(name, path=path)
-        elif table.sort_by:
-            rows.sortWithinPartitions(*table.sort_by).write.parquet(path)
-        else:
-            rows.write.parquet(path)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """A passing name for an external table: Spark knows buckets only through its catalog."""
-        name = f"tillhouse_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _read_inherited(self, table: Table) -> list[DataFrame]:
-        return [self._scan(table, [self.inherited[table]])] if table in self.inherited else []
-
-    def _read_own(self, table: Table, loads: Collection[str] | None) -> DataFrame:
-        if loads is not None:
-            return self.read_loads(table, loads)
-        return self._scan(table, [self.path(table)] if self.exists(table) else [])
-
-    def _scan(self, table: Table, paths: list[str], root: str | None = None) -> DataFrame:
-        if not paths:
-            return literal_rows(self.spark, [], table.ddl)
-        reader = self.spark.read.schema(table.ddl).options(**({"basePath": root} if root else {}))
-        return reader.parquet(*paths).selectExpr(*table.columns)
-
-    def _date_path(self, table: Table, day: date | None) -> str:
-        return f"{self.path(table)}/{table.date_column}={day or _NULL_PARTITION}"
-
-    def _load_path(self, table: Table, load_id: str) -> str:
-        return f"{self.path(table)}/{_LOAD_PREFIX}{load_id}"
-
-    def _bucket_file(self, table: Table) -> str:
-        return f"{self.path(table)}/_buckets"
+    def stage(self, table: Table, rows: DataFrame, expected_rows: int = 0) -> Part:
+        """Write ``rows`` aside, for :meth:`replace` to publish later."""
+        buckets = self._buckets_for(table, expected_rows * _BYTES_PER_ROW)
+        return self.folder(table).write(table.conform(rows), "whole", buckets)
+
+    def replace(self, table: Table, rows: DataFrame | Part, note: Mapping | None = None) -> None:
+        """Replace the whole table, and with it its ``note``."""
+        part = rows if isinstance(rows, Part) else self.stage(table, rows)
+
+        def swap(state: Manifest) -> dict:
+            return {"parts": [part], "note": note or {}, "rewritten": state.version + 1}
+
+        self._publish(table, swap, part)
+
+    def replace_dates(
+        self, table: Table, rows: DataFrame, dates: Collection[date | None], note: Mapping
+    ) -> None:
+        """Replace a mart's rows on ``dates`` with ``rows``. No other date is written again."""
+        part = self.folder(table).write(table.conform(rows), "dates")
+
+        def patch(state: Manifest) -> dict:
+            older = [
+                dataclasses.replace(p, outdated=sorted({*p.outdated, *date_keys(dates)}))
+                for p in state.parts
+            ]
+            return {"parts": [*older, part], "note": note, "rewritten": state.version + 1}
+
+        self._merge_tiers(table, self._publish(table, patch, part).parts)
+
+    def annotate(self, table: Table, note: Mapping) -> None:
+        """Set the table's ``note`` and nothing else."""
+        self._publish(table, lambda _: {"note": note})
+
+    def delete(self, table: Table, condition: Column, adding: DataFrame | None = None) -> None:
+        """Take out the rows for which ``condition`` holds and put in ``adding``, as one change.
+
+        Only the parts that hold such rows are written again. If there are none, nothing happens.
+        """
+        folder = self.folder(table)
+        if touched := folder.parts_with(self.manifest(table).parts, condition):
+            rows = folder.read_with_loads(touched).where(~condition.eqNullSafe(True))
+            if adding is not None:
+                newest = F.lit(max(part.last_load for part in touched)).cast("long")
+                rows = rows.union(table.conform(adding).withColumn(LOAD_COLUMN, newest))
+            self._merge(table, touched, changed_rows=rows)
+
+    def compact(self, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the parts whose files are under half of ``target_bytes``, if that saves files."""
+        small = [p for p in self.manifest(table).parts if 2 * p.size < p.files * target_bytes]
+        size = sum(part.size for part in small)
+        files = self._buckets_for(table, size) or size // target_bytes + 1
+        is_merged = len(small) == 1 and small[0].tier > 0
+        if files < sum(part.files for part in small) and not is_merged:
+            self._merge(table, small, target_bytes)
+        self._release(table, [])
+
+    def _merge_tiers(self, table: Table, parts: Sequence[Part]) -> None:
+        """Bucket the loose parts once they fill the buckets; until then merge a full tier."""
+        loose = [part for part in parts if not part.buckets and not part.is_inherited]
+        tiers = defaultdict(list)
+        for part in loose:
+            if 2 * part.size < part.files * TARGET_FILE_BYTES:
+                tiers[part.tier].append(part)
+        due = next((tier for tier in tiers.values() if len(tier) >= _PARTS_PER_TIER), [])
+        if self._buckets_for(table, sum(part.size for part in loose)):
+            due = loose
+        if due:
+            # Another writer of the same table may have merged them first.
+            with suppress(ConcurrentLoad):
+                self._merge(table, due)
+
+    def _merge(
+        self,
+        table: Table,
+        old: Sequence[Part],
+        target_bytes: int = TARGET_FILE_BYTES,
+        changed_rows: DataFrame | None = None,
+    ) -> None:
+        """Put one part in the place of the ``old`` ones, with their rows or ``changed_rows``."""
+        folder, size = self.folder(table), sum(part.size for part in old)
+        rows = folder.read_with_loads(old) if changed_rows is None else changed_rows
+        if not (buckets := self._buckets_for(table, size)):
+            rows = rows.repartition(size // target_bytes + 1)
+        merged = dataclasses.replace(
+            folder.write(rows, "merged", buckets),
+            first_load=min(part.first_load for part in old),
+            last_load=max(part.last_load for part in old),
+            tier=max(part.tier for part in old) + 1,
+        )
+        leaving = {part.location for part in old}
+
+        def swap(state: Manifest) -> dict:
+            staying = [part for part in state.parts if part.location not in leaving]
+            if len(staying) + len(leaving) != len(state.parts):
+                raise ConcurrentLoad(f"{table.name} changed while it was rewritten; run it again")
+            rewritten = state.rewritten if changed_rows is None else state.version + 1
+            return {"parts": [*staying, merged], "rewritten": rewritten}
+
+        self._publish(table, swap, merged)
+
+    def _publish(
+        self, table: Table, change: Callable[[Manifest], dict], written: Part | None = None
+    ) -> Manifest:
+        """Store the next manifest: the current one with the fields that ``change`` gives it."""
+        with _publishing:
+            before = self.manifest(table)
+            after = dataclasses.replace(before, version=before.version + 1, **change(before))
+            path = f"{self._manifests}/{table.name}/{after.version:012d}.json"
+            try:
+                self.files.write(path, after.to_bytes())
+            except FileExistsError:
+                return self._publish(table, change, written)
+            current = {part.location for part in after.parts}
+            if dropped := [p for p in [*before.parts, written] if p and p.location not in current]:
+                self._release(table, dropped)
+            return after
+
+    def _release(self, table: Table, dropped: Sequence[Part]) -> None:
+        """Discard the parts dropped last time. Those ``dropped`` now may still have readers."""
+        for part in self._dropped.get(table, []):
+            if not part.is_inherited:
+                self.files.discard(self.folder(table).path_of(part))
+        self._dropped[table] = dropped
+
+    def _buckets_for(self, table: Table, size: int) -> int | None:
+        """The table's bucket count, if ``size`` bytes are enough to give each a fair file.
+
+        The count is fixed by the session that writes the table's first bucketed part.
+        """
+        if not table.bucket_by:
+            return None
+        buckets = self.manifest(table).buckets or partition_count(self.spark)
+        least = int(self.spark.conf.get(MIN_BUCKET_BYTES_SETTING, str(_MIN_BUCKET_BYTES)))
+        return buckets if size >= buckets * least else None
+
+
+def _quoted(path: str) -> str:
+    return f"`{escape_glob(path).replace('`', '``')}`"

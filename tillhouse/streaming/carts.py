@@ -87,7 +87,9 @@ def _match(arrived: DataFrame, stored: DataFrame, within: timedelta) -> DataFram
         return wanted.selectExpr(*_KEYS, "event_at", "event_id", f"'{search}' AS search")
 
     carts = side(arrived, ADD_TO_CART, "new carts").union(side(stored, ADD_TO_CART, "all carts"))
-    purchases = side(stored, PURCHASE, "new carts").union(side(arrived, PURCHASE, "all carts"))
+    # The stream can see a load a moment before the table lists it.
+    known = stored.unionByName(arrived)
+    purchases = side(known, PURCHASE, "new carts").union(side(arrived, PURCHASE, "all carts"))
     return (
         match_as_of(carts, purchases, [*_KEYS, "search"], "event_at", forward=True, within=within)
         .where("search = 'new carts' OR match IS NOT NULL")

@@ -23,6 +23,7 @@ CLEAN_EVENTS = Table(
     {**EVENT_COLUMNS, "received_at": "timestamp_ntz", "is_late": "boolean"},
     sort_by=("event_type", "event_ts"),
     dated_by="event_ts",
+    is_followed=True,
 )
 REJECT_ALERTS = Table(
     "reject_alerts",
@@ -99,9 +100,12 @@ def start_reject_alerts(
 
 
 def follow_clean_events(warehouse: Warehouse) -> DataFrame:
-    """The clean events as a stream, with ``event_ts`` under its staged name ``event_at``."""
+    """The clean events as a stream, with ``event_ts`` under its staged name ``event_at``.
+
+    It reads the loads only. The parts that they are later merged into would repeat them.
+    """
     warehouse.create(CLEAN_EVENTS)
     reader = warehouse.spark.readStream.schema(CLEAN_EVENTS.ddl).option("maxFileAge", "36500d")
-    path = warehouse.path(CLEAN_EVENTS)
+    path = warehouse.folder(CLEAN_EVENTS).loads_pattern()
     events = reader.parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     return events.withColumnRenamed("event_ts", "event_at")

@@ -1,12 +1,18 @@
 """Ingestion that follows the landing folder and loads each batch once, across stops."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingestion import load
+from tillhouse.ingestion.validate import judge_all_lines
 from tillhouse.sources import landing
-from tillhouse.sources.landing import BATCH_FILE_FORMAT, Batch
+from tillhouse.sources.files import Files
+from tillhouse.sources.landing import Batch
+from tillhouse.sources.scratch import materialized
+from tillhouse.sources.tables import INGEST_RUNS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import CATCH_UP_AND_STOP, EVERY_MINUTE, Stream, Trigger
 
@@ -21,16 +27,17 @@ def start_ingest(
     a batch.
     """
     stream = Stream(warehouse, "ingest", trigger)
+    warehouse.create(RAW_EVENTS, QUARANTINE, INGEST_RUNS)
 
     def sink(lines: DataFrame, epoch: int) -> None:
-        arrived = [
-            Batch(landing.file_in(folder, BATCH_FILE_FORMAT % batch_id))
-            for (batch_id,) in lines.select("batch_id").distinct().collect()
-        ]
-        due = load.without_audit_row(warehouse, arrived + _empty_batches(warehouse, folder))
-        is_due = F.col("batch_id").isin([batch.batch_id for batch in due])
-        due_lines = landing.with_position(lines).where(is_due)
-        load.load_lines(warehouse, due_lines, due, stream.load_id(epoch))
+        verdicts = load.without_valid_text(judge_all_lines(landing.with_position(lines)))
+        with materialized(verdicts) as judged:
+            arrived = {name for (name,) in judged.select("origin").distinct().collect()}
+            if due := _due_batches(warehouse, folder, arrived):
+                # The listing is no larger than the list of batches in hand.
+                listed = F.broadcast(load.listing(warehouse, due))
+                of_due = judged.join(listed, judged.origin == landing.base_name(listed.source_file))
+                load.load_judged(warehouse, of_due, due, stream.load_id(epoch))
 
     return stream.start(landing.follow_lines(warehouse.spark, folder), "append", sink)
 
@@ -38,11 +45,11 @@ def start_ingest(
 def catch_up(warehouse: Warehouse, folder: str) -> None:
     """Run the stream over the batches that it has not read yet, then stop it."""
     start_ingest(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
-    unseen = load.without_audit_row(warehouse, _empty_batches(warehouse, folder))
-    if unseen:
-        load.ingest_batches(warehouse, unseen)
+    load.ingest_batches(warehouse, _due_batches(warehouse, folder, arrived=()))
 
 
-def _empty_batches(warehouse: Warehouse, folder: str) -> list[Batch]:
-    """The batches that the stream cannot see because they have no bytes."""
-    return [batch for batch in landing.list_batches(warehouse.spark, folder) if batch.is_empty_file]
+def _due_batches(warehouse: Warehouse, folder: str, arrived: Collection[str]) -> list[Batch]:
+    """The unaudited batches that ``arrived``, and those without bytes, which no stream sees."""
+    files, landed = Files(warehouse.spark, folder), landing.list_batches(warehouse.spark, folder)
+    waiting = load.not_retracted(warehouse, load.without_audit_row(warehouse, landed))
+    return [batch for batch in waiting if batch.file_name in arrived or not files.size(batch.path)]

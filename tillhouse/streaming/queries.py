@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import RAW_EVENTS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import carts, clean, ingest, live_marts
-from tillhouse.streaming.runtime import CATCH_UP_AND_STOP, Trigger
+from tillhouse.streaming.runtime import CATCH_UP_AND_STOP, Trigger, stopped_afterwards
 
 PORTIONS = 3
 
@@ -40,8 +40,9 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, portions: int = PORT
     warehouse = snapshot.empty_warehouse()
     for folder in _arrivals(snapshot, portions):
         cleaning = clean.start_clean_events(warehouse, folder, CATCH_UP_AND_STOP)
-        clean.start_quarantine(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
-        cleaning.awaitTermination()
+        with stopped_afterwards(cleaning):
+            clean.start_quarantine(warehouse, folder, CATCH_UP_AND_STOP).awaitTermination()
+            cleaning.awaitTermination()
     return warehouse.read(clean.CLEAN_EVENTS)
 
 

@@ -8,9 +8,9 @@ comes. State therefore grows with the keys seen. It is kept in RocksDB, off the
 trigger touches only the keys that it brings.
 """
 
-import dataclasses
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import SHUFFLE_PARTITIONS, default_settings, partition_count
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import LoadId, Warehouse
 
 Trigger = Mapping[str, str | bool]
 
@@ -70,12 +70,12 @@ class Stream:
         with default_settings(spark, {**_STATE_SETTINGS, **width}):
             return writer.start()
 
-    def load_id(self, epoch: int) -> str:
+    def load_id(self, epoch: int) -> LoadId:
         """The id of a trigger's loads. A stream begun anew gets ids that were never used."""
         files, path = self._warehouse.files, f"{self._warehouse.root}/{self._folder}/id"
         if not files.exists(path):
             files.write(path, uuid.uuid4().hex[:12].encode())
-        return f"stream-{files.read(path).decode()}-{epoch:09d}"
+        return LoadId(f"stream-{files.read(path).decode()}", f"{epoch:09d}")
 
     def append_to(
         self, table: Table, changes: DataFrame, derive: Callable[[DataFrame], DataFrame]
@@ -83,9 +83,8 @@ class Stream:
         """Append ``derive`` of each trigger's changes to ``table`` as one load."""
 
         def sink(batch: DataFrame, epoch: int) -> None:
-            if self._warehouse.has_load(table, self.load_id(epoch)):
-                # The rows are stored already, but state advances only if the trigger is computed.
-                batch.write.format("noop").mode("append").save()
+            if self._warehouse.load_number(table, self.load_id(epoch)):
+                _advance_state(batch)
             else:
                 self._warehouse.append(table, derive(batch), self.load_id(epoch))
 
@@ -96,15 +95,32 @@ class Stream:
     ) -> StreamingQuery:
         """Replace a small ``table`` with ``merge`` of its rows and each trigger's changes.
 
-        Triggers take turns writing two private copies, each reading the other's. A trigger that
-        is run again thus starts from the same rows as the first time.
+        The table's note names the trigger that wrote it, so one that is run again is not added
+        twice, and a stream begun anew starts from no rows.
         """
         warehouse = self._warehouse
-        copies = [dataclasses.replace(table, name=f"{self._folder}/copy-{n}") for n in (0, 1)]
 
         def sink(batch: DataFrame, epoch: int) -> None:
-            before, after = copies[(epoch + 1) % 2], copies[epoch % 2]
-            warehouse.replace(after, merge(warehouse.read(before), batch))
-            warehouse.replace(table, warehouse.read(after))
+            state, load_id = warehouse.manifest(table), self.load_id(epoch)
+            if state.note == load_id._asdict():
+                _advance_state(batch)
+                return
+            rows = warehouse.read(table, state)
+            earlier = rows if state.note.get("writer") == load_id.writer else rows.limit(0)
+            warehouse.replace(table, merge(earlier, batch), load_id._asdict())
 
         return self.start(changes, "update", sink)
+
+
+@contextmanager
+def stopped_afterwards(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Make sure that ``query`` does not outlive the block, even if that fails."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def _advance_state(batch: DataFrame) -> None:
+    """A trigger's rows are stored already, but its state advances only if it is computed."""
+    batch.write.format("noop").mode("append").save()
