@@ -44,7 +44,8 @@ def test_the_longest_original_stays_and_ties_go_to_the_smallest_id(spark):
 
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     kept = drop_exact_duplicates(documents(spark, ODD_ROWS))
-    assert values(kept) == values(documents(spark, [ODD_ROWS[n] for n in (1, 3, 4, 6, 7, 8, 10, 12)]))
+    expected = documents(spark, [ODD_ROWS[n] for n in (1, 3, 4, 6, 7, 8, 10, 12)])
+    assert values(kept) == values(expected)
 
 
 def test_only_texts_that_share_length_and_prefix_are_read_again(spark):

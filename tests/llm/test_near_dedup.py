@@ -91,8 +91,9 @@ def test_an_empty_table_stays_empty(spark):
 
 @pytest.mark.parametrize("size", [4, 40, 4_000])
 def test_signatures_estimate_similarity_even_when_most_bins_are_empty(size):
-    halves = [range(n, n + size) for pair in range(60) for n in (pair * 10**5, pair * 10**5 + size // 2)]
-    signatures = ShingleSets(pa.array(" ".join(map(str, h)) for h in halves), 1).signatures()
+    starts = [pair * 10**5 + shift for pair in range(60) for shift in (0, size // 2)]
+    texts = [" ".join(map(str, range(start, start + size))) for start in starts]
+    signatures = ShingleSets(pa.array(texts), 1).signatures()
     assert np.mean(signatures[::2] == signatures[1::2]) == pytest.approx(1 / 3, abs=0.02)
 
 

@@ -53,7 +53,7 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf]]
-    rows = [(1, [1, 0]), (2, [1e300, 1e300]), (2, [1e300, 1e300]), (3, [-1e-300, 0]), (4, [1, 0, 0])]
+    rows = [(1, [1, 0]), *2 * [(2, [1e300, 1e300])], (3, [-1e-300, 0]), (4, [1, 0, 0])]
     table = embeddings(spark, [*rows, (None, [1, 0]), *enumerate(unusable, 5)])
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3)"), 5)
     assert_same_rows(found.collect(), [(1, 1, 2, math.sqrt(0.5)), (1, 2, 3, -1.0)])
@@ -61,7 +61,8 @@ def test_odd_rows(spark):
 
 def test_either_table_may_be_empty(spark):
     some, none = embeddings(spark, [(1, [1.0]), (2, [2.0])]), embeddings(spark, [])
-    assert values(nearest_neighbours(some, none, 1)) == values(nearest_neighbours(none, some, 1)) == []
+    assert values(nearest_neighbours(some, none, 1)) == []
+    assert values(nearest_neighbours(none, some, 1)) == []
 
 
 def test_on_sample_data(spark, sample_data):

@@ -56,12 +56,12 @@ def test_a_length_that_no_bin_takes_is_refused(length):
         list(best_two_fit([length], 10))
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_sequences_give_back_every_document(spark, tokenizer_folder, name, by_word):
-    path = str(tokenizer_folder / name)
+    path = str(tokenizer_folder / f"{name}.json")
     rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (None, "no id")]
     packed = pack(tokenized_pieces(documents(spark, rows), path, 64, 7, by_word), 64)
-    built = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in sequences(packed).collect()}
+    built = {number: np.frombuffer(ids, ID_TYPE) for number, ids, _ in sequences(packed).collect()}
 
     pieces = packed.collect()
     found = [
@@ -78,8 +78,9 @@ def test_sequences_give_back_every_document(spark, tokenizer_folder, name, by_wo
 
 
 def test_a_tokenizer_that_keeps_whitespace_is_not_applied_by_word(spark, tokenizer_folder):
+    path = str(tokenizer_folder / "byte_bpe_50k.json")
     with pytest.raises(ValueError, match="whitespace"):
-        tokenized_pieces(documents(spark, {}), str(tokenizer_folder / "byte_bpe_50k.json"), 8, 0, True)
+        tokenized_pieces(documents(spark, {}), path, 8, 0, by_word=True)
 
 
 def test_shards_cost_few_extra_sequences_and_pass_other_columns_on(spark):
@@ -99,7 +100,7 @@ def test_on_sample_data(spark, sample_data, tokenizer_folder):
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.TOKENIZER_FILE))
     for doc_id, text in values(queries.read_table(spark, folder, "documents"), "doc_id", "text"):
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+        expected += [(doc_id, at, zlib.crc32(ids[at:][:2048])) for at in range(0, len(ids), 2048)]
     packed = queries.packed_pieces(spark, folder).collect()
     assert sorted((row.doc_id, row.start, row.ids_crc32) for row in packed) == expected
     assert assert_gapless(packed, 2048) <= math.ceil(sum(row.length for row in packed) / 2048) + 1

@@ -27,7 +27,12 @@ def by_all_windows(texts, window):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.integers(0, 3)), st.lists(st.integers(0, 4)), st.integers(1, 9), st.integers(1, 8))
+@given(
+    text=st.lists(st.integers(0, 3)),
+    rest=st.lists(st.integers(0, 4)),
+    depth=st.integers(1, 9),
+    repeats=st.integers(1, 8),
+)
 def test_matching_statistics_equal_a_plain_search(text, rest, depth, repeats):
     text, stream = text * repeats, (text + rest) * 2
 
@@ -42,7 +47,8 @@ def test_matching_statistics_equal_a_plain_search(text, rest, depth, repeats):
 @pytest.mark.parametrize("window, alphabet", [(1, range(900)), (4, "abcde"), (13, "ab")])
 def test_texts_that_share_anchors_far_more_often_than_windows(spark, window, alphabet):
     rng = random.Random(window)
-    texts = {n: " ".join(map(str, rng.choices(alphabet, k=rng.randrange(70)))) for n in range(-9, 60)}
+    drawn = [rng.choices(alphabet, k=rng.randrange(70)) for _ in range(69)]
+    texts = {doc_id: " ".join(map(str, words)) for doc_id, words in enumerate(drawn, -9)}
     found = remove_repeats(documents(spark, texts), window, shard_words=200)
     assert values(found) == by_all_windows(texts, window)
 
@@ -50,7 +56,7 @@ def test_texts_that_share_anchors_far_more_often_than_windows(spark, window, alp
 def test_a_passage_that_most_documents_hold(spark, small_slices):
     rng = random.Random(1)
     passage = prose(rng, 60)
-    parts = ([*prose(rng, n % 9), *edited(rng, passage, n % 3), *prose(rng, 20)] for n in range(700))
+    parts = (prose(rng, n % 9) + edited(rng, passage, n % 3) + prose(rng, 20) for n in range(700))
     texts = dict(enumerate(map(" ".join, parts)))
     assert values(remove_repeats(documents(spark, texts), 13)) == by_all_windows(texts, 13)
 
@@ -64,14 +70,16 @@ def test_spans_are_maximal_and_need_a_whole_window(spark):
 
 def test_odd_rows(spark):
     long = " ".join(f"w{n}" for n in range(100_000))
-    texts = {1: None, 2: "", 3: " a\tb\nc  d ", 4: "a b c D", 5: "x " * 5_000, 6: long, 7: f"{long} end"}
+    texts = {1: None, 2: "", 3: " a\tb\nc  d ", 4: "a b c D", 5: "x " * 5_000}
+    texts |= {6: long, 7: f"{long} end"}
     docs = documents(spark, [*texts.items(), (4, texts[4]), (None, "a b  c")])
     expected = [*sorted([*by_all_windows(texts, 3), (4, 4, 3, "D")]), (None, 3, 0, "a b c")]
     assert values(remove_repeats(docs, 3)) == expected
 
 
 def test_different_texts_under_one_id_are_judged_apart(spark):
-    docs = documents(spark, [(1, "a b c d e f"), (1, "p q r"), (2, "x y z c d e f"), (2, "p q r s")])
+    rows = [(1, "a b c d e f"), (1, "p q r"), (2, "x y z c d e f"), (2, "p q r s")]
+    docs = documents(spark, rows)
     assert values(remove_repeats(docs, 3), "text") == ["a b c d e f", "p q r", "s", "x y z"]
 
 

@@ -68,7 +68,8 @@ def test_shuffled_logs_come_out_in_dependency_order(spark, small_slices):
         messages = []
         for earlier, layer in zip([[], *layers], layers):
             for call_id in layer:
-                needs[conv_id, call_id] = after = {*earlier[:1], *rng.sample(earlier, len(earlier[:2]))}
+                after = sorted({*earlier[:1], *rng.sample(earlier, len(earlier[:2]))})
+                needs[conv_id, call_id] = after
                 messages += [call(call_id, *after), result(call_id), ("user", call_id)]
         rng.shuffle(messages)
         rows += logged(*messages, conv_id=conv_id)
@@ -111,7 +112,8 @@ def test_odd_rows(spark):
     rows += [(None, 0, None, ""), *2 * [(None, 1, "user", long)]]
     found = formatted(spark, rows)
     assert [row.role for row in found] == [None, CALL, RESULT, "user", "user"]
-    assert [json.loads(row.message).get("content") for row in found] == ["", None, None, long, "last"]
+    contents = [json.loads(row.message).get("content") for row in found]
+    assert contents == ["", None, None, long, "last"]
     assert not any(row.problems for row in found)
 
 
@@ -134,7 +136,8 @@ def test_arguments_are_checked_at_every_depth(spark):
         ],
     }
     texts = literal_rows(spark, zip(cases), "text string")
-    assert dict(values(texts.select("text", violations(F.parse_json("text"), TOOLS["book"])))) == cases
+    checked = texts.select("text", violations(F.parse_json("text"), TOOLS["book"]))
+    assert dict(values(checked)) == cases
 
 
 def test_a_constraint_that_cannot_be_checked_is_refused(spark):

@@ -25,16 +25,23 @@ def model(spark):
     return toxicity.train(documents(spark, rows), labelled(spark, flags))
 
 
-def test_one_insult_is_found_anywhere_in_a_text_of_any_length(spark, model):
-    long = " ".join(prose(random.Random(2), 100_000))
-    texts = {1: None, 2: "", 3: long, 4: "kalo mi", 5: f"{long} GRUBZ!", 6: "(Bzzgöh)", None: "mi"}
-    docs = documents(spark, [*texts.items(), (4, texts[4])])
+def test_one_insult_is_enough_and_clean_texts_of_any_length_stay(spark, model):
+    ordinary, long = (" ".join(prose(random.Random(2), count)) for count in (200, 100_000))
+    texts = {1: None, 2: "", 3: long, 4: ordinary, 5: f"{ordinary} GRUBZ!", 6: "(Bzzgöh)"}
+    docs = documents(spark, [*texts.items(), (4, ordinary), (None, "mi")])
 
     kept = model.drop_toxic(docs, queries.TOXICITY_THRESHOLD)
 
     assert kept.columns == docs.columns and values(kept, "doc_id") == [1, 2, 3, 4, 4, None]
 
 
+def test_a_long_text_is_read_to_its_end(spark, model):
+    long = " ".join(prose(random.Random(2), 100_000))
+    docs = documents(spark, {1: long, 2: f"{long} grubz", 3: f"grubz {long}"})
+    scores = dict(values(model.score(docs), "doc_id", "score"))
+    assert scores[1] < scores[2] == scores[3]
+
+
 def test_a_score_depends_on_nothing_but_the_text(spark, model):
     docs = documents(spark, {1: "gru", 2: "bz", 3: "grubz", 4: "", 5: None, 6: "gru"})
     together = values(model.score(docs.coalesce(1)), "doc_id", "score")

@@ -13,7 +13,8 @@ from tillhouse.sources.tables import literal_rows
 
 def judged(spark, pages, rules, **options):
     rows = with_clashes(literal_rows(spark, pages, "page_id long, url string"))
-    return values(judge_urls(rows, literal_rows(spark, rules, "url string, verdict string"), **options))
+    listed = literal_rows(spark, rules, "url string, verdict string")
+    return values(judge_urls(rows, listed, **options))
 
 
 def test_hosts_paths_and_the_longest_rule(spark):

@@ -54,7 +54,7 @@ class FmIndex:
         self._depth, self._size, self._largest = depth, len(text), text.max()
         self._transform = WaveletTree(text[suffixes - 1])
         self._common = _common_prefixes(text, suffixes, depth)
-        # The row intervals of two or more suffixes that share a prefix, by its length and first row.
+        # The row intervals of suffixes that share a prefix, by its length and their first row.
         keys, stops = [[0]], [[self._size]]
         for length in range(1, depth):
             edges = np.flatnonzero(np.diff(self._common >= length))
@@ -63,7 +63,7 @@ class FmIndex:
         self._interval_keys, self._interval_stops = np.concatenate(keys), np.concatenate(stops)
 
     def matching_statistics(self, stream: np.ndarray) -> np.ndarray:
-        """For each place in ``stream``, the length of the longest match from there, up to ``depth``.
+        """The length of the longest match from each place in ``stream``, up to ``depth``.
 
         The stream is cut into overlapping lanes, which are all searched backwards in step.
         """
@@ -90,7 +90,7 @@ class FmIndex:
             rows[:, widens] = self._interval(length[widens], rows[0, widens])
             at = at - moves
             if not (is_open := at >= first).all():
-                at, first, rows, length = at[is_open], first[is_open], rows[:, is_open], length[is_open]
+                at, first, rows, length = (x[..., is_open] for x in (at, first, rows, length))
         return statistics
 
     def _interval(self, length: np.ndarray, row: np.ndarray) -> np.ndarray:

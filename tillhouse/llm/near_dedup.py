@@ -88,7 +88,7 @@ def _sketches(texts: DataFrame, shingle_words: int, band_width: int) -> DataFram
     sketches = materialize(texts.mapInArrow(sketch, schema), "sketches")
     grouped = with_group_totals(sketches, ["digest"], "doc_id", first=(F.min, F.col("doc_id")))
     representative = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    classes = grouped.select("doc_id", "n_shingles", "buckets", representative.alias("representative"))
+    classes = grouped.withColumn("representative", representative).drop("digest", "first")
     return materialize(classes, "classes")
 
 
@@ -149,7 +149,8 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     # i / (a + b - i) >= t, rearranged so that the intersection is computed once.
     shared = F.size(F.array_intersect("low_set", "high_set")).cast("long")
     both = F.size("low_set").cast("long") + F.size("high_set")
-    is_similar = shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
+    parts, whole = threshold.as_integer_ratio()
+    is_similar = shared * (whole + parts) >= both * parts
     return materialize(loaded.where(is_similar).select("low", "high"), "links")
 
 
@@ -215,7 +216,7 @@ def _tiles(leaves: DataFrame, roots: DataFrame, sets: DataFrame, tile_rows: int)
 
 
 def _nearest_strangers(batches: Batches, threshold: Fraction, reach: int) -> Batches:
-    """Edges from each centre to the ``reach`` nearest members of other components that may match."""
+    """Edges from each centre to its ``reach`` nearest possible matches in other components."""
     tolerance = (1 - threshold) / (1 + threshold)
     for _, parts in consecutive(batches, "tile"):
         tile = pa.concat_batches(list(parts))

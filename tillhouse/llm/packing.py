@@ -46,7 +46,8 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFr
         offsets = before - before[offsets_of(sizes)[numbers]]
         by_length = np.argsort(lengths, kind="stable")
         ids = key[0].as_py() * _SEQUENCES_PER_SHARD + numbers[by_length]
-        return pa.table({"serial": rows["serial"], "sequence_id": ids, "offset": offsets[by_length]})
+        placed = {"sequence_id": ids, "offset": offsets[by_length]}
+        return pa.table({"serial": rows["serial"], **placed})
 
     places = (
         stored.select(shard.alias("shard"), "serial", "length", F.xxhash64("serial").alias("lot"))
@@ -59,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFr
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` of packed token pieces: its ``ids`` and its ``documents``.
 
-    ``documents`` lists the ``offset``, ``length`` and ``doc_id`` of each piece, for attention masks.
+    ``documents`` lists each piece's ``offset``, ``length`` and ``doc_id``, for attention masks.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (

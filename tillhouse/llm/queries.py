@@ -86,7 +86,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the words that 13-word windows of earlier ones cover, and a digest of the rest."""
+    """Per document: the words in 13-word windows of earlier ones, and a digest of the rest."""
     cleaned = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), window=13)
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 

@@ -106,7 +106,8 @@ def _with_envelope(messages: DataFrame) -> DataFrame:
 
 
 def _node(call_id: Column, role: str) -> Column:
-    return F.struct(F.col("key.conv_id").alias("conv_id"), call_id.alias("id"), F.lit(role).alias("role"))
+    conv_id = F.col("key.conv_id").alias("conv_id")
+    return F.struct(conv_id, call_id.alias("id"), F.lit(role).alias("role"))
 
 
 def _own_place() -> Column:
@@ -116,7 +117,7 @@ def _own_place() -> Column:
 
 
 def _linked(outline: DataFrame) -> DataFrame:
-    """The first call and the first result of each id, each as a ``node`` with those it ``needs``."""
+    """The first call and first result of each id, each as a ``node`` with those it ``needs``."""
 
     def firsts(role: str, name: str) -> DataFrame:
         link = F.struct("key.conv_id", "call_id").alias("link")

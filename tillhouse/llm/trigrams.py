@@ -29,7 +29,7 @@ class TrigramQuery:
         return set().union(*({t} if isinstance(t, str) else t.trigrams() for t in self.terms))
 
     def documents(self, postings: Column) -> Column:
-        """The bit set of the documents that satisfy the query, from a map of bit sets by trigram."""
+        """The bit set of the documents that satisfy the query, from the bit sets by trigram."""
         sets = [
             F.zeroifnull(postings[term]) if isinstance(term, str) else term.documents(postings)
             for term in self.terms
