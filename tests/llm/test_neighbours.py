@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, values
-from tillhouse.llm import queries
+from tillhouse.llm import neighbours, queries
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.projection_forest import ProjectionForest
 from tillhouse.sources.tables import literal_rows
@@ -38,11 +38,25 @@ def test_recall_over_several_shards_of_vectors_without_any_structure(spark):
     assert len(found) == 5 * 90 and recall_of(found, vectors, 5) > 0.93
 
 
-def test_clustered_vectors_need_only_a_small_part_of_the_forest():
+def test_clustered_vectors_need_few_shards_and_few_leaves(spark):
     rng = np.random.default_rng(2)
     points = np.repeat(rng.normal(size=(200, 32)), 40, axis=0) + 0.2 * rng.normal(size=(8_000, 32))
-    forest = ProjectionForest(points / np.linalg.norm(points, axis=1, keepdims=True), 8, seed=0)
-    assert forest.leaves_needed(5, recall=0.97) <= 16
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    assert ProjectionForest(points, 8, seed=0).leaves_needed(points, 5, recall=0.97) <= 16
+    router = neighbours._Router(points, per_shard=125, k=5, recall=0.98, seed=0)
+    assert len(set(router.homes(points, np.arange(8_000)))) == 64
+    assert len(router.visits(points[0])) <= 12
+
+    rows = embeddings(spark, enumerate(points.tolist()))
+    asking = rows.where("vec_id % 99 = 0")
+    found = nearest_neighbours(rows, asking, 5, shard_rows=500, sample_rows=999)
+    assert recall_of(values(found), points, 5) > 0.93
+
+
+def test_the_copies_of_one_vector_are_dealt_into_several_shards():
+    points = np.concatenate([np.eye(8), np.repeat(np.eye(8)[:1], 2_000, axis=0)])
+    router = neighbours._Router(points, per_shard=100, k=5, recall=0.98, seed=0)
+    assert np.bincount(router.homes(points, np.arange(2_008))).max() < 150
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):

@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by cosine.
 
-All vectors are dealt into shards of bounded size, and each shard gets a forest of
-random-projection trees. The queries are streamed past every forest. The candidates from its leaves
-are ranked exactly, and the best of all shards are merged.
+One random-projection tree, fitted on a sample, divides the space into cells. A cell's vectors are
+dealt into shards of bounded size, and each shard gets a forest of its own. A query is sent to its
+most promising cells and streamed past their forests. The candidates from the leaves are ranked
+exactly, and the best of all shards are merged.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import islice
 
@@ -13,25 +15,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, consecutive, offsets_of, ranges
+from tillhouse.llm.batches import Batches, absorb, consecutive, offsets_of, ranges
 from tillhouse.llm.projection_forest import ProjectionForest
 from tillhouse.operators.ranking import top_per_group
 
+_LEAST_CELL_SAMPLE = 16
+_SHARDS_PER_WIDTH = 2**32
+
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
-    recall: float = 0.97,
+    recall: float = 0.96,
     trees: int = 32,
     shard_rows: int = 16_384,
+    sample_rows: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``, and a query never finds its own id. The
-    score is the cosine in double precision, and ties go to the smaller id. Each shard searches as
-    many leaves as it takes to reach ``recall`` on a hundred of its own vectors.
+    score is the cosine in double precision, and ties go to the smaller id. How many cells and leaves
+    it takes to reach ``recall`` is measured on the vectors themselves. About ``sample_rows`` of
+    them shape the cells; all are indexed.
 
     Odd rows: a vector takes no part if it or its id is null, or if it is zero or holds a null or
     non-finite number. Vectors meet only those of their own length. An id that is repeated counts
@@ -39,14 +46,20 @@ def nearest_neighbours(
     """
     if min(k, trees, shard_rows) < 1 or not 0 < recall <= 1:
         raise ValueError("counts must be positive, and the recall above 0 and at most 1")
-    shard_count = vectors.count() // shard_rows + 1
-    own_shard = F.pmod(F.hash("vec_id"), shard_count)
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1)))
-    indexed = _usable(vectors).select("*", own_shard.alias("shard"), F.lit(False).alias("asks"))
-    asking = _usable(queries).select("*", every_shard.alias("shard"), F.lit(True).alias("asks"))
+    indexed = _usable(vectors)
+    stride = vectors.count() // sample_rows + 1
+    sample = indexed.where(F.pmod(F.xxhash64("vec_id"), stride) == 0).limit(2 * sample_rows)
+    # A neighbour can be lost in the choice of cells or in a forest. Each may lose half.
+    recall = (1 + recall) / 2
+    routers = {
+        width: _Router(points, shard_rows / stride, k, recall, seed)
+        for width, _, points in _by_width(sample.toArrow()["embedding"].combine_chunks())
+    }
+    unsampled = _Router(np.zeros((0, 1)), shard_rows / stride, k, recall, seed)
     found = (
-        indexed.union(asking)
-        .withColumn("shard", F.size("embedding").cast("long") * shard_count + F.col("shard"))
+        indexed.withColumn("asks", F.lit(False))
+        .union(_usable(queries).withColumn("asks", F.lit(True)))
+        .transform(partial(_routed, routers=routers, unsampled=unsampled))
         .repartition("shard")
         .sortWithinPartitions("shard", "asks", "vec_id")
         .mapInArrow(
@@ -68,6 +81,53 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
+class _Router:
+    """Cells for vectors like those of ``sample``, of which ``per_shard`` stand for a full shard.
+
+    A cell that is too large, as that of a much repeated vector is, has several shards.
+    """
+
+    def __init__(self, sample: np.ndarray, per_shard: float, k: int, recall: float, seed: int):
+        points = np.unique(sample, axis=0)
+        self._tree = ProjectionForest(points, 1, seed, max(int(per_shard), _LEAST_CELL_SAMPLE))
+        self._visits = self._tree.leaves_needed(points, k, recall)
+        sizes = np.bincount(self._tree.home_leaves(sample), minlength=len(self._tree.nodes))
+        self._shard_counts = np.ceil(np.maximum(sizes, 1) / per_shard).astype(np.int64)
+        self._first_shards = offsets_of(self._shard_counts)
+
+    def homes(self, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The shard that indexes each vector."""
+        cells, lots = self._tree.home_leaves(vectors), absorb(ids.view(np.uint64), 0).view(np.int64)
+        return self._first_shards[cells] + lots % self._shard_counts[cells]
+
+    def visits(self, query: np.ndarray) -> np.ndarray:
+        """The shards that are searched for a query."""
+        cells = list(islice(self._tree.leaves(query), self._visits))
+        return ranges(self._first_shards[cells], self._shard_counts[cells])
+
+
+def _routed(rows: DataFrame, routers: dict[int, _Router], unsampled: _Router) -> DataFrame:
+    """Each vector with its ``shard``, and each query once for every shard that it visits."""
+
+    def route(batches: Batches) -> Batches:
+        for batch in batches:
+            ids, asks = batch["vec_id"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+            for width, places, vectors in _by_width(batch["embedding"]):
+                router, is_query = routers.get(width, unsampled), asks[places]
+                stored, first = places[~is_query], width * _SHARDS_PER_WIDTH
+                homes = first + router.homes(vectors[~is_query], ids[stored])
+                yield batch.take(stored).append_column("shards", _lists(homes[:, None]))
+                visits = [first + router.visits(query) for query in vectors[is_query]]
+                yield batch.take(places[is_query]).append_column("shards", _lists(visits))
+
+    schema = rows.withColumn("shards", F.lit(None).cast("array<long>")).schema
+    return rows.mapInArrow(route, schema).withColumn("shard", F.explode("shards")).drop("shards")
+
+
+def _lists(rows: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array(list(rows), pa.list_(pa.int64()))
+
+
 def _search(batches: Batches, k: int, recall: float, trees: int, seed: int) -> Batches:
     for _, rows in consecutive(batches, "shard"):
         shard = None
@@ -82,17 +142,17 @@ class _Shard:
     """Equal vectors are one point of the forest, so that copies cannot crowd a search."""
 
     def __init__(self, rows: pa.RecordBatch, k: int, recall: float, trees: int, seed: int):
-        self._k = k
-        self._points, point_of = np.unique(_unit_vectors(rows), axis=0, return_inverse=True)
+        self._k, vectors = k, _unit_vectors(rows["embedding"])
+        self._points, point_of = np.unique(vectors, axis=0, return_inverse=True)
         point_of, self._ids = np.unique([point_of.ravel(), rows["vec_id"].to_numpy()], axis=1)
         self._id_counts = np.bincount(point_of)
         self._first_ids = offsets_of(self._id_counts)
         self._forest = ProjectionForest(self._points, trees, seed)
-        self._effort = self._forest.leaves_needed(k, recall)
+        self._effort = self._forest.leaves_needed(self._points, k, recall)
 
     def answer(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         query_ids = queries["vec_id"].to_numpy()
-        ids, scores = zip(*map(self._nearest, query_ids, _unit_vectors(queries)))
+        ids, scores = zip(*map(self._nearest, query_ids, _unit_vectors(queries["embedding"])))
         askers = np.repeat(query_ids, [len(found) for found in ids])
         return pa.record_batch(
             {"query_id": askers, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)}
@@ -100,7 +160,8 @@ class _Shard:
 
     def _nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_candidate = np.zeros(len(self._points), bool)
-        is_candidate[np.concatenate(list(islice(self._forest.leaves(query), self._effort)))] = True
+        leaves = islice(self._forest.leaves(query), self._effort)
+        is_candidate[np.concatenate([self._forest.nodes[leaf] for leaf in leaves])] = True
         points = np.flatnonzero(is_candidate)
         # A matrix product may round equal vectors differently, and would break their tie.
         scores = np.einsum("ij,j->i", self._points[points], query)
@@ -114,8 +175,16 @@ class _Shard:
         return ids[order], scores[order]
 
 
-def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
-    vectors = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _by_width(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length among ``embeddings``, with the places and unit vectors of those that have it."""
+    widths = embeddings.value_lengths().to_numpy()
+    for width in np.unique(widths).tolist():
+        places = np.flatnonzero(widths == width)
+        yield width, places, _unit_vectors(embeddings.take(places))
+
+
+def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
+    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-_LEAF_ROWS = 64
 _PROBES = 100
 
 
@@ -22,16 +21,31 @@ class _Split(NamedTuple):
 
 
 class ProjectionForest:
-    """Every tree halves its ``points`` along the line through two random ones, down to leaves."""
+    """Every tree halves its ``points`` along the line through two random ones, down to leaves.
 
-    def __init__(self, points: np.ndarray, trees: int, seed: int):
-        self._points = points
-        self._random = np.random.default_rng(seed)
-        self._nodes: list[_Split | np.ndarray] = []
-        self._roots = [self._grow(np.arange(len(points), dtype=np.int32)) for _ in range(trees)]
+    Nodes are numbered from 0. A leaf is the array of its rows among ``points``.
+    """
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows in each leaf of any tree, the most promising leaf first.
+    def __init__(self, points: np.ndarray, trees: int, seed: int, leaf_rows: int = 64):
+        self._random, self._leaf_rows = np.random.default_rng(seed), leaf_rows
+        self.nodes: list[_Split | np.ndarray] = []
+        everything = np.arange(len(points), dtype=np.int32)
+        self._roots = [self._grow(points, everything) for _ in range(trees)]
+
+    def home_leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the leaf that each of ``vectors`` falls into in the first tree."""
+        homes = np.empty(len(vectors), np.int64)
+        waiting = [(self._roots[0], np.arange(len(vectors)))]
+        while waiting:
+            number, rows = waiting.pop()
+            homes[rows] = number
+            if len(rows) and isinstance(node := self.nodes[number], _Split):
+                is_above = vectors[rows] @ node.normal > node.median
+                waiting += [(node.above, rows[is_above]), (node.below, rows[~is_above])]
+        return homes
+
+    def leaves(self, query: np.ndarray) -> Iterator[int]:
+        """The number of each leaf of any tree, the most promising first.
 
         A node's cost is the sum of the squared distances from ``query`` to the planes that
         separate the two. All trees share the queue, so effort goes wherever the cost is lowest.
@@ -39,38 +53,37 @@ class ProjectionForest:
         queue = [(0.0, root) for root in self._roots]
         while queue:
             cost, number = heapq.heappop(queue)
-            while isinstance(node := self._nodes[number], _Split):
+            while isinstance(node := self.nodes[number], _Split):
                 margin = float(node.normal.dot(query)) - node.median
                 number, far = (node.above, node.below) if margin > 0 else (node.below, node.above)
                 heapq.heappush(queue, (cost + margin * margin, far))
-            yield node
+            yield number
 
-    def leaves_needed(self, k: int, recall: float) -> int:
-        """How many leaves hold the share ``recall`` of a query's ``k`` nearest points.
+    def leaves_needed(self, points: np.ndarray, k: int, recall: float) -> int:
+        """How many leaves hold the share ``recall`` of a query's ``k`` nearest ``points``.
 
-        This depends on how clustered the points are, so it is measured on a few of them.
+        This depends on how clustered the forest's points are, so it is measured on a few of them.
         """
         needed = []
-        for probe in self._random.permutation(len(self._points))[:_PROBES]:
-            nearest = np.argsort(self._points @ self._points[probe])[-k - 1 :]
-            missing = set(nearest.tolist()) - {probe}
-            for visited, leaf in enumerate(self.leaves(self._points[probe]), 1):
-                found = missing.intersection(leaf.tolist())
+        for probe in self._random.permutation(len(points))[:_PROBES]:
+            missing = set(np.argsort(points @ points[probe])[-k - 1 :].tolist()) - {probe}
+            for visited, leaf in enumerate(self.leaves(points[probe]), 1):
+                found = missing.intersection(self.nodes[leaf].tolist())
                 needed += [visited] * len(found)
                 missing -= found
                 if not missing:
                     break
         return max(len(self._roots), int(np.quantile(needed or [0], recall, method="higher")))
 
-    def _grow(self, rows: np.ndarray) -> int:
+    def _grow(self, points: np.ndarray, rows: np.ndarray) -> int:
         node = rows
-        if len(rows) > _LEAF_ROWS:
-            a, b = self._points[self._random.choice(rows, 2, replace=False)]
+        if len(rows) > self._leaf_rows:
+            a, b = points[self._random.choice(rows, 2, replace=False)]
             normal = (a - b) / (np.linalg.norm(a - b) or 1)
-            heights = self._points[rows] @ normal
+            heights = points[rows] @ normal
             order, half = np.argsort(heights), len(rows) // 2
             median = float(heights[order[half - 1 : half + 1]].mean())
-            below, above = self._grow(rows[order[:half]]), self._grow(rows[order[half:]])
-            node = _Split(normal, median, below, above)
-        self._nodes.append(node)
-        return len(self._nodes) - 1
+            halves = (self._grow(points, rows[side]) for side in (order[:half], order[half:]))
+            node = _Split(normal, median, *halves)
+        self.nodes.append(node)
+        return len(self.nodes) - 1
