@@ -109,7 +109,8 @@ def _seal(line: str) -> str:
 def _names_infinity(line: str) -> str:
     """SQL for whether ``Infinity`` or ``INF`` stands outside strings, where JSON has no I."""
     outside_strings = f"regexp_replace({line}, r'{_STRING_TOKEN}', '')"
-    return f"(contains({line}, 'I') AND contains({outside_strings}, 'I'))"
+    anywhere = f"contains({line}, 'INF') OR contains({line}, 'Infinity')"
+    return f"(({anywhere}) AND contains({outside_strings}, 'I'))"
 
 
 def _with_sealed(rows: DataFrame, name: str, line: str, object_type: str) -> DataFrame:
