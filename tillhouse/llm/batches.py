@@ -23,6 +23,8 @@ def text_slices(batches: Batches, max_bytes: int = 2**21) -> Iterator[pa.RecordB
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, stop in _runs(offsets_of(sizes)[:-1] // max_bytes):
             yield batch.slice(start, stop - start)
+    # The worker outlives the task, and Arrow would keep its freed memory from the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def consecutive(batches: Batches, key: str) -> Iterator[tuple[object, Batches]]:

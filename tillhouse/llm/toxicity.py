@@ -3,7 +3,8 @@
 Each n-gram in a text's words counts once, with the value of its log-count ratio between toxic and
 clean texts. See Wang and Manning, "Baselines and Bigrams" (2012). The scaling makes telling
 n-grams cheap under the penalty, which leaves most others without weight. Vectors are shortened to
-about unit length, so that one insult is enough and the faint signs in a long text do not add up.
+about unit length, so that one insult marks an ordinary text and the faint signs in a long one do
+not add up. A lone insult in a text of book length raises its score, but may not condemn it.
 
 Odd rows: a null text is empty, and an empty text gets the score of a text without any evidence.
 Texts of any length are scored whole. Every row is scored, also a repeated one, and from its text
@@ -18,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import Batches, changes, offsets_of, ranges, text_slices
 from tillhouse.llm.bloom import sparse_join
@@ -35,7 +38,8 @@ _SMOOTHING = 5
 _MIN_RATIO = 1.0
 # Added to a vector's squared length, so that a few faint n-grams are not blown up.
 _NORM_FLOOR = 30.0
-_TRAINING_BYTES_PER_TASK = 2**23
+_TRAINING_BYTES_PER_TASK = 2**22
+_COUNTS_PER_BATCH = 2**16
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,8 @@ def train(
 def _telling_grams(examples: DataFrame, toxic: int, clean: int, limit: int) -> Vocabulary:
     """The n-grams whose excess in toxic texts is the least likely by chance (chi-squared)."""
     in_toxic, in_clean, everyone = F.col("in_toxic"), F.col("in_clean"), toxic + clean
-    toxic_share, clean_share = F.try_divide(in_toxic, F.lit(toxic)), F.try_divide(in_clean, F.lit(clean))
+    toxic_share = F.try_divide(in_toxic, F.lit(toxic))
+    clean_share = F.try_divide(in_clean, F.lit(clean))
     prior = _SMOOTHING / max(everyone, 1)
     holders = in_toxic + in_clean
     surprise = F.try_divide((toxic_share - clean_share) ** 2, holders * (everyone - holders))
@@ -146,32 +151,39 @@ def _telling_grams(examples: DataFrame, toxic: int, clean: int, limit: int) -> V
 
 def _count_grams(batches: Batches) -> Batches:
     """In how many clean and toxic texts of this task each n-gram occurs."""
-    sightings = [np.zeros(0, np.int64)]
-    for batch in text_slices(batches, 2**19):
+    by_class = [[np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]]
+    for batch in text_slices(batches, 2**18):
         rows, grams = _grams_by_text(batch["text"])
-        sightings.append(2 * grams + batch["toxic"].to_numpy(zero_copy_only=False)[rows])
-    sightings = np.concatenate(sightings)
-    sightings.sort()
-    heads = np.flatnonzero(changes(sightings))
-    counts, (grams, is_toxic) = np.diff(heads, append=len(sightings)), divmod(sightings[heads], 2)
-    yield pa.record_batch(
-        {"gram": grams, "in_clean": counts * (1 - is_toxic), "in_toxic": counts * is_toxic}
-    )
+        labels = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+        for label, sightings in enumerate(by_class):
+            sightings.append(grams[labels == label].astype(np.uint32))
+    for label in (1, 0):
+        grams, counts = np.unique(np.concatenate(by_class.pop()), return_counts=True)
+        for start in range(0, len(grams), _COUNTS_PER_BATCH):
+            some = slice(start, start + _COUNTS_PER_BATCH)
+            counted = {"in_clean": counts[some] * (1 - label), "in_toxic": counts[some] * label}
+            yield pa.record_batch({"gram": grams[some].astype(np.int64), **counted})
 
 
 def _vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each example's ``label`` and its ``features`` as a sparse vector."""
+
     def vectorize(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            rows, *entries = vocabulary.features(batch["text"])
+            rows, columns, values = vocabulary.features(batch["text"])
             offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-            lists = [pa.ListArray.from_arrays(offsets, part) for part in entries]
-            yield pa.record_batch([batch["toxic"], *lists], ["toxic", "columns", "values"])
-
-    size = len(vocabulary.grams)
-    sparse = F.udf(lambda columns, values: SparseVector(size, columns, values), VectorUDT())
-    listed = examples.mapInArrow(vectorize, "toxic boolean, columns array<long>, values array<double>")
-    label = F.col("toxic").cast("double").alias("label")
-    return materialize(listed.select(label, sparse("columns", "values").alias("features")), "features")
+            members = [
+                np.zeros(len(batch), np.int8),
+                np.full(len(batch), len(vocabulary.grams), np.int32),
+                pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
+                pa.ListArray.from_arrays(offsets, values),
+            ]
+            features = pa.StructArray.from_arrays(members, ["type", "size", "indices", "values"])
+            yield pa.record_batch({"label": batch["toxic"], "features": features}).cast(layout)
+
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    layout = to_arrow_schema(schema)
+    return materialize(examples.mapInArrow(vectorize, schema), "features")
 
 
 def _grams_by_text(
