@@ -1,5 +1,7 @@
 """Turning documents into pieces of token ids."""
 
+from array import array
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -18,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**20
 _WORDS_PER_CALL = 32
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 
 
 def tokenized_pieces(
@@ -30,8 +32,8 @@ def tokenized_pieces(
     and the ``ids`` as little-endian unsigned 32-bit numbers. ``tokenizer_path`` is a file of the
     ``tokenizers`` library. Only this process reads it; executors are sent its content.
 
-    Set ``by_word`` if the tokenizer splits at whitespace and drops it. Each task then encodes a
-    word only once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer splits at whitespace and drops it. Each worker then encodes
+    a word only once, which gives the same ids several times faster.
 
     Odd rows: a null or empty text is just ``end_id``. Every row is tokenized, also a repeated one
     or one without an id. Other columns play no part, and the table may be empty.
@@ -42,20 +44,26 @@ def tokenized_pieces(
     if by_word:
         _require_word_independence(Tokenizer.from_buffer(definition))
     # The size of a vocabulary does not depend on the corpus.
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"json": definition, "by_word": by_word})
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
-        partial(_pieces, definition=shared, max_length=max_length, end_id=end_id, by_word=by_word),
+        partial(_pieces, shared=shared, max_length=max_length, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
-def _pieces(
-    batches: Batches, definition: Broadcast, max_length: int, end_id: int, by_word: bool
-) -> Batches:
-    tokenizer = Tokenizer.from_buffer(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = _WordEncoder(tokenizer) if by_word else partial(_encode_whole, tokenizer)
+def _encoder(shared: dict) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """The encoder lives in the worker's copy of the broadcast, so it serves later tasks too."""
+    if "encoder" not in shared:
+        tokenizer = Tokenizer.from_buffer(shared["json"])
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        whole = partial(_encode_whole, tokenizer)
+        shared["encoder"] = _WordEncoder(tokenizer) if shared["by_word"] else whole
+    return shared["encoder"]
+
+
+def _pieces(batches: Batches, shared: Broadcast, max_length: int, end_id: int) -> Batches:
+    encode = _encoder(shared.value)
     for batch in text_slices(batches, _SLICE_BYTES):
         ids, offsets = encode(batch["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), np.diff(offsets) + 1
@@ -91,24 +99,29 @@ class _WordEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        # A dictionary lists values as they first appear, so the known words keep their codes.
-        coded = pa.concat_arrays([self._words, words.strings]).dictionary_encode()
-        known = len(self._words)
-        table = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:].to_pylist())])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], table[:_REMEMBERED_WORDS]
-        by_word = table.take(coded.indices[known:])
+        coded = words.strings.dictionary_encode()
+        # The many known words are looked up among the few at hand, for a small hash table.
+        at_hand = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
+        new = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        table = pa.concat_arrays([self._ids, self._encode(new)])
+        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
+        self._ids = table[:_REMEMBERED_WORDS]
+        by_word = table.take(entries).take(coded.indices)
         counts = by_word.value_lengths().to_numpy()
         return by_word.flatten().to_numpy(), offsets_of(counts)[words.offsets]
 
-    def _encode(self, words: list[str]) -> pa.ListArray:
-        ids, owners = [], []
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        ids, owners = array("I"), array("I")
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            owners += [first + word for word in encoded.word_ids]
+            ids.fromlist(encoded.ids)
+            owners.fromlist([first + word for word in encoded.word_ids])
         offsets = np.searchsorted(owners, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+        return pa.ListArray.from_arrays(offsets, np.asarray(ids, np.uint32))
 
 
 def _require_word_independence(tokenizer: Tokenizer) -> None:
