@@ -20,8 +20,6 @@ from tillhouse.sources.tables import literal_rows
 _PREFIX, _SUFFIX = "events_", ".jsonl"
 BATCH_FILE_FORMAT = f"{_PREFIX}%s{_SUFFIX}"
 
-_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -89,7 +87,7 @@ def read_lines(spark: SparkSession, batches: Sequence[Batch]) -> DataFrame:
     listed = [(path, n, batch.batch_id) for n, (path, batch) in enumerate(zip(paths, batches))]
     listing = literal_rows(spark, listed, "path string, source int, batch_id string")
     text = spark.read.text(sorted(set(map(escape_glob, paths))), lineSep="\n")
-    file = F.expr(_FILE_PATH)
+    file = F.col("file")
     folder = F.left(file, F.length(file) - F.length(base_name(file)) - 1)
     lines = with_position(_with_origin(text, F.when(file.isin(paths), file).otherwise(folder)))
     # The listing is no larger than the list of batches that the caller holds.
@@ -105,7 +103,7 @@ def follow_lines(spark: SparkSession, folder: str) -> DataFrame:
     # By default the stream would skip a backfill whose files carry old modification times.
     reader = spark.readStream.option("maxFileAge", "36500d")
     text = reader.text(f"{escape_glob(folder)}/{_PREFIX}*{_SUFFIX}", lineSep="\n")
-    below_folder = F.split_part(F.expr(_FILE_PATH), F.lit("/"), F.lit(folder.count("/") + 2))
+    below_folder = F.split_part("file", F.lit("/"), F.lit(folder.count("/") + 2))
     return _with_origin(text, below_folder)
 
 
@@ -168,9 +166,11 @@ def _readable_paths(spark: SparkSession, batches: Sequence[Batch]) -> list[str]:
 
 
 def _with_origin(text: DataFrame, origin: Column) -> DataFrame:
-    return text.select(
-        origin.alias("origin"),
-        F.expr("_metadata.file_name AS part"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        F.expr("value AS line_text"),
+    """``origin`` may use a line's ``file``. The generator makes sure that it is decoded once."""
+    located = text.selectExpr(
+        "explode(array(url_decode(replace(_metadata.file_path, '+', '%2B')))) AS file",
+        "_metadata.file_name AS part",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
     )
+    return located.withColumn("origin", origin).drop("file")
