@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import assert_matches_sql, documents, edited, prose, words_of
 from tests.support import values
 from tillhouse.llm import queries
-from tillhouse.llm.fm_index import SEPARATOR, FmIndex
+from tillhouse.llm.fm_index import SEPARATOR, FmIndex, WaveletTree
 from tillhouse.llm.substring_dedup import remove_repeats, repeated_spans
 
 
@@ -26,6 +26,23 @@ def by_all_windows(texts, window):
     return expected
 
 
+@settings(deadline=None, database=None)
+@given(sequence=st.lists(st.integers(0, 2) | st.integers(0, 40), min_size=1, max_size=200))
+def test_ranks_equal_a_plain_count(sequence):
+    symbols, places = np.indices([max(sequence) + 1, len(sequence) + 1]).reshape(2, -1)
+    smaller = np.searchsorted(sorted(sequence), symbols)
+    equal = [sequence[:place].count(symbol) for symbol, place in zip(symbols.tolist(), places)]
+    found = WaveletTree(np.array(sequence)).sorted_rank(symbols, places)
+    assert found.tolist() == (smaller + equal).tolist()
+
+
+def test_the_tree_takes_under_one_bit_a_symbol_more_than_the_entropy():
+    symbols = np.random.default_rng(1).zipf(1.5, 100_000) % 2**12
+    shares = np.unique(symbols, return_counts=True)[1] / len(symbols)
+    entropy = -(shares * np.log2(shares)).sum()
+    assert WaveletTree(symbols).coded_bits / len(symbols) < entropy + 1 < 6
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     text=st.lists(st.integers(0, 3)),

@@ -7,7 +7,7 @@ Indexes" (2010).
 
 import numpy as np
 
-from tillhouse.llm.batches import offsets_of
+from tillhouse.llm.batches import changes, offsets_of
 
 SEPARATOR = 0
 
@@ -15,30 +15,51 @@ _LANE_DEPTHS = 8
 
 
 class WaveletTree:
-    """A sequence as one packed bit vector per bit of its symbols, with counts for rank queries.
+    """A sequence coded in about as many bits as its entropy, with counts for rank queries.
 
-    The nodes of a level are laid side by side (the wavelet matrix layout), lowest bit first. The
-    leaves then stand in symbol order, so a descent ends at a row of the sorted sequence.
+    A frequent symbol has a short code, so it is stored in few levels and found in few steps. The
+    nodes of a level are laid side by side in one packed bit vector and need no pointers. See
+    "The Wavelet Matrix: An Efficient Wavelet Tree for Large Alphabets" (2015).
     """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            bits = (symbols >> level & 1).astype(bool)
+        counts = np.bincount(symbols)
+        self._codes, self._lengths = _prefix_codes(counts)
+        self._levels, codes = [], self._codes[symbols]
+        for level in range(self._lengths.max()):
+            codes = codes[: counts[self._lengths > level].sum()]
+            bits = (codes >> level & 1).astype(bool)
             padded = np.pad(bits, (0, 64 - len(bits) % 64))
             words = np.packbits(padded, bitorder="little").view("<u8")
             ones_before = offsets_of(np.bitwise_count(words)).astype(np.int32)
             self._levels.append((words, ones_before, len(bits) - int(ones_before[-1])))
-            symbols = np.concatenate([symbols[~bits], symbols[bits]])
+            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+        leaf_starts = self._descend(np.arange(len(counts)), np.zeros_like(counts))
+        self._leaf_to_sorted = (offsets_of(counts)[:-1] - leaf_starts).astype(np.int32)
+
+    @property
+    def coded_bits(self) -> int:
+        """The size of all levels' bit vectors."""
+        return sum(64 * len(words) for words, _, _ in self._levels)
 
     def sorted_rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many symbols are smaller than each of ``symbols``, or equal and before its place."""
+        return self._descend(symbols, places) + self._leaf_to_sorted[symbols]
+
+    def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where ``places`` end up in the leaves of ``symbols``."""
+        order = np.argsort(self._lengths[symbols], kind="stable")
+        symbols, places = symbols[order], places.take(order, axis=-1)
+        codes = self._codes[symbols]
+        arrived = np.searchsorted(self._lengths[symbols], np.arange(len(self._levels)), "right")
         for level, (words, ones_before, zeros) in enumerate(self._levels):
-            word = places >> 6
-            lower_bits = ((1 << (places & 63)) - 1).view(np.uint64)
-            ones = ones_before[word] + np.bitwise_count(words[word] & lower_bits)
-            places = np.where(symbols >> level & 1, zeros + ones, places - ones)
-        return places
+            at = places[..., arrived[level] :]
+            word, lower_bits = at >> 6, ((1 << (at & 63)) - 1).view(np.uint64)
+            ones = ones_before.take(word) + np.bitwise_count(words.take(word) & lower_bits)
+            at[:] = np.where(codes[arrived[level] :] >> level & 1, zeros + ones, at - ones)
+        leaves = np.empty_like(places)
+        leaves[..., order] = places
+        return leaves
 
 
 class FmIndex:
@@ -54,12 +75,14 @@ class FmIndex:
         self._depth, self._size, self._largest = depth, len(text), text.max()
         self._transform = WaveletTree(text[suffixes - 1])
         self._common = _common_prefixes(text, suffixes, depth)
-        # The row intervals of suffixes that share a prefix, by its length and their first row.
+        # The row intervals of suffixes that part after a prefix, by its length and their first row.
         keys, stops = [[0]], [[self._size]]
         for length in range(1, depth):
             edges = np.flatnonzero(np.diff(self._common >= length))
-            keys.append(length * self._size + edges[::2])
-            stops.append(edges[1::2] + 1)
+            parting = np.searchsorted(edges[::2], np.flatnonzero(self._common == length)) - 1
+            firsts, lasts = edges.reshape(-1, 2)[parting[changes(parting)]].T
+            keys.append(length * self._size + firsts)
+            stops.append(lasts + 1)
         self._interval_keys, self._interval_stops = np.concatenate(keys), np.concatenate(stops)
 
     def matching_statistics(self, stream: np.ndarray) -> np.ndarray:
@@ -99,6 +122,21 @@ class FmIndex:
         return np.stack([self._interval_keys[found] % self._size, self._interval_stops[found]])
 
 
+def _prefix_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's Shannon code, lowest bit first, and its length.
+
+    The codes that end at a level are the largest there, so their symbols drop off its far end.
+    """
+    weights = np.maximum(counts, 1)
+    lengths = np.ceil(np.log2(weights.sum() / weights)).astype(np.int8)
+    codes, free = np.zeros(len(counts), np.int32), np.zeros(1, np.int32)
+    for level in range(lengths.max()):
+        ending = np.flatnonzero(lengths == level + 1)
+        longer = np.concatenate([free, free | 1 << level])
+        free, codes[ending] = np.split(longer, [len(longer) - len(ending)])
+    return codes, lengths
+
+
 def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes in the order of at least their first ``depth`` symbols, by prefix doubling."""
     ranks, span = text, 1
