@@ -140,6 +140,42 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert dict(values(checked)) == cases
 
 
-def test_a_constraint_that_cannot_be_checked_is_refused(spark):
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.col("value"), {"properties": {"a": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    "schema, valid, invalid",
+    [
+        ({"const": {"a": 1, "b": None}}, [{"b": None, "a": 1.0}], [{"a": 1}, None]),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, [0.5, "0"], [0, 1]),
+        ({"minLength": 2, "maxLength": 3, "format": "date"}, ['"\n', "😀😀😀", 1], ["😀", "four"]),
+        ({"pattern": "^[a-z]+-"}, ["ab-1", 7, None], ["-", ""]),
+        ({"minItems": 1, "maxItems": 2}, [[None], [1, 1], "[]"], [[], [1, 2, 3]]),
+        ({"uniqueItems": True}, [[1, "1", True], {}], [[1, 1.0], [None, None]]),
+        ({"items": False, "properties": {"a": False, "b": True}}, [[], {"b": 1}], [[1], {"a": 1}]),
+        ({"anyOf": [{"type": "string"}, {"type": "null"}]}, ["", None], [0, []]),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, [1, 2.5], [2, 1.5]),
+        ({"allOf": [{"minimum": 1}, {"not": {"const": 3}}]}, [1, 4], [0, 3]),
+        (
+            {"$defs": {"age": {"minimum": 0}}, "items": {"$ref": "#/$defs/age"}},
+            [[0, 9]],
+            [[9, -1]],
+        ),
+    ],
+)
+def test_each_constraint_on_both_sides_of_its_boundary(spark, schema, valid, invalid):
+    expected = {None: True} | {json.dumps(value): True for value in valid}
+    expected |= {json.dumps(value): False for value in invalid}
+    is_valid = F.size(violations(F.parse_json("text"), schema)) == 0
+    texts = literal_rows(spark, zip(expected), "text string")
+    assert dict(values(texts.select("text", is_valid))) == expected
+
+
+@pytest.mark.parametrize(
+    "schema, reason",
+    [
+        ({"properties": {"a": {"dependentRequired": {}}}}, "dependentRequired"),
+        ({"$ref": "other.json"}, "unknown"),
+        ({"$defs": {"a": {"items": {"$ref": "#/$defs/a"}}}, "$ref": "#/$defs/a"}, "recursive"),
+    ],
+)
+def test_a_constraint_that_cannot_be_checked_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        violations(F.col("value"), schema)

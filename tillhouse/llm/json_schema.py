@@ -1,13 +1,15 @@
 """Checking a variant column against a JSON Schema, as one Spark expression."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
-from operator import or_
+from operator import ge, gt, le, lt, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Schema = Mapping | bool
+
 # How the canonical text of a value of each JSON type begins.
 _TYPE_PATTERNS = {
     "object": r"\{",
@@ -17,65 +19,137 @@ _TYPE_PATTERNS = {
     "boolean": "true|false",
     "null": "null",
 }
+# For each limit: the type that it applies to, the comparison that breaks it, and the complaint.
+_LIMITS = {
+    "minimum": ("number", lt, "too small"),
+    "exclusiveMinimum": ("number", le, "too small"),
+    "maximum": ("number", gt, "too large"),
+    "exclusiveMaximum": ("number", ge, "too large"),
+    "minLength": ("string", lt, "too short"),
+    "maxLength": ("string", gt, "too long"),
+    "minItems": ("array", lt, "too few items"),
+    "maxItems": ("array", gt, "too many items"),
+}
+_DEFINITIONS = ("$defs", "definitions")
+_ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "format")
 _KEYWORDS = {
-    "type",
-    "enum",
-    "minimum",
-    "maximum",
-    "properties",
-    "required",
-    "additionalProperties",
-    "items",
-    "title",
-    "description",
-    "default",
+    *("type", "enum", "const", "pattern", *_LIMITS),
+    *("items", "uniqueItems"),
+    *("properties", "required", "additionalProperties"),
+    *("$ref", "allOf", "anyOf", "oneOf", "not"),
+    *_DEFINITIONS,
+    *_ANNOTATIONS,
 }
 
 
-def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
+def violations(value: Column, schema: Mapping) -> Column:
     """An array of what is wrong with ``value``, such as ``$.city: missing``; empty for SQL null.
 
-    A keyword that is not supported is an error, so that no constraint goes unchecked.
+    A keyword that is not supported is an error, so that no constraint goes unchecked. So is a
+    ``$ref`` that is recursive or names none of the schema's own definitions. As in the standard,
+    ``format`` only describes. A ``pattern`` is read as a Java regular expression.
     """
+    defined = {
+        f"#/{section}/{name}": definition
+        for section in _DEFINITIONS
+        for name, definition in schema.get(section, {}).items()
+    }
+    return _violations(value, schema, "$", defined)
+
+
+def _violations(value: Column, schema: Schema, path: str, defined: Mapping) -> Column:
+    if isinstance(schema, bool):
+        schema = {} if schema else {"not": {}}
     if unsupported := schema.keys() - _KEYWORDS:
         raise ValueError(f"unsupported keywords at {path}: {sorted(unsupported)}")
+    faults = F.array(
+        *_value_faults(value, schema, path),
+        *_item_faults(value, schema, path, defined),
+        *_member_faults(value, schema, path, defined),
+        *_combined_faults(value, schema, path, defined),
+    )
+    return F.flatten(F.array_compact(faults.cast("array<array<string>>")))
+
+
+def _value_faults(value: Column, schema: Mapping, path: str) -> Iterator[Column]:
     text = F.to_json(value)
-    number = F.when(_has_type(text, "number"), text.try_cast("double"))
-    faults = []
+    string = F.when(_has_type(text, "string"), F.try_variant_get(value, "$", "string"))
     if "type" in schema:
         types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         fits = reduce(or_, [_has_type(text, name) for name in types])
-        faults.append(_fault(~fits, path, f"not {' or '.join(types)}"))
+        yield _fault(~fits, path, f"not {' or '.join(types)}")
     if "enum" in schema:
-        allowed = [F.to_json(F.parse_json(F.lit(json.dumps(each)))) for each in schema["enum"]]
-        faults.append(_fault(~text.isin(allowed), path, "not an allowed value"))
-    if "minimum" in schema:
-        faults.append(_fault(number < schema["minimum"], path, "too small"))
-    if "maximum" in schema:
-        faults.append(_fault(number > schema["maximum"], path, "too large"))
+        yield _fault(~text.isin(*map(_canonical, schema["enum"])), path, "not an allowed value")
+    if "const" in schema:
+        yield _fault(text != _canonical(schema["const"]), path, "not an allowed value")
+    if "pattern" in schema:
+        yield _fault(~string.rlike(schema["pattern"]), path, "does not match the pattern")
+    measures = {
+        "number": F.when(_has_type(text, "number"), text.try_cast("double")),
+        "string": F.length(string),
+        "array": F.array_size(_items(value)),
+    }
+    for keyword, (kind, breaks, complaint) in _LIMITS.items():
+        if keyword in schema:
+            yield _fault(breaks(measures[kind], schema[keyword]), path, complaint)
+
+
+def _item_faults(value: Column, schema: Mapping, path: str, defined: Mapping) -> Iterator[Column]:
+    items = _items(value)
     if "items" in schema:
-        items = F.try_variant_get(value, "$", "array<variant>")
-        each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
-        faults.append(F.array_distinct(F.flatten(each)))
-    faults += _member_faults(F.try_variant_get(value, "$", "map<string,variant>"), schema, path)
-    return F.flatten(F.array_compact(F.array(*faults).cast("array<array<string>>")))
+        own = schema["items"]
+        each = F.transform(items, lambda item: _violations(item, own, f"{path}[]", defined))
+        yield F.array_distinct(F.flatten(each))
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        yield _fault(F.array_size(distinct) < F.array_size(items), path, "has repeated items")
 
 
-def _member_faults(members: Column, schema: Mapping, path: str) -> list[Column]:
+def _member_faults(value: Column, schema: Mapping, path: str, defined: Mapping) -> Iterator[Column]:
+    members = F.try_variant_get(value, "$", "map<string,variant>")
     properties = schema.get("properties", {})
-    faults = [
-        _fault(~F.map_contains_key(members, name), f"{path}.{name}", "missing")
-        for name in schema.get("required", ())
-    ]
-    faults += [violations(members[name], own, f"{path}.{name}") for name, own in properties.items()]
+    for name in schema.get("required", ()):
+        yield _fault(~F.map_contains_key(members, name), f"{path}.{name}", "missing")
+    for name, own in properties.items():
+        yield _violations(members[name], own, f"{path}.{name}", defined)
     others = F.array_except(F.map_keys(members), F.lit(list(properties)).cast("array<string>"))
-    additional = schema.get("additionalProperties", True)
-    if additional is False:
-        faults.append(_fault(F.size(others) > 0, path, "has unknown members"))
-    elif additional is not True:
-        each = F.transform(others, lambda name: violations(members[name], additional, f"{path}.*"))
-        faults.append(F.array_distinct(F.flatten(each)))
-    return faults
+    rest = schema.get("additionalProperties", True)
+    if rest is False:
+        yield _fault(F.size(others) > 0, path, "has unknown members")
+    elif rest is not True:
+        each = F.transform(others, lambda n: _violations(members[n], rest, f"{path}.*", defined))
+        yield F.array_distinct(F.flatten(each))
+
+
+def _combined_faults(
+    value: Column, schema: Mapping, path: str, defined: Mapping
+) -> Iterator[Column]:
+    def fitting(options: list[Schema]) -> Column:
+        fits = [F.size(_violations(value, option, path, defined)) == 0 for option in options]
+        return F.when(value.isNotNull(), sum(fit.cast("int") for fit in fits))
+
+    if "$ref" in schema:
+        # Within a definition its own name is unknown, which is what stops a recursion.
+        remaining = dict(defined)
+        if (target := remaining.pop(schema["$ref"], None)) is None:
+            raise ValueError(f"unknown or recursive reference at {path}: {schema['$ref']}")
+        yield _violations(value, target, path, remaining)
+    for part in schema.get("allOf", ()):
+        yield _violations(value, part, path, defined)
+    if "anyOf" in schema:
+        yield _fault(fitting(schema["anyOf"]) == 0, path, "fits no alternative")
+    if "oneOf" in schema:
+        yield _fault(fitting(schema["oneOf"]) != 1, path, "does not fit exactly one alternative")
+    if "not" in schema:
+        yield _fault(fitting([schema["not"]]) == 1, path, "not an allowed value")
+
+
+def _items(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def _canonical(constant: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
 
 def _has_type(text: Column, name: str) -> Column:
