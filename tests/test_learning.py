@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +179,48 @@ def test_the_models_on_sample_data(spark, sample_data):
     assert area_under_curve >= 0.64 and abs(scores.mean() - bought.mean()) <= 0.05
 
 
+def test_recommendations_on_sample_data_keep_up_with_the_best_sellers(spark, sample_data):
+    events = pd.read_parquet(sample_data / "sf0.1/raw_events.parquet")
+    events = events.dropna(subset=["user_id", "product_id", "event_ts"])
+    dates = events.event_ts.dt.normalize()
+    is_held_out = (dates.max() - dates).dt.days < 14
+    met = events[~is_held_out].groupby("user_id").product_id.apply(set).to_dict()
+    later = events[is_held_out].groupby("user_id").product_id.apply(set).to_dict()
+    wanted = {user: later[user] - met[user] for user in later.keys() & met.keys()}
+    audiences = Counter(item for items in met.values() for item in items)
+    popular = sorted(audiences, key=lambda item: (-audiences[item], item))
+
+    found = queries.product_recommendations(spark, str(sample_data / "sf0.1")).toPandas()
+
+    offered = found.groupby("user_id").product_id.apply(set).to_dict()
+    assert all(len(offered[user] - met[user]) == len(offered[user]) == 10 for user in met)
+    hits = sum(bool(items & offered[user]) for user, items in wanted.items())
+    plain_hits = sum(
+        bool(items.intersection(islice((p for p in popular if p not in met[user]), 10)))
+        for user, items in wanted.items()
+    )
+    assert hits >= 0.85 * plain_hits > 0
+    assert found[found.recommendation_rank == 1].product_id.value_counts().max() <= len(met) / 2
+
+
+def test_segments_on_sample_data_are_settled_and_tight(spark, sample_data):
+    events = pd.read_parquet(sample_data / "sf0.1/raw_events.parquet")
+    events = events[events.product_category.isin(CATEGORIES)]
+    counts = events.groupby(["user_id", "product_category"]).size().unstack(fill_value=0)
+    counts = counts[counts.sum(axis=1) >= 5]
+    profiles = counts.div(counts.sum(axis=1), axis=0)
+
+    found = queries.user_segments(spark, str(sample_data / "sf0.1")).toPandas()
+
+    assert sorted(found.user_id) == sorted(profiles.index)
+    found = found.set_index("user_id").loc[profiles.index]
+    means = profiles.groupby(found.segment).mean().to_numpy()
+    distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
+    assert len(means) == 6 and (distances.argmin(axis=1) == found.segment).mean() >= 0.98
+    assert np.allclose(found.distance, distances[np.arange(len(found)), found.segment])
+    assert (found.distance**2).mean() <= 0.55 * profiles.var(ddof=0).sum()
+
+
 def test_crawlers_and_shared_ids_are_the_most_abnormal_sessions(spark, shoppers):
     crawler = [event(f"c{n}", session_id="crawler", event_ts=at(seconds=n)) for n in range(200)]
     shared = [event(f"z{n}", session_id="shared", user_id=f"z{n}") for n in range(9)]
