@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, event, frame, store, values, write_batch
+from tillhouse.ingestion.compact import compact
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.models.build import MARTS, read_models
@@ -16,6 +17,7 @@ from tillhouse.quality.suite import count_failures
 from tillhouse.session import partition_count
 from tillhouse.snapshot import Snapshot
 from tillhouse.sources import landing, lookup
+from tillhouse.sources.parts import TableFolder
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import RAW_EVENTS
 from tillhouse.sources.warehouse import MIN_BUCKET_BYTES_SETTING
@@ -94,6 +96,37 @@ def test_a_large_load_neither_shuffles_nor_sorts_history(
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_large_load_shuffles_little_of_unbucketed_history(
+    spark, warehouse, monkeypatch, configure
+):
+    def shuffled_rows(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    one, ids = frame(spark, RAW_EVENTS, [event("e")]), F.expr("explode(sequence(0, 19999))")
+    warehouse.append(RAW_EVENTS, one.withColumn("event_id", ids))
+    incoming = spark.range(-50, 50).selectExpr("string(id) AS event_id")
+
+    found = lookup.find_stored(warehouse, RAW_EVENTS, incoming)
+
+    assert sorted(int(row.event_id) for row in found.collect()) == list(range(50))
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 1_000
+
+
+def test_compaction_does_not_shuffle_unbucketed_rows(warehouse, plan_of):
+    for event_id in "abc":
+        store(warehouse, event(event_id))
+    spy = mock.patch.object(TableFolder, "write", autospec=True, side_effect=TableFolder.write)
+    with spy as write:
+        compact(warehouse)
+    assert "Exchange" not in plan_of(write.call_args.args[1])
+    assert values(warehouse.read(RAW_EVENTS), "event_id") == ["a", "b", "c"]
+
+
 def test_the_unique_test_does_not_shuffle_bucketed_events(warehouse, plan_of, configure):
     configure(MIN_BUCKET_BYTES_SETTING, "0")
     store(warehouse, *map(event, "abbd"))

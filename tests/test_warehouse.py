@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     Stopped,
@@ -19,10 +20,11 @@ from tests.support import (
     write_batch,
 )
 from tillhouse.ingestion import load, queries
-from tillhouse.ingestion.compact import compact
+from tillhouse.ingestion.compact import compact, describe_storage
 from tillhouse.models import refresh
 from tillhouse.models.products import load_products, stored_products
 from tillhouse.models.staging import STG_EVENTS
+from tillhouse.snapshot import Snapshot
 from tillhouse.sources import warehouse as storage
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import DAILY_REVENUE, INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
@@ -132,6 +134,27 @@ def test_loads_views_and_refreshes_go_on_after_a_compaction(
     assert values(load.resume(warehouse, str(landing_folder)), "events_loaded") == [0, 0, 1]
 
 
+def test_rows_keep_their_load_through_compactions(spark, warehouse, tmp_path):
+    for event_id in "ab":
+        store(warehouse, event(event_id))
+    compact(warehouse)
+    on_top, loads = Snapshot(spark, warehouse.root).warehouse(), {0: ["a", "b"]}
+    for event_id in "cd":
+        store(on_top, event(event_id))
+        loads[on_top.manifest(RAW_EVENTS).version] = [event_id]
+        compact(on_top)
+    assert len(on_top.manifest(RAW_EVENTS).parts) == 1
+    assert {n: values(on_top.read_loads(RAW_EVENTS, n, n), "event_id") for n in loads} == loads
+
+
+def test_ids_are_counted_exactly_even_if_their_hashes_collide(warehouse, monkeypatch):
+    store(warehouse, *map(event, ["a", "a", "A", "b", "a ", "", None, None]))
+    real = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda c: real(F.length(c) if isinstance(c, str) else c))
+    found = values(describe_storage(warehouse), "table_name", "row_count", "distinct_ids")
+    assert found == [("ingest_runs", 0, 0), ("quarantined_events", 0, 0), ("raw_events", 8, 5)]
+
+
 def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, warehouse, tmp_path):
     for event_id in "ab":
         store(warehouse, event(event_id))

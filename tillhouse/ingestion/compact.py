@@ -8,6 +8,8 @@ refreshes go on where they were.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import BloomFilter
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
 from tillhouse.sources.warehouse import TARGET_FILE_BYTES, Warehouse
 
@@ -30,7 +32,17 @@ def describe_storage(warehouse: Warehouse) -> DataFrame:
     found = []
     for table, key in _ID_COLUMNS.items():
         state = warehouse.manifest(table)
-        counts = warehouse.read(table, state).agg(F.count("*"), F.count_distinct(key)).first()
+        counts = _rows_and_distinct_ids(warehouse.read(table, state), key)
         found.append((table.name, *counts, sum(part.files for part in state.parts)))
     columns = "table_name string, row_count bigint, distinct_ids bigint, data_files bigint"
     return literal_rows(warehouse.spark, found, columns)
+
+
+def _rows_and_distinct_ids(rows: DataFrame, key: str) -> tuple[int, int]:
+    """Exact counts. An id with a hash of its own is unique, so only the others are compared."""
+    total, with_id = rows.agg(F.count("*"), F.count(key)).first()
+    ids = rows.select(key, F.xxhash64(key).alias("id_hash")).dropna()
+    with materialized(ids.groupBy("id_hash").count().where("count > 1").drop("count")) as shared:
+        contested = BloomFilter(shared, ["id_hash"]).possible_hits(ids)
+        (repeats,) = contested.agg(F.count("*") - F.count_distinct(key)).first()
+    return total, with_id - repeats

@@ -7,13 +7,27 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_BATCH_BYTES = 2**21
 _ROW_BYTES = 1024
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has chosen a size.
+
+    By default a batch of texts takes up to 64 MB, and each task holds several copies of it outside
+    the heap. The setting stays, because Spark reads it only when a frame is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_slices(batches: Batches, max_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """``batches`` in slices of at most ``max_bytes`` of ``text`` plus one row. No row is cut.
 
@@ -23,8 +37,9 @@ def text_slices(batches: Batches, max_bytes: int = 2**21) -> Iterator[pa.RecordB
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, stop in _runs(offsets_of(sizes)[:-1] // max_bytes):
             yield batch.slice(start, stop - start)
-    # The worker outlives the task, and Arrow would keep its freed memory from the next one.
+    # The worker outlives the task and would keep its freed memory. The system pool covers numpy's.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def consecutive(batches: Batches, key: str) -> Iterator[tuple[object, Batches]]:

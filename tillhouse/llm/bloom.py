@@ -1,60 +1,12 @@
-"""A blocked Bloom filter, and a join that uses it to keep unmatched rows out of the shuffle.
-
-A key chooses one block of 512 bits, a cache line, and sets one bit in each of its eight words.
-See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
-"""
+"""A blocked Bloom filter, and a join that uses it to keep unmatched rows out of the shuffle."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-MAX_BLOCKS = 2**19
-
-_WORDS = [f"word_{number}" for number in range(8)]
-_KEYS_PER_BLOCK = 32
-
-
-class BloomFilter:
-    """The ``keys`` of the ``listed`` rows, which are read twice and so should be stored.
-
-    The filter is a table of one row per block, built by an aggregate and probed by a broadcast
-    join. It spends 16 bits on a key, for one false hit in about a thousand, but never exceeds
-    ``max_blocks`` (32 MB by default). A longer list only makes false hits more frequent. Null is
-    a key like any other.
-    """
-
-    def __init__(self, listed: DataFrame, keys: Sequence[str], max_blocks: int = MAX_BLOCKS):
-        self._fields = [listed.schema[key] for key in keys]
-        self._block_count = min(max_blocks, listed.count() // _KEYS_PER_BLOCK + 1)
-        block, bits = self._address(listed)
-        words = [F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, bits)]
-        self._blocks = listed.groupBy(block.alias("block")).agg(*words)
-
-    def possible_hits(self, rows: DataFrame) -> DataFrame:
-        """Every row whose key is listed, and a few others."""
-        return self._probe(rows, "left_semi")
 
-    def certain_misses(self, rows: DataFrame) -> DataFrame:
-        """The rows that :meth:`possible_hits` leaves out."""
-        return self._probe(rows, "left_anti")
+from pyspark.sql import DataFrame
 
-    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        block, bits = self._address(rows)
-        are_set = [self._blocks[word].bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)]
-        is_hit = reduce(and_, are_set, self._blocks["block"] == block)
-        return rows.join(F.broadcast(self._blocks), is_hit, how)
+from tillhouse.operators.bloom import MAX_BLOCKS, BloomFilter
 
-    def _address(self, rows: DataFrame) -> tuple[Column, list[Column]]:
-        """The block of each row's key, and its bit in each word of that block."""
-        first = F.xxhash64(*[rows[field.name].cast(field.dataType) for field in self._fields])
-        second = F.xxhash64(first)
-        places = [F.shiftright(second, 6 * word).bitwiseAND(63) for word in range(len(_WORDS))]
-        one = F.lit(1).cast("long")
-        bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
-        return F.pmod(first, self._block_count), bits
+__all__ = ["MAX_BLOCKS", "BloomFilter", "sparse_join"]
 
 
 def sparse_join(

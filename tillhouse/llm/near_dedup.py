@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, consecutive, text_slices
+from tillhouse.llm.batches import Batches, consecutive, limit_batch_bytes, text_slices
 from tillhouse.llm.bloom import BloomFilter, sparse_join
 from tillhouse.llm.groups import with_group_totals
 from tillhouse.llm.minhash import ShingleSets, rows_per_band
@@ -49,6 +49,7 @@ def near_duplicates(
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("a shingle needs a word, and the similarity must be above 0 and at most 1")
+    limit_batch_bytes(docs.sparkSession)
     threshold = Fraction(str(similarity))
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     sketches = _sketches(texts, shingle_words, rows_per_band(similarity))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Batches, offsets_of, ranges, text_slices
+from tillhouse.llm.batches import Batches, limit_batch_bytes, offsets_of, ranges, text_slices
 from tillhouse.llm.words import Words, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**20
+_MAX_CHUNKS = 64
 _WORDS_PER_CALL = 32
 _SLICE_BYTES = 2**22
 
@@ -43,6 +44,7 @@ def tokenized_pieces(
     definition = Path(tokenizer_path).read_bytes()
     if by_word:
         _require_word_independence(Tokenizer.from_buffer(definition))
+    limit_batch_bytes(docs.sparkSession)
     # The size of a vocabulary does not depend on the corpus.
     shared = docs.sparkSession.sparkContext.broadcast({"json": definition, "by_word": by_word})
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
@@ -90,25 +92,31 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 class _WordEncoder:
-    """Does what :func:`_encode_whole` does, from a bounded table of the words seen so far."""
+    """Does what :func:`_encode_whole` does, from a bounded table of the words seen so far.
+
+    The table grows by chunks, so that a call needs no second copy of it.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
         coded = words.strings.dictionary_encode()
         # The many known words are looked up among the few at hand, for a small hash table.
-        at_hand = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        at_hand = pc.index_in(self._words, coded.dictionary)
+        known = at_hand.drop_null().to_numpy()
         entries = np.full(len(coded.dictionary), -1)
-        entries[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
+        entries[known] = np.arange(len(known))
         new = coded.dictionary.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        table = pa.concat_arrays([self._ids, self._encode(new)])
-        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
-        self._ids = table[:_REMEMBERED_WORDS]
+        entries[entries < 0] = len(known) + np.arange(len(new))
+        new_ids = self._encode(new)
+        table = pa.concat_arrays([*self._ids.filter(at_hand.is_valid()).chunks, new_ids])
+        if fitting := min(len(new), _REMEMBERED_WORDS - len(self._words)):
+            self._words = _extended(self._words, new[:fitting])
+            self._ids = _extended(self._ids, new_ids[:fitting])
         by_word = table.take(entries).take(coded.indices)
         counts = by_word.value_lengths().to_numpy()
         return by_word.flatten().to_numpy(), offsets_of(counts)[words.offsets]
@@ -124,6 +132,11 @@ class _WordEncoder:
         return pa.ListArray.from_arrays(offsets, np.asarray(ids, np.uint32))
 
 
+def _extended(column: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    chunks = [*column.chunks, more]
+    return pa.chunked_array(chunks if len(chunks) <= _MAX_CHUNKS else [pa.concat_arrays(chunks)])
+
+
 def _require_word_independence(tokenizer: Tokenizer) -> None:
     probe = pa.array(["One two,\nthree  4\t'five"])
     if not np.array_equal(_WordEncoder(tokenizer)(probe)[0], _encode_whole(tokenizer, probe)[0]):

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import Batches, changes, offsets_of, ranges, text_slices
+from tillhouse.llm.batches import (
+    Batches,
+    changes,
+    limit_batch_bytes,
+    offsets_of,
+    ranges,
+    text_slices,
+)
 from tillhouse.llm.bloom import sparse_join
 from tillhouse.llm.words import Words, text_or_empty
 from tillhouse.sources.scratch import materialize
@@ -71,10 +78,12 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``score`` of each text, from 0 to 1. An earlier one is replaced."""
+        limit_batch_bytes(docs.sparkSession)
         return docs.withColumn("score", self._probability())
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+        limit_batch_bytes(docs.sparkSession)
         return docs.where(self._probability() < threshold)
 
     def _probability(self) -> Column:
@@ -103,6 +112,7 @@ def train(
     chooses among the ``max_grams`` n-grams that lean most clearly towards toxic texts, and pays
     about ``penalty`` per unit of weight.
     """
+    limit_batch_bytes(docs.sparkSession)
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")

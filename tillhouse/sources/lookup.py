@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -19,15 +20,18 @@ def find_stored(warehouse: Warehouse, table: Table, wanted: DataFrame) -> DataFr
 
     The bucketed history is scanned but never shuffled. Unless the wanted keys are very many it is
     not sorted either: they filter the scan as a broadcast of 8-byte hashes, or as one hash table
-    per bucket.
+    per bucket. Of the rows outside buckets, only those that pass a Bloom filter are shuffled.
     """
-    parts = [rows for rows in warehouse.read_bucketed(table) if rows is not None]
-    if not parts:
+    bucketed, loose = warehouse.read_bucketed(table)
+    if bucketed is None and loose is None:
         return warehouse.read(table)
     key = table.bucket_by
     count, text_bytes = wanted.selectExpr("count(*)", f"sum(octet_length({key}))").first()
     keys, is_wanted = wanted.select(key).distinct(), key
-    if count * _ENTRY_BYTES <= _MAX_HASH_TABLE_BYTES:
+    are_few = count * _ENTRY_BYTES <= _MAX_HASH_TABLE_BYTES
+    if loose is not None and not are_few:
+        loose = BloomFilter(wanted, [key]).possible_hits(loose)
+    if are_few:
         keys = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS key_hash"))
         is_wanted = F.expr(f"xxhash64({key}) = key_hash")
     elif buckets := warehouse.manifest(table).buckets:
@@ -35,6 +39,7 @@ def find_stored(warehouse: Warehouse, table: Table, wanted: DataFrame) -> DataFr
         keys = keys.repartition(buckets, key)
         if count * _ENTRY_BYTES + text_bytes <= _MAX_HASH_TABLE_BYTES * buckets:
             keys = keys.hint("shuffle_hash")
+    parts = [rows for rows in (bucketed, loose) if rows is not None]
     return reduce(DataFrame.unionByName, [part.join(keys, is_wanted, "semi") for part in parts])
 
 

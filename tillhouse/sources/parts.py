@@ -92,6 +92,22 @@ class TableFolder:
 
         return reduce(DataFrame.union, map(numbered, parts))
 
+    def read_in_shares(self, parts: Sequence[Part], count: int) -> DataFrame:
+        """:meth:`read_with_loads` in ``count`` partitions of similar size, if possible unshuffled.
+
+        Spark evens out the splits of one scan by their bytes, but not those of a union of scans.
+        """
+        if any(part.outdated for part in parts):
+            return self.read_with_loads(parts).repartition(count)
+        locations, last_loads = [p.location for p in parts], [p.last_load for p in parts]
+        location = F.expr(f"url_decode(replace({_FOLDER_NAME}, '+', '%2B'))")
+        last_load = F.map_from_arrays(F.lit(locations), F.lit(last_loads))[location]
+        # A part of one load stores no number, and inherited rows are load 0 whatever they store.
+        load = F.least(LOAD_COLUMN, F.coalesce(last_load, F.lit(0)))
+        rows = self._scan(parts, f"{LOAD_COLUMN} bigint").withColumn(LOAD_COLUMN, load)
+        has_enough_splits = rows.rdd.getNumPartitions() >= count
+        return rows.coalesce(count) if has_enough_splits else rows.repartition(count)
+
     def read_bucketed(self, parts: Sequence[Part]) -> DataFrame:
         """The rows of bucketed ``parts``, in a form in which Spark knows about the buckets."""
         with self._table_name() as name:

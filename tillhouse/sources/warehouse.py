@@ -286,9 +286,11 @@ class Warehouse:
     ) -> None:
         """Put one part in the place of the ``old`` ones, with their rows or ``changed_rows``."""
         folder, size = self.folder(table), sum(part.size for part in old)
-        rows = folder.read_with_loads(old) if changed_rows is None else changed_rows
-        if not (buckets := self._buckets_for(table, size)):
-            rows = rows.repartition(size // target_bytes + 1)
+        buckets, files = self._buckets_for(table, size), size // target_bytes + 1
+        if changed_rows is None:
+            rows = folder.read_with_loads(old) if buckets else folder.read_in_shares(old, files)
+        else:
+            rows = changed_rows if buckets else changed_rows.repartition(files)
         merged = dataclasses.replace(
             folder.write(rows, "merged", buckets),
             first_load=min(part.first_load for part in old),
