@@ -1,17 +1,20 @@
 """Properties of the plans that keep the jobs cheap on a large cluster."""
 
 import random
+import uuid
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, event, frame, store, values, write_batch
+from tests.support import at, event, frame, line, store, values, write_batch
+from tillhouse.ingestion import load
 from tillhouse.ingestion.compact import compact
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.models.build import MARTS, read_models
 from tillhouse.models.staging import STG_EVENTS
+from tillhouse.operators.ranking import first_per_key
 from tillhouse.quality import checks
 from tillhouse.quality.suite import count_failures
 from tillhouse.session import partition_count
@@ -19,7 +22,7 @@ from tillhouse.snapshot import Snapshot
 from tillhouse.sources import landing, lookup
 from tillhouse.sources.parts import TableFolder
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import RAW_EVENTS
+from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import MIN_BUCKET_BYTES_SETTING
 
 
@@ -34,6 +37,33 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def rows_shuffled_by(spark):
+    """Runs a job and counts the rows that all its stages write to shuffles."""
+
+    def count(job):
+        context, tag = spark.sparkContext, uuid.uuid4().hex
+        context.addJobTag(tag)
+        try:
+            job()
+        finally:
+            context.removeJobTag(tag)
+        core = context._jsc.sc()
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for each in jobs for stage in each.stageIds}
+        return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+    return count
+
+
+def store_numbered(warehouse, numbers):
+    """Store an event per number as one load, and return that load's number and ids."""
+    ids = sorted(map(str, numbers))
+    store(warehouse, *map(event, ids))
+    return max(part.last_load for part in warehouse.manifest(RAW_EVENTS).parts), ids
+
+
 def test_the_revenue_mart_reads_only_purchases_and_few_columns(spark, awkward_snapshot, plan_of):
     plan = plan_of(marts.daily_revenue(Snapshot(spark, awkward_snapshot).events))
     assert "EqualTo(event_type,purchase)" in plan
@@ -117,6 +147,39 @@ def test_a_large_load_shuffles_little_of_unbucketed_history(
     assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < 1_000
 
 
+@pytest.mark.parametrize("limit", [2**20, 10], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("layout", ["loose", "bucketed"])
+def test_a_large_replay_shuffles_whole_rows_only_for_new_events(
+    request, warehouse, landing_folder, monkeypatch, layout, limit
+):
+    if layout == "bucketed":
+        request.getfixturevalue("small_buckets")
+    # The damaged line is made up for the test.
+    write_batch(landing_folder, "1", *(line(str(n)) for n in range(300)), "{oops")
+    write_batch(landing_folder, "2", line("7", user_id="later"), line("8", user_id="later"))
+    load.replay(warehouse, str(landing_folder))
+    warehouse.delete(RAW_EVENTS, F.col("event_id") == "7")
+    write_batch(landing_folder, "3", line("300"), line("300", user_id="later"), line("9"))
+    monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", limit)
+    monkeypatch.setattr(load, "_SMALL_REPLAY_ROWS", 100, raising=False)
+    shuffled = []
+
+    def noting_ids(rows, *arguments):
+        shuffled.extend(values(rows, "event_id"))
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(load, "first_per_key", noting_ids)
+
+    runs = load.replay(warehouse, str(landing_folder))
+
+    assert values(runs, *COUNTERS) == [(2, 0, 2, 0), (3, 1, 2, 0), (301, 1, 299, 1)]
+    assert values(load.replay(warehouse, str(landing_folder)), "events_loaded") == [0, 0, 0]
+    assert shuffled == ["300", "300", "7", "7"]
+    expected = sorted((str(n), "u1") for n in range(301))
+    assert values(warehouse.read(RAW_EVENTS), "event_id", "user_id") == expected
+    assert (warehouse.read(QUARANTINE).count(), warehouse.read(INGEST_RUNS).count()) == (3, 8)
+
+
 def test_compaction_does_not_shuffle_unbucketed_rows(warehouse, plan_of):
     for event_id in "abc":
         store(warehouse, event(event_id))
@@ -127,6 +190,75 @@ def test_compaction_does_not_shuffle_unbucketed_rows(warehouse, plan_of):
     assert values(warehouse.read(RAW_EVENTS), "event_id") == ["a", "b", "c"]
 
 
+@pytest.mark.parametrize("bucketed_loads", [0, 2])
+def test_a_long_history_is_shuffled_neither_by_compaction_nor_by_the_next_load(
+    spark, warehouse, configure, rows_shuffled_by, bucketed_loads
+):
+    for start in range(0, 4000, 400):
+        store_numbered(warehouse, range(start, start + 400))
+    on_top = Snapshot(spark, warehouse.root).warehouse()
+    configure(MIN_BUCKET_BYTES_SETTING, "0")
+    for n in range(bucketed_loads):
+        store_numbered(on_top, range(4000 + 100 * n, 4100 + 100 * n))
+    configure(MIN_BUCKET_BYTES_SETTING, "1000")
+
+    assert rows_shuffled_by(lambda: compact(on_top)) < 20
+
+    compacted = on_top.manifest(RAW_EVENTS)
+    assert [part.files for part in compacted.parts] == ([8, 1] if bucketed_loads else [1])
+    compact(on_top)
+    assert on_top.manifest(RAW_EVENTS) == compacted
+    assert rows_shuffled_by(lambda: store_numbered(on_top, [-1])) < 20
+    expected = sorted(map(str, range(-1, 4000 + 100 * bucketed_loads)))
+    assert values(on_top.read(RAW_EVENTS), "event_id") == expected
+
+
+@pytest.mark.parametrize("loose_rows", [0, 30])
+def test_compaction_shuffles_only_the_rows_that_join_the_buckets(
+    warehouse, landing_folder, configure, monkeypatch, rows_shuffled_by, loose_rows
+):
+    configure(MIN_BUCKET_BYTES_SETTING, "0")
+    loads = [store_numbered(warehouse, range(start, start + 500)) for start in (0, 500)]
+    configure(MIN_BUCKET_BYTES_SETTING, "1000")
+    if loose_rows:
+        loads.append(store_numbered(warehouse, range(-loose_rows, 0)))
+
+    assert rows_shuffled_by(lambda: compact(warehouse)) < loose_rows + 20
+
+    assert [(p.buckets, p.files) for p in warehouse.manifest(RAW_EVENTS).parts] == [(8, 8)]
+    for number, ids in loads:
+        assert values(warehouse.read_loads(RAW_EVENTS, number, number), "event_id") == ids
+    monkeypatch.setattr(lookup, "_MAX_HASH_TABLE_BYTES", 100)
+    batch = write_batch(landing_folder, "1", *(line(str(n)) for n in range(-loose_rows, 1001)))
+    assert values(load.ingest(warehouse, [batch]), "events_loaded") == [1]
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [
+        ("spark.sql.sources.bucketing.autoBucketedScan.enabled", "true"),
+        ("spark.sql.sources.bucketing.enabled", "false"),
+        ("spark.sql.unionOutputPartitioning", "false"),
+        ("spark.sql.adaptive.enabled", "false"),
+        ("spark.sql.shuffle.partitions", "3"),
+    ],
+    ids="=".join,
+)
+def test_compaction_leaves_a_file_per_bucket_in_any_session(warehouse, configure, setting):
+    configure(MIN_BUCKET_BYTES_SETTING, "0")
+    for start in (0, 100):
+        store_numbered(warehouse, range(start, start + 100))
+    configure(MIN_BUCKET_BYTES_SETTING, "1000")
+    store(warehouse, event("7"), event("7"), event(None))
+    rows = values(warehouse.read(RAW_EVENTS))
+    configure(*setting)
+
+    compact(warehouse)
+
+    assert [(p.buckets, p.files) for p in warehouse.manifest(RAW_EVENTS).parts] == [(8, 8)]
+    assert values(warehouse.read(RAW_EVENTS)) == rows
+
+
 def test_the_unique_test_does_not_shuffle_bucketed_events(warehouse, plan_of, configure):
     configure(MIN_BUCKET_BYTES_SETTING, "0")
     store(warehouse, *map(event, "abbd"))

@@ -21,6 +21,7 @@ from tillhouse.ingestion.validate import (
     judge_feed,
     judge_lines,
 )
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.sources import landing
 from tillhouse.sources.feed import ARRIVAL_ORDER
@@ -38,6 +39,8 @@ from tillhouse.sources.tables import (
 from tillhouse.sources.warehouse import LoadId, Warehouse
 
 _RESUMER = "resume"
+# A replay of up to so many rows is not worth an extra pass over its ids.
+_SMALL_REPLAY_ROWS = 2**20
 
 _log = logging.getLogger(__name__)
 
@@ -125,7 +128,8 @@ def load_judged(
     warehouse: Warehouse, judged: DataFrame, batches: Sequence[Batch], load_id: LoadId | None
 ) -> DataFrame:
     """Load the judged lines of ``batches``. The audit rows come last and mark the load as done."""
-    loaded = store_new_events(warehouse, judged.where(is_valid()), ["source", "position"], load_id)
+    valid = judged.where(is_valid())
+    loaded = store_new_events(warehouse, valid, ["source", "position"], load_id, batches)
     quarantine(warehouse, judged, load_id)
     runs = warehouse.append(INGEST_RUNS, _audit_rows(warehouse, batches, judged, loaded), load_id)
     _report(runs)
@@ -133,17 +137,35 @@ def load_judged(
 
 
 def store_new_events(
-    warehouse: Warehouse, valid: DataFrame, order: Sequence[str], load_id: LoadId | None = None
+    warehouse: Warehouse,
+    valid: DataFrame,
+    order: Sequence[str],
+    load_id: LoadId | None = None,
+    batches: Sequence[Batch] = (),
 ) -> DataFrame:
     """Append the first row, by ``order``, of each event that is not stored yet; return them.
 
-    A repeat may carry any date, so ids are checked against the whole table.
+    A repeat may carry any date, so ids are checked against the whole table. If many rows come from
+    ``batches`` of which most were audited before, few can be new. Their ids are then checked first,
+    which keeps the other columns of stored events out of the shuffle.
     """
     warehouse.create(RAW_EVENTS)
     checked = warehouse.manifest(RAW_EVENTS).version
-    firsts = first_per_key(valid, "event_id", order, RAW_EVENTS.columns)
-    new = firsts.join(find_stored(warehouse, RAW_EVENTS, valid), "event_id", "left_anti")
-    return warehouse.append(RAW_EVENTS, new, load_id, based_on=checked, expected_rows=valid.count())
+
+    def store(rows: DataFrame, count: int) -> DataFrame:
+        firsts = first_per_key(rows, "event_id", order, RAW_EVENTS.columns)
+        new = firsts.join(find_stored(warehouse, RAW_EVENTS, rows), "event_id", "left_anti")
+        return warehouse.append(RAW_EVENTS, new, load_id, based_on=checked, expected_rows=count)
+
+    count = valid.count()
+    is_small = count <= _SMALL_REPLAY_ROWS
+    if is_small or 2 * len(without_audit_row(warehouse, batches)) >= len(batches):
+        return store(valid, count)
+    # Valid ids are never null. Saying so lets Spark share their shuffle with the lookup.
+    ids = valid.where("event_id IS NOT NULL").select("event_id").distinct()
+    stored = find_stored(warehouse, RAW_EVENTS, valid)
+    with materialized(ids.join(stored, "event_id", "left_anti")) as new_ids:
+        return store(BloomFilter(new_ids, ["event_id"]).possible_hits(valid), new_ids.count())
 
 
 def quarantine(warehouse: Warehouse, judged: DataFrame, load_id: LoadId | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import around_dates, date_of, on_dates
+from tillhouse.session import default_settings
 from tillhouse.sources.files import Files, escape_glob
 from tillhouse.sources.manifest import PART_COLUMN, Part
 from tillhouse.sources.tables import Table
@@ -22,6 +23,7 @@ LOAD_COLUMN = "stored_load"
 # Parquet skips row groups by a date but not by a timestamp_ntz, so dated files carry one too.
 _DATE_COLUMN = "stored_date"
 _FOLDER_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+_AUTO_BUCKETED_SCAN = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
 
 
 def part_at(files: Files, path: str) -> Part:
@@ -43,16 +45,47 @@ class TableFolder:
         """A glob for the parts that loads wrote, without those that they were merged into."""
         return f"{escape_glob(self.path)}/{PART_COLUMN}=load-*"
 
-    def write(self, rows: DataFrame, kind: str, buckets: int | None = None) -> Part:
+    def write(
+        self, rows: DataFrame, kind: str, buckets: int | None = None, max_files: int | None = None
+    ) -> Part:
         """Write ``rows`` as a new part. A write that fails leaves nothing behind."""
         folder = self._files.new_folder(self.path, f"{PART_COLUMN}={kind}")
         try:
-            self._write_files(rows, folder, buckets)
+            self._write_files(rows, folder, buckets, max_files)
         except BaseException:
             self._files.discard(folder)
             raise
         return self._describe(folder, buckets)
 
+    def merge_into_files(self, parts: Sequence[Part], count: int) -> Part:
+        """Write ``parts`` as one of ``count`` similar files, unshuffled if they have enough splits.
+
+        Spark evens out the splits of one scan by their bytes, but not those of a union of scans.
+        """
+        if any(part.outdated for part in parts):
+            return self.write(self.read_with_loads(parts).repartition(count), "merged")
+        rows = _with_loads(self._scan(parts, f"{LOAD_COLUMN} bigint"), parts)
+        if rows.rdd.getNumPartitions() < count:
+            return self.write(rows.repartition(count), "merged")
+        return self.write(rows, "merged", max_files=count)
+
+    def merge_into_buckets(self, parts: Sequence[Part], buckets: int) -> Part:
+        """Write ``parts`` as one with a file per bucket. Only rows outside buckets are shuffled."""
+        bucketed = [part for part in parts if part.buckets == buckets]
+        loose = [part for part in parts if part.buckets != buckets]
+        if not bucketed:
+            return self.write(self.read_with_loads(loose), "merged", buckets)
+        # Left to itself Spark scans by bucket only below a join or an aggregate.
+        with default_settings(self._spark, {_AUTO_BUCKETED_SCAN: "false"}):
+            if self._spark.conf.get(_AUTO_BUCKETED_SCAN) != "false":
+                return self.write(self.read_with_loads(parts), "merged", buckets)
+            rows = _with_loads(self.read_bucketed(bucketed, f"{LOAD_COLUMN} bigint"), bucketed)
+            if loose:
+                dealt = self.read_with_loads(loose).repartition(buckets, self._table.bucket_by)
+                # In the other order Spark overlooks that both sides are partitioned alike.
+                rows = dealt.union(rows)
+            return self.write(rows, "merged", buckets)
+
     def write_load_once(self, rows: DataFrame, name: str) -> Part:
         """A stream sees a folder as soon as it appears, so this appears whole and only once."""
         folder = f"{self.path}/{PART_COLUMN}=load-{name}"
@@ -92,27 +125,11 @@ class TableFolder:
 
         return reduce(DataFrame.union, map(numbered, parts))
 
-    def read_in_shares(self, parts: Sequence[Part], count: int) -> DataFrame:
-        """:meth:`read_with_loads` in ``count`` partitions of similar size, if possible unshuffled.
-
-        Spark evens out the splits of one scan by their bytes, but not those of a union of scans.
-        """
-        if any(part.outdated for part in parts):
-            return self.read_with_loads(parts).repartition(count)
-        locations, last_loads = [p.location for p in parts], [p.last_load for p in parts]
-        location = F.expr(f"url_decode(replace({_FOLDER_NAME}, '+', '%2B'))")
-        last_load = F.map_from_arrays(F.lit(locations), F.lit(last_loads))[location]
-        # A part of one load stores no number, and inherited rows are load 0 whatever they store.
-        load = F.least(LOAD_COLUMN, F.coalesce(last_load, F.lit(0)))
-        rows = self._scan(parts, f"{LOAD_COLUMN} bigint").withColumn(LOAD_COLUMN, load)
-        has_enough_splits = rows.rdd.getNumPartitions() >= count
-        return rows.coalesce(count) if has_enough_splits else rows.repartition(count)
-
-    def read_bucketed(self, parts: Sequence[Part]) -> DataFrame:
+    def read_bucketed(self, parts: Sequence[Part], *extra: str) -> DataFrame:
         """The rows of bucketed ``parts``, in a form in which Spark knows about the buckets."""
         with self._table_name() as name:
             self._spark.sql(
-                f"CREATE TABLE {name} ({self._table.ddl}) USING parquet "
+                f"CREATE TABLE {name} ({', '.join([self._table.ddl, *extra])}) USING parquet "
                 "OPTIONS (recursiveFileLookup 'true') "
                 f"CLUSTERED BY ({self._table.bucket_by}) INTO {parts[0].buckets} BUCKETS "
                 "LOCATION {path}",
@@ -132,7 +149,9 @@ class TableFolder:
         reader = self._spark.read.schema(", ".join([self._table.ddl, *extra]))
         return reader.parquet(*[escape_glob(self.path_of(part)) for part in parts])
 
-    def _write_files(self, rows: DataFrame, folder: str, buckets: int | None) -> None:
+    def _write_files(
+        self, rows: DataFrame, folder: str, buckets: int | None, max_files: int | None = None
+    ) -> None:
         table = self._table
         if table.dated_by:
             rows = rows.withColumn(_DATE_COLUMN, date_of(table.dated_by))
@@ -143,7 +162,9 @@ class TableFolder:
                 writer.saveAsTable(name, path=folder)
         else:
             in_order = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-            in_order.write.parquet(folder, mode="append")
+            # Sorted runs let readers skip pages too, and a sort of whole files would spill.
+            shares = in_order.coalesce(max_files) if max_files else in_order
+            shares.write.parquet(folder, mode="append")
 
     def _describe(self, folder: str, buckets: int | None) -> Part:
         name = folder.rpartition("/")[2]
@@ -163,5 +184,14 @@ class TableFolder:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _with_loads(scan: DataFrame, parts: Sequence[Part]) -> DataFrame:
+    """Give each row in one ``scan`` of all ``parts`` the number of its load."""
+    locations, last_loads = [p.location for p in parts], [p.last_load for p in parts]
+    location = F.expr(f"url_decode(replace({_FOLDER_NAME}, '+', '%2B'))")
+    last_load = F.map_from_arrays(F.lit(locations), F.lit(last_loads))[location]
+    # A part of one load stores no number, and inherited rows are load 0 whatever they store.
+    return scan.withColumn(LOAD_COLUMN, F.least(LOAD_COLUMN, F.coalesce(last_load, F.lit(0))))
+
+
 def _date_key(column: str) -> Column:
     return F.expr(f"coalesce(string({column}), '')")

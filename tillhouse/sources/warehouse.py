@@ -250,49 +250,70 @@ class Warehouse:
             if adding is not None:
                 newest = F.lit(max(part.last_load for part in touched)).cast("long")
                 rows = rows.union(table.conform(adding).withColumn(LOAD_COLUMN, newest))
-            self._merge(table, touched, changed_rows=rows)
+            self._merge(table, touched, self._buckets_filled(table, touched), changed_rows=rows)
 
     def compact(self, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge the parts whose files are under half of ``target_bytes``, if that saves files."""
-        small = [p for p in self.manifest(table).parts if 2 * p.size < p.files * target_bytes]
-        size = sum(part.size for part in small)
-        files = self._buckets_for(table, size) or size // target_bytes + 1
-        is_merged = len(small) == 1 and small[0].tier > 0
-        if files < sum(part.files for part in small) and not is_merged:
-            self._merge(table, small, target_bytes)
+        """Merge the parts whose files are under half of ``target_bytes``, if that saves files.
+
+        Rows stay in or outside buckets, which spares the shuffle. Only if those of one kind are
+        too few to fill the buckets do they join the others.
+        """
+        while self._compact_once(table, target_bytes):
+            pass
         self._release(table, [])
 
+    def _compact_once(self, table: Table, target_bytes: int) -> bool:
+        """Do one merge that saves files, and tell whether there was one."""
+        small = [p for p in self.manifest(table).parts if 2 * p.size < p.files * target_bytes]
+        kinds = [[p for p in small if p.buckets], [p for p in small if not p.buckets]]
+        stay_apart = all(self._buckets_filled(table, kind) for kind in kinds)
+        for old in kinds if stay_apart else [small]:
+            buckets = self._buckets_filled(table, [part for part in old if part.buckets])
+            files = buckets or _files_for(old, target_bytes)
+            is_merged = len(old) == 1 and old[0].tier > 0
+            if files < sum(part.files for part in old) and not is_merged:
+                self._merge(table, old, buckets, target_bytes)
+                return True
+        return False
+
     def _merge_tiers(self, table: Table, parts: Sequence[Part]) -> None:
-        """Bucket the loose parts once they fill the buckets; until then merge a full tier."""
+        """Bucket the loose parts once they fill the buckets; until then merge a full tier.
+
+        A long history from before the first load is not bucketed, whether inherited or compacted.
+        """
         loose = [part for part in parts if not part.buckets and not part.is_inherited]
         tiers = defaultdict(list)
         for part in loose:
             if 2 * part.size < part.files * TARGET_FILE_BYTES:
                 tiers[part.tier].append(part)
         due = next((tier for tier in tiers.values() if len(tier) >= _PARTS_PER_TIER), [])
-        if self._buckets_for(table, sum(part.size for part in loose)):
-            due = loose
+        recent = [p for p in loose if p.first_load > 0 or not self._buckets_filled(table, [p])]
+        if buckets := self._buckets_filled(table, recent):
+            due = recent
         if due:
             # Another writer of the same table may have merged them first.
             with suppress(ConcurrentLoad):
-                self._merge(table, due)
+                self._merge(table, due, buckets)
 
     def _merge(
         self,
         table: Table,
         old: Sequence[Part],
+        buckets: int | None,
         target_bytes: int = TARGET_FILE_BYTES,
         changed_rows: DataFrame | None = None,
     ) -> None:
         """Put one part in the place of the ``old`` ones, with their rows or ``changed_rows``."""
-        folder, size = self.folder(table), sum(part.size for part in old)
-        buckets, files = self._buckets_for(table, size), size // target_bytes + 1
-        if changed_rows is None:
-            rows = folder.read_with_loads(old) if buckets else folder.read_in_shares(old, files)
-        else:
+        folder, files = self.folder(table), _files_for(old, target_bytes)
+        if changed_rows is not None:
             rows = changed_rows if buckets else changed_rows.repartition(files)
+            written = folder.write(rows, "merged", buckets)
+        elif buckets:
+            written = folder.merge_into_buckets(old, buckets)
+        else:
+            written = folder.merge_into_files(old, files)
         merged = dataclasses.replace(
-            folder.write(rows, "merged", buckets),
+            written,
             first_load=min(part.first_load for part in old),
             last_load=max(part.last_load for part in old),
             tier=max(part.tier for part in old) + 1,
@@ -343,6 +364,14 @@ class Warehouse:
         least = int(self.spark.conf.get(MIN_BUCKET_BYTES_SETTING, str(_MIN_BUCKET_BYTES)))
         return buckets if size >= buckets * least else None
 
+    def _buckets_filled(self, table: Table, parts: Sequence[Part]) -> int | None:
+        """The table's bucket count, if ``parts`` are enough to give each a fair file."""
+        return self._buckets_for(table, sum(part.size for part in parts)) if parts else None
+
+
+def _files_for(parts: Sequence[Part], target_bytes: int) -> int:
+    return sum(part.size for part in parts) // target_bytes + 1
+
 
 def _quoted(path: str) -> str:
     return f"`{escape_glob(path).replace('`', '``')}`"
