@@ -16,13 +16,15 @@ from tests.support import (
     store,
     values,
     write_batch,
+    write_table,
 )
 from tillhouse.ingestion import load
 from tillhouse.ingestion.validate import judge_lines
 from tillhouse.models.build import build_models
-from tillhouse.plans import repairs
+from tillhouse.models.products import load_products
+from tillhouse.plans import queries, repairs
 from tillhouse.quality.reconcile import stale_dates
-from tillhouse.sources.tables import INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
+from tillhouse.sources.tables import INGEST_RUNS, LANDING_LINES, PRODUCTS, QUARANTINE, RAW_EVENTS
 
 
 def test_a_retracted_batch_stays_out_and_other_deliveries_step_in(spark, warehouse, landing_folder):
@@ -48,6 +50,51 @@ def test_a_retracted_batch_stays_out_and_other_deliveries_step_in(spark, warehou
     assert stored == [("a", 1, "1"), ("b", 3, "3")]
 
 
+def test_a_substitute_is_found_however_its_id_is_spelled(spark, warehouse, landing_folder):
+    def spelled(members):
+        return f" {{{members}, {line('', without=['event_id'])[1:]}"
+
+    # These odd and damaged lines are made up for the test.
+    sound = [
+        spelled(r'"event_id": "é\n"'),
+        spelled(r'"event_id": "\ud800"'),
+        spelled('"event_id": "first", "event_id": "last"'),
+        spelled('"price": {"k": 1, "k": 2}, "event_id": "repeats"'),
+        spelled('"more": {"event_id": "inner"}, "price": NaN, "event_id": "outer"'),
+        *(spelled(f'"event_id": {value}') for value in ('""', "1.50", "1e3", "true", '{"a": [1]}')),
+    ]
+    damaged = ["", " ", "{oops", line(None), f"[{line('gone')}]", f"{line('gone')} junk"]
+    write_batch(landing_folder, "1", *sound, line("gone"))
+    write_batch(landing_folder, "2", *damaged, *sound, *sound)
+    load.replay(warehouse, str(landing_folder))
+    load_products(warehouse, frame(spark, PRODUCTS, [product()]))
+    ids = values(warehouse.read(RAW_EVENTS), "event_id")
+
+    outcomes = repairs.retract_batches(warehouse, str(landing_folder), ["1"])
+
+    assert len(ids) == len(sound) + 1
+    assert values(outcomes) == [
+        (each, "removed", None) if each == "gone" else (each, "replaced", "2") for each in ids
+    ]
+
+
+def test_a_retraction_reports_null_and_repeated_ids_of_the_history(spark, tmp_path):
+    write_table(tmp_path / "products.parquet", PRODUCTS, [product()])
+    landed = [{"line_id": 1, "file_name": "events_2.jsonl", "line_text": line("new")}]
+    write_table(tmp_path / "landing_lines.parquet", LANDING_LINES, landed)
+    history = [event(each, batch_id=batch) for each in ("twice", None) for batch in ("1", None)]
+    frame(spark, RAW_EVENTS, history).write.parquet(str(tmp_path / "raw_events.parquet"))
+
+    report = queries.retract_batches(spark, tmp_path, ("1",))
+
+    assert values(report, "event_id", "outcome", "user_id") == [
+        ("new", "kept", "u1"),
+        ("twice", "removed", "u1"),
+        (None, "kept", "u1"),
+        (None, "removed", None),
+    ]
+
+
 def test_revalidation_quarantines_each_failing_event_once(spark, warehouse):
     store(warehouse, event("free", "purchase", price=0.0, user_id=None), event("view", price=-1.0))
     store(

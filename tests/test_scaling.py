@@ -7,14 +7,17 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, event, frame, line, store, values, write_batch
+from tests.support import at, event, frame, line, store, values, write_batch, write_snapshot
 from tillhouse.ingestion import load
 from tillhouse.ingestion.compact import compact
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.models.build import MARTS, read_models
+from tillhouse.models.products import load_products
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.operators.ranking import first_per_key
+from tillhouse.plans import queries as plans
+from tillhouse.plans import repairs
 from tillhouse.quality import checks
 from tillhouse.quality.suite import count_failures
 from tillhouse.session import partition_count
@@ -22,7 +25,7 @@ from tillhouse.snapshot import Snapshot
 from tillhouse.sources import landing, lookup
 from tillhouse.sources.parts import TableFolder
 from tillhouse.sources.scratch import materialize, scratch_folder
-from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, QUARANTINE, RAW_EVENTS
+from tillhouse.sources.tables import COUNTERS, INGEST_RUNS, PRODUCTS, QUARANTINE, RAW_EVENTS
 from tillhouse.sources.warehouse import MIN_BUCKET_BYTES_SETTING
 
 
@@ -38,10 +41,10 @@ def plan_of(capsys, configure):
 
 
 @pytest.fixture
-def rows_shuffled_by(spark):
-    """Runs a job and counts the rows that all its stages write to shuffles."""
+def stages_of(spark):
+    """Runs a job and returns the metrics of all its stages."""
 
-    def count(job):
+    def run(job):
         context, tag = spark.sparkContext, uuid.uuid4().hex
         context.addJobTag(tag)
         try:
@@ -52,9 +55,21 @@ def rows_shuffled_by(spark):
         core.listenerBus().waitUntilEmpty()
         jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
         stages = {stage for each in jobs for stage in each.stageIds}
-        return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+        return [core.statusStore().lastStageAttempt(n) for n in stages]
+
+    return run
+
 
-    return count
+@pytest.fixture
+def rows_shuffled_by(stages_of):
+    """Runs a job and counts the rows that all its stages write to shuffles."""
+    return lambda job: sum(stage.shuffleWriteRecords() for stage in stages_of(job))
+
+
+@pytest.fixture
+def rows_read_by(stages_of):
+    """Runs a job and counts the rows that all its stages read from files."""
+    return lambda job: sum(stage.inputRecords() for stage in stages_of(job))
 
 
 def store_numbered(warehouse, numbers):
@@ -180,6 +195,44 @@ def test_a_large_replay_shuffles_whole_rows_only_for_new_events(
     assert (warehouse.read(QUARANTINE).count(), warehouse.read(INGEST_RUNS).count()) == (3, 8)
 
 
+def test_a_retraction_searches_the_stored_events_once(spark, tmp_path, monkeypatch, rows_read_by):
+    history = [event(str(n)) for n in range(2000)]
+    warehouse = Snapshot(spark, write_snapshot(tmp_path, raw_events=history)).warehouse()
+    load_products(warehouse, frame(spark, PRODUCTS, []))
+    folder = str(write_batch(tmp_path / "landing", "1", line("a")).parent)
+    load.replay(warehouse, folder)
+    monkeypatch.setattr(repairs, "refresh_marts", lambda _: None)
+
+    assert rows_read_by(lambda: repairs.retract_batches(warehouse, folder, ["1"])) < 2100
+    assert warehouse.read(RAW_EVENTS).count() == 2000
+
+
+def test_a_retraction_does_not_shuffle_the_lines_of_other_events(
+    spark, warehouse, landing_folder, configure, rows_shuffled_by
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    load_products(warehouse, frame(spark, PRODUCTS, []))
+    load.ingest(warehouse, [write_batch(landing_folder, "1", line("7"))])
+    load.ingest(warehouse, [write_batch(landing_folder, "2", *(line(str(n)) for n in range(2000)))])
+    folder = str(landing_folder)
+
+    assert rows_shuffled_by(lambda: repairs.retract_batches(warehouse, folder, ["1"])) < 100
+    assert values(warehouse.read(RAW_EVENTS), "batch_id") == 2000 * ["2"]
+
+
+def test_the_report_of_a_retraction_does_not_shuffle_untouched_parts(
+    spark, tmp_path, rows_shuffled_by
+):
+    history = [event(str(n)) for n in range(2000)]
+    landed = [{"line_id": 1, "file_name": "events_1.jsonl", "line_text": line("a")}]
+    snapshot = write_snapshot(tmp_path, raw_events=history, landing_lines=landed)
+
+    report = plans.retract_batches(spark, snapshot, ("1",))
+
+    assert rows_shuffled_by(report.collect) < 20
+    assert values(report, "outcome") == [*2000 * ["kept"], "removed"]
+
+
 def test_compaction_does_not_shuffle_unbucketed_rows(warehouse, plan_of):
     for event_id in "abc":
         store(warehouse, event(event_id))

Keep unaffected events out of a retraction's work

Symptom: retract_batches went over the whole warehouse and landing zone again to take out 21,285 of 1,568,331 events.
Evidence: On 0.08 GB it searched the event table twice with the same condition, validated all 503,807 remaining lines again and shuffled the valid ones (60 MB), and shuffled every stored event for its report (164 MB).
Fix: One search now gives both the lost ids and their parts. Lines are narrowed to those ids before they are validated, and the report joins only the part that was written again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1238 -> 1073 s, shuffle 5.26 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 7.07 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4448 -> 3431 s, shuffle 31.76 -> 20.66 GB, spill 0.00 -> 0.00 GB, read 42.98 -> 42.98 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1249 -> 1166 s, shuffle 5.24 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 7.06 -> 7.06 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -46,6 +46,14 @@ def with_object(
     return parsed.withColumn("_texts", F.expr(reread)).selectExpr(*rows.columns, mended)
 
 
+def with_text_member(rows: DataFrame, key: str, line: str) -> DataFrame:
+    """Add the one member ``key``, as :func:`with_object` would read it, but without its checks.
+
+    For a ``line`` that is not exactly one object the value means nothing.
+    """
+    return rows.selectExpr("*", f"inline(array(from_json({line}, '{key} string', {_OPTIONS})))")
+
+
 def is_one_value(line: str) -> str:
     """SQL for whether a line is exactly one JSON value of any kind."""
     items = f"from_json(concat('[', {line}, ',', {_seal(line)}, ']'), 'array<string>', {_OPTIONS})"

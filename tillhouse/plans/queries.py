@@ -62,9 +62,17 @@ def retract_batches(
     warehouse, folder = snapshot.warehouse(), snapshot.restore_landed_files()
     load_products(warehouse, snapshot.products)
     load.replay(warehouse, folder)
+    before = warehouse.manifest(RAW_EVENTS).parts
     outcomes = repairs.retract_batches(warehouse, folder, batch_ids)
-    events = warehouse.read(RAW_EVENTS).select(*EVENT_COLUMNS)
-    return outcomes.join(events, "event_id", "full").fillna({"outcome": "kept"})
+    stored, after = warehouse.folder(RAW_EVENTS), warehouse.manifest(RAW_EVENTS).parts
+    # A part that was not written again holds only kept events, which need not go through the join.
+    untouched = stored.read([part for part in after if part in before])
+    rewritten = stored.read([part for part in after if part not in before])
+    return (
+        outcomes.join(rewritten.select(*EVENT_COLUMNS), "event_id", "full")
+        .unionByName(untouched.select(*EVENT_COLUMNS), allowMissingColumns=True)
+        .fillna({"outcome": "kept"})
+    )
 
 
 def revalidate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_text import with_text_member
 from tillhouse.functions.times import ISO_UTC_FORMAT, utc_now
 from tillhouse.ingestion import load
 from tillhouse.ingestion.validate import fails_stored_rules, is_valid, judge_lines, judge_stored
 from tillhouse.models.refresh import refresh_marts
+from tillhouse.operators.bloom import BloomFilter
 from tillhouse.operators.ranking import first_per_key
 from tillhouse.sources import landing
 from tillhouse.sources.files import Files
@@ -35,13 +37,13 @@ def retract_batches(warehouse: Warehouse, folder: str, batch_ids: Collection[str
     if new_ids := sorted(set(batch_ids) - load.retracted_ids(warehouse)):
         warehouse.record(RETRACTIONS, [(batch_id, utc_now()) for batch_id in new_ids])
     was_loaded_by_them = F.col("batch_id").isin(list(batch_ids))
-    lost = warehouse.read(RAW_EVENTS).where(was_loaded_by_them).select("event_id")
-    lost = materialize(lost, "retracted")
-    remaining = [] if lost.isEmpty() else _ingested_batches(warehouse, folder)
-    valid = judge_lines(landing.read_lines(warehouse.spark, remaining)).where(is_valid())
-    firsts = first_per_key(valid, "event_id", ["source", "position"], RAW_EVENTS.columns)
-    substitutes = materialize(firsts.join(lost, "event_id", "left_semi"), "substitutes")
-    warehouse.delete(RAW_EVENTS, was_loaded_by_them, adding=substitutes)
+    stored, parts = warehouse.folder(RAW_EVENTS), warehouse.manifest(RAW_EVENTS).parts
+    lost = materialize(stored.locate(parts, was_loaded_by_them, "event_id"), "retracted")
+    touched = stored.parts_with(parts, lost)
+    remaining = _ingested_batches(warehouse, folder) if touched else []
+    lines = landing.read_lines(warehouse.spark, remaining)
+    substitutes = materialize(_substitutes(lines, lost), "substitutes")
+    warehouse.delete(RAW_EVENTS, was_loaded_by_them, adding=substitutes, touched=touched)
     refresh_marts(warehouse)
     return lost.join(substitutes, "event_id", "left").select(
         "event_id",
@@ -78,6 +80,15 @@ def _ingested_batches(warehouse: Warehouse, folder: str) -> list[landing.Batch]:
     return [batch for batch in batches if batch not in waiting]
 
 
+def _substitutes(lines: DataFrame, lost: DataFrame) -> DataFrame:
+    """The first valid line of each ``lost`` event. Only lines that may name one are judged."""
+    named = with_text_member(lines, "event_id", "line_text")
+    candidates = BloomFilter(lost, ["event_id"]).possible_hits(named).drop("event_id")
+    valid = judge_lines(candidates).where(is_valid())
+    firsts = first_per_key(valid, "event_id", ["source", "position"], RAW_EVENTS.columns)
+    return firsts.join(lost, "event_id", "left_semi")
+
+
 def _as_json() -> Column:
     """A stored event as the line that would load it: null amounts are absent, other nulls stay."""
     options = {"timestampNTZFormat": ISO_UTC_FORMAT, "ignoreNullFields": "false"}

@@ -138,10 +138,14 @@ class TableFolder:
             is_chosen = F.expr(_FOLDER_NAME).isin([part.location for part in parts])
             return self._spark.table(name).where(is_chosen)
 
-    def parts_with(self, parts: Sequence[Part], condition: Column) -> list[Part]:
-        """Those of ``parts`` that hold a row with ``condition``. Inherited ones count as one."""
-        folders = self._scan(parts).where(condition).selectExpr(_FOLDER_NAME)
-        names = {name for (name,) in folders.distinct().collect()}
+    def locate(self, parts: Sequence[Part], condition: Column, *columns: str) -> DataFrame:
+        """The ``columns`` of each row with ``condition``, and the name of its folder."""
+        found = self._scan(parts).where(condition)
+        return found.selectExpr(*columns, f"{_FOLDER_NAME} AS {PART_COLUMN}")
+
+    def parts_with(self, parts: Sequence[Part], located: DataFrame) -> list[Part]:
+        """Those of ``parts`` that hold a ``located`` row. Inherited ones count as one."""
+        names = {name for (name,) in located.select(PART_COLUMN).distinct().collect()}
         elsewhere = names - {part.location for part in parts}
         return [p for p in parts if p.location in names or (p.is_inherited and elsewhere)]
 

@@ -239,13 +239,23 @@ class Warehouse:
         """Set the table's ``note`` and nothing else."""
         self._publish(table, lambda _: {"note": note})
 
-    def delete(self, table: Table, condition: Column, adding: DataFrame | None = None) -> None:
+    def delete(
+        self,
+        table: Table,
+        condition: Column,
+        adding: DataFrame | None = None,
+        touched: Sequence[Part] | None = None,
+    ) -> None:
         """Take out the rows for which ``condition`` holds and put in ``adding``, as one change.
 
         Only the parts that hold such rows are written again. If there are none, nothing happens.
+        A caller that has found these ``touched`` parts already spares the search for them.
         """
         folder = self.folder(table)
-        if touched := folder.parts_with(self.manifest(table).parts, condition):
+        if touched is None:
+            parts = self.manifest(table).parts
+            touched = folder.parts_with(parts, folder.locate(parts, condition))
+        if touched:
             rows = folder.read_with_loads(touched).where(~condition.eqNullSafe(True))
             if adding is not None:
                 newest = F.lit(max(part.last_load for part in touched)).cast("long")
