Match a trigger's carts and purchases once

Symptom: stream_cart_to_purchase read 9,949,967 rows for a feed of 427,779 deliveries.
Evidence: Each cart trigger scanned its arriving events 12 times, fetched them again from the stored table, and sent both copies through two searches, so some outcomes were also written twice.
Fix: A trigger now leaves its own loads out of the stored events that it searches, keeps new and nearby old events in one scratch copy, and matches them in one search. An old cart gets another row only when a new purchase is its first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 931 -> 867 s, shuffle 1.62 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 3.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2213 -> 2024 s, shuffle 9.66 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 40.06 -> 18.79 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 928 -> 947 s, shuffle 1.59 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 3.56 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -31,6 +31,11 @@ def part_at(files: Files, path: str) -> Part:
     return Part(path, size=files.size(path), files=len(files.entries(path)))
 
 
+def part_name() -> Column:
+    """The name of the folder that a row was read from."""
+    return F.expr(_FOLDER_NAME).alias(PART_COLUMN)
+
+
 class TableFolder:
     """The folder at ``path`` with the parts of ``table``. It does not know which are current."""
 

@@ -5,13 +5,13 @@ streams would pair every cart of a session with every purchase. Instead each tri
 own carts and purchases, as of their times, with the clean events of the same sessions, products
 and dates.
 
-A cart gets a row when it arrives and another if a purchase arrives later. An outcome can only
-improve, so the table is append-only and a cart's earliest purchase is the one that stands.
+A cart gets a row when it arrives and another if a better purchase arrives later. An outcome can
+only improve, so the table is append-only and a cart's earliest purchase is the one that stands.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,8 @@ from tillhouse.functions.measures import all_present, is_type
 from tillhouse.models.staging import STG_EVENTS
 from tillhouse.operators.ordered import match_as_of
 from tillhouse.operators.skew import salted_join
+from tillhouse.sources.manifest import PART_COLUMN, Manifest
+from tillhouse.sources.parts import part_name
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -48,10 +50,11 @@ def start_cart_outcomes(
     stream = Stream(warehouse, CART_OUTCOMES.name, trigger)
 
     def sink(arrived: DataFrame, epoch: int) -> None:
-        with materialized(_near(warehouse, arrived, within)) as stored:
-            warehouse.append(CART_OUTCOMES, _match(arrived, stored, within), stream.load_id(epoch))
+        with materialized(_near(warehouse, arrived, within)) as events:
+            warehouse.append(CART_OUTCOMES, _match(events, within), stream.load_id(epoch))
 
-    return stream.start(_carts_and_purchases(follow_clean_events(warehouse)), "append", sink)
+    arriving = _carts_and_purchases(follow_clean_events(warehouse), part_name())
+    return stream.start(arriving, "append", sink)
 
 
 def current_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -62,37 +65,40 @@ def current_outcomes(warehouse: Warehouse) -> DataFrame:
     return best.select(*cart, "best.purchase_event_id", "best.purchased_at")
 
 
-def _carts_and_purchases(events: DataFrame) -> DataFrame:
+def _carts_and_purchases(events: DataFrame, *extra: Column) -> DataFrame:
     wanted = events.where(F.col("event_type").isin(*CART_EVENT_TYPES))
-    return wanted.select(*_KEYS, "event_at", "event_id", "event_type")
+    return wanted.select(*_KEYS, "event_at", "event_id", "event_type", *extra)
 
 
 def _near(warehouse: Warehouse, arrived: DataFrame, within: timedelta) -> DataFrame:
-    """The stored events that could match one of those that ``arrived``."""
+    """The events that ``arrived`` and, marked ``is_old``, the stored ones that could match them.
+
+    A load arrives whole, so the parts of the trigger's own loads are not searched.
+    """
     first, last = ((F.col("event_at") + F.lit(shift)).cast("date") for shift in (-within, within))
-    dates = arrived.select(F.explode(F.sequence(first, last))).distinct()
-    stored = warehouse.read_on(CLEAN_EVENTS, [day for (day,) in dates.collect()])
+    days = arrived.select(PART_COLUMN, F.explode(F.sequence(first, last)).alias("day"))
+    own_parts, dates = days.agg(F.collect_set(PART_COLUMN), F.collect_set("day")).first()
+    others = [p for p in warehouse.manifest(CLEAN_EVENTS).parts if p.location not in own_parts]
+    stored = warehouse.read_on(CLEAN_EVENTS, dates, Manifest(parts=others))
     in_reach = _carts_and_purchases(STG_EVENTS.over(stored))
-    return salted_join(in_reach, arrived.select(*_KEYS).distinct(), _KEYS)
+    old = salted_join(in_reach, arrived.select(*_KEYS).distinct(), _KEYS)
+    new = arrived.drop(PART_COLUMN).withColumn("is_old", F.lit(False))
+    return new.unionByName(old.withColumn("is_old", F.lit(True)))
 
 
-def _match(arrived: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:
-    """Match new carts with all purchases, and all carts with new purchases.
+def _match(events: DataFrame, within: timedelta) -> DataFrame:
+    """The outcome of each cart that is new, or whose first purchase is.
 
-    The two searches share one pass, in which an extra key keeps them apart.
+    A new purchase also comes as an old one if its load was merged already. The new copy sorts
+    first, and so it is the match.
     """
-
-    def side(events: DataFrame, event_type: str, search: str) -> DataFrame:
-        wanted = events.where(is_type(event_type))
-        return wanted.selectExpr(*_KEYS, "event_at", "event_id", f"'{search}' AS search")
-
-    carts = side(arrived, ADD_TO_CART, "new carts").union(side(stored, ADD_TO_CART, "all carts"))
-    # The stream can see a load a moment before the table lists it.
-    known = stored.unionByName(arrived)
-    purchases = side(known, PURCHASE, "new carts").union(side(arrived, PURCHASE, "all carts"))
+    carts, purchases = (
+        events.where(is_type(event_type)).select(*_KEYS, "event_at", "event_id", "is_old")
+        for event_type in (ADD_TO_CART, PURCHASE)
+    )
     return (
-        match_as_of(carts, purchases, [*_KEYS, "search"], "event_at", forward=True, within=within)
-        .where("search = 'new carts' OR match IS NOT NULL")
+        match_as_of(carts, purchases, _KEYS, "event_at", forward=True, within=within)
+        .where("NOT is_old OR NOT match.is_old")
         .select("event_id", *_KEYS, "event_at", "match.event_id", "match.event_at")
         .toDF(*CART_OUTCOMES.columns)
     )
