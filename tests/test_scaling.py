@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, event, frame, line, store, values, write_batch, write_snapshot
 from tillhouse.ingestion import load
-from tillhouse.ingestion.compact import compact
+from tillhouse.ingestion.compact import compact, describe_storage
 from tillhouse.ingestion.validate import is_valid, judge_lines
 from tillhouse.models import marts
 from tillhouse.models.build import MARTS, read_models
@@ -195,6 +195,20 @@ def test_a_large_replay_shuffles_whole_rows_only_for_new_events(
     assert (warehouse.read(QUARANTINE).count(), warehouse.read(INGEST_RUNS).count()) == (3, 8)
 
 
+def test_a_load_counts_its_lines_in_one_pass(warehouse, landing_folder, rows_read_by):
+    store(warehouse, event("stored"))
+    # The damaged line is made up for the test.
+    write_batch(landing_folder, "1", *998 * [line("stored")], line(None), "{oops")
+    write_batch(landing_folder, "2")
+
+    rows_read = rows_read_by(lambda: load.replay(warehouse, str(landing_folder)))
+
+    # One pass each to parse, count, look up ids, pick first copies and quarantine.
+    assert rows_read < 5 * 1000 + 20
+    audited = values(warehouse.read(INGEST_RUNS), "batch_id", *COUNTERS, "oversized_quantities")
+    assert audited == [("1", 1000, 0, 998, 2, 0), ("2", 0, 0, 0, 0, 0)]
+
+
 def test_a_retraction_searches_the_stored_events_once(spark, tmp_path, monkeypatch, rows_read_by):
     history = [event(str(n)) for n in range(2000)]
     warehouse = Snapshot(spark, write_snapshot(tmp_path, raw_events=history)).warehouse()
@@ -312,6 +326,21 @@ def test_compaction_leaves_a_file_per_bucket_in_any_session(warehouse, configure
     assert values(warehouse.read(RAW_EVENTS)) == rows
 
 
+def test_describing_storage_reads_unique_ids_once(warehouse, rows_read_by):
+    store(warehouse, *map(event, [None, None, *map(str, range(500))]))
+    assert rows_read_by(lambda: describe_storage(warehouse)) == 502
+
+
+def test_describing_storage_again_reads_only_what_changed(warehouse, rows_read_by):
+    store_numbered(warehouse, range(500))
+    counted = {}
+    describe_storage(warehouse, counted)
+    assert rows_read_by(lambda: describe_storage(warehouse, counted)) == 0
+
+    store(warehouse, event("7"), event("new"), event(None))
+    assert ("raw_events", 503, 501, 2) in values(describe_storage(warehouse, counted))
+
+
 def test_the_unique_test_does_not_shuffle_bucketed_events(warehouse, plan_of, configure):
     configure(MIN_BUCKET_BYTES_SETTING, "0")
     store(warehouse, *map(event, "abbd"))

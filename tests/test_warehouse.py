@@ -155,6 +155,14 @@ def test_ids_are_counted_exactly_even_if_their_hashes_collide(warehouse, monkeyp
     assert found == [("ingest_runs", 0, 0), ("quarantined_events", 0, 0), ("raw_events", 8, 5)]
 
 
+@pytest.mark.parametrize(
+    ("ids", "distinct"), [([None], 0), ([None, None, ""], 1), ([None, None, "a", "a", "b"], 2)]
+)
+def test_null_ids_count_as_rows_but_not_as_ids(warehouse, ids, distinct):
+    store(warehouse, *map(event, ids))
+    assert ("raw_events", len(ids), distinct, 1) in values(describe_storage(warehouse))
+
+
 def test_files_of_an_earlier_run_are_listed_but_never_removed(spark, warehouse, tmp_path):
     for event_id in "ab":
         store(warehouse, event(event_id))

@@ -5,9 +5,10 @@ merges bucketed parts. Every row keeps the number of its load, so later loads, s
 refreshes go on where they were.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import all_present, sum_or_zero
 from tillhouse.operators.bloom import BloomFilter
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import INGEST_RUNS, QUARANTINE, RAW_EVENTS, literal_rows
@@ -27,22 +28,37 @@ def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None
         warehouse.compact(table, target_bytes)
 
 
-def describe_storage(warehouse: Warehouse) -> DataFrame:
-    """The rows, distinct ids and data files that each of those tables has at this moment."""
-    found = []
+def describe_storage(warehouse: Warehouse, counted: dict | None = None) -> DataFrame:
+    """The rows, distinct ids and data files that each of those tables has at this moment.
+
+    Parts never change, so calls that share ``counted`` read only the tables whose parts differ.
+    """
+    found, counted = [], {} if counted is None else counted
     for table, key in _ID_COLUMNS.items():
         state = warehouse.manifest(table)
-        counts = _rows_and_distinct_ids(warehouse.read(table, state), key)
-        found.append((table.name, *counts, sum(part.files for part in state.parts)))
+        content = (table.name, *(part.location for part in state.parts))
+        if content not in counted:
+            counted[content] = _rows_and_distinct_ids(warehouse.read(table, state), key)
+        found.append((table.name, *counted[content], sum(part.files for part in state.parts)))
     columns = "table_name string, row_count bigint, distinct_ids bigint, data_files bigint"
     return literal_rows(warehouse.spark, found, columns)
 
 
 def _rows_and_distinct_ids(rows: DataFrame, key: str) -> tuple[int, int]:
     """Exact counts. An id with a hash of its own is unique, so only the others are compared."""
-    total, with_id = rows.agg(F.count("*"), F.count(key)).first()
-    ids = rows.select(key, F.xxhash64(key).alias("id_hash")).dropna()
-    with materialized(ids.groupBy("id_hash").count().where("count > 1").drop("count")) as shared:
-        contested = BloomFilter(shared, ["id_hash"]).possible_hits(ids)
+    ids = rows.select(key, F.when(all_present(key), F.xxhash64(key)).alias("id_hash"))
+    per_hash, totals = ids.groupBy("id_hash").count(), Observation()
+    # The totals are taken in the last stage, where a task that is run again counts only once.
+    observed = per_hash.observe(
+        totals,
+        sum_or_zero("count").alias("rows"),
+        sum_or_zero(F.when(all_present("id_hash"), F.col("count"))).alias("ids"),
+        F.count("id_hash").alias("hashes"),
+    )
+    with materialized(observed.where("count > 1").drop("count").dropna()) as shared:
+        total, with_id = totals.get["rows"], totals.get["ids"]
+        if totals.get["hashes"] == with_id:
+            return total, with_id
+        contested = BloomFilter(shared, ["id_hash"]).possible_hits(ids.dropna())
         (repeats,) = contested.agg(F.count("*") - F.count_distinct(key)).first()
     return total, with_id - repeats

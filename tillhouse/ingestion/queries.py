@@ -76,11 +76,12 @@ def compact_warehouse(spark: SparkSession, data_dir: str, loads: int = 5) -> Dat
     for n in range(loads):
         start, end = (len(batches) * edge // loads for edge in (n, n + 1))
         load.ingest_batches(warehouse, batches[start:end])
-    found["loaded"] = compact.describe_storage(warehouse)
+    counted = {}
+    found["loaded"] = compact.describe_storage(warehouse, counted)
     compact.compact(warehouse)
-    found["compacted"] = compact.describe_storage(warehouse)
+    found["compacted"] = compact.describe_storage(warehouse, counted)
     load.replay(warehouse, folder)
-    found["replayed"] = compact.describe_storage(warehouse)
+    found["replayed"] = compact.describe_storage(warehouse, counted)
     stages = [rows.select(F.lit(name).alias("stage"), "*") for name, rows in found.items()]
     return reduce(DataFrame.union, stages)
 

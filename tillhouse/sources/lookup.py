@@ -1,10 +1,12 @@
 """Working by key on a bucketed table that is far too large to shuffle."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.bloom import BloomFilter
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -15,18 +17,32 @@ _MAX_HASH_TABLE_BYTES = 64 * 2**20
 _ENTRY_BYTES = 64
 
 
-def find_stored(warehouse: Warehouse, table: Table, wanted: DataFrame) -> DataFrame:
+class KeyVolume(NamedTuple):
+    """How many rows there are to look up, and the bytes that their keys take."""
+
+    rows: int
+    text_bytes: int
+
+
+def key_volume(rows: DataFrame, key: str) -> KeyVolume:
+    return KeyVolume(*rows.agg(F.count("*"), sum_or_zero(F.octet_length(key))).first())
+
+
+def find_stored(
+    warehouse: Warehouse, table: Table, wanted: DataFrame, volume: KeyVolume | None = None
+) -> DataFrame:
     """The table's rows whose key is in ``wanted``, and very rarely one with the same hash.
 
     The bucketed history is scanned but never shuffled. Unless the wanted keys are very many it is
     not sorted either: they filter the scan as a broadcast of 8-byte hashes, or as one hash table
     per bucket. Of the rows outside buckets, only those that pass a Bloom filter are shuffled.
+    A caller that knows the ``volume`` of the wanted keys spares a pass over them.
     """
     bucketed, loose = warehouse.read_bucketed(table)
     if bucketed is None and loose is None:
         return warehouse.read(table)
     key = table.bucket_by
-    count, text_bytes = wanted.selectExpr("count(*)", f"sum(octet_length({key}))").first()
+    count, text_bytes = volume or key_volume(wanted, key)
     keys, is_wanted = wanted.select(key).distinct(), key
     are_few = count * _ENTRY_BYTES <= _MAX_HASH_TABLE_BYTES
     if loose is not None and not are_few:
